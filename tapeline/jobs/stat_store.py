@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tapeline.functions.stat_keys import key_date, stat_key
 from tapeline.operators.cleaning import on_watchlist
 from tapeline.operators.quotes import quoted_closes
-from tapeline.operators.statistics import current_values, daily_statistics, range_values, writes_of
+from tapeline.operators.statistics import current_values, range_values, split_keys, writes_of
+from tapeline.schemas import SYMBOL_DAY
 from tapeline.sources.stored import VersionedTable
 
 RANGE_SCHEMA = "trade_date date, symbol string, high double, low double"
@@ -44,6 +45,10 @@ class StatisticsStore:
         closes = quoted_closes(wanted, stop_at_first_invalid)
         self._upsert_closes(closes.withColumn("stat_key", stat_key(F.col("trade_date"), F.col("symbol"), "pc")))
 
+    def daily_closes(self) -> DataFrame:
+        """The `previous_close` of each day and symbol."""
+        return split_keys(self.closes.read()).select(*SYMBOL_DAY, "previous_close")
+
     def values(self) -> DataFrame:
         """Everything in the store, as `stat_key` and `stat_value`."""
         closes = self.closes.read().select("stat_key", F.col("previous_close").alias("stat_value"))
@@ -51,7 +56,7 @@ class StatisticsStore:
 
     def daily(self) -> DataFrame:
         """Everything in the store, as one row per day and symbol."""
-        return daily_statistics(self.values())
+        return self.ranges.read().join(self.daily_closes(), list(SYMBOL_DAY), "full")
 
     def _upsert_closes(self, closes: DataFrame) -> None:
         self.closes.upsert(closes, ["trade_date", "stat_key"], self.closes.next_version(), rank=["request_seq"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.joins import lookup
-from tapeline.session import shuffle_partitions
+from tapeline.session import cached, shuffle_partitions
 
 # Null in a group that is left whole. Otherwise it rises with the order, and no two groups share a value.
 SLICE = "_slice"
@@ -28,7 +28,7 @@ DEFAULT_SLICE_ROWS = 16_384
 MAX_CUTS = 1_000_000
 
 _CUTS_PER_TASK = 64
-_MIN_CUTS_OF_HOT_GROUP = 4
+_MIN_POINTS_OF_HOT_GROUP = 4
 _HOT_SHARE_OF_TASK = 0.25
 
 
@@ -43,49 +43,51 @@ class Slicing:
 
 def cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_repeat: bool) -> Slicing:
     """Add `SLICE` to rows. Rows that tie in `order` share a slice. Runs one narrow scan to sample."""
-    budget = min(_CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
-    groups = _sample_groups(rows.select(*keys, *order), keys, order, may_repeat, budget)
-    sampled, cut_counts = groups["_sampled"].to_numpy(), groups["_cut_count"].to_numpy()
-    task_share = sampled.sum() * _CUTS_PER_TASK / budget
-    threshold = max(_MIN_CUTS_OF_HOT_GROUP, task_share * _HOT_SHARE_OF_TASK)
-    has_heavy_ties = bool((sampled - cut_counts >= _MIN_CUTS_OF_HOT_GROUP).any())
-    is_hot = cut_counts >= threshold
+    spark = rows.sparkSession
+    budget = min(_CUTS_PER_TASK * shuffle_partitions(spark), MAX_CUTS)
+    points = _sample_points(rows, keys, order, may_repeat, budget)
+    _, distinct, repeats = np.unique(points["_point"].to_numpy(), return_index=True, return_counts=True)
+    has_heavy_ties = bool((repeats >= _MIN_POINTS_OF_HOT_GROUP).any())
+
+    groups = _gather_cuts(points.take(distinct), keys)
+    cut_counts = groups["_cuts"].combine_chunks().value_lengths().to_numpy()
+    points_per_task = len(points) * _CUTS_PER_TASK / budget
+    is_hot = cut_counts >= max(_MIN_POINTS_OF_HOT_GROUP, points_per_task * _HOT_SHARE_OF_TASK)
     if not is_hot.any():
         return Slicing(rows.withColumn(SLICE, F.lit(None).cast("int")), False, has_heavy_ties)
 
-    slice_counts = cut_counts[is_hot] + 1
-    first_slices = pa.array(np.cumsum(slice_counts) - slice_counts, pa.int32())
-    hot = groups.filter(is_hot).select([*keys, "_cuts"]).append_column("_first_slice", first_slices)
-    with_cuts = lookup(rows, F.broadcast(rows.sparkSession.createDataFrame(hot)), keys)
-    placed = _count_cuts_passed(with_cuts, order, int(cut_counts.max()))
+    hot = spark.createDataFrame(groups.filter(is_hot)).withColumn("_cuts", F.sort_array("_cuts"))
+    placed = _count_cuts_passed(lookup(rows, F.broadcast(hot), keys), order, int(cut_counts.max()))
     number = F.col("_first_slice") + F.col("_passed")
     return Slicing(placed.select(*rows.columns, number.alias(SLICE)), True, has_heavy_ties)
 
 
-def _sample_groups(
-    points: DataFrame, keys: Sequence[str], order: Sequence[str], may_repeat: bool, budget: int
+def _sample_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_repeat: bool, budget: int
 ) -> pa.Table:
-    """At most `budget` sampled points, as one row per group with its sorted `_cuts`."""
-    stride = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if may_repeat:
-        sample = points.sample(1 / stride, seed=0)
-    else:
-        # Unlike a random sample, this filter is pushed below any aggregation that made the rows.
-        sample = points.where(F.xxhash64(*points.columns) % stride == 0)
-
-    def by_group(chosen: DataFrame) -> pa.Table:
-        cuts = F.sort_array(F.collect_set(F.struct(*order)))
-        counts = [F.count("*").alias("_sampled"), F.size(cuts).alias("_cut_count")]
-        return chosen.limit(budget).groupBy(*keys).agg(cuts.alias("_cuts"), *counts).toArrow()
-
-    sample.persist()
-    try:
-        groups = by_group(sample)
-        if groups["_sampled"].to_numpy().sum() == budget:
-            groups = by_group(sample.sample(0.9 * budget / max(sample.count(), budget), seed=1))
-        return groups
-    finally:
-        sample.unpersist()
+    """At most `budget` rows: their keys, their position `_cut`, and hashes of the group and of the point."""
+    stride = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    point = F.xxhash64(*keys, *order)
+    # Only a random sample shows up repeats. Only a filter is pushed below an aggregation that made the rows.
+    chosen = rows.select(*keys, *order).sample(1 / stride, seed=0) if may_repeat else rows.where(point % stride == 0)
+    sample = chosen.select(
+        *keys, F.struct(*order).alias("_cut"), F.xxhash64(*keys).alias("_group"), point.alias("_point")
+    )
+    points = sample.limit(budget).toArrow()
+    if len(points) < budget:
+        return points
+    # The input is large, and the first try stopped early. Thin the whole sample evenly instead.
+    with cached(sample):
+        return sample.sample(0.9 * budget / max(sample.count(), budget), seed=1).limit(budget).toArrow()
+
+
+def _gather_cuts(points: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """One row per sampled group: its keys, its `_cuts`, and the number of its `_first_slice`."""
+    points = points.sort_by("_group")
+    starts = np.unique(points["_group"].to_numpy(), return_index=True)[1]
+    cuts = pa.ListArray.from_arrays(np.append(starts, len(points)), points["_cut"].combine_chunks())
+    first_slices = pa.array(starts + np.arange(len(starts)), pa.int32())
+    return points.select(keys).take(starts).append_column("_cuts", cuts).append_column("_first_slice", first_slices)
 
 
 def _count_cuts_passed(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

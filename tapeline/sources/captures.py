@@ -3,16 +3,20 @@
 An hour's file lies in a folder `hour=N`, where N counts the hours since the epoch.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.strict_json import encode_json
 from tapeline.functions.times import HOUR_MS, interval_number
 from tapeline.operators.messages import flatten_ticks
 from tapeline.schemas import TICK_COLUMNS, TRADES_TYPE
+from tapeline.session import shuffle_partitions
+from tapeline.sources.workspace import materialize
 
 MESSAGE_TYPE = f"struct<data: {TRADES_TYPE}, type: string>"
 
+WHOLE_FILE_BYTES = 128 << 20
+
 
 def write_captures(messages: DataFrame, folder: str) -> None:
     """Write the distinct messages, in order and one to a line, to a folder that doesn't exist yet.
@@ -22,25 +26,62 @@ def write_captures(messages: DataFrame, folder: str) -> None:
     hour = Window.partitionBy("hour").orderBy("msg_seq")
     opening = F.when(F.row_number().over(hour) == 1, "[\n").otherwise("")
     closing = F.when(F.lead("msg_seq").over(hour).isNull(), "\n]").otherwise(",")
-    texts = messages.select(
-        interval_number(F.unix_millis("received_at"), HOUR_MS).alias("hour"),
-        "msg_seq",
-        encode_json(F.col("trades").alias("data"), F.col("trade_type").alias("type")).alias("text"),
+    lines = (
+        messages.select(
+            interval_number(F.unix_millis("received_at"), HOUR_MS).alias("hour"),
+            "msg_seq",
+            encode_json(F.col("trades").alias("data"), F.col("trade_type").alias("type")).alias("text"),
+        )
+        .distinct()
+        .repartition(shuffle_partitions(messages.sparkSession), "hour")
+        .withColumn("line", F.concat(opening, "text", closing))
+        .sortWithinPartitions("hour", "msg_seq")
+    )
+    lines.select("hour", "line").write.partitionBy("hour").text(folder)
+
+
+def read_captures(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The ticks in a folder of captures, placed by `capture_hour`, `message_no` and `pos`.
+
+    A file of up to `whole_file_bytes` is parsed at once and may be laid out in any way. A larger one
+    is read by many tasks, and must have one message to a line. A broken file fails the import.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    small_files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True).where(~is_large)
+    messages = small_files.select(_hour(), F.posexplode(_parse(f"array<{MESSAGE_TYPE}>")).alias("msg_seq", "message"))
+    if not lines.where(is_large).isEmpty():
+        messages = messages.unionByName(_number_lines(lines.where(is_large)))
+    unpacked = messages.withColumns({"trade_type": F.col("message.type"), "trades": F.col("message.data")})
+    return flatten_ticks(unpacked, "capture_hour").select(
+        "capture_hour", F.col("msg_seq").cast("bigint").alias("message_no"), "pos", *TICK_COLUMNS
     )
-    lines = texts.distinct().withColumn("line", F.concat(opening, "text", closing))
-    lines.sortWithinPartitions("hour", "msg_seq").select("hour", "line").write.partitionBy("hour").text(folder)
 
 
-def read_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticks in a folder of captures, placed by `capture_hour`, `message_no` and `pos`."""
-    captures = spark.read.schema("value string, hour bigint").text(folder, wholetext=True)
-    numbered = F.posexplode(F.from_json("value", f"array<{MESSAGE_TYPE}>")).alias("msg_seq", "message")
-    messages = captures.select("hour", numbered).select(
-        "hour", "msg_seq", F.col("message.type").alias("trade_type"), F.col("message.data").alias("trades")
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """One message per line, numbered by its place in its block of the file plus the blocks before."""
+    parsed = lines.where(~F.trim("value").isin("[", "]", "")).select(
+        _hour(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        _parse(MESSAGE_TYPE).alias("message"),
     )
-    return flatten_ticks(messages, "hour").select(
-        F.timestamp_millis(F.col("hour") * HOUR_MS).alias("capture_hour"),
-        F.col("msg_seq").cast("bigint").alias("message_no"),
-        "pos",
-        *TICK_COLUMNS,
+    # Line ids depend on how a scan is split, so both of their uses must see the same scan.
+    parsed = materialize(parsed, "capture_lines")
+    before = F.sum("lines").over(Window.partitionBy("capture_hour").orderBy("block")) - F.col("lines")
+    shifts = (
+        parsed.groupBy("capture_hour", "block")
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_id"))
+        .select("capture_hour", "block", (before - F.col("first_id")).alias("shift"))
     )
+    numbered = parsed.join(shifts, ["capture_hour", "block"])
+    return numbered.select("capture_hour", (F.col("line_id") + F.col("shift")).alias("msg_seq"), "message")
+
+
+def _hour() -> Column:
+    number = F.regexp_extract("_metadata.file_path", r"/hour=(-?\d+)/[^/]+$", 1).cast("bigint")
+    return F.timestamp_millis(number * HOUR_MS).alias("capture_hour")
+
+
+def _parse(schema: str) -> Column:
+    return F.from_json("value", schema, {"mode": "FAILFAST"})

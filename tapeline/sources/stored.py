@@ -5,12 +5,14 @@ Spark stages such folders out of sight and moves them into place when the job su
 don't see a write in progress, a failed write harms nothing, and a repeated one changes nothing.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapeline.session import cached
 from tapeline.sources import files
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -38,6 +40,15 @@ class _NumberedWrites:
         days = rows.select(F.col(self.day_column).cast("string")).distinct().collect()
         return [day or _UNDATED for (day,) in days]
 
+    @contextmanager
+    def _touching(self, rows: DataFrame) -> Iterator[list[str] | None]:
+        """Give `days_of(rows)`. If that takes a pass over the rows, they stay cached for the write."""
+        if self.day_column and files.exists(self.spark, self.path):
+            with cached(rows):
+                yield self.days_of(rows)
+        else:
+            yield None
+
     def _numbers(self, days: Collection[str] | None = None) -> dict[str, list[int]]:
         """The write numbers found in each day's folder."""
         parents = [self.path]
@@ -91,17 +102,18 @@ class AppendLog(_NumberedWrites):
         rows' range of the first key. Parquet statistics then skip nearly all of a log whose first
         key is a sequence number.
         """
-        earlier = [
-            f"{parent}/batch={number}"
-            for parent, numbers in self._numbers(self.days_of(rows)).items()
-            for number in numbers
-            if number < batch_id
-        ]
-        if earlier:
-            least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-            stored = self._read(earlier).where(F.col(keys[0]).between(least, greatest))
-            rows = rows.join(stored, list(keys), "left_anti")
-        self.append(rows, batch_id, sort_by)
+        with self._touching(rows) as days:
+            earlier = [
+                f"{parent}/batch={number}"
+                for parent, numbers in self._numbers(days).items()
+                for number in numbers
+                if number < batch_id
+            ]
+            if earlier:
+                least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+                stored = self._read(earlier).where(F.col(keys[0]).between(least, greatest))
+                rows = rows.join(stored, list(keys), "left_anti")
+            self.append(rows, batch_id, sort_by)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """Every row added so far, or those of some days."""
@@ -145,7 +157,8 @@ class VersionedTable(_NumberedWrites):
 
         `stored` is read from before `version`, so a retry is harmless even if `combine` adds up.
         """
-        self.write(combine(self.read(version - 1, self.days_of(changes)), changes), version)
+        with self._touching(changes) as days:
+            self.write(combine(self.read(version - 1, days), changes), version)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], version: int, rank: Sequence[Column | str] = ()

@@ -12,7 +12,7 @@ _JSON_TABLES = {"feed_frames", "quote_responses", *_TOPICS}
 
 # A lone file in this range holds enough JSON to keep every core busy, yet has too few row groups
 # to be scanned in parallel.
-_SPREAD_BYTES = range(1 << 20, 256 << 20)
+_SPREAD_BYTES = range(256 << 10, 256 << 20)
 
 
 def read_batch(spark: SparkSession, table: str, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapeline.session import session_settings
+from tapeline.session import cached, session_settings
 from tapeline.sources.stored import AppendLog
 
 # Several jobs keep keys for ever, so state lives on disk unless the session chooses otherwise.
@@ -18,6 +18,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark turns adaptive execution off for a stateful query, but the joins and writes of a micro-batch need
+# it to split hot keys. A batch's shuffles are small, and should still be spread over the cores.
+BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that runs a batch `every` interval or, without one, ends with the input at hand."""
@@ -70,15 +77,11 @@ class StreamJob(ABC):
         return self
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stateful query, but the joins and writes of a
-        # batch need it to split hot keys. Counting runs the batch once and commits all its state.
-        batch.persist()
-        try:
+        with cached(batch):
+            # Counting runs the batch once and commits all its state, whatever the writes then skip.
             if batch.count():
-                with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                with session_settings(batch.sparkSession, BATCH_SETTINGS):
                     self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
 
 
 class EmittingJob(StreamJob):

@@ -17,6 +17,7 @@ from tapeline.operators.joins import lookup
 from tapeline.operators.messages import decode_messages, flatten_ticks, message_peaks
 from tapeline.operators.statistics import continue_ranges, daily_range, widen_ranges, with_running_range
 from tapeline.schemas import ARRIVAL, ENRICHED_COLUMNS, ENRICHED_SCHEMA, TICK_COLUMNS, TICK_SCHEMA, TRADE_KEY
+from tapeline.session import cached
 from tapeline.sources.stored import AppendLog, VersionedTable
 from tapeline.streaming.job import StreamJob, start_query
 
@@ -94,11 +95,8 @@ class TransformJob(_PublishingJob):
         return changed_winners(complete_ticks(decode_messages(stream)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        trades = as_published(with_statistics(batch, self.statistics()), *ARRIVAL, "is_update").persist()
-        try:
+        with cached(as_published(with_statistics(batch, self.statistics()), *ARRIVAL, "is_update")) as trades:
             self._publish(trades, batch_id)
-        finally:
-            trades.unpersist()
 
 
 class PriceBoardJob(TransformJob):
@@ -145,13 +143,15 @@ class ReplayJob(_PublishingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         peaks = message_peaks(batch, "appended_at")
-        winners = winner_history(self._beating_history(complete_ticks(batch)))
         # Each peak joins the series as a row ahead of its message's ticks.
         peak_rows = peaks.withColumnRenamed("price", "peak").withColumn("pos", F.lit(-1))
-        series = with_running_range(winners.unionByName(peak_rows, allowMissingColumns=True), "peak")
-        ranged = continue_ranges(series.where(F.col("pos") >= 0), self.ranges.read(batch_id - 1))
-        closes = self.statistics().drop("high", "low")
-        self._publish(as_published(with_statistics(fill_missing(ranged, "high", "low"), closes), *ARRIVAL), batch_id)
+        winners = winner_history(self._beating_history(complete_ticks(batch)))
+        with cached(winners.unionByName(peak_rows, allowMissingColumns=True)) as series:
+            ticks = with_running_range(series, "peak").where(F.col("pos") >= 0)
+            ranged = fill_missing(continue_ranges(ticks, self.ranges.read(batch_id - 1)), "high", "low")
+            enriched = with_statistics(ranged, self.statistics().drop("high", "low"))
+            with cached(as_published(enriched, *ARRIVAL)) as trades:
+                self._publish(trades, batch_id)
         self.ranges.merge(daily_range(peaks), batch_id, widen_ranges)
 
     def _beating_history(self, ticks: DataFrame) -> DataFrame:
