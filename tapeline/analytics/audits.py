@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.analytics.market import daily_closes
 from tapeline.functions.prices import change_percentage, is_positive, message_peak
 from tapeline.functions.stat_keys import STAT_COLUMNS, stat_number
-from tapeline.functions.times import utc_date_of
+from tapeline.functions.times import arrival_date, utc_date_of
 from tapeline.operators.cleaning import distinct_ticks, drop_incomplete, has_values
 from tapeline.operators.dedup import keep_latest
 from tapeline.operators.joins import lookup
@@ -58,7 +58,7 @@ def board_staleness(ticks: DataFrame) -> DataFrame:
 def range_basis_audit(messages: DataFrame) -> DataFrame:
     """True daily highs and lows beside those got by crediting a message's peak to its first symbol."""
     ticks = flatten_ticks(
-        messages, utc_date_of("received_at").alias("arrival_date"), message_peak(F.col("trades")).alias("peak")
+        messages, arrival_date(), message_peak(F.col("trades")).alias("peak")
     )
     credited = F.when(F.col("pos") == 0, F.col("peak"))
     agrees = (F.col("tick_high") == F.col("message_high")) & (F.col("tick_low") == F.col("message_low"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.strict_json import decode_json, json_type
-from tapeline.functions.times import HOUR_MS, MINUTE_MS, interval_number, utc_date_of
+from tapeline.functions.times import HOUR_MS, MINUTE_MS, arrival_date, interval_number
 from tapeline.operators.cleaning import has_values
 from tapeline.operators.ordered import MAX, OrderedGroups, preceding, running
 from tapeline.schemas import ARRIVAL, TRADE_KEY
@@ -35,7 +35,7 @@ def tick_quality(ticks: DataFrame) -> DataFrame:
     # One bit per defect keeps the shuffle that finds the copies narrow.
     flags = sum(F.when(found, 1 << bit).otherwise(0) for bit, found in enumerate(defects.values()))
     return (
-        ticks.groupBy(*ARRIVAL, utc_date_of("received_at").alias("arrival_date"), flags.alias("flags"))
+        ticks.groupBy(*ARRIVAL, arrival_date(), flags.alias("flags"))
         .count()
         .groupBy("arrival_date")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.prices import is_positive
-from tapeline.functions.times import HOUR_MS, in_calendar, interval_start, utc_date_of
+from tapeline.functions.times import HOUR_MS, arrival_date, in_calendar, interval_start
 from tapeline.operators.cleaning import drop_incomplete, has_values, with_trade_date
 from tapeline.schemas import TRADE_KEY
 
@@ -44,7 +44,7 @@ def dedup_state_growth(ticks: DataFrame, log_buckets: int = 16) -> DataFrame:
     so_far = Window.orderBy("arrival_date")
     return (
         drop_incomplete(ticks)
-        .groupBy(utc_date_of("received_at").alias("arrival_date"))
+        .groupBy(arrival_date())
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64(*TRADE_KEY), log_buckets).alias("keys"))
         .select(
             "arrival_date",
@@ -65,7 +65,7 @@ def heavy_symbols(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     frequent = F.call_function("approx_top_k", F.col("symbol"), F.lit(most_reported), F.lit(tracked))
     return (
         ticks.where(has_values("symbol"))
-        .groupBy(utc_date_of("received_at").alias("arrival_date"))
+        .groupBy(arrival_date())
         .agg(frequent.alias("frequent"), F.count("*").alias("day_rows"))
         .select("arrival_date", F.inline("frequent").alias("symbol", "estimated_rows"), "day_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("day_rows"))

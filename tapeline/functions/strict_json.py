@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 # element of an array, and it was one whole document only if this marker is the second.
 _END_MARKER = "tapeline: end of document"
 
+# JSON types, by the first letters of the Spark type of a parsed value.
+_JSON_TYPES = {
+    "VOI": "null",
+    "BOO": "boolean",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "STR": "string",
+    "ARR": "array",
+    "OBJ": "object",
+}
+
 
 def decode_json(
     rows: DataFrame, text: str, shape: str, columns: Callable[[Column], Mapping[str, Column]]
@@ -46,14 +58,18 @@ def variant_struct(names: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
 
 
-def _is_number(spark_type: Column) -> Column:
-    return F.substring_index(spark_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+def _type_code(value: Column) -> Column:
+    return F.schema_of_variant(value).substr(1, 3)
+
+
+def _is_number(value: Column) -> Column:
+    return _type_code(value).isin([code for code, name in _JSON_TYPES.items() if name == "number"])
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: null, boolean, number, string, array or object."""
-    name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return F.when(name == "void", "null").when(_is_number(F.upper(name)), "number").otherwise(name)
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.element_at(names, _type_code(value))
 
 
 def as_text(value: Column) -> Column:
@@ -63,7 +79,7 @@ def as_text(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other type, a quoted number included."""
-    return F.when(_is_number(F.schema_of_variant(value)), value.cast("double"))
+    return F.when(_is_number(value), value.cast("double"))
 
 
 def as_integer(value: Column) -> Column:
@@ -74,7 +90,7 @@ def as_integer(value: Column) -> Column:
 def as_floor(value: Column) -> Column:
     """Any JSON number rounded down to 64 bits; null beyond them and for other types."""
     floor = F.floor(value.try_cast("decimal(38, 18)")).try_cast("bigint")
-    return F.coalesce(as_integer(value), F.when(_is_number(F.schema_of_variant(value)), floor))
+    return F.coalesce(as_integer(value), F.when(_is_number(value), floor))
 
 
 def encode_json(*columns: Column | str) -> Column:

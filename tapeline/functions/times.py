@@ -54,6 +54,11 @@ def utc_date_of(instant: Column | str) -> Column:
     return utc_date(F.unix_millis(instant))
 
 
+def arrival_date(clock: str = "received_at") -> Column:
+    """The column `arrival_date`: the UTC date on which a row arrived."""
+    return utc_date_of(clock).alias("arrival_date")
+
+
 def local_millis(millis: Column | str, zone: str) -> Column:
     """What a wall clock in `zone` shows at `millis`, as milliseconds since its own 1970."""
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(millis), zone))

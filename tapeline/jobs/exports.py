@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.analytics.bars import rollup_bars
 from tapeline.functions.prices import lead_symbol, message_peak
 from tapeline.functions.stat_keys import STAT_COLUMNS
-from tapeline.functions.times import utc_date_of
+from tapeline.functions.times import arrival_date
 from tapeline.operators.changelog import encode_records
 from tapeline.operators.cleaning import default_trade_type, drop_incomplete
 from tapeline.operators.dedup import winner_history
@@ -25,7 +25,7 @@ def backfill_trades(ticks: DataFrame, responses: DataFrame, folder: str) -> Data
 
 def archive_messages(records: DataFrame, folder: str) -> DataFrame:
     """Store the raw topic as `messages`: typed, nested, once each, with trade conditions, by day."""
-    once = records.select("msg_seq", utc_date_of("appended_at").alias("arrival_date"), "payload").distinct()
+    once = records.select("msg_seq", arrival_date("appended_at"), "payload").distinct()
     messages = decode_messages(once, keep_conditions=True).drop("payload", "has_type")
     return write_table(messages, folder, "messages", ["arrival_date"])
 

@@ -33,7 +33,7 @@ class CorrectedStatistics:
         self.ledger = AppendLog(spark, f"{folder}/late_ticks", _LATE_TICK_SCHEMA, "trade_date")
 
     def close_days(self, ticks: DataFrame) -> None:
-        """Store the statistics of whole days from their on-time ticks. This precedes a day's merges."""
+        """Store the statistics of whole days from their on-time ticks. A day closes once, before its merges."""
         self.table.write(_summarise(_dated_trades(ticks.where(~is_late())), late=False), version=0)
 
     def merge_late(self, ticks: DataFrame) -> None:

@@ -15,56 +15,53 @@ from tapeline.functions.times import MINUTE_MS, SECOND_MS, utc_date
 from tapeline.schemas import ARRIVAL
 
 _LOOKBACK_TICKS = 4
-_HORIZONS_MS = {"second_vote": SECOND_MS, "ten_second_vote": 10 * SECOND_MS, "minute_vote": MINUTE_MS}
-_JUMP_RATIO = 1.05
+_HORIZONS_MS = (SECOND_MS, 10 * SECOND_MS, MINUTE_MS)
+_JUMP_SHARE = 0.05
 _PRIOR_EXAMPLES = 10
 
-# Each part of a pattern is -1, 0 or 1, so a model has at most 81 rows.
-PATTERN = (*_HORIZONS_MS, "jump_vote")
-
 
 def move_examples(ticks: DataFrame) -> DataFrame:
-    """Ticks whose successor that day has another price, with `went_up` and a pattern from the past only."""
+    """Ticks whose successor that day has another price, with `went_up` and a `pattern` from the past only.
+
+    A pattern is four votes, each down, level or up, so there are at most 81. Three say where the price
+    stands among the last ticks within each horizon, and the fourth whether it has jumped away from them.
+    """
     lags = range(1, _LOOKBACK_TICKS + 1)
     price = F.col("price")
 
     def history(day: WindowSpec) -> dict[str, Column]:
-        ratios = {f"ratio_{lag}": price / F.lag(price, lag).over(day) for lag in lags}
-        ages = {f"age_{lag}": F.col("ts") - F.lag("ts", lag).over(day) for lag in lags}
-        return {"next_price": F.lead(price).over(day), **ratios, **ages}
+        earlier = {f"{name}_{lag}": F.lag(name, lag).over(day) for name in ("price", "ts") for lag in lags}
+        return {"next_price": F.lead(price).over(day), **earlier}
 
     def vote(lag: int, counts: Column) -> Column:
-        return F.when(counts, F.signum(F.col(f"ratio_{lag}") - 1)).otherwise(0.0)
+        return F.when(counts, F.col(f"side_{lag}")).otherwise(0.0)
 
-    votes = {
-        name: sum(vote(lag, F.col(f"age_{lag}") < horizon) for lag in lags) for name, horizon in _HORIZONS_MS.items()
-    }
-    jumps = sum(vote(lag, ~F.col(f"ratio_{lag}").between(1 / _JUMP_RATIO, _JUMP_RATIO)) for lag in lags)
-    # Being far from a single earlier tick means that the earlier one was the bad print.
-    votes["jump_vote"] = F.when(F.abs(jumps) > 1, jumps).otherwise(0.0)
+    votes = [sum(vote(lag, F.col(f"age_{lag}") < horizon) for lag in lags) for horizon in _HORIZONS_MS]
+    # Being far from only one earlier tick means that the earlier one was the bad print.
+    is_far = [F.abs(price - F.col(f"price_{lag}")) > _JUMP_SHARE * price for lag in (1, 2)]
+    votes.append(vote(1, is_far[0] & is_far[1]))
+    pattern = sum(F.signum(total) * 3**place for place, total in enumerate(votes))
     return (
         symbol_days(ticks)
         .look_around(_LOOKBACK_TICKS, history)
         .where(F.col("next_price") != price)
-        .select(
-            *ARRIVAL,
-            "symbol",
-            (F.col("next_price") > price).alias("went_up"),
-            *[F.signum(votes[name]).cast("tinyint").alias(name) for name in PATTERN],
-        )
+        .withColumns({f"side_{lag}": F.signum(price - F.col(f"price_{lag}")) for lag in lags})
+        .withColumns({f"age_{lag}": F.col("ts") - F.col(f"ts_{lag}") for lag in lags})
+        .withColumns({"went_up": F.col("next_price") > price, "pattern": pattern.cast("int")})
+        .select(*ARRIVAL, "symbol", "went_up", "pattern")
     )
 
 
 def fit_move_model(examples: DataFrame) -> DataFrame:
     """`up_probability` per pattern, drawn towards one half where examples are few."""
     rate = (F.count_if("went_up") + _PRIOR_EXAMPLES / 2) / (F.count("*") + _PRIOR_EXAMPLES)
-    return examples.groupBy(*PATTERN).agg(rate.alias("up_probability"))
+    return examples.groupBy("pattern").agg(rate.alias("up_probability"))
 
 
 def predict_next_move(ticks: DataFrame, first_test_day: date) -> DataFrame:
     """Fit on the UTC days before `first_test_day`, and score the examples from that day on."""
     is_training = utc_date("ts") < F.lit(first_test_day)
     model = fit_move_model(move_examples(ticks.where(is_training)))
-    scored = move_examples(ticks.where(~is_training)).join(F.broadcast(model), list(PATTERN), "left")
+    scored = move_examples(ticks.where(~is_training)).join(F.broadcast(model), "pattern", "left")
     probability = F.coalesce("up_probability", F.lit(0.5)).alias("up_probability")
     return scored.select(*ARRIVAL, "symbol", "went_up", probability)

@@ -61,10 +61,14 @@ def cluster_profiles(profiles: DataFrame, cluster_count: int = 4) -> DataFrame:
 
 def _best_kmeans(profiles: DataFrame, cluster_count: int) -> DataFrame:
     """Profiles with the `label` from the best of a few k-means runs, made side by side."""
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    if len(profiles.select("profile").distinct().take(cluster_count + 1)) <= cluster_count:
+        # K-means needs more distinct points than this. Splitting one cluster finds the exact answer.
         return profiles.withColumn("label", F.lit(0))
-    runs = [KMeans(k=cluster_count, seed=seed, maxIter=100, tol=1e-9, predictionCol="label") for seed in _SEEDS]
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    runs = [
+        KMeans(k=cluster_count, initSteps=cluster_count, maxIter=100, tol=1e-9, seed=seed, predictionCol="label")
+        for seed in _SEEDS
+    ]
     with ThreadPoolExecutor(len(runs)) as pool:
         models = list(pool.map(lambda run: run.fit(points), runs))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -43,12 +43,12 @@ def is_real_trade(dated: bool = True) -> Column:
     return has_values("symbol") & has_time & is_positive(F.col("price")) & is_positive(F.col("volume"))
 
 
-def real_trades(ticks: DataFrame, dated: bool = True) -> DataFrame:
-    """The ticks and columns that price analytics use.
+def real_trades(ticks: DataFrame, *keep: Column, dated: bool = True) -> DataFrame:
+    """The ticks and columns that price analytics use, followed by the columns in `keep`.
 
     Redelivered copies stay, as many results don't feel them. Sums and counts add `distinct()`.
     """
-    return ticks.where(is_real_trade(dated)).select(*ARRIVAL, "symbol", "price", "volume", "ts")
+    return ticks.where(is_real_trade(dated)).select(*ARRIVAL, "symbol", "price", "volume", "ts", *keep)
 
 
 def distinct_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:

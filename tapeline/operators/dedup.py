@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.ordered import MAX, OrderedGroups, preceding
-from tapeline.schemas import ARRIVAL, TRADE_KEY
+from tapeline.schemas import ARRIVAL, TICK_COLUMNS, TRADE_KEY
 
 
 def keep_latest(ticks: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
@@ -64,25 +64,13 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
     `row_count` counts rows, `tick_count` distinct ticks and `message_count` distinct messages.
     """
     trade = ("ts", *TRADE_KEY)
-    per_tick = ticks.groupBy(*trade, *ARRIVAL, "trade_type").agg(F.count("*").alias("row_count"))
-    groups = OrderedGroups(per_tick, trade, ARRIVAL)
-    marked = groups.annotate(_earlier=preceding(MAX, F.col("msg_seq")))
-    opens_message = ~F.col("_earlier").eqNullSafe(F.col("msg_seq"))
-    totals = marked.groupBy(*trade).agg(
+    first = F.col("_first")
+    # Indexes are gathered only within one message, which is a single record and so is small.
+    per_message = ticks.groupBy("msg_seq", *trade).agg(
         F.min(F.struct(*ARRIVAL, "trade_type")).alias("_first"),
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("tick_count"),
-        F.count_if(opens_message).alias("message_count"),
-    )
-    return totals.select(
-        "_first.msg_seq",
-        "_first.pos",
-        "symbol",
-        "price",
-        "volume",
-        "_first.trade_type",
-        "ts",
-        "row_count",
-        "tick_count",
-        "message_count",
+        F.count("*").alias("row_count"),
+        F.size(F.collect_set("pos")).alias("tick_count"),
     )
+    counts = {"row_count": F.sum("row_count"), "tick_count": F.sum("tick_count"), "message_count": F.count("*")}
+    totals = per_message.groupBy(*trade).agg(F.min(first).alias("_first"), *[n.alias(k) for k, n in counts.items()])
+    return totals.select(*trade, "_first.*", *counts).select(*ARRIVAL, *TICK_COLUMNS, *counts)

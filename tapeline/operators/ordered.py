@@ -72,8 +72,9 @@ class OrderedGroups:
         slicing = cut_hot_groups(rows, keys, order, may_repeat=bool(identity))
         self.keys, self.order, self.columns = list(keys), list(order), rows.columns
         self.has_cuts = slicing.has_cuts
+        self.has_hot_group = slicing.has_cuts or slicing.has_heavy_ties
         self.rows = slicing.rows
-        self._slice_window = Window.partitionBy(*keys, SLICE).orderBy(*order)
+        self._slice_window = Window.partitionBy(*keys, *([SLICE] if self.has_cuts else [])).orderBy(*order)
         self._rows_with_copies = slicing.rows
         if identity and slicing.has_heavy_ties:
             # A mass of copies can't be cut, so it is collapsed before it is shuffled.

@@ -63,7 +63,7 @@ def run_recurrence(groups: OrderedGroups, recurrence: Recurrence) -> DataFrame:
         return pa.table({**labels, **{name: result[name] for name in result.column_names}})
 
     if not groups.has_cuts:
-        return rows.groupBy(*keys, SLICE).applyInArrow(lambda table: run_from(None, table), schema)
+        return rows.drop(SLICE).groupBy(*keys).applyInArrow(lambda table: run_from(None, table), schema)
 
     def outline_slice(table: pa.Table) -> pa.Table:
         outline = cloudpickle.dumps(recurrence.outline(arrays(table)))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.evaluation import computed_once
 from tapeline.operators.joins import lookup
 from tapeline.session import cached, shuffle_partitions
 
@@ -58,7 +59,8 @@ def cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
 
     hot = spark.createDataFrame(groups.filter(is_hot)).withColumn("_cuts", F.sort_array("_cuts"))
     placed = _count_cuts_passed(lookup(rows, F.broadcast(hot), keys), order, int(cut_counts.max()))
-    number = F.col("_first_slice") + F.col("_passed")
+    # A filter copied through the search would triple in size with each of its steps.
+    number = computed_once(F.col("_first_slice") + F.col("_passed"))
     return Slicing(placed.select(*rows.columns, number.alias(SLICE)), True, has_heavy_ties)
 
 

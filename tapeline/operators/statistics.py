@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.evaluation import computed_once
 from tapeline.functions.stat_keys import (
     MISSING_STAT,
     STAT_COLUMNS,
@@ -39,8 +40,8 @@ def current_values(writes: DataFrame) -> DataFrame:
 def split_keys(rows: DataFrame) -> DataFrame:
     """Replace `stat_key` by `trade_date`, `symbol` and `field`, dropping keys no lookup could ask for."""
     key = F.col("stat_key")
-    parts = {"trade_date": key_date(key), "symbol": key_symbol(key), "field": key_field(key)}
-    return rows.withColumns(parts).where(has_values("trade_date")).drop("stat_key")
+    dated = rows.withColumn("trade_date", computed_once(key_date(key))).where(has_values("trade_date"))
+    return dated.withColumns({"symbol": key_symbol(key), "field": key_field(key)}).drop("stat_key")
 
 
 def by_field(value: str, aggregate: Callable[[Column], Column] | None = None) -> list[Column]:

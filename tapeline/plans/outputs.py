@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.analytics.feed_health import with_lateness
-from tapeline.functions.times import utc_date_of
+from tapeline.functions.times import arrival_date
 from tapeline.operators.messages import ACCEPTED
 from tapeline.plans import runs
 from tapeline.sources.tables import load_table, stream_table
@@ -18,7 +18,7 @@ def ingest_frames(spark: SparkSession, folder: str) -> DataFrame:
     job = runs.ingest(spark, folder)
     published = job.topic.read().select(F.col("appended_at").alias("received_at"), F.lit(ACCEPTED).alias("verdict"))
     frames = published.unionByName(job.rejected.read().select("received_at", "verdict"))
-    days = frames.groupBy(utc_date_of("received_at").alias("arrival_date"), "verdict")
+    days = frames.groupBy(arrival_date(), "verdict")
     return days.agg(F.count("*").alias("frame_count"))
 
 

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables, and the column groups that the jobs share."""
 
+from collections.abc import Sequence
+
 TRADES_TYPE = "array<struct<c:array<string>,p:double,s:string,t:bigint,v:double>>"
 
 TABLES = {
@@ -51,3 +53,10 @@ ENRICHED_TYPES = {
 ENRICHED_COLUMNS = tuple(ENRICHED_TYPES)
 ENRICHED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ENRICHED_TYPES.items())
 TICK_SCHEMA = ", ".join(f"{name} {ENRICHED_TYPES[name]}" for name in TICK_COLUMNS)
+
+_IDENTITY_TYPES = {"record_seq": "bigint", "msg_seq": "bigint", "pos": "int"}
+
+
+def identity_schema(names: Sequence[str]) -> str:
+    """The schema of columns that tell records or ticks apart."""
+    return ", ".join(f"{name} {_IDENTITY_TYPES[name]}" for name in names)

@@ -33,3 +33,10 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
+def partitions_holding(spark: SparkSession, folder: str, column: str, child: str) -> list[str]:
+    """The values of the `column=value` folders inside `folder` that contain `child`."""
+    system, pattern = _locate(spark, f"{folder}/{column}=*/{child}")
+    parents = (status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
+    return [name.removeprefix(f"{column}=") for name in parents]

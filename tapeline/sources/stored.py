@@ -19,15 +19,32 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _NumberedWrites:
-    """A Parquet folder partitioned by write number, and above that by day if `day_column` is set."""
+    """A Parquet folder partitioned by write number, and above that by day if `day_column` is set.
+
+    Files are sorted by `sort_by`. With `rebalance`, a write by day spends a shuffle on getting few files.
+    """
 
     number_column: str
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day_column: str | None = None,
+        sort_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.day_column = day_column
+        self.sort_by = sort_by
+        self.rebalance = rebalance
+
+    def is_final(self, number: int) -> bool:
+        """Whether a write is known to be complete. One by day lands in several steps, so it never is."""
+        return files.exists(self.spark, f"{self.path}/{self._folder_name(number)}")
 
     def stored_days(self) -> list[str]:
         """The day partitions that exist, as they are spelled in folder names."""
@@ -37,8 +54,13 @@ class _NumberedWrites:
         """The day partitions that rows fall in, or None if there is nothing stored to narrow down."""
         if not self.day_column or not files.exists(self.spark, self.path):
             return None
-        days = rows.select(F.col(self.day_column).cast("string")).distinct().collect()
-        return [day or _UNDATED for (day,) in days]
+        return [day for (day,) in rows.select(self._day_name()).distinct().collect()]
+
+    def _day_name(self) -> Column:
+        return F.coalesce(F.col(self.day_column).cast("string"), F.lit(_UNDATED))
+
+    def _folder_name(self, number: int) -> str:
+        return f"{self.number_column}={number}"
 
     @contextmanager
     def _touching(self, rows: DataFrame) -> Iterator[list[str] | None]:
@@ -67,13 +89,20 @@ class _NumberedWrites:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, number: int, sort_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, number: int) -> None:
+        """Write the folders of `number` that are not there yet. No folder is ever written twice."""
         days = [self.day_column] if self.day_column else []
-        rows = rows.select(*self.schema.names, F.lit(number).alias(self.number_column))
+        if self.is_final(number):
+            return
         if days:
+            written = files.partitions_holding(self.spark, self.path, self.day_column, self._folder_name(number))
+            rows = rows.where(~self._day_name().isin(written))
+        rows = rows.select(*self.schema.names, F.lit(number).alias(self.number_column))
+        if days and self.rebalance:
             rows = rows.hint("rebalance", *days)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*days, self.number_column, *sort_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*days, self.number_column, *self.sort_by)
+        # Dynamic overwrite is the mode in which Spark stages a partition's folder and moves it in whole.
         writer = rows.write.partitionBy(*days, self.number_column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
@@ -83,37 +112,32 @@ class AppendLog(_NumberedWrites):
 
     number_column = "batch"
 
-    def is_final(self, batch_id: int) -> bool:
-        """Whether a batch is known to be complete. By day, it lands in several steps, so it never is."""
-        return files.exists(self.spark, f"{self.path}/batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. Adding the same batch again has no effect."""
+        self._write(rows, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
-        """Add a batch, each file sorted by `sort_by`. Adding the same batch again has no effect."""
-        # Streams that follow a log would read a rewritten batch twice, so a finished one is left alone.
-        if not self.is_final(batch_id):
-            self._write(rows, batch_id, sort_by)
+    def append_new(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Add the rows whose key no earlier batch holds."""
+        with self.unseen(rows, keys, batch_id) as fresh:
+            self.append(fresh, batch_id)
 
-    def append_new(
-        self, rows: DataFrame, keys: Sequence[str], batch_id: int, sort_by: Sequence[str] = ()
-    ) -> None:
-        """Add the rows whose key no earlier batch holds.
+    @contextmanager
+    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> Iterator[DataFrame]:
+        """Give the rows whose key no batch before `batch_id` holds.
 
         Only the keys stored for the rows' own days are read, and of those only the ones within the
         rows' range of the first key. Parquet statistics then skip nearly all of a log whose first
         key is a sequence number.
         """
+        earlier = []
         with self._touching(rows) as days:
-            earlier = [
-                f"{parent}/batch={number}"
-                for parent, numbers in self._numbers(days).items()
-                for number in numbers
-                if number < batch_id
-            ]
+            for parent, numbers in self._numbers(days).items():
+                earlier += [f"{parent}/batch={number}" for number in numbers if number < batch_id]
             if earlier:
                 least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
                 stored = self._read(earlier).where(F.col(keys[0]).between(least, greatest))
                 rows = rows.join(stored, list(keys), "left_anti")
-            self.append(rows, batch_id, sort_by)
+            yield rows
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """Every row added so far, or those of some days."""
@@ -123,7 +147,7 @@ class AppendLog(_NumberedWrites):
     def follow(self) -> DataFrame:
         """The log as a stream, for the next job in a chain."""
         if self.day_column:
-            raise ValueError("A log stored by day may rewrite a retried batch, so it can't be followed.")
+            raise ValueError("A log stored by day can't be followed, as its files lack the day column.")
         files.make_folder(self.spark, self.path)
         return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 

@@ -1,4 +1,4 @@
-"""The input tables as batches or streams, and plain Parquet output stored by day."""
+"""The input tables as batches or streams, and output tables that are rebuilt whole."""
 
 from collections.abc import Sequence
 
@@ -44,15 +44,29 @@ def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as the whole content of `folder/table`, and read them back.
+    """Store rows as the whole content of `folder/table`, in place of any earlier, and read them back.
 
-    Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
+    They go to a new subfolder `version=N`, which takes over only when it is complete. So a rebuild
+    that fails, or is still running, leaves readers with the last good table.
     """
-    path = f"{folder}/{table}"
+    path = f"{folder}/{table}/version={max(_versions(rows.sparkSession, folder, table), default=-1) + 1}"
+    # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    balanced.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+
+
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The current content of a table that `write_table` stores."""
+    for version in sorted(_versions(spark, folder, table), reverse=True):
+        path = f"{folder}/{table}/version={version}"
+        if files.exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+    raise FileNotFoundError(f"No complete version of {folder}/{table}.")
+
+
+def _versions(spark: SparkSession, folder: str, table: str) -> list[int]:
+    return [int(version) for version in files.partition_values(spark, f"{folder}/{table}", "version")]
 
 
 def _spread(rows: DataFrame, table: str, path: str) -> DataFrame:

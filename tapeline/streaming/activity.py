@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, interval_number, interval_start, utc_date
+from tapeline.functions.times import (
+    DAY_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    arrival_date,
+    interval_number,
+    interval_start,
+    utc_date,
+)
 from tapeline.operators.changelog import symbol_gauges
 from tapeline.operators.cleaning import real_trades
 from tapeline.schemas import ARRIVAL
 from tapeline.sources.stored import VersionedTable
-from tapeline.streaming.job import StreamJob
+from tapeline.streaming.job import FirstDeliveryJob, StreamJob
 
 
 class GaugesJob(StreamJob):
@@ -27,10 +35,8 @@ class GaugesJob(StreamJob):
         self.table.upsert(batch, ["symbol", "metric"], batch_id)
 
 
-class MostActiveJob(StreamJob):
-    """Keeps the most traded symbols of every sliding window."""
-
-    output_mode = "update"
+class MostActiveJob(FirstDeliveryJob):
+    """Keeps the most traded symbols of every sliding window. A batch refreshes only the days that it touches."""
 
     def __init__(
         self,
@@ -42,35 +48,34 @@ class MostActiveJob(StreamJob):
     ):
         super().__init__(spark, folder)
         self.places, self.slide_ms, self.slides_per_window = places, slide_ms, slides_per_window
-        schema = "window_ms bigint, place int, symbol string, tick_count bigint, window_date date"
-        self.table = VersionedTable(spark, f"{folder}/leaderboard", schema, "window_date")
+        schema = "window_date date, window_ms bigint, symbol string, tick_count bigint"
+        self.counts = VersionedTable(spark, f"{folder}/counts", schema, "window_date")
+        self.leaders = VersionedTable(spark, f"{folder}/leaderboard", f"{schema}, place int", "window_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        latest_start = interval_start("ts", self.slide_ms)
-        starts = F.array(*[latest_start - back * self.slide_ms for back in range(self.slides_per_window)])
-        ticks = real_trades(stream).select(*ARRIVAL, "symbol", "ts").dropDuplicates(list(ARRIVAL))
-        windows = ticks.withColumn("window_ms", F.explode(starts)).groupBy("window_ms", "symbol")
-        return windows.agg(F.count("*").alias("tick_count"))
+        slot = interval_start("ts", self.slide_ms).alias("slot_ms")
+        return real_trades(stream, arrival_date()).select(*ARRIVAL, "symbol", slot, "arrival_date")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch.withColumn("window_date", utc_date("window_ms")), batch_id, self._rerank)
+        starts = F.array(*[F.col("slot_ms") - back * self.slide_ms for back in range(self.slides_per_window)])
+        entries = batch.select("symbol", F.explode(starts).alias("window_ms"), F.lit(1).alias("tick_count"))
+        entries = entries.withColumn("window_date", utc_date("window_ms"))
+        days = self.counts.days_of(entries)
+        stored = self.counts.read(batch_id - 1, days)
+        windows = entries.unionByName(stored).groupBy("window_date", "window_ms", "symbol")
+        self.counts.write(windows.agg(F.sum("tick_count").alias("tick_count")), batch_id)
+
+        ranking = Window.partitionBy("window_ms").orderBy(F.desc("tick_count"), "symbol")
+        ranked = self.counts.read(batch_id, days).withColumn("place", F.row_number().over(ranking))
+        self.leaders.write(ranked.where(F.col("place") <= self.places), batch_id)
 
     def leaderboard(self) -> DataFrame:
         """`window_start`, `place`, `symbol` and `tick_count` of every window so far."""
         start = F.timestamp_millis("window_ms").alias("window_start")
-        return self.table.read().select(start, "place", "symbol", "tick_count")
-
-    def _rerank(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
-        """Counts only grow, so the new leaders are among the old ones and the best of those that grew."""
-        contenders = self._leaders(counts).unionByName(stored).groupBy("window_ms", "window_date", "symbol")
-        return self._leaders(contenders.agg(F.max("tick_count").alias("tick_count")))
-
-    def _leaders(self, counts: DataFrame) -> DataFrame:
-        ranking = Window.partitionBy("window_ms").orderBy(F.desc("tick_count"), "symbol")
-        return counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= self.places)
+        return self.leaders.read().select(start, "place", "symbol", "tick_count")
 
 
-class BurstsJob(StreamJob):
+class BurstsJob(FirstDeliveryJob):
     """Groups each symbol's trades into bursts, which end at a silence of more than `gap_ms`.
 
     Spark's session windows need a limit on lateness, or else rewrite all their output with every
@@ -87,7 +92,7 @@ class BurstsJob(StreamJob):
         self.table = VersionedTable(spark, f"{folder}/bursts", schema, "day_no")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return real_trades(stream, dated=False).dropDuplicates(list(ARRIVAL))
+        return real_trades(stream, arrival_date(), dated=False)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Ticks in an interval one gap long share a burst, which bounds the pieces of a symbol's day.

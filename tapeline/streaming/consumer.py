@@ -6,10 +6,11 @@ from typing import Literal, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import arrival_date
 from tapeline.operators.joins import lookup
 from tapeline.operators.messages import decode_messages
 from tapeline.sources.stored import VersionedTable
-from tapeline.streaming.job import StreamJob
+from tapeline.streaming.job import FirstDeliveryJob
 
 # "latest" skips all that the topic holds now, and an instant all that it held by then.
 StartingPosition = Literal["earliest", "latest"] | datetime
@@ -47,9 +48,11 @@ class Subscription:
         return self.mark(records).where("is_consumed").select(*records.columns)
 
 
-class ConsumerJob(StreamJob):
+class ConsumerJob(FirstDeliveryJob):
     """Follows the raw topic from a starting position, keeping each partition's position and counts."""
 
+    identity = ("msg_seq",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.subscription = Subscription(spark, folder)
@@ -63,8 +66,8 @@ class ConsumerJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         tick_count = F.greatest(F.size("trades"), F.lit(0)).alias("tick_count")
-        records = decode_messages(stream).select("msg_seq", "partition_no", "record_offset", tick_count)
-        return records.dropDuplicates(["msg_seq"])
+        place = ["msg_seq", "partition_no", "record_offset", arrival_date("appended_at")]
+        return decode_messages(stream).select(*place, tick_count)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         consumed = F.col("is_consumed").cast("bigint")

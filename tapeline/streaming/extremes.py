@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.functions.times import arrival_date
 from tapeline.jobs.stat_store import RANGE_SCHEMA
 from tapeline.operators.cleaning import has_values, with_trade_date
 from tapeline.operators.enrichment import fill_missing
@@ -9,7 +10,7 @@ from tapeline.operators.messages import flatten_ticks
 from tapeline.operators.statistics import continue_ranges, daily_range, widen_ranges, with_running_range
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY
 from tapeline.sources.stored import AppendLog, VersionedTable
-from tapeline.streaming.job import StreamJob
+from tapeline.streaming.job import FirstDeliveryJob, StreamJob
 
 
 class DailyExtremesJob(StreamJob):
@@ -28,7 +29,7 @@ class DailyExtremesJob(StreamJob):
         self.table.upsert(batch, SYMBOL_DAY, batch_id)
 
 
-class RunningExtremesJob(StreamJob):
+class RunningExtremesJob(FirstDeliveryJob):
     """Appends to `stamped` each tick of a message stream, with its day's high and low after its message.
 
     Messages must come in `msg_seq` order. What earlier batches saw is carried in the table `ranges`
@@ -42,8 +43,8 @@ class RunningExtremesJob(StreamJob):
         self.ranges = VersionedTable(spark, f"{folder}/ranges", RANGE_SCHEMA, "trade_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        ticks = flatten_ticks(stream.dropDuplicates(["msg_seq"])).where(has_values("symbol", "price"))
-        return with_trade_date(ticks.select(*ARRIVAL, "symbol", "price", "ts"))
+        ticks = flatten_ticks(stream, arrival_date()).where(has_values("symbol", "price"))
+        return with_trade_date(ticks.select(*ARRIVAL, "symbol", "price", "ts", "arrival_date"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.ranges.read(batch_id - 1, self.ranges.days_of(batch))

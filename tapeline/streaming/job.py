@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapeline.schemas import ARRIVAL, identity_schema
 from tapeline.session import cached, session_settings
 from tapeline.sources.stored import AppendLog
 
@@ -16,6 +17,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark turns adaptive execution off for a stateful query, but the joins and writes of a micro-batch need
@@ -64,7 +66,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a non-empty micro-batch. After a failure the same batch comes again, and must do no harm."""
+        """Store a micro-batch. After a failure the same batch comes again, and must do no harm."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job in the background, with a batch `every` interval, such as "10 seconds"."""
@@ -77,11 +79,35 @@ class StreamJob(ABC):
         return self
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with session_settings(batch.sparkSession, BATCH_SETTINGS):
+            self._process(batch, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting runs the batch once and commits all its state, whatever the writes then skip.
             if batch.count():
-                with session_settings(batch.sparkSession, BATCH_SETTINGS):
-                    self.write_batch(batch, batch_id)
+                self.write_batch(batch, batch_id)
+
+
+class FirstDeliveryJob(StreamJob):
+    """A job whose batches hold each row only the first time that it is delivered, however late a copy comes.
+
+    Spark's own deduplication would keep every row's `identity` in its state store for ever. Here they
+    go to a Parquet ledger by `arrival_date`, of which a batch reads only the range that it overlaps.
+    The streaming plan must be stateless and yield that column.
+    """
+
+    identity: Sequence[str] = ARRIVAL
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = f"{identity_schema(self.identity)}, arrival_date date"
+        self._ledger = AppendLog(spark, f"{folder}/delivered", schema, "arrival_date", rebalance=False)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with self._ledger.unseen(batch.distinct(), self.identity, batch_id) as fresh, cached(fresh):
+            self._ledger.append(fresh, batch_id)
+            self.write_batch(fresh.drop("arrival_date"), batch_id)
 
 
 class EmittingJob(StreamJob):
@@ -97,7 +123,7 @@ class EmittingJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.output.append(batch, batch_id)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         if self.output.is_final(batch_id):
             # Only the rows were stored before the failure. The batch must still run for its state.
             batch.count()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import arrival_date
 from tapeline.operators.cleaning import drop_incomplete, real_trades, with_trade_date
 from tapeline.operators.enrichment import with_price_changes, with_statistics_at_arrival
 from tapeline.operators.joins import lookup
@@ -12,13 +13,13 @@ from tapeline.operators.messages import flatten_ticks
 from tapeline.operators.statistics import positive_closes, writes_of
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY
 from tapeline.sources.stored import AppendLog
-from tapeline.streaming.job import StreamJob
+from tapeline.streaming.job import FirstDeliveryJob, StreamJob
 
 # Gives the statistics write log as it is now. A job calls it anew for each micro-batch.
 WriteLogSource = Callable[[], DataFrame]
 
 
-class LiveCloseJob(StreamJob):
+class LiveCloseJob(FirstDeliveryJob):
     """Appends to `enriched` each tick of a message stream, with the close that was stored when it arrived.
 
     New closes are picked up without a restart, and never revise a row that has been written.
@@ -34,8 +35,8 @@ class LiveCloseJob(StreamJob):
         self.enriched = AppendLog(spark, f"{folder}/enriched", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        ticks = drop_incomplete(flatten_ticks(stream.dropDuplicates(["msg_seq"]), "received_at"))
-        return ticks.select(*ARRIVAL, "symbol", "price", "received_at")
+        ticks = drop_incomplete(flatten_ticks(stream, "received_at"))
+        return ticks.select(*ARRIVAL, "symbol", "price", "received_at", arrival_date())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         ticks = with_statistics_at_arrival(batch, writes_of(self.write_log(), "pc"))

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators.changelog import serving_rows
 from tapeline.operators.sql_access import price_series
-from tapeline.schemas import ENRICHED_SCHEMA
+from tapeline.schemas import ENRICHED_SCHEMA, identity_schema
 from tapeline.sources.stored import AppendLog
 from tapeline.streaming.job import StreamJob
 
-_IDENTITY_TYPES = {"record_seq": "bigint", "msg_seq": "bigint", "pos": "int"}
-
 
 class ServingJob(StreamJob):
     """Loads every write of the processed topic, once, into the table `trade`, stored by trade date.
@@ -24,15 +22,14 @@ class ServingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, identity: Sequence[str] = ("record_seq",)):
         super().__init__(spark, folder)
         self.identity = identity
-        identity_schema = ", ".join(f"{name} {_IDENTITY_TYPES[name]}" for name in identity)
-        schema = f"{identity_schema}, {ENRICHED_SCHEMA}, event_time timestamp, trade_date date"
-        self.table = AppendLog(spark, f"{folder}/trade", schema, "trade_date")
+        schema = f"{identity_schema(identity)}, {ENRICHED_SCHEMA}, event_time timestamp, trade_date date"
+        self.table = AppendLog(spark, f"{folder}/trade", schema, "trade_date", sort_by=["symbol", "ts"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return serving_rows(stream, self.identity)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append_new(batch.distinct(), self.identity, batch_id, sort_by=["symbol", "ts"])
+        self.table.append_new(batch.distinct(), self.identity, batch_id)
 
     def chart(self, symbol: str) -> DataFrame:
         """Offer the table as the view `trade`, and return one symbol's prices over time."""

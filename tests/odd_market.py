@@ -111,7 +111,8 @@ class OddMarket:
             values.update(price_change=1.0, change_percentage="Infinity", trade_type="trade")
             values["ts"] = self.sometimes(0.1, [millis + 0.75, -0.5, 1e30], tick["t"])
             key = self.sometimes(0.05, [None, "AAA", '{"symbol":1}'], json.dumps({"symbol": tick["s"]}))
-            yield seq, at, key, self.sometimes(0.25, [None, None, None, "{", "[]"], json.dumps(self.damaged(values, 0.02)))
+            payload = json.dumps(self.damaged(values, 0.02))
+            yield seq, at, key, self.sometimes(0.25, [None, None, None, "{", "[]"], payload)
 
     def stat_writes(self):
         for seq, at, _ in self.moments(900):

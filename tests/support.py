@@ -6,12 +6,14 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tapeline.plans.catalog import with_shared_views
 from tapeline.schemas import TABLES
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -37,6 +39,18 @@ def make(spark, table: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def make_ticks(spark, rows) -> DataFrame:
+    """Ticks from dicts that give only what matters. Each is a message of its own unless it says otherwise."""
+    usual = {"pos": 0, "symbol": "A", "price": 1.0, "volume": 1.0, "trade_type": "trade", "received_at": EPOCH}
+    return make(spark, "ticks", [{**usual, "msg_seq": index, "ts": index, **row} for index, row in enumerate(rows)])
+
+
+def real_trades_of(folder: str) -> pd.DataFrame:
+    """A folder's distinct ticks with a symbol, a time and a positive price and volume, in trade order."""
+    statement = "SELECT msg_seq, pos, symbol, price, volume, ts, trade_date FROM timed_trades ORDER BY tick_order"
+    return run_sql(with_shared_views(statement), folder).to_pandas()
+
+
 def land(folder: Path, rows: pa.Table) -> None:
     """Add a file to a landing folder, later in time than the files already there."""
     folder.mkdir(parents=True, exist_ok=True)
