@@ -9,7 +9,7 @@ from tapeline.functions.stat_keys import STAT_COLUMNS, stat_number
 from tapeline.functions.times import arrival_date, utc_date_of
 from tapeline.operators.cleaning import distinct_ticks, drop_incomplete, has_values
 from tapeline.operators.dedup import keep_latest
-from tapeline.operators.joins import lookup
+from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.operators.messages import flatten_ticks
 from tapeline.operators.ordered import MAX, OrderedGroups, overall, preceding
 from tapeline.operators.quotes import quoted_closes
@@ -93,7 +93,7 @@ def lookup_misses(ticks: DataFrame, writes: DataFrame) -> DataFrame:
         for field, name in STAT_COLUMNS.items()
     ]
     return (
-        lookup(asked.withColumn("trade_date", utc_date_of("received_at")), first_writes, SYMBOL_DAY)
+        lookup(asked.withColumn("trade_date", utc_date_of("received_at")), broadcast_if_small(first_writes), SYMBOL_DAY)
         .groupBy(*SYMBOL_DAY)
         .agg(F.array(*outcomes).alias("outcomes"))
         .select(F.col("trade_date").alias("arrival_date"), "symbol", F.inline("outcomes"))

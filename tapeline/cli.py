@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tapeline.jobs import exports
 from tapeline.jobs.late_ticks import CorrectedStatistics
 from tapeline.jobs.snapshots import DailySnapshots
-from tapeline.jobs.stat_store import StatisticsStore
-from tapeline.operators.statistics import current_statistics
+from tapeline.jobs.stat_store import StatisticsStore, logged_statistics
 from tapeline.plans.catalog import named_queries
 from tapeline.schemas import ARRIVAL
 from tapeline.session import build_session
@@ -75,6 +74,7 @@ OPTIONS = {
     "symbol": {"help": "the symbol, exactly as it is traded"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "view": {"choices": list(LIVE_VIEWS), "help": "the view to keep"},
+    "basis": {"choices": ["tick", "message"], "default": "tick", "help": "ranges of all ticks, or of message peaks"},
     "day": {"type": date.fromisoformat, "help": "load only this day's quotes"},
     "start": {"type": _position, "default": "earliest", "help": "earliest (default), latest or an ISO time"},
     "every": {"help": 'keep running, with a batch at this interval, such as "10 seconds"'},
@@ -124,12 +124,10 @@ def load_closes(spark: SparkSession, args: Namespace) -> None:
 @command(f"raw stat-writes|store output [start] [board] {_PACE}")
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Run the main job: flatten, deduplicate, enrich and publish by symbol."""
-
-    def statistics() -> DataFrame:
-        if args.store:
-            return StatisticsStore(spark, args.store).daily()
-        return current_statistics(read_batch(spark, "stat_writes", args.stat_writes))
-
+    if args.store:
+        statistics = StatisticsStore(spark, args.store).daily
+    else:
+        statistics = logged_statistics(lambda: read_batch(spark, "stat_writes", args.stat_writes))
     job = (PriceBoardJob if args.board else TransformJob)(spark, args.output, statistics)
     job.run(_raw_records(spark, args), args.every)
 
@@ -203,11 +201,11 @@ def mirror(spark: SparkSession, args: Namespace) -> None:
     KafkaMirrorJob(spark, args.output, args.to).run(records, args.every)
 
 
-@command("ticks quotes output")
+@command("ticks quotes output [basis]")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the enriched trades from archived ticks."""
     ticks, responses = read_batch(spark, "ticks", args.ticks), read_batch(spark, "quote_responses", args.quotes)
-    exports.backfill_trades(ticks, responses, args.output)
+    exports.backfill_trades(ticks, responses, args.output, args.basis)
 
 
 @command("frames output")

@@ -10,7 +10,7 @@ from tapeline.functions.times import arrival_date
 from tapeline.operators.changelog import encode_records
 from tapeline.operators.cleaning import default_trade_type, drop_incomplete
 from tapeline.operators.dedup import winner_history
-from tapeline.operators.enrichment import enrich_ticks, fill_missing
+from tapeline.operators.enrichment import RangeBasis, enrich_ticks, fill_missing
 from tapeline.operators.messages import ACCEPTED, PING, decode_messages, screen_frames
 from tapeline.operators.quotes import quoted_closes
 from tapeline.operators.statistics import current_statistics
@@ -18,9 +18,9 @@ from tapeline.schemas import ARRIVAL, TICK_COLUMNS
 from tapeline.sources.tables import write_table
 
 
-def backfill_trades(ticks: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
+def backfill_trades(ticks: DataFrame, responses: DataFrame, folder: str, basis: RangeBasis = "tick") -> DataFrame:
     """Rebuild `enriched_trades` by day from archived ticks and quotes. Undated rows have a partition too."""
-    return write_table(enrich_ticks(ticks, quoted_closes(responses)), folder, "enriched_trades", ["trade_date"])
+    return write_table(enrich_ticks(ticks, quoted_closes(responses), basis), folder, "enriched_trades", ["trade_date"])
 
 
 def archive_messages(records: DataFrame, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ class DailySnapshots:
 
     def read(self, day: date | None = None) -> DataFrame:
         """Every day's version, or one day's."""
-        return self.table.read(days=None if day is None else [day.isoformat()])
+        return self.table.read(days=None if day is None else [day])
 
     def _before(self, day: date) -> DataFrame:
         earlier = sorted(stored for stored in self.table.stored_days() if stored < day.isoformat())

@@ -1,18 +1,38 @@
 """The statistics store that ingest and the quote loader fill, and that enrichment reads."""
 
+from collections.abc import Callable, Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.stat_keys import key_date, stat_key
 from tapeline.operators.cleaning import on_watchlist
 from tapeline.operators.quotes import quoted_closes
-from tapeline.operators.statistics import current_values, range_values, split_keys, writes_of
+from tapeline.operators.statistics import (
+    current_statistics,
+    current_values,
+    range_values,
+    split_keys,
+    writes_for,
+    writes_of,
+)
 from tapeline.schemas import SYMBOL_DAY
 from tapeline.sources.stored import VersionedTable
 
 RANGE_SCHEMA = "trade_date date, symbol string, high double, low double"
 CLOSE_SCHEMA = "stat_key string, previous_close double, request_seq bigint, trade_date date"
 
+# Streaming jobs call their sources anew for each micro-batch, and so see changes without a restart.
+# One kind gives the whole write log, and the other the statistics of some days, by day and symbol.
+WriteLogSource = Callable[[], DataFrame]
+StatisticsSource = Callable[[Collection[date]], DataFrame]
+
+
+def logged_statistics(write_log: WriteLogSource) -> StatisticsSource:
+    """Statistics from the write log of an outside key-value store, for use in place of `StatisticsStore.daily`."""
+    return lambda days: current_statistics(writes_for(write_log(), days))
+
 
 class StatisticsStore:
     """Daily highs, lows and previous closes, stored by day.
@@ -45,18 +65,18 @@ class StatisticsStore:
         closes = quoted_closes(wanted, stop_at_first_invalid)
         self._upsert_closes(closes.withColumn("stat_key", stat_key(F.col("trade_date"), F.col("symbol"), "pc")))
 
-    def daily_closes(self) -> DataFrame:
-        """The `previous_close` of each day and symbol."""
-        return split_keys(self.closes.read()).select(*SYMBOL_DAY, "previous_close")
-
     def values(self) -> DataFrame:
         """Everything in the store, as `stat_key` and `stat_value`."""
         closes = self.closes.read().select("stat_key", F.col("previous_close").alias("stat_value"))
         return range_values(self.ranges.read()).unionByName(closes)
 
-    def daily(self) -> DataFrame:
-        """Everything in the store, as one row per day and symbol."""
-        return self.ranges.read().join(self.daily_closes(), list(SYMBOL_DAY), "full")
+    def daily_closes(self, days: Collection[date]) -> DataFrame:
+        """The `previous_close` of each symbol on some days."""
+        return split_keys(self.closes.read(days=days)).select(*SYMBOL_DAY, "previous_close")
+
+    def daily(self, days: Collection[date]) -> DataFrame:
+        """All three statistics of each symbol on some days."""
+        return self.ranges.read(days=days).join(self.daily_closes(days), list(SYMBOL_DAY), "full")
 
     def _upsert_closes(self, closes: DataFrame) -> None:
         self.closes.upsert(closes, ["trade_date", "stat_key"], self.closes.next_version(), rank=["request_seq"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.prices import is_positive
 from tapeline.functions.times import DAY_MS, event_time, in_calendar, near_clock, utc_date, utc_date_of
-from tapeline.operators.joins import lookup
+from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.schemas import ARRIVAL, TRADE_KEY
 
 UNKNOWN_TYPE = "UNKNOWN"
@@ -58,7 +58,8 @@ def distinct_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:
 
 def on_watchlist(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Keep rows whose symbol is on any list, however many."""
-    return lookup(rows, watchlists.select("symbol").dropna().distinct(), ["symbol"], "left_semi")
+    listed = watchlists.select("symbol").dropna().distinct()
+    return lookup(rows, broadcast_if_small(listed), ["symbol"], "left_semi")
 
 
 def narrow_to_float32(ticks: DataFrame) -> DataFrame:

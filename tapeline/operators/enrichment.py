@@ -1,5 +1,7 @@
 """Attaching daily statistics to ticks and deriving the price changes."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,15 @@ from tapeline.functions.stat_keys import MISSING_STAT, STAT_COLUMNS, stat_key
 from tapeline.functions.times import utc_date_of
 from tapeline.operators.cleaning import default_trade_type, drop_incomplete, has_values, with_trade_date
 from tapeline.operators.dedup import keep_latest
-from tapeline.operators.joins import lookup
+from tapeline.operators.joins import broadcast_if_small, lookup
+from tapeline.operators.messages import peaks_of_ticks
 from tapeline.operators.ordered import asof_join
-from tapeline.operators.statistics import by_field, numeric_writes, split_keys, with_running_range
+from tapeline.operators.statistics import by_field, numeric_writes, split_keys, with_peak_range, with_running_range
 from tapeline.schemas import ARRIVAL, ENRICHED_COLUMNS, SYMBOL_DAY, TICK_COLUMNS
 
+# What a daily range is made of: every tick of the symbol, or the peaks of the messages that it leads.
+RangeBasis = Literal["tick", "message"]
+
 
 def with_statistics(rows: DataFrame, statistics: DataFrame, missing: float | None = MISSING_STAT) -> DataFrame:
     """Add or replace those of `high`, `low` and `previous_close` that `statistics` has.
@@ -20,14 +26,14 @@ def with_statistics(rows: DataFrame, statistics: DataFrame, missing: float | Non
     `statistics` holds one row per `trade_date` and `symbol`. A miss gives `missing`.
     """
     names = [name for name in STAT_COLUMNS.values() if name in statistics.columns]
-    joined = lookup(rows.drop(*names), statistics.select(*SYMBOL_DAY, *names), SYMBOL_DAY)
+    joined = lookup(rows.drop(*names), broadcast_if_small(statistics.select(*SYMBOL_DAY, *names)), SYMBOL_DAY)
     return fill_missing(joined, *names, missing=missing)
 
 
 def with_statistic(rows: DataFrame, values: DataFrame, field: str, name: str) -> DataFrame:
     """Add, as `name`, the current value of any one field of the store for each row's day and symbol."""
     keyed = rows.withColumn("stat_key", stat_key(F.col("trade_date"), F.col("symbol"), field))
-    joined = lookup(keyed, values.select("stat_key", F.col("stat_value").alias(name)), ["stat_key"])
+    joined = lookup(keyed, broadcast_if_small(values.select("stat_key", F.col("stat_value").alias(name))), ["stat_key"])
     return fill_missing(joined.drop("stat_key"), name)
 
 
@@ -68,13 +74,17 @@ def as_published(rows: DataFrame, *keep: str) -> DataFrame:
     return complete.select(*ENRICHED_COLUMNS, *keep)
 
 
-def enrich_ticks(ticks: DataFrame, closes: DataFrame) -> DataFrame:
+def enrich_ticks(ticks: DataFrame, closes: DataFrame, basis: RangeBasis = "tick") -> DataFrame:
     """The main job in batch: the latest tick of each trade, with its running range and price change.
 
-    The range is stamped first, so ticks that are then dropped still count towards it. The result
-    has the published columns and `trade_date`, which is null for a tick without a time.
+    The "tick" basis gives the true range, and the "message" basis the one that ingest keeps. Ticks that
+    are dropped still count towards either. The result has the published columns and `trade_date`, which
+    is null for a tick without a time.
     """
-    priced = ticks.where(has_values("symbol", "price")).select(*ARRIVAL, *TICK_COLUMNS)
-    ranged = fill_missing(with_running_range(with_trade_date(priced)), "high", "low")
-    winners = keep_latest(drop_incomplete(ranged))
-    return as_published(with_statistics(winners, closes.select(*SYMBOL_DAY, "previous_close")), "trade_date")
+    dated = with_trade_date(ticks.select(*ARRIVAL, *TICK_COLUMNS))
+    if basis == "message":
+        winners = with_peak_range(keep_latest(drop_incomplete(dated)), peaks_of_ticks(dated))
+    else:
+        winners = keep_latest(drop_incomplete(with_running_range(dated.where(has_values("symbol", "price")))))
+    enriched = with_statistics(fill_missing(winners, "high", "low"), closes.select(*SYMBOL_DAY, "previous_close"))
+    return as_published(enriched, "trade_date")

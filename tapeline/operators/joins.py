@@ -5,16 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 128 << 20
+
+# A table that the planner puts below this is small for certain, and is not measured.
+_TRUSTED_ESTIMATE_BYTES = 10 << 20
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` to `facts` on equal keys, a null key being equal to another null.
 
-    Nothing is broadcast by force: Spark broadcasts `table` only if its size is within
-    `spark.sql.autoBroadcastJoinThreshold`. Beyond that both sides are shuffled, and adaptive
-    execution splits the partitions of hot keys. It can do so only if each side ends in a shuffle of
-    its own. A table just aggregated by the same keys would have none; the null-safe comparison
-    gives it one.
+    Unless `table` is broadcast, both sides are shuffled and adaptive execution splits the partitions
+    of hot keys. It can do so only if each side ends in a shuffle of its own. A table just aggregated
+    by the same keys would have none; the null-safe comparison gives it one.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table of flat columns for broadcast if it is within `max_bytes`, and otherwise leave it as it is.
+
+    The planner takes a summary to be about as large as what it summarises, and would shuffle all the
+    facts before it found out better. One more pass over the table is far cheaper than that.
+    """
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > min(_TRUSTED_ESTIMATE_BYTES, max_bytes):
+        texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+        measured = table.agg(F.sum(sum(texts, F.lit(8 * (len(table.columns) + 1))))).first()[0]
+        if (measured or 0) > max_bytes:
+            return table
+    return F.broadcast(table)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.prices import lead_symbol, message_peak
 from tapeline.functions.strict_json import as_integer, as_number, as_text, decode_json
 from tapeline.functions.times import utc_date_of
+from tapeline.operators.cleaning import has_values
 
 HEARTBEAT_TYPE = "ping"
 
@@ -97,4 +98,11 @@ def message_peaks(messages: DataFrame, clock: str) -> DataFrame:
         lead_symbol(trades).alias("symbol"),
         message_peak(trades).alias("price"),
     )
-    return peaks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+    return peaks.where(has_values("symbol", "price"))
+
+
+def peaks_of_ticks(ticks: DataFrame) -> DataFrame:
+    """`message_peaks` for messages that are already flattened, each dated by its first tick's `trade_date`."""
+    lead = [F.max(F.when(F.col("pos") == 0, F.col(name))).alias(name) for name in ("trade_date", "symbol")]
+    peaks = ticks.groupBy("msg_seq").agg(*lead, F.max("price").alias("price"))
+    return peaks.where(has_values("symbol", "price"))

@@ -1,6 +1,7 @@
 """Daily statistics: reading them from the store's write log, and computing highs and lows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tapeline.functions.stat_keys import (
     stat_number,
 )
 from tapeline.operators.cleaning import has_values
-from tapeline.operators.joins import lookup
+from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.operators.ordered import MAX, MIN, OrderedGroups, preceding, running
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY
 
@@ -31,6 +32,17 @@ def writes_of(writes: DataFrame, field: str) -> DataFrame:
     return writes.where(F.col("stat_key").endswith(f"-{field}"))
 
 
+def writes_for(writes: DataFrame, days: Collection[date]) -> DataFrame:
+    """The writes to the keys of some days. The range test lets a scan skip the older part of the log."""
+    key, prefixes = F.col("stat_key"), [day.isoformat().replace("-", "") for day in days]
+    return writes.where((key >= min(prefixes, default="")) & key.substr(1, 8).isin(prefixes))
+
+
+def trade_dates(rows: DataFrame) -> list[date]:
+    """The days for which rows need statistics."""
+    return [day for (day,) in rows.select("trade_date").dropna().distinct().collect()]
+
+
 def current_values(writes: DataFrame) -> DataFrame:
     """`stat_key` and numeric `stat_value` as the store holds them now: the last write stands."""
     last = F.max_by("stat_value", "write_seq").alias("stat_value")
@@ -100,11 +112,19 @@ def with_running_range(ticks: DataFrame, price: str = "price") -> DataFrame:
     return groups.annotate(high=running(MAX, value), low=running(MIN, value))
 
 
+def with_peak_range(ticks: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Add the `high` and `low` of the message peaks credited to each tick's symbol and day, through its own message."""
+    # Each peak joins the series as a row ahead of its message's ticks.
+    peak_rows = peaks.withColumnRenamed("price", "_peak").withColumn("pos", F.lit(-1))
+    series = ticks.unionByName(peak_rows, allowMissingColumns=True)
+    return with_running_range(series, "_peak").where(F.col("_peak").isNull()).drop("_peak")
+
+
 def continue_ranges(ticks: DataFrame, earlier: DataFrame) -> DataFrame:
     """Widen the `high` and `low` on ticks by the daily ranges of what came before them."""
-    joined = lookup(ticks, earlier.withColumnsRenamed({"high": "_high", "low": "_low"}), SYMBOL_DAY)
+    carried = broadcast_if_small(earlier.withColumnsRenamed({"high": "_high", "low": "_low"}))
     widened = {"high": F.greatest("high", "_high"), "low": F.least("low", "_low")}
-    return joined.withColumns(widened).drop("_high", "_low")
+    return lookup(ticks, carried, SYMBOL_DAY).withColumns(widened).drop("_high", "_low")
 
 
 def extreme_writes(ticks: DataFrame) -> DataFrame:

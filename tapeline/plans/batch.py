@@ -17,6 +17,12 @@ def backfill_enriched_trades(spark: SparkSession, folder: str) -> DataFrame:
     return exports.backfill_trades(ticks, responses, work_folder(spark, "backfill")).drop("trade_date")
 
 
+def backfill_from_message_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The same backfill with the range that ingest keeps, to compare with what the live job published."""
+    ticks, responses = load_table(spark, folder, "ticks"), load_table(spark, folder, "quote_responses")
+    return exports.backfill_trades(ticks, responses, work_folder(spark, "backfill"), "message").drop("trade_date")
+
+
 def screen_frames(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for every frame and a summary of each accepted one; faulty frames are quarantined."""
     return exports.quarantine_frames(load_table(spark, folder, "feed_frames"), work_folder(spark, "screening"))

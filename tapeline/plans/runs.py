@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tapeline.operators.statistics import current_statistics
+from tapeline.jobs.stat_store import logged_statistics
 from tapeline.sources.tables import load_table, stream_table
 from tapeline.sources.workspace import work_folder
 from tapeline.streaming.dedup import LatestTicksJob
@@ -28,9 +28,8 @@ def flatten(spark: SparkSession, folder: str) -> FlattenJob:
 
 def transform(spark: SparkSession, folder: str, job_type: type[TransformJob] = TransformJob) -> TransformJob:
     """The main job after all raw records, with statistics from the write log."""
-    job = job_type(
-        spark, work_folder(spark, "transform"), lambda: current_statistics(load_table(spark, folder, "stat_writes"))
-    )
+    statistics = logged_statistics(lambda: load_table(spark, folder, "stat_writes"))
+    job = job_type(spark, work_folder(spark, "transform"), statistics)
     return job.run(stream_table(spark, folder, "raw_records"))
 
 

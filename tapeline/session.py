@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets the row groups of a file of a few megabytes be scanned by several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

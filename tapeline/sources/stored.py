@@ -7,6 +7,7 @@ don't see a write in progress, a failed write harms nothing, and a repeated one
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 from tapeline.session import cached
 from tapeline.sources import files
 
+# Day partitions, as dates or as they are spelled in folder names.
+Days = Collection[date | str]
+
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -71,7 +75,7 @@ class _NumberedWrites:
         else:
             yield None
 
-    def _numbers(self, days: Collection[str] | None = None) -> dict[str, list[int]]:
+    def _numbers(self, days: Days | None = None) -> dict[str, list[int]]:
         """The write numbers found in each day's folder."""
         parents = [self.path]
         if self.day_column:
@@ -139,7 +143,7 @@ class AppendLog(_NumberedWrites):
                 rows = rows.join(stored, list(keys), "left_anti")
             yield rows
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """Every row added so far, or those of some days."""
         folders = [self.path] if days is None else [f"{self.path}/{self.day_column}={day}" for day in days]
         return self._read([folder for folder in folders if files.exists(self.spark, folder)])
@@ -157,7 +161,7 @@ class VersionedTable(_NumberedWrites):
 
     number_column = "version"
 
-    def read(self, version: int | None = None, days: Collection[str] | None = None) -> DataFrame:
+    def read(self, version: int | None = None, days: Days | None = None) -> DataFrame:
         """The table as it stands, or as it stood after `version`; optionally only some days of it."""
         folders = []
         for parent, numbers in self._numbers(days).items():

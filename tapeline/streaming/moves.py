@@ -1,23 +1,19 @@
 """Streamed ticks measured against the previous close."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import arrival_date
+from tapeline.functions.times import arrival_date, utc_date_of
+from tapeline.jobs.stat_store import WriteLogSource
 from tapeline.operators.cleaning import drop_incomplete, real_trades, with_trade_date
 from tapeline.operators.enrichment import with_price_changes, with_statistics_at_arrival
-from tapeline.operators.joins import lookup
+from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.operators.messages import flatten_ticks
-from tapeline.operators.statistics import positive_closes, writes_of
+from tapeline.operators.statistics import positive_closes, trade_dates, writes_for, writes_of
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY
 from tapeline.sources.stored import AppendLog
 from tapeline.streaming.job import FirstDeliveryJob, StreamJob
 
-# Gives the statistics write log as it is now. A job calls it anew for each micro-batch.
-WriteLogSource = Callable[[], DataFrame]
-
 
 class LiveCloseJob(FirstDeliveryJob):
     """Appends to `enriched` each tick of a message stream, with the close that was stored when it arrived.
@@ -39,7 +35,8 @@ class LiveCloseJob(FirstDeliveryJob):
         return ticks.select(*ARRIVAL, "symbol", "price", "received_at", arrival_date())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ticks = with_statistics_at_arrival(batch, writes_of(self.write_log(), "pc"))
+        days = trade_dates(batch.select(utc_date_of("received_at").alias("trade_date")))
+        ticks = with_statistics_at_arrival(batch, writes_of(writes_for(self.write_log(), days), "pc"))
         self.enriched.append(with_price_changes(ticks), batch_id)
 
 
@@ -62,8 +59,9 @@ class MoveAlertsJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         change = F.col("change_percentage")
         key = ["trade_date", "symbol", "direction"]
+        closes = positive_closes(writes_for(self.write_log(), trade_dates(batch)))
         first_moves = (
-            with_price_changes(lookup(batch, positive_closes(self.write_log()), SYMBOL_DAY))
+            with_price_changes(lookup(batch, broadcast_if_small(closes), SYMBOL_DAY))
             .where(F.abs(change) >= self.percent)
             .withColumn("direction", F.when(change > 0, "up").otherwise("down"))
             .groupBy(*key)

@@ -1,21 +1,20 @@
 """From the raw topic to the processed topic: the main job and its variants."""
 
-from collections.abc import Callable
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.strict_json import encode_json
 from tapeline.functions.times import utc_date_of
-from tapeline.jobs.stat_store import RANGE_SCHEMA
+from tapeline.jobs.stat_store import RANGE_SCHEMA, StatisticsSource
 from tapeline.operators.changelog import encode_records
 from tapeline.operators.cleaning import drop_incomplete
 from tapeline.operators.dedup import changed_winners, is_newer, keep_latest, winner_history
 from tapeline.operators.enrichment import as_published, fill_missing, with_statistics
 from tapeline.operators.joins import lookup
 from tapeline.operators.messages import decode_messages, flatten_ticks, message_peaks
-from tapeline.operators.statistics import continue_ranges, daily_range, widen_ranges, with_running_range
+from tapeline.operators.statistics import continue_ranges, daily_range, trade_dates, widen_ranges, with_peak_range
 from tapeline.schemas import ARRIVAL, ENRICHED_COLUMNS, ENRICHED_SCHEMA, TICK_COLUMNS, TICK_SCHEMA, TRADE_KEY
 from tapeline.session import cached
 from tapeline.sources.stored import AppendLog, VersionedTable
@@ -23,9 +22,6 @@ from tapeline.streaming.job import StreamJob, start_query
 
 PROCESSED_TOPIC_SCHEMA = "msg_seq bigint, pos int, record_key string, payload string"
 
-# Gives the daily statistics as they are now. A job calls it anew for each micro-batch.
-StatisticsSource = Callable[[], DataFrame]
-
 
 def processed_topic(spark: SparkSession, folder: str) -> AppendLog:
     """The topic that a transform job writes in its folder."""
@@ -34,7 +30,11 @@ def processed_topic(spark: SparkSession, folder: str) -> AppendLog:
 
 def complete_ticks(messages: DataFrame) -> DataFrame:
     """The ticks of decoded records that have a key, dated by the day on which the topic took them."""
-    return drop_incomplete(flatten_ticks(messages, utc_date_of("appended_at").alias("trade_date")))
+    return drop_incomplete(flatten_ticks(messages, _topic_date()))
+
+
+def _topic_date() -> Column:
+    return utc_date_of("appended_at").alias("trade_date")
 
 
 class FlattenJob:
@@ -95,7 +95,8 @@ class TransformJob(_PublishingJob):
         return changed_winners(complete_ticks(decode_messages(stream)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(as_published(with_statistics(batch, self.statistics()), *ARRIVAL, "is_update")) as trades:
+        enriched = with_statistics(batch, self.statistics(trade_dates(batch)))
+        with cached(as_published(enriched, *ARRIVAL, "is_update")) as trades:
             self._publish(trades, batch_id)
 
 
@@ -139,20 +140,17 @@ class ReplayJob(_PublishingJob):
         self.ranges = VersionedTable(spark, f"{folder}/ranges", RANGE_SCHEMA, "trade_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_messages(stream).select("msg_seq", "appended_at", "trade_type", "trades")
+        return decode_messages(stream).select("msg_seq", "appended_at", "trade_type", "trades", _topic_date())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        peaks = message_peaks(batch, "appended_at")
-        # Each peak joins the series as a row ahead of its message's ticks.
-        peak_rows = peaks.withColumnRenamed("price", "peak").withColumn("pos", F.lit(-1))
-        winners = winner_history(self._beating_history(complete_ticks(batch)))
-        with cached(winners.unionByName(peak_rows, allowMissingColumns=True)) as series:
-            ticks = with_running_range(series, "peak").where(F.col("pos") >= 0)
-            ranged = fill_missing(continue_ranges(ticks, self.ranges.read(batch_id - 1)), "high", "low")
-            enriched = with_statistics(ranged, self.statistics().drop("high", "low"))
+        days, peaks = trade_dates(batch), message_peaks(batch, "appended_at")
+        earlier = self.ranges.read(batch_id - 1, days)
+        with cached(winner_history(self._beating_history(complete_ticks(batch)))) as winners:
+            ranged = fill_missing(continue_ranges(with_peak_range(winners, peaks), earlier), "high", "low")
+            enriched = with_statistics(ranged, self.statistics(days).drop("high", "low"))
             with cached(as_published(enriched, *ARRIVAL)) as trades:
                 self._publish(trades, batch_id)
-        self.ranges.merge(daily_range(peaks), batch_id, widen_ranges)
+        self.ranges.write(widen_ranges(earlier, daily_range(peaks)), batch_id)
 
     def _beating_history(self, ticks: DataFrame) -> DataFrame:
         """The ticks that are new to the published history, or newer than its best for their trade."""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.operators.joins import lookup
+from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.plans.catalog import named_queries
 from tapeline.session import session_settings
 from tests.support import data_folder
@@ -62,6 +62,13 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(name).splitlines())
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(100_000, True), (1_000, False)])
+def test_a_summary_is_broadcast_by_its_measured_size(spark, plan_of, max_bytes, is_broadcast):
+    facts = spark.range(5_000_000).select((F.col("id") % 500).cast("string").alias("key"))
+    joined = lookup(facts, broadcast_if_small(facts.groupBy("key").count(), max_bytes), ["key"])
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, plan_of):
     number = F.col("id")
     facts = spark.range(300_000).select(F.when(number % 10 > 0, 1).otherwise(number).alias("key"), F.xxhash64(number))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapeline.functions.times import DAY_MS, MINUTE_MS
-from tapeline.operators.statistics import current_statistics
+from tapeline.jobs.stat_store import logged_statistics
 from tapeline.plans.catalog import equivalent_sql
 from tapeline.plans.runs import JOINED_AT
 from tapeline.schemas import ARRIVAL
@@ -71,7 +71,7 @@ def with_write_log(job_type):
 
 def with_statistics(job_type):
     def build(spark, folder, market):
-        return job_type(spark, folder, lambda: current_statistics(load_table(spark, market, "stat_writes")))
+        return job_type(spark, folder, logged_statistics(lambda: load_table(spark, market, "stat_writes")))
 
     return build
 
@@ -181,7 +181,7 @@ def land_batches(spark, tmp_path, table, *batches):
 
 
 def board_job(spark, tmp_path):
-    return PriceBoardJob(spark, str(tmp_path / "job"), lambda: current_statistics(make(spark, "stat_writes", [])))
+    return PriceBoardJob(spark, str(tmp_path / "job"), logged_statistics(lambda: make(spark, "stat_writes", [])))
 
 
 def test_only_new_winners_are_published(spark, tmp_path):
@@ -190,6 +190,14 @@ def test_only_new_winners_are_published(spark, tmp_path):
     assert rows_of(job.published().select("msg_seq", "ts")) == [(1, 10), (2, 30)]
 
 
+def test_the_processed_topic_holds_each_symbol_in_arrival_order(spark, market, tmp_path):
+    with_statistics(TransformJob)(spark, str(tmp_path), market).run(stream_table(spark, market, "raw_records"))
+    paths = sorted((tmp_path / "processed_topic").rglob("part-*.parquet"))
+    records = [record for path in paths for record in pq.read_table(path).to_pylist()]
+    places = [(json.loads(record["record_key"])["symbol"], record["msg_seq"], record["pos"]) for record in records]
+    assert places == sorted(places) != []
+
+
 def test_board_falls_back_when_an_earlier_arrival_beats_its_row(spark, tmp_path):
     batches = [[raw_record(2, 6, 10), raw_record(3, 5, 10)], [raw_record(1, 5, 99)]]
     job = board_job(spark, tmp_path).run(land_batches(spark, tmp_path, "raw_records", *batches))
