@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tapeline.analytics.bars import candle
 from tapeline.functions.times import DAY_MS, LATEST_MS, MINUTE_MS
 from tapeline.operators.cleaning import is_real_trade, real_trades
-from tapeline.schemas import ARRIVAL
 from tapeline.sources.stored import AppendLog
 from tapeline.streaming.timely import TimelyTicksJob
 
@@ -32,10 +31,14 @@ class MinuteBarsJob(TimelyTicksJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ticks = real_trades(self.timely(stream)).unionByName(self._end_of_feed.follow(), allowMissingColumns=True)
+        # A set per message drops the copies. Unlike `dropDuplicates`, it collapses a mass of them before
+        # the shuffle, and it needs one state row per message rather than per tick.
         return (
             self.with_watermark(ticks)
-            .dropDuplicates([*ARRIVAL, "event_time"])
-            .groupBy("symbol", F.window("event_time", "1 minute"))
+            .groupBy("msg_seq", "symbol", F.window("event_time", "1 minute"))
+            .agg(F.collect_set(F.struct("pos", "price", "volume", "ts")).alias("ticks"))
+            .select("msg_seq", "symbol", "window", F.inline("ticks"))
+            .groupBy("symbol", "window")
             .agg(*candle())
             .withColumn("minute_start", F.col("window.start"))
             .drop("window")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.schemas import ARRIVAL, identity_schema
-from tapeline.session import cached, session_settings
+from tapeline.session import cached, is_local, session_settings
 from tapeline.sources.stored import AppendLog
 
 # Several jobs keep keys for ever, so state lives on disk unless the session chooses otherwise.
@@ -31,7 +31,11 @@ BATCH_SETTINGS = {
 def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that runs a batch `every` interval or, without one, ends with the input at hand."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition has a state store, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, unset):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
