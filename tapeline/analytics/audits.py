@@ -7,7 +7,7 @@ from tapeline.analytics.market import daily_closes
 from tapeline.functions.prices import change_percentage, is_positive, message_peak
 from tapeline.functions.stat_keys import STAT_COLUMNS, stat_number
 from tapeline.functions.times import arrival_date, utc_date_of
-from tapeline.operators.cleaning import distinct_ticks, drop_incomplete, has_values
+from tapeline.operators.cleaning import drop_incomplete, has_values, tick_counts
 from tapeline.operators.dedup import keep_latest
 from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.operators.messages import flatten_ticks
@@ -82,12 +82,12 @@ def lookup_misses(ticks: DataFrame, writes: DataFrame) -> DataFrame:
         .groupBy(*SYMBOL_DAY)
         .agg(*by_field("written_at", F.min))
     )
-    asked = distinct_ticks(drop_incomplete(ticks), "symbol", "received_at")
+    asked = tick_counts(drop_incomplete(ticks), "symbol", "received_at")
     outcomes = [
         F.struct(
             F.lit(field).alias("stat_name"),
-            F.count("*").alias("lookups"),
-            (F.count("*") - F.count_if(F.col(name) <= F.col("received_at"))).alias("misses"),
+            F.sum("tick_count").alias("lookups"),
+            F.sum(F.when(F.col(name) <= F.col("received_at"), 0).otherwise(F.col("tick_count"))).alias("misses"),
             F.min(name).alias("first_written_at"),
         )
         for field, name in STAT_COLUMNS.items()

@@ -1,6 +1,6 @@
 """Candles and closes over intervals of time or of traded volume."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,7 @@ from tapeline.analytics.intraday import symbol_days
 from tapeline.functions.prices import first_price, last_price
 from tapeline.functions.times import EXCHANGE_ZONE, SECOND_MS, interval_start, local_date, utc_date
 from tapeline.operators.cleaning import real_trades
-from tapeline.operators.recurrence import Arrays, Recurrence, follow_paths, run_recurrence
+from tapeline.operators.recurrence import Arrays, Output, Recurrence, follow_paths, run_recurrence
 
 CANDLE_COLUMNS = ("open_price", "high", "low", "close_price", "volume", "tick_count")
 
@@ -123,8 +123,8 @@ class VolumeBarCutter(Recurrence):
     def __init__(self, bar_volume: float):
         self.bar_volume = bar_volume
 
-    def run(self, state: _OpenBar | None, rows: Arrays) -> Mapping[str, Sequence]:
-        bar = state or _OpenBar()
+    def run(self, state: tuple | None, rows: Arrays) -> Output:
+        bar = _OpenBar(*state or ())
         times, prices = rows["ts"], rows["price"]
         filled, lasts, volumes, final = bar.volume, [], [], len(times) - 1
         for index, volume in enumerate(rows["volume"].tolist()):
@@ -166,8 +166,8 @@ class VolumeBarCutter(Recurrence):
         tail_start = open_from.min()
         return _BarOutline(len(volumes), volumes[:head_size], later_bars, volumes[tail_start:], open_from - tail_start)
 
-    def advance(self, state: _OpenBar | None, outline: _BarOutline) -> _OpenBar:
-        bar = state or _OpenBar()
+    def advance(self, state: tuple | None, outline: _BarOutline) -> _OpenBar:
+        bar = _OpenBar(*state or ())
         ticks = bar.ticks_before + outline.tick_count
         filled = np.cumsum(np.concatenate(([bar.volume], outline.head)))[1:]
         closing = filled.searchsorted(self.bar_volume)

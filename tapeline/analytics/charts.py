@@ -1,7 +1,5 @@
 """Series shaped for price charts, and the overlays drawn on them."""
 
-from collections.abc import Mapping, Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +10,7 @@ from tapeline.functions.prices import first_price, last_price
 from tapeline.functions.times import DAY_MS, MINUTE_MS, interval_start
 from tapeline.operators.cleaning import on_watchlist, real_trades
 from tapeline.operators.ordered import OrderedGroups
-from tapeline.operators.recurrence import Arrays, Recurrence, run_recurrence
+from tapeline.operators.recurrence import Arrays, Output, Recurrence, run_recurrence
 from tapeline.schemas import TRADE_ORDER
 
 
@@ -109,7 +107,7 @@ class MacdSmoother(Recurrence):
     def __init__(self, fast: int, slow: int, signal: int):
         self.weights = [2 / (span + 1) for span in (fast, slow, signal)]
 
-    def run(self, state: np.ndarray | None, rows: Arrays) -> Mapping[str, Sequence]:
+    def run(self, state: tuple | None, rows: Arrays) -> Output:
         closes = rows["close_price"]
         fast, slow, signal = self._lines(self._or_opening(state, closes[0]), closes)
         return {**rows, "fast": fast, "slow": slow, "signal_line": signal}
@@ -119,13 +117,13 @@ class MacdSmoother(Recurrence):
         one_step = np.column_stack([self._lines(unit, np.zeros(1))[:, 0] for unit in np.eye(3)])
         return closes[0], np.linalg.matrix_power(one_step, len(closes)), self._lines(np.zeros(3), closes)[:, -1]
 
-    def advance(self, state: np.ndarray | None, outline: tuple[float, np.ndarray, np.ndarray]) -> np.ndarray:
+    def advance(self, state: tuple | None, outline: tuple[float, np.ndarray, np.ndarray]) -> tuple:
         first_close, decay, offset = outline
-        return decay @ self._or_opening(state, first_close) + offset
+        return tuple((decay @ self._or_opening(state, first_close) + offset).tolist())
 
     @staticmethod
-    def _or_opening(state: np.ndarray | None, first_close: float) -> np.ndarray:
-        return np.array([first_close, first_close, 0.0]) if state is None else state
+    def _or_opening(state: tuple | None, first_close: float) -> np.ndarray:
+        return np.array(state or (first_close, first_close, 0.0))
 
     def _lines(self, state: np.ndarray, closes: np.ndarray) -> np.ndarray:
         def smooth(line: int, values: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.strict_json import decode_json, json_type
 from tapeline.functions.times import HOUR_MS, MINUTE_MS, arrival_date, interval_number
-from tapeline.operators.cleaning import has_values
+from tapeline.operators.cleaning import has_values, tick_counts
 from tapeline.operators.ordered import MAX, OrderedGroups, preceding, running
 from tapeline.schemas import ARRIVAL, TRADE_KEY
 
@@ -34,14 +34,14 @@ def tick_quality(ticks: DataFrame) -> DataFrame:
     }
     # One bit per defect keeps the shuffle that finds the copies narrow.
     flags = sum(F.when(found, 1 << bit).otherwise(0) for bit, found in enumerate(defects.values()))
+    count = F.col("tick_count")
     return (
-        ticks.groupBy(*ARRIVAL, arrival_date(), flags.alias("flags"))
-        .count()
+        tick_counts(ticks, arrival_date(), flags.alias("flags"))
         .groupBy("arrival_date")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("tick_count"),
-            *[F.sum(F.bit_get("flags", F.lit(bit))).alias(name) for bit, name in enumerate(defects)],
+            F.sum("row_count").alias("row_count"),
+            F.sum(count).alias("tick_count"),
+            *[F.sum(count * F.bit_get("flags", F.lit(bit))).alias(name) for bit, name in enumerate(defects)],
         )
     )
 

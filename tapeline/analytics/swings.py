@@ -1,6 +1,5 @@
 """Turning points of a price series: peaks and troughs that a reversal has confirmed."""
 
-from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.cleaning import real_trades
 from tapeline.operators.ordered import OrderedGroups
-from tapeline.operators.recurrence import Arrays, Recurrence, follow_paths, run_recurrence
+from tapeline.operators.recurrence import Arrays, Output, Recurrence, follow_paths, run_recurrence
 from tapeline.schemas import ARRIVAL, TRADE_ORDER
 
 
@@ -56,7 +55,7 @@ class SwingFinder(Recurrence):
     def __init__(self, fall_factor: float, rise_factor: float):
         self.fall_factor, self.rise_factor = fall_factor, rise_factor
 
-    def run(self, state: _Candidate | None, rows: Arrays) -> Mapping[str, Sequence]:
+    def run(self, state: tuple | None, rows: Arrays) -> Output:
         prices, times = rows["price"].tolist(), rows["ts"].tolist()
         swing_no, price, ts = state or _Candidate(1, prices[0], times[0])
         swings, index = {"swing_no": [], "price": [], "ts": [], "confirmed_ts": []}, -1
@@ -87,9 +86,9 @@ class SwingFinder(Recurrence):
             for (index, is_peak), ((last, _), swings) in follow_paths(records, step).items()
         ]
 
-    def advance(self, state: _Candidate | None, outline: list[_Record]) -> _Candidate:
+    def advance(self, state: tuple | None, outline: list[_Record]) -> _Candidate:
         # At a series' start, a peak of zero stands in: the first tick replaces it.
-        candidate = state or _Candidate(1, 0.0, 0)
+        candidate = _Candidate(*state or (1, 0.0, 0))
         is_peak = candidate.swing_no % 2 == 1
         for record in outline:
             move = self._next_move([record.price], 0, candidate.price, is_peak)

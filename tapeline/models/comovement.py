@@ -29,8 +29,10 @@ def watched_pairs(members: DataFrame, tile_symbols: int = _TILE_SYMBOLS) -> Data
     )
     left = tiled.toDF("list_id", "symbol_a", "tile_a", "tile_b")
     right = tiled.toDF("list_id", "symbol_b", "tile_b", "tile_a")
-    pairs = left.join(right, ["list_id", "tile_a", "tile_b"]).where(F.col("symbol_a") < F.col("symbol_b"))
-    return pairs.select("symbol_a", "symbol_b").distinct()
+    # The join's input is small next to its output, so left to itself Spark would give it few tasks.
+    tile_pair = ["list_id", "tile_a", "tile_b"]
+    pairs = left.repartition(shuffle_partitions(members.sparkSession), *tile_pair).join(right.hint("merge"), tile_pair)
+    return pairs.where(F.col("symbol_a") < F.col("symbol_b")).select("symbol_a", "symbol_b").distinct()
 
 
 def return_correlations(returns: DataFrame, watchlists: DataFrame, min_hours: int = MIN_RETURNS) -> DataFrame:

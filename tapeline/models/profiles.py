@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import EXCHANGE_ZONE, local_hour
-from tapeline.operators.cleaning import distinct_ticks, real_trades
+from tapeline.operators.cleaning import real_trades, tick_counts
 from tapeline.sources.workspace import materialize
 
 _HOURS = range(24)
@@ -17,7 +17,7 @@ _SEEDS = (1, 2, 3)
 
 def trading_profiles(ticks: DataFrame, min_ticks: int = 30, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """Each symbol's `tick_count`, and its `profile`: the shares of its ticks by hour of the day in `zone`."""
-    counts = distinct_ticks(real_trades(ticks), "symbol", local_hour("ts", zone).alias("hour"))
+    counts = tick_counts(real_trades(ticks), "symbol", local_hour("ts", zone).alias("hour"))
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
 
     def share(hour: Column) -> Column:
@@ -25,7 +25,7 @@ def trading_profiles(ticks: DataFrame, min_ticks: int = 30, zone: str = EXCHANGE
 
     return (
         counts.groupBy("symbol", "hour")
-        .count()
+        .agg(F.sum("tick_count").alias("count"))
         .groupBy("symbol")
         .agg(F.sum("count").alias("tick_count"), by_hour.alias("by_hour"))
         .where(F.col("tick_count") >= min_ticks)

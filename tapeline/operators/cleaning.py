@@ -1,4 +1,4 @@
-"""Filters and defaults for ticks. All but `on_watchlist` and `distinct_ticks` work row by row."""
+"""Filters, defaults and the handling of redelivered copies, for ticks."""
 
 from functools import reduce
 from operator import and_
@@ -56,6 +56,18 @@ def distinct_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:
     return ticks.select(*ARRIVAL, *columns).distinct()
 
 
+def tick_counts(ticks: DataFrame, *columns: Column | str) -> DataFrame:
+    """Partial counts by `columns`, for the caller to sum: `row_count` with copies and `tick_count` without.
+
+    Each tick sets a bit in a mask of its message, so about one row per message is shuffled, not per tick.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("pos").bitwiseAND(63))
+    counts = ticks.groupBy("msg_seq", F.shiftright("pos", 6).alias("_mask_no"), *columns).agg(
+        F.count("*").alias("row_count"), F.bit_count(F.bit_or(bit)).alias("tick_count")
+    )
+    return counts.drop("msg_seq", "_mask_no")
+
+
 def on_watchlist(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Keep rows whose symbol is on any list, however many."""
     listed = watchlists.select("symbol").dropna().distinct()

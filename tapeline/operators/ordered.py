@@ -74,7 +74,8 @@ class OrderedGroups:
         self.has_cuts = slicing.has_cuts
         self.has_hot_group = slicing.has_cuts or slicing.has_heavy_ties
         self.rows = slicing.rows
-        self._slice_window = Window.partitionBy(*keys, *([SLICE] if self.has_cuts else [])).orderBy(*order)
+        self.slice_keys = [*keys, SLICE] if self.has_cuts else self.keys
+        self._slice_window = Window.partitionBy(*self.slice_keys).orderBy(*order)
         self._rows_with_copies = slicing.rows
         if identity and slicing.has_heavy_ties:
             # A mass of copies can't be cut, so it is collapsed before it is shuffled.
@@ -116,6 +117,11 @@ class OrderedGroups:
         summaries = hot.groupBy(*self.keys, SLICE).agg(*[summary(m).alias(n) for n, m in measures.items()])
         return summaries.select(SLICE, *[carry(name, m) for name, m in measures.items()])
 
+    def in_slice_order(self) -> DataFrame:
+        """The rows, with each slice or whole group in order in one partition. `opens_slice` marks its first."""
+        marked = self.rows.withColumn("opens_slice", F.row_number().over(self._slice_window) == 1)
+        return marked.sortWithinPartitions(*self.slice_keys, *self.order)
+
     def look_around(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
         """Add window columns, such as lags, that look at most `reach` rows to either side.
 

@@ -6,7 +6,8 @@ slice begins, and the slices then run in parallel from those states.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -15,23 +16,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 import tapeline
 from tapeline.operators.ordered import OrderedGroups
 from tapeline.operators.slices import SLICE
 
 Arrays = Mapping[str, np.ndarray]
+Output = Mapping[str, Sequence]
 
 
 class Recurrence(ABC):
-    """A computation over a series of numeric rows that can be resumed from a small state."""
+    """A computation over a series of numeric rows that can be resumed from a state of a few numbers."""
 
     inputs: Sequence[str]
     output_schema: str
 
     @abstractmethod
-    def run(self, state: Any | None, rows: Arrays) -> Mapping[str, Sequence]:
+    def run(self, state: tuple | None, rows: Arrays) -> Output:
         """The output columns for a slice that begins in `state`, which is None at a group's start."""
 
     @abstractmethod
@@ -39,7 +41,7 @@ class Recurrence(ABC):
         """What `advance` needs to know of a slice, whatever state it begins in."""
 
     @abstractmethod
-    def advance(self, state: Any | None, outline: Any) -> Any:
+    def advance(self, state: tuple | None, outline: Any) -> tuple:
         """The state after the outlined slice."""
 
 
@@ -47,42 +49,74 @@ def run_recurrence(groups: OrderedGroups, recurrence: Recurrence) -> DataFrame:
     """Run a recurrence along every group. The result has the keys and the recurrence's output."""
     # Tasks carry the library code that they call, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(tapeline)
-    keys, sort_order = groups.keys, [(name, "ascending") for name in groups.order]
-    rows = groups.rows.select(*dict.fromkeys([*keys, SLICE, *groups.order, *recurrence.inputs]))
-    output = StructType.fromDDL(recurrence.output_schema)
-    output_types = to_arrow_schema(output)
-    schema = StructType([*[rows.schema[key] for key in keys], *output])
+    keys, rows = groups.keys, groups.in_slice_order()
+    if groups.has_cuts:
+        starts = F.broadcast(_starting_states(rows, keys, recurrence))
+        rows = rows.join(starts, F.when(F.col("opens_slice"), F.col(SLICE)) == F.col("_started_slice"), "left")
+    else:
+        rows = rows.withColumn("_state", F.lit(None).cast("binary"))
 
-    def arrays(table: pa.Table) -> Arrays:
-        table = table.drop_columns(keys).sort_by(sort_order)
-        return {name: table[name].to_numpy() for name in recurrence.inputs}
+    def run(label: dict, arrays: Arrays) -> Output:
+        return recurrence.run(label["_state"] and cloudpickle.loads(label["_state"]), arrays)
 
-    def run_from(state: Any | None, table: pa.Table) -> pa.Table:
-        result = pa.table(dict(recurrence.run(state, arrays(table))), schema=output_types)
-        labels = {key: pa.repeat(table[key][0], len(result)) for key in keys}
-        return pa.table({**labels, **{name: result[name] for name in result.column_names}})
+    ordered = rows.sortWithinPartitions(*groups.slice_keys, *groups.order)
+    return _map_slices(ordered, [*keys, "_state"], recurrence.inputs, run, recurrence.output_schema).drop("_state")
 
-    if not groups.has_cuts:
-        return rows.drop(SLICE).groupBy(*keys).applyInArrow(lambda table: run_from(None, table), schema)
 
-    def outline_slice(table: pa.Table) -> pa.Table:
-        outline = cloudpickle.dumps(recurrence.outline(arrays(table)))
-        return table.select([*keys, SLICE]).slice(0, 1).append_column("_packed", pa.array([outline]))
+def _starting_states(rows: DataFrame, keys: Sequence[str], recurrence: Recurrence) -> DataFrame:
+    """One row per slice of a hot group, with the pickled `_state` in which it begins."""
 
-    def chain_slices(outlines: pa.Table) -> pa.Table:
+    def outline(_: dict, arrays: Arrays) -> Output:
+        return {"outline": [cloudpickle.dumps(recurrence.outline(arrays))]}
+
+    def chain(outlines: pa.Table) -> pa.Table:
         outlines, state, states = outlines.sort_by(SLICE), None, []
-        for outline in outlines["_packed"]:
+        for packed in outlines["outline"]:
             states.append(cloudpickle.dumps(state))
-            state = recurrence.advance(state, cloudpickle.loads(outline.as_py()))
-        return outlines.drop_columns("_packed").append_column("_packed", pa.array(states))
+            state = tuple(recurrence.advance(state, cloudpickle.loads(packed.as_py())))
+        return pa.table({"_started_slice": outlines[SLICE], "_state": states})
+
+    hot = rows.where(F.col(SLICE).isNotNull())
+    outlines = _map_slices(hot, [*keys, SLICE], recurrence.inputs, outline, "outline binary")
+    return outlines.groupBy(*keys).applyInArrow(chain, "_started_slice int, _state binary")
 
-    def run_slice(table: pa.Table, start: pa.Table) -> pa.Table:
-        return run_from(cloudpickle.loads(start["_packed"][0].as_py()) if len(start) else None, table)
 
-    packed = StructType([*[rows.schema[name] for name in (*keys, SLICE)], StructField("_packed", BinaryType())])
-    outlines = rows.where(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE).applyInArrow(outline_slice, packed)
-    starts = outlines.groupBy(*keys).applyInArrow(chain_slices, packed)
-    return rows.groupBy(*keys, SLICE).cogroup(starts.groupBy(*keys, SLICE)).applyInArrow(run_slice, schema)
+def _map_slices(
+    rows: DataFrame, labels: Sequence[str], inputs: Sequence[str], apply: Callable[[dict, Arrays], Output], schema: str
+) -> DataFrame:
+    """Call `apply` with the `labels` of each slice's first row and its `inputs`, and label what it returns.
+
+    Slices stream through in their sorted order, many to a batch. `applyInArrow` would spend more on
+    handing over each small one than the work on it takes.
+    """
+    output = StructType.fromDDL(schema)
+    arrow_output = to_arrow_schema(output)
+
+    def process(table: pa.Table) -> list[pa.RecordBatch]:
+        starts = np.flatnonzero(table["opens_slice"])
+        columns = {name: table[name].to_numpy() for name in inputs}
+        heads = table.select(labels).take(starts)
+        results = [
+            pa.table(apply(label, {name: column[start:end] for name, column in columns.items()}), arrow_output)
+            for label, (start, end) in zip(heads.to_pylist(), pairwise([*starts, len(table)]))
+        ]
+        labelled = heads.take(np.repeat(np.arange(len(heads)), [len(result) for result in results]))
+        joined = [*labelled.columns, *pa.concat_tables(results).columns]
+        return pa.table(joined, [*labels, *arrow_output.names]).combine_chunks().to_batches()
+
+    def process_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            starts = np.flatnonzero(batch["opens_slice"])
+            if len(starts) and unfinished:
+                yield from process(pa.Table.from_batches([*unfinished, batch.slice(0, starts[-1])]))
+                unfinished, batch = [], batch.slice(starts[-1])
+            unfinished.append(batch)
+        if unfinished:
+            yield from process(pa.Table.from_batches(unfinished))
+
+    labelled_output = StructType([*[rows.schema[name] for name in labels], *output])
+    return rows.select(*labels, *inputs, "opens_slice").mapInArrow(process_partition, labelled_output)
 
 
 def follow_paths(

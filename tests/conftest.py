@@ -22,8 +22,8 @@ def spark():
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Makes groups of a few dozen rows count as hot, so that small inputs are cut into slices."""
-    with session_settings(spark, {SLICE_ROWS_SETTING: "6"}):
+    """Makes groups of a few dozen rows count as hot, so that small inputs are cut, and slices span Arrow batches."""
+    with session_settings(spark, {SLICE_ROWS_SETTING: "6", "spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
         yield
 
 

@@ -79,7 +79,8 @@ class OddMarket:
     def messages(self, count, odd_numbers):
         trades = []
         for seq, at, millis in self.moments(count):
-            fresh = [self.trade(millis, odd_numbers) for _ in range(self.random.choice([0, 1, 1, 2, 3, 9]))]
+            size = 130 if seq == 600 else self.random.choice([0, 1, 1, 2, 3, 9])
+            fresh = [self.trade(millis, odd_numbers) for _ in range(size)]
             trades = self.sometimes(0.1, [trades, fresh + fresh[:1]], fresh)
             yield seq, at, self.sometimes(0.08, [None, "", "odd"], "trade"), trades
 
