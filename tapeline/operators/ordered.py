@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.operators.slices import SLICE, cut_hot_groups
+from tapeline.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,9 @@ class OrderedGroups:
         if identity and slicing.has_heavy_ties:
             # A mass of copies can't be cut, so it is collapsed before it is shuffled.
             self.rows = self.rows.distinct()
-        elif identity:
+        if slicing.tasks > shuffle_partitions(rows.sparkSession):
+            self.rows = self.rows.repartition(slicing.tasks, *self.slice_keys)
+        if identity and not slicing.has_heavy_ties:
             # Copies sort next to each other, so dropping them needs no shuffle or sort of its own.
             window = self._slice_window.orderBy(*dict.fromkeys([*order, *identity]))
             is_copy = F.row_number().over(window) > F.rank().over(window)

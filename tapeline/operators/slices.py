@@ -32,42 +32,47 @@ _CUTS_PER_TASK = 64
 _MIN_POINTS_OF_HOT_GROUP = 4
 _HOT_SHARE_OF_TASK = 0.25
 
+# About what one task can sort in memory. An input that needs more tasks than the session plans gets them.
+_ROWS_PER_TASK = 2_000_000
+_MAX_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class Slicing:
-    """Rows with their `SLICE` column, and what the sample showed."""
+    """Rows with their `SLICE` column, what the sample showed, and the number of tasks that should sort them."""
 
     rows: DataFrame
     has_cuts: bool
     has_heavy_ties: bool
+    tasks: int
 
 
 def cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_repeat: bool) -> Slicing:
     """Add `SLICE` to rows. Rows that tie in `order` share a slice. Runs one narrow scan to sample."""
-    spark = rows.sparkSession
-    budget = min(_CUTS_PER_TASK * shuffle_partitions(spark), MAX_CUTS)
-    points = _sample_points(rows, keys, order, may_repeat, budget)
+    points, tasks = _sample_points(rows, keys, order, may_repeat)
     _, distinct, repeats = np.unique(points["_point"].to_numpy(), return_index=True, return_counts=True)
     has_heavy_ties = bool((repeats >= _MIN_POINTS_OF_HOT_GROUP).any())
 
     groups = _gather_cuts(points.take(distinct), keys)
     cut_counts = groups["_cuts"].combine_chunks().value_lengths().to_numpy()
-    points_per_task = len(points) * _CUTS_PER_TASK / budget
-    is_hot = cut_counts >= max(_MIN_POINTS_OF_HOT_GROUP, points_per_task * _HOT_SHARE_OF_TASK)
+    is_hot = cut_counts >= max(_MIN_POINTS_OF_HOT_GROUP, len(points) / tasks * _HOT_SHARE_OF_TASK)
     if not is_hot.any():
-        return Slicing(rows.withColumn(SLICE, F.lit(None).cast("int")), False, has_heavy_ties)
+        return Slicing(rows.withColumn(SLICE, F.lit(None).cast("int")), False, has_heavy_ties, tasks)
 
-    hot = spark.createDataFrame(groups.filter(is_hot)).withColumn("_cuts", F.sort_array("_cuts"))
+    hot = rows.sparkSession.createDataFrame(groups.filter(is_hot)).withColumn("_cuts", F.sort_array("_cuts"))
     placed = _count_cuts_passed(lookup(rows, F.broadcast(hot), keys), order, int(cut_counts.max()))
     # A filter copied through the search would triple in size with each of its steps.
     number = computed_once(F.col("_first_slice") + F.col("_passed"))
-    return Slicing(placed.select(*rows.columns, number.alias(SLICE)), True, has_heavy_ties)
+    return Slicing(placed.select(*rows.columns, number.alias(SLICE)), True, has_heavy_ties, tasks)
 
 
 def _sample_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_repeat: bool, budget: int
-) -> pa.Table:
-    """At most `budget` rows: their keys, their position `_cut`, and hashes of the group and of the point."""
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_repeat: bool
+) -> tuple[pa.Table, int]:
+    """A bounded sample, and the number of tasks for an input of the size that it suggests.
+
+    A point has its keys, its position `_cut`, and hashes of its group and of itself.
+    """
     stride = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     point = F.xxhash64(*keys, *order)
     # Only a random sample shows up repeats. Only a filter is pushed below an aggregation that made the rows.
@@ -75,12 +80,20 @@ def _sample_points(
     sample = chosen.select(
         *keys, F.struct(*order).alias("_cut"), F.xxhash64(*keys).alias("_group"), point.alias("_point")
     )
-    points = sample.limit(budget).toArrow()
-    if len(points) < budget:
-        return points
+    tasks = shuffle_partitions(rows.sparkSession)
+    points = sample.limit(_budget(tasks)).toArrow()
+    if len(points) < _budget(tasks):
+        return points, tasks
     # The input is large, and the first try stopped early. Thin the whole sample evenly instead.
     with cached(sample):
-        return sample.sample(0.9 * budget / max(sample.count(), budget), seed=1).limit(budget).toArrow()
+        size = sample.count()
+        tasks = max(tasks, min(size * stride // _ROWS_PER_TASK, _MAX_TASKS))
+        thinned = sample.sample(0.9 * _budget(tasks) / max(size, _budget(tasks)), seed=1)
+        return thinned.limit(_budget(tasks)).toArrow(), tasks
+
+
+def _budget(tasks: int) -> int:
+    return min(_CUTS_PER_TASK * tasks, MAX_CUTS)
 
 
 def _gather_cuts(points: pa.Table, keys: Sequence[str]) -> pa.Table:

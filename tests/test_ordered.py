@@ -69,6 +69,14 @@ def test_a_mass_of_copies_is_collapsed_before_the_shuffle(spark):
     assert groups.rows.count() == 1_000
 
 
+def test_a_large_input_gets_more_tasks_than_the_session_plans(spark):
+    rows = spark.range(9_000_000).withColumn("key", F.col("id") % 1_000)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        ranked = OrderedGroups(rows, ["key"], ["id"]).annotate(rank=running(SUM, F.lit(1)))
+        tasks = ranked.groupBy(F.spark_partition_id()).agg(F.max("rank").alias("rank")).collect()
+    assert [task.rank for task in tasks] == [9_000] * 4
+
+
 def test_many_thousands_of_cuts(spark):
     rows = spark.range(60_000).withColumn("key", F.col("id") >= 0)
     with session_settings(spark, {SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "700"}):
