@@ -29,7 +29,8 @@ def feed_latency(ticks: DataFrame, rank_error: float = 0.0002) -> DataFrame:
         .groupBy(F.timestamp_millis(interval_start(arrival, HOUR_MS)).alias("hour_start"))
         .agg(
             F.count("*").alias("row_count"),
-            *[found[index].alias(name) for index, name in enumerate(levels)],
+            # The sketch holds doubles, in which an absurd latency may be rounded out of the hour's range.
+            *[F.least(F.greatest(found[i], F.min(latency)), F.max(latency)).alias(n) for i, n in enumerate(levels)],
             F.max(latency).alias("max_ms"),
         )
     )

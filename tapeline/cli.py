@@ -28,7 +28,7 @@ from tapeline.streaming.mirror import KafkaMirrorJob
 from tapeline.streaming.moves import LiveCloseJob, MoveAlertsJob
 from tapeline.streaming.serving import ServingJob
 from tapeline.streaming.system import run_chain, run_side_by_side
-from tapeline.streaming.transform import FlattenJob, PriceBoardJob, TransformJob, processed_topic
+from tapeline.streaming.transform import FlattenJob, PriceBoardJob, TransformJob, processed_records
 
 Handler = Callable[[SparkSession, Namespace], None]
 
@@ -149,7 +149,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Load the processed topic into the serving table."""
     if args.transformed:
-        ServingJob(spark, args.output, ARRIVAL).run(_transformed(spark, args), args.every)
+        ServingJob(spark, args.output, ARRIVAL).run(processed_records(spark, args.transformed), args.every)
     else:
         records = read_stream(spark, "processed_records", args.processed, args.files_per_batch)
         ServingJob(spark, args.output).run(records, args.every)
@@ -195,7 +195,7 @@ def close_minute_bars(spark: SparkSession, args: Namespace) -> None:
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Copy a topic folder to Kafka."""
     if args.transformed:
-        records = _transformed(spark, args)
+        records = processed_records(spark, args.transformed)
     else:
         records = read_stream(spark, "raw_records", args.raw, args.files_per_batch)
     KafkaMirrorJob(spark, args.output, args.to).run(records, args.every)
@@ -304,10 +304,6 @@ def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_stream(spark, "feed_frames", args.frames, args.files_per_batch)
 
 
-def _transformed(spark: SparkSession, args: Namespace) -> DataFrame:
-    return processed_topic(spark, args.transformed).follow()
-
-
 def _raw_records(spark: SparkSession, args: Namespace) -> DataFrame:
     """The raw topic as a stream, from the position that `--start` gave on the job's first run."""
     if args.raw.startswith(kafka.URI_PREFIX):

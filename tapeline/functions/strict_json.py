@@ -29,7 +29,11 @@ _JSON_TYPES = {
 
 
 def decode_json(
-    rows: DataFrame, text: str, shape: str, columns: Callable[[Column], Mapping[str, Column]]
+    rows: DataFrame,
+    text: str,
+    shape: str,
+    columns: Callable[[Column], Mapping[str, Column]],
+    shortcut: Column | None = None,
 ) -> DataFrame:
     """Parse the column `text` once per row and add the columns derived from it.
 
@@ -37,6 +41,8 @@ def decode_json(
     shape, or null if the text is not exactly one JSON object. In it, an absent member is SQL null
     and an explicit JSON null is a variant. Of repeated keys the last counts, which is a setting
     of the session and is switched on here.
+
+    `shortcut` is a cheaper way to a struct of the same columns, null for the texts that it can't read.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARKER}"]')))
@@ -50,7 +56,8 @@ def decode_json(
 
     # Passing through a one-element array and a generator keeps the optimizer from copying the
     # parse into every column and filter that uses it.
-    return rows.select("*", F.inline(F.transform(F.transform(F.array(marked), document), record)))
+    decoded = F.transform(F.transform(F.array(marked), document), record)
+    return rows.select("*", F.inline(decoded if shortcut is None else F.array(F.coalesce(shortcut, decoded[0]))))
 
 
 def variant_struct(names: Sequence[str]) -> str:

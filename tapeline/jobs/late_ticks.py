@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import utc_date, utc_date_of
 from tapeline.operators.cleaning import real_trades, with_trade_date
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY, TRADE_ORDER
+from tapeline.session import cached
 from tapeline.sources.stored import AppendLog, VersionedTable
 
 _SUMMARY_SCHEMA = (
@@ -38,9 +39,10 @@ class CorrectedStatistics:
 
     def merge_late(self, ticks: DataFrame) -> None:
         """Correct the days for which `ticks` holds late ticks. Other days are not touched."""
-        late, version = _dated_trades(ticks.where(is_late())), self.table.next_version() or 1
-        self.ledger.append_new(late, ARRIVAL, version)
-        days = self.ledger.days_of(late)
+        version = max(self.table.next_version(), 1)
+        with cached(_dated_trades(ticks.where(is_late()))) as late:
+            self.ledger.append_new(late, ARRIVAL, version)
+            days = self.ledger.days_of(late)
         parts = self.table.read(version=0, days=days).unionByName(_summarise(self.ledger.read(days), late=True))
         combined = parts.groupBy(*SYMBOL_DAY).agg(
             F.max("high").alias("high"),

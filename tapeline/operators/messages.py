@@ -20,6 +20,15 @@ ACCEPTED = "accepted"
 # The members of a tick on the wire, and how each is read.
 _TICK_MEMBERS = {"p": as_number, "s": as_text, "t": as_integer, "v": as_number}
 
+# Nearly every message has this one compact, well-typed form, which `from_json` reads rightly in half the time.
+_TEXT = r'(?:"[^"\\\x00-\x1f]*+"|null)'
+_INTEGER = r"(?:[1-9]\d{0,17}|null)"
+_NUMBER = r"(?:-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?|null)"
+_CODES = rf"(?:\[(?:{_TEXT}(?:,{_TEXT})*+)?\]|null)"
+_TICK = rf'\{{"c":{_CODES},"p":{_NUMBER},"s":{_TEXT},"t":{_INTEGER},"v":{_NUMBER}\}}'
+_USUAL_MESSAGE = rf'\A\{{"data":\[{_TICK}(?:,{_TICK})*+\],"type":{_TEXT}\}}\z'
+_TICK_TYPES = "p: double, s: string, t: bigint, v: double"
+
 
 def decode_messages(records: DataFrame, keep_conditions: bool = False) -> DataFrame:
     """Decode `payload` leniently: no text fails the job, and a mistyped value is merely null.
@@ -45,7 +54,18 @@ def decode_messages(records: DataFrame, keep_conditions: bool = False) -> DataFr
         }
 
     shape = f"struct<type: variant, data: array<struct<{', '.join(members)}>>>"
-    return decode_json(records, "payload", shape, message)
+    return decode_json(records, "payload", shape, message, shortcut=_usual_message(keep_conditions))
+
+
+def _usual_message(keep_conditions: bool) -> Column:
+    conditions = "c: array<string>, " if keep_conditions else ""
+    parsed = F.from_json("payload", f"type string, data array<struct<{conditions}{_TICK_TYPES}>>")
+
+    def message(document: Column) -> Column:
+        flags = [F.lit(True).alias(name) for name in ("readable", "has_type")]
+        return F.struct(*flags, document["type"].alias("trade_type"), document["data"].alias("trades"))
+
+    return F.when(F.col("payload").rlike(_USUAL_MESSAGE), F.transform(F.array(parsed), message)[0])
 
 
 def is_heartbeat() -> Column:

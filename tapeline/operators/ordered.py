@@ -64,7 +64,8 @@ def overall(fold: Fold, value: Column) -> Measure:
 class OrderedGroups:
     """Rows grouped by `keys` and ordered by the columns `order`, nulls first.
 
-    If `identity` is given, rows equal in it are taken to be copies, and count once.
+    If `identity` is given, rows equal in it are taken to be copies, and count once. Creating the
+    object samples the rows. `has_hot_group` then tells whether any group is too large for a plain window.
     """
 
     def __init__(
@@ -81,7 +82,9 @@ class OrderedGroups:
         if identity and slicing.has_heavy_ties:
             # A mass of copies can't be cut, so it is collapsed before it is shuffled.
             self.rows = self.rows.distinct()
-        if slicing.tasks > shuffle_partitions(rows.sparkSession):
+        # A window normalises floating-point keys, so it would not reuse a partitioning by them.
+        has_float_key = any(kind in ("float", "double") for name, kind in rows.dtypes if name in keys)
+        if slicing.tasks > shuffle_partitions(rows.sparkSession) and not has_float_key:
             self.rows = self.rows.repartition(slicing.tasks, *self.slice_keys)
         if identity and not slicing.has_heavy_ties:
             # Copies sort next to each other, so dropping them needs no shuffle or sort of its own.

@@ -7,6 +7,7 @@ from tapeline.analytics.feed_health import with_lateness
 from tapeline.functions.times import arrival_date
 from tapeline.operators.messages import ACCEPTED
 from tapeline.plans import runs
+from tapeline.schemas import ARRIVAL
 from tapeline.sources.tables import load_table, stream_table
 from tapeline.sources.workspace import work_folder
 from tapeline.streaming.consumer import StartingPosition, Subscription
@@ -47,7 +48,7 @@ def append_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed JSON records that the main job writes to the processed topic."""
-    return runs.transform(spark, folder).topic.read()
+    return runs.transform(spark, folder).topic.read().select(*ARRIVAL, "record_key", "payload")
 
 
 def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,8 +110,9 @@ class FirstDeliveryJob(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with self._ledger.unseen(batch.distinct(), self.identity, batch_id) as fresh, cached(fresh):
-            self._ledger.append(fresh, batch_id)
             self.write_batch(fresh.drop("arrival_date"), batch_id)
+            # This comes last, as a write to the ledger drops any cache that was built from it.
+            self._ledger.append(fresh, batch_id)
 
 
 class EmittingJob(StreamJob):

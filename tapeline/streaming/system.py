@@ -8,7 +8,7 @@ from tapeline.schemas import ARRIVAL
 from tapeline.streaming.ingest import IngestJob, QuoteLoadJob
 from tapeline.streaming.job import await_all
 from tapeline.streaming.serving import ServingJob
-from tapeline.streaming.transform import ReplayJob, TransformJob
+from tapeline.streaming.transform import ReplayJob, TransformJob, processed_records
 
 
 def run_chain(frames: DataFrame, responses: DataFrame, folder: str) -> ServingJob:
@@ -22,7 +22,7 @@ def run_chain(frames: DataFrame, responses: DataFrame, folder: str) -> ServingJo
     ingest.store.load_quotes(responses)
     ingest.run(frames)
     transform = ReplayJob(spark, f"{folder}/transform", ingest.store.daily_closes).run(ingest.records())
-    return ServingJob(spark, f"{folder}/serving", ARRIVAL).run(transform.topic.follow())
+    return ServingJob(spark, f"{folder}/serving", ARRIVAL).run(processed_records(spark, transform.folder))
 
 
 def run_side_by_side(frames: DataFrame, responses: DataFrame, folder: str, every: str | None = None) -> TransformJob:

@@ -20,15 +20,20 @@ from tapeline.session import cached
 from tapeline.sources.stored import AppendLog, VersionedTable
 from tapeline.streaming.job import StreamJob, start_query
 
-PROCESSED_TOPIC_SCHEMA = "msg_seq bigint, pos int, record_key string, payload string"
+# Consumers read the JSON key and payload. The typed copy spares the jobs from parsing their own history.
+PROCESSED_TOPIC_SCHEMA = f"msg_seq bigint, pos int, record_key string, payload string, {ENRICHED_SCHEMA}"
 
 
-def processed_topic(spark: SparkSession, folder: str) -> AppendLog:
-    """The topic that a transform job writes in its folder."""
+def processed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that a transform job publishes in its folder, as a stream for the next job."""
+    return _processed_topic(spark, folder).follow().drop(*ENRICHED_COLUMNS)
+
+
+def _processed_topic(spark: SparkSession, folder: str) -> AppendLog:
     return AppendLog(spark, f"{folder}/processed_topic", PROCESSED_TOPIC_SCHEMA)
 
 
-def complete_ticks(messages: DataFrame) -> DataFrame:
+def _complete_ticks(messages: DataFrame) -> DataFrame:
     """The ticks of decoded records that have a key, dated by the day on which the topic took them."""
     return drop_incomplete(flatten_ticks(messages, _topic_date()))
 
@@ -66,12 +71,11 @@ class _PublishingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, statistics: StatisticsSource):
         super().__init__(spark, folder)
         self.statistics = statistics
-        self.topic = processed_topic(spark, folder)
+        self.topic = _processed_topic(spark, folder)
 
     def published(self) -> DataFrame:
         """Every trade published so far, with `msg_seq` and `pos`."""
-        trade = F.inline(F.array(F.from_json("payload", ENRICHED_SCHEMA)))
-        return self.topic.read().select(trade, *ARRIVAL)
+        return self.topic.read().select(*ENRICHED_COLUMNS, *ARRIVAL)
 
     def winners(self) -> DataFrame:
         """The current winner of each symbol, price and volume."""
@@ -92,7 +96,7 @@ class TransformJob(_PublishingJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return changed_winners(complete_ticks(decode_messages(stream)))
+        return changed_winners(_complete_ticks(decode_messages(stream)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         enriched = with_statistics(batch, self.statistics(trade_dates(batch)))
@@ -145,7 +149,7 @@ class ReplayJob(_PublishingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         days, peaks = trade_dates(batch), message_peaks(batch, "appended_at")
         earlier = self.ranges.read(batch_id - 1, days)
-        with cached(winner_history(self._beating_history(complete_ticks(batch)))) as winners:
+        with cached(winner_history(self._beating_history(_complete_ticks(batch)))) as winners:
             ranged = fill_missing(continue_ranges(with_peak_range(winners, peaks), earlier), "high", "low")
             enriched = with_statistics(ranged, self.statistics(days).drop("high", "low"))
             with cached(as_published(enriched, *ARRIVAL)) as trades:

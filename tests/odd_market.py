@@ -88,7 +88,8 @@ class OddMarket:
         for seq, at, kind, trades in self.messages(count, ODD_NUMBERS):
             data = [self.sometimes(0.02, [None, 3, "x", [1]], self.damaged(trade, 0.01)) for trade in trades]
             message = self.damaged({"data": data, "type": kind}, 0.01)
-            text = json.dumps(message, ensure_ascii=seq % 2 == 0, indent=self.sometimes(0.1, [1], None))
+            layout = self.sometimes(0.3, [{"indent": 1}, {}], {"separators": (",", ":")})
+            text = json.dumps(message, ensure_ascii=seq % 2 == 0, **layout)
             yield seq, at, self.sometimes(0.15, ODD_FRAMES, text)
 
     def damaged(self, members, chance):

@@ -2,10 +2,14 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from tapeline.operators.changelog import decode_payloads
 from tapeline.operators.cleaning import default_trade_type, drop_incomplete
 from tapeline.operators.messages import decode_messages, flatten_ticks, screen_frames
-from tests.support import EPOCH, make, rows_of
+from tapeline.sources.tables import load_table
+from tests.support import EPOCH, data_folder, make, rows_of
 
 
 def frames(spark, texts):
@@ -57,6 +61,17 @@ def test_a_mistyped_value_is_null_and_spares_its_neighbours(spark):
     ]
 
 
+@pytest.mark.parametrize("keep_conditions", [False, True])
+def test_the_shortcut_for_usual_messages_reads_what_the_general_way_reads(spark, odd_market, keep_conditions):
+    tick = '{"c":["1",null],"p":0.123456789012345678,"s":"É","t":999999999999999999,"v":999999999999999999}'
+    long_message = frames(spark, [f'{{"data":[{",".join([tick] * 20_000)}],"type":null}}'])
+    for rows in (load_table(spark, odd_market, "feed_frames"), load_table(spark, data_folder("sf0.01"), "feed_frames")):
+        compact = rows.union(long_message)
+        padded = compact.withColumn("payload", F.concat(F.lit(" "), "payload"))
+        usual, general = (decode_messages(texts, keep_conditions).drop("payload") for texts in (compact, padded))
+        assert rows_of(usual) == rows_of(general)
+
+
 def test_only_the_incomplete_tick_of_a_message_is_dropped(spark):
     data = [{"p": "x", "s": "A", "t": 1, "v": 1}, None, {"p": 0, "s": "B-B", "v": 0}]
     ticks = flatten_ticks(decode_messages(frames(spark, [json.dumps({"data": data, "type": None})])))

@@ -55,13 +55,13 @@ def landings(market: str, table: str, in_order: bool = True) -> list[pa.Table]:
 
 def fail_after_writing(job):
     """Make a job fail when it has stored a batch but before Spark has recorded that."""
-    write_batch = job.write_batch
+    handle = job._on_batch
 
     def failing(batch, batch_id):
-        write_batch(batch, batch_id)
+        handle(batch, batch_id)
         raise OSError("made-up failure")
 
-    job.write_batch = failing
+    job._on_batch = failing
     return job
 
 
@@ -238,7 +238,7 @@ def test_old_state_is_released_and_untimely_ticks_are_set_aside(spark, tmp_path,
     with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
         query = job.start(stream)
     query.awaitTermination()
-    assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {1}
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
     assert rows_of(job.run(stream).set_aside().select("msg_seq")) == [(9,)]
 
 
