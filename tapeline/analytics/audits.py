@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tapeline.analytics.market import daily_closes
 from tapeline.functions.prices import change_percentage, is_positive, message_peak
-from tapeline.functions.stat_keys import STAT_COLUMNS, stat_number
+from tapeline.functions.stat_keys import MISSING_STAT, STAT_COLUMNS, stat_number
 from tapeline.functions.times import arrival_date, utc_date_of
+from tapeline.operators.changelog import decode_payloads
 from tapeline.operators.cleaning import drop_incomplete, has_values, tick_counts
 from tapeline.operators.dedup import keep_latest
 from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.operators.messages import flatten_ticks
-from tapeline.operators.ordered import MAX, OrderedGroups, overall, preceding
-from tapeline.operators.quotes import quoted_closes
+from tapeline.operators.ordered import MAX, MIN, OrderedGroups, overall, preceding, running
+from tapeline.operators.quotes import quoted_closes, read_quotes
 from tapeline.operators.statistics import by_field, split_keys
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY, TRADE_KEY, TRADE_ORDER
 
@@ -142,3 +143,44 @@ def reconcile_closes(responses: DataFrame, ticks: DataFrame, tolerance_percent:
             verdict.alias("verdict"),
         )
     )
+
+
+def published_trade_audit(records: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Per day, the published trades that lack statistics or contradict themselves.
+
+    A change is wrong if it is off by more than `tolerance` of the price, which allows for rounding.
+    """
+    price, high, low, close = (F.col(name) for name in ("price", "high", "low", "previous_close"))
+    has_range = (high != MISSING_STAT) & (low != MISSING_STAT)
+    faults = {
+        "no_range": ~has_range.eqNullSafe(True),
+        "no_close": ~(close != MISSING_STAT).eqNullSafe(True),
+        "outside_range": has_range & ~price.between(low, high),
+        "wrong_change": F.abs(F.col("price_change") - (price - close)) > tolerance * F.abs(price),
+    }
+    return (
+        decode_payloads(records, ["price", "high", "low", "previous_close", "price_change"])
+        .where(has_values("price"))
+        .select("record_seq", arrival_date("appended_at"), *[found.alias(name) for name, found in faults.items()])
+        .distinct()
+        .groupBy("arrival_date")
+        .agg(F.count("*").alias("trade_count"), *[F.count_if(name).alias(name) for name in faults])
+    )
+
+
+def broken_quote_runs(responses: DataFrame) -> DataFrame:
+    """The runs that an invalid response ends: which response, and how many valid quotes come before and after."""
+    is_valid, stop = has_values("previous_close"), F.col("stop")
+    invalid = F.when(~is_valid, F.struct("request_seq", "symbol", "http_status"))
+    return (
+        OrderedGroups(read_quotes(responses), ["run_id"], ["request_seq"])
+        .annotate(stop=running(MIN, invalid))
+        .groupBy("run_id")
+        .agg(
+            F.min(stop).alias("stop"),
+            F.count_if(stop.isNull()).alias("stored_quotes"),
+            F.count_if(is_valid & stop.isNotNull()).alias("lost_quotes"),
+        )
+        .where(stop.isNotNull())
+        .select("run_id", "stop.*", "stored_quotes", "lost_quotes")
+    )

@@ -1,6 +1,6 @@
 """How well the feed and its topic behave: quality, lateness, silence, gaps and drift."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.strict_json import decode_json, json_type
@@ -138,3 +138,20 @@ def schema_drift(frames: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"), F.min("msg_seq").alias("first_seq"), F.max("msg_seq").alias("last_seq"))
         .withColumn("declared", F.array(*field).isin([F.lit(list(known)) for known in DECLARED_FIELDS]))
     )
+
+
+def silent_subscriptions(ticks: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Listed symbols for which the feed sent no tick, and on how many lists they are.
+
+    `likely_symbol` is the busiest traded symbol that differs only in case or outer spaces, if there is one.
+    """
+    traded = ticks.where(has_values("symbol")).groupBy("symbol").agg(F.count("*").alias("row_count"))
+    listed = watchlists.groupBy("symbol").agg(F.count_distinct("list_id").alias("list_count"))
+    spellings = Window.partitionBy(F.upper(F.trim("symbol")))
+    busiest = F.min(F.when(has_values("row_count"), F.struct(-F.col("row_count"), "symbol"))).over(spellings)
+    return (
+        listed.join(traded, "symbol", "full")
+        .withColumn("likely_symbol", busiest["symbol"])
+        .where(F.col("row_count").isNull())
+        .drop("row_count")
+    )

@@ -95,17 +95,30 @@ def forecast_hourly_volume(ticks: DataFrame, first_test_day: date) -> DataFrame:
 
 
 def daily_variances(ticks: DataFrame) -> DataFrame:
-    """Each symbol's daily `variance` of five-minute returns and its `last_close`, bad prints left out."""
+    """Each symbol's close-to-close `variance` per day, and its `last_close`, bad prints left out.
+
+    The variance sums the squares of the overnight return and of the day's five-minute returns.
+    """
     day = Window.partitionBy(*SYMBOL_DAY).orderBy("start_ms")
     step = F.col("log_return")
+    days = Window.partitionBy("symbol").orderBy("trade_date")
+    overnight = F.ln(F.col("first_close") / F.lag("last_close").over(days))
     return (
         interval_closes(ticks.where(near_clock("ts", "received_at", 7 * DAY_MS)), 5 * MINUTE_MS)
         .withColumn("trade_date", utc_date("start_ms"))
-        .withColumn("log_return", F.ln(F.col("close_price") / F.lag("close_price").over(day)))
+        .withColumn("close_before", F.lag("close_price").over(day))
+        .withColumn("log_return", F.ln(F.col("close_price") / F.col("close_before")))
         .where(F.abs(step) <= _JUMP_LIMIT)
         .groupBy(*SYMBOL_DAY)
-        .agg(F.sum(step * step).alias("variance"), F.max_by("close_price", "start_ms").alias("last_close"))
+        .agg(
+            F.sum(step * step).alias("variance"),
+            F.min_by("close_before", "start_ms").alias("first_close"),
+            F.max_by("close_price", "start_ms").alias("last_close"),
+        )
+        .withColumn("log_return", overnight)
+        .withColumn("variance", F.col("variance") + F.when(F.abs(step) <= _JUMP_LIMIT, step * step).otherwise(0.0))
         .where(F.col("variance") > 0)
+        .select(*SYMBOL_DAY, "variance", "last_close")
     )
 
 

@@ -12,13 +12,10 @@ from tapeline.functions.strict_json import as_floor, as_number, as_text, decode_
 from tapeline.functions.times import event_time, in_calendar, utc_date, utc_date_of
 from tapeline.operators.cleaning import has_values
 from tapeline.operators.enrichment import with_price_changes, with_statistics
-from tapeline.schemas import ARRIVAL, ENRICHED_COLUMNS, ENRICHED_TYPES
+from tapeline.schemas import ENRICHED_COLUMNS, ENRICHED_TYPES
 
 _READERS = {"string": as_text, "double": as_number, "bigint": as_floor}
 
-# The monitoring gauges, and the tick column that each one follows.
-GAUGES = {"symbol_price": "price", "symbol_volume": "volume"}
-
 
 def encode_records(rows: DataFrame, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
     """Add `record_key`, a JSON object of the symbol, and `payload`, a JSON object of `columns`."""
@@ -84,14 +81,3 @@ def restate_trades(records: DataFrame, statistics: DataFrame) -> DataFrame:
         "change_percentage",
         reduce(add, differences).alias("changed_stats"),
     )
-
-
-def symbol_gauges(ticks: DataFrame) -> DataFrame:
-    """`metric`, `symbol` and `gauge_value`: the last price and volume to arrive, in a batch or on a stream."""
-    last = [
-        F.max_by(column, F.when(has_values(column), F.struct(*ARRIVAL))).alias(metric)
-        for metric, column in GAUGES.items()
-    ]
-    wide = ticks.where(has_values("symbol")).groupBy("symbol").agg(*last)
-    gauges = wide.unpivot("symbol", list(GAUGES), "metric", "gauge_value")
-    return gauges.where(has_values("gauge_value")).select("metric", "symbol", "gauge_value")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.prices import is_positive
-from tapeline.functions.times import DAY_MS, event_time, in_calendar, near_clock, utc_date, utc_date_of
+from tapeline.functions.times import DAY_MS, event_time, in_calendar, local_date, near_clock, utc_date, utc_date_of
 from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.schemas import ARRIVAL, TRADE_KEY
 
@@ -29,9 +29,10 @@ def default_trade_type(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("trade_type", F.coalesce("trade_type", F.lit(UNKNOWN_TYPE)))
 
 
-def with_trade_date(ticks: DataFrame) -> DataFrame:
-    """Add `trade_date`, the UTC date of `ts`."""
-    return ticks.withColumn("trade_date", utc_date("ts"))
+def with_trade_date(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Add `trade_date`, the date of `ts` in `zone`."""
+    day = utc_date("ts") if zone == "UTC" else F.when(in_calendar("ts"), local_date("ts", zone))
+    return ticks.withColumn("trade_date", day)
 
 
 def is_real_trade(dated: bool = True) -> Column:

@@ -74,14 +74,14 @@ def as_published(rows: DataFrame, *keep: str) -> DataFrame:
     return complete.select(*ENRICHED_COLUMNS, *keep)
 
 
-def enrich_ticks(ticks: DataFrame, closes: DataFrame, basis: RangeBasis = "tick") -> DataFrame:
+def enrich_ticks(ticks: DataFrame, closes: DataFrame, basis: RangeBasis = "tick", zone: str = "UTC") -> DataFrame:
     """The main job in batch: the latest tick of each trade, with its running range and price change.
 
     The "tick" basis gives the true range, and the "message" basis the one that ingest keeps. Ticks that
-    are dropped still count towards either. The result has the published columns and `trade_date`, which
-    is null for a tick without a time.
+    are dropped still count towards either. The result has the published columns and `trade_date`, the
+    day in `zone`, which is null for a tick without a time.
     """
-    dated = with_trade_date(ticks.select(*ARRIVAL, *TICK_COLUMNS))
+    dated = with_trade_date(ticks.select(*ARRIVAL, *TICK_COLUMNS), zone)
     if basis == "message":
         winners = with_peak_range(keep_latest(drop_incomplete(dated)), peaks_of_ticks(dated))
     else:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.analytics import audits, feed_health, sketches
+from tapeline.operators.gauges import exposition_lines, symbol_gauges
 from tapeline.sources.tables import load_table
 
 
@@ -75,3 +76,23 @@ def approx_dedup_state_growth(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The symbols with about one percent or more of each day's traffic, found with bounded memory."""
     return sketches.heavy_symbols(load_table(spark, folder, "ticks"))
+
+
+def published_trade_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts of published trades that lack statistics, lie outside their range or have a wrong change."""
+    return audits.published_trade_audit(load_table(spark, folder, "processed_records"))
+
+
+def broken_quote_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The quote runs that a bad response ends early, and how many good quotes each loses by it."""
+    return audits.broken_quote_runs(load_table(spark, folder, "quote_responses"))
+
+
+def silent_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed symbols that never tick, with the traded symbol that a misspelt entry probably means."""
+    return feed_health.silent_subscriptions(load_table(spark, folder, "ticks"), load_table(spark, folder, "watchlists"))
+
+
+def gauge_exposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's last price and volume, as lines for a metrics collector."""
+    return exposition_lines(symbol_gauges(load_table(spark, folder, "ticks")))

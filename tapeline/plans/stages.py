@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions import prices, stat_keys, times
-from tapeline.operators import changelog, cleaning, dedup, enrichment, messages, quotes, sql_access, statistics
+from tapeline.operators import changelog, cleaning, dedup, enrichment, gauges, messages, quotes, sql_access, statistics
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY, TICK_COLUMNS
 from tapeline.sources.tables import load_table, write_table
 from tapeline.sources.workspace import work_folder
@@ -209,12 +209,12 @@ def encode_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_gauge(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's last price by arrival."""
-    return changelog.symbol_gauges(_ticks(spark, folder)).where(F.col("metric") == "symbol_price")
+    return gauges.symbol_gauges(_ticks(spark, folder)).where(F.col("metric") == "symbol_price")
 
 
 def volume_gauge(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's last volume by arrival."""
-    return changelog.symbol_gauges(_ticks(spark, folder)).where(F.col("metric") == "symbol_volume")
+    return gauges.symbol_gauges(_ticks(spark, folder)).where(F.col("metric") == "symbol_volume")
 
 
 def serving_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tapeline.functions.times import (
     interval_start,
     utc_date,
 )
-from tapeline.operators.changelog import symbol_gauges
 from tapeline.operators.cleaning import real_trades
+from tapeline.operators.gauges import symbol_gauges
 from tapeline.schemas import ARRIVAL
 from tapeline.sources.stored import VersionedTable
 from tapeline.streaming.job import FirstDeliveryJob, StreamJob

@@ -11,6 +11,7 @@ from tapeline.functions.times import DAY_MS, event_time, interval_number, local_
 from tapeline.operators.cleaning import narrow_to_float32, with_trade_date
 from tapeline.operators.dedup import keep_latest, winner_history
 from tapeline.operators.enrichment import as_published, enrich_ticks, with_statistics
+from tapeline.operators.gauges import exposition_lines, symbol_gauges
 from tapeline.operators.messages import flatten_ticks, message_peaks
 from tapeline.operators.quotes import quoted_closes
 from tapeline.operators.statistics import daily_range, split_keys
@@ -47,6 +48,12 @@ def test_enriched_trades(spark, closes):
     )
 
 
+def test_days_can_be_cut_in_another_zone(spark, closes):
+    ticks = make_ticks(spark, [{"ts": DAY_MS - 1, "price": 9.0}, {"ts": DAY_MS, "price": 7.0}, {"ts": 2**63 - 1}])
+    trades = enrich_ticks(ticks, closes, zone="America/New_York").select("price", "high", "previous_close")
+    assert rows_of(trades) == [(1.0, 0.0, 0.0), (7.0, 9.0, 8.0), (9.0, 9.0, 8.0)]
+
+
 def test_latest_time_wins_and_ties_go_to_the_first_arrival(spark):
     ticks = make_ticks(spark, [{"ts": ts} for ts in (None, None, 10, 30, 20, 30)])
     assert rows_of(keep_latest(ticks).select("msg_seq")) == [(3,)]
@@ -110,6 +117,14 @@ def test_only_finite_decimal_text_is_a_number(spark):
     assert list(spark.range(1).select(*[stat_number(F.lit(text)) for text in expected]).first()) == [*expected.values()]
 
 
+def test_gauges_are_exposed_with_escaped_labels(spark):
+    ticks = make_ticks(spark, [{"symbol": 'A"\\\n', "price": 2.5, "volume": float("-inf")}])
+    assert rows_of(exposition_lines(symbol_gauges(ticks)).select("line")) == [
+        (r'symbol_price{symbol="A\"\\\n"} 2.5',),
+        (r'symbol_volume{symbol="A\"\\\n"} -Inf',),
+    ]
+
+
 def test_time_units_zones_and_extremes(spark):
     values = spark.range(1).select(
         event_time(F.lit(90), "seconds"),
