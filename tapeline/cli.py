@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, taking input and output locations."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -297,6 +298,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tapeline").setLevel(logging.INFO)
     args.handler(build_session(args.master), args)
 
 

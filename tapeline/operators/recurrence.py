@@ -13,7 +13,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,16 +69,23 @@ def _starting_states(rows: DataFrame, keys: Sequence[str], recurrence: Recurrenc
     def outline(_: dict, arrays: Arrays) -> Output:
         return {"outline": [cloudpickle.dumps(recurrence.outline(arrays))]}
 
-    def chain(outlines: pa.Table) -> pa.Table:
-        outlines, state, states = outlines.sort_by(SLICE), None, []
-        for packed in outlines["outline"]:
-            states.append(cloudpickle.dumps(state))
-            state = tuple(recurrence.advance(state, cloudpickle.loads(packed.as_py())))
-        return pa.table({"_started_slice": outlines[SLICE], "_state": states})
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
+        for batch in batches:
+            states = []
+            for opens_group, packed in zip(batch["opens_group"].to_pylist(), batch["outline"].to_pylist()):
+                state = None if opens_group else state
+                states.append(cloudpickle.dumps(state))
+                state = tuple(recurrence.advance(state, cloudpickle.loads(packed)))
+            yield pa.record_batch({"_started_slice": batch[SLICE], "_state": states})
 
     hot = rows.where(F.col(SLICE).isNotNull())
-    outlines = _map_slices(hot, [*keys, SLICE], recurrence.inputs, outline, "outline binary")
-    return outlines.groupBy(*keys).applyInArrow(chain, "_started_slice int, _state binary")
+    return (
+        _map_slices(hot, [*keys, SLICE], recurrence.inputs, outline, "outline binary")
+        .withColumn("opens_group", F.row_number().over(Window.partitionBy(*keys).orderBy(SLICE)) == 1)
+        .sortWithinPartitions(*keys, SLICE)
+        .mapInArrow(chain, "_started_slice int, _state binary")
+    )
 
 
 def _map_slices(

@@ -20,7 +20,8 @@ SQL_FUNCTIONS = (
 # the statistics are joined to one row per day and symbol rather than to every tick.
 CHANGE_REPORT = """
 WITH days AS (
-    SELECT trade_date, symbol, count(*) AS tick_count, min(price) AS low, max(price) AS high
+    SELECT trade_date, symbol, count(*) AS tick_count, min(price) AS low, max(price) AS high,
+           max(nanvl(price, NULL)) AS high_without_nan
     FROM trade_ticks
     WHERE trade_date IS NOT NULL AND symbol IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL
     GROUP BY trade_date, symbol
@@ -35,7 +36,7 @@ closed AS (
 SELECT trade_date, symbol, stat_key, tick_count, previous_close,
        price_change(low, previous_close) AS min_change,
        price_change(high, previous_close) AS max_change,
-       least(change_percentage(low, previous_close), change_percentage(high, previous_close))
+       least(change_percentage(low, previous_close), change_percentage(high_without_nan, previous_close))
            AS min_percentage,
        greatest(change_percentage(low, previous_close), change_percentage(high, previous_close))
            AS max_percentage

@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets the row groups of a file of a few megabytes be scanned by several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # The rows sent to Python are narrow. Any lower limit has Spark measure the batch after every row.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 

@@ -1,5 +1,7 @@
 """What all streaming jobs share: checkpoints, state store settings and the handling of a micro-batch."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
@@ -11,6 +13,8 @@ from tapeline.schemas import ARRIVAL, identity_schema
 from tapeline.session import cached, is_local, session_settings
 from tapeline.sources.stored import AppendLog
 
+logger = logging.getLogger(__name__)
+
 # Several jobs keep keys for ever, so state lives on disk unless the session chooses otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -83,8 +87,10 @@ class StreamJob(ABC):
         return self
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with session_settings(batch.sparkSession, BATCH_SETTINGS):
             self._process(batch, batch_id)
+        logger.info("%s stored batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -14,6 +14,7 @@ from tapeline.operators.enrichment import as_published, enrich_ticks, with_stati
 from tapeline.operators.gauges import exposition_lines, symbol_gauges
 from tapeline.operators.messages import flatten_ticks, message_peaks
 from tapeline.operators.quotes import quoted_closes
+from tapeline.operators.sql_access import change_report
 from tapeline.operators.statistics import daily_range, split_keys
 from tests.support import EPOCH, assert_same_rows, make, make_ticks, rows_of
 
@@ -117,6 +118,12 @@ def test_only_finite_decimal_text_is_a_number(spark):
     assert list(spark.range(1).select(*[stat_number(F.lit(text)) for text in expected]).first()) == [*expected.values()]
 
 
+def test_a_nan_price_is_the_greatest_change_even_against_a_negative_close(spark):
+    ticks = make_ticks(spark, [{"price": price} for price in (1.0, 3.0, float("nan"))])
+    report = change_report(ticks, make(spark, "stat_writes", [(1, EPOCH, "19700101-A-pc", "-1")]))
+    assert_same_rows(report.select("min_percentage", "max_percentage"), [(-400.0, float("nan"))])
+
+
 def test_gauges_are_exposed_with_escaped_labels(spark):
     ticks = make_ticks(spark, [{"symbol": 'A"\\\n', "price": 2.5, "volume": float("-inf")}])
     assert rows_of(exposition_lines(symbol_gauges(ticks)).select("line")) == [

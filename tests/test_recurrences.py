@@ -6,11 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapeline.analytics.bars import VolumeBarCutter
+from tapeline.analytics.bars import VolumeBarCutter, volume_bars
 from tapeline.analytics.charts import MacdSmoother
 from tapeline.analytics.swings import SwingFinder
 from tapeline.plans import prices
-from tests.support import assert_same_rows, data_folder, instant, real_trades_of
+from tests.support import assert_same_rows, data_folder, instant, make_ticks, real_trades_of
 
 CUTS = st.sets(st.integers(1, 79))
 VOLUMES = st.lists(st.sampled_from([0.1, 0.2, 0.3, 0.7, 1.0, 1e-18, 1e300]), min_size=1, max_size=80)
@@ -98,6 +98,13 @@ def test_volume_bars(spark, folder, either_way):
     assert_same_rows(prices.volume_bars(spark, folder), expected)
 
 
+def test_a_bar_may_span_many_slices(spark, tiny_slices):
+    volumes = [0.1] * 2_000
+    bars = volume_bars(make_ticks(spark, [{"volume": volume} for volume in volumes]), bar_volume=30.0)
+    expected = [(first, end - first, volume) for first, end, volume in plain_bars(volumes, 30.0)]
+    assert rows_of(bars.select("first_ts", "tick_count", "volume")) == rows_of(expected)
+
+
 def test_price_swings(spark, folder, either_way):
     expected = [
         (symbol, number, "peak" if number % 2 else "trough", *swing)
