@@ -10,7 +10,7 @@ from tapeline.analytics.bars import VolumeBarCutter, volume_bars
 from tapeline.analytics.charts import MacdSmoother
 from tapeline.analytics.swings import SwingFinder
 from tapeline.plans import prices
-from tests.support import assert_same_rows, data_folder, instant, make_ticks, real_trades_of
+from tests.support import assert_same_rows, data_folder, instant, make_ticks, real_trades_of, rows_of
 
 CUTS = st.sets(st.integers(1, 79))
 VOLUMES = st.lists(st.sampled_from([0.1, 0.2, 0.3, 0.7, 1.0, 1e-18, 1e300]), min_size=1, max_size=80)
