@@ -73,7 +73,7 @@ OPTIONS = {
     "output": {"help": "folder for the job's tables and progress"},
     "to": {"help": "kafka://SERVERS/TOPIC"},
     "symbol": {"help": "the symbol, exactly as it is traded"},
-    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a query; see tapeline --list-queries"},
     "view": {"choices": list(LIVE_VIEWS), "help": "the view to keep"},
     "basis": {"choices": ["tick", "message"], "default": "tick", "help": "ranges of all ticks, or of message peaks"},
     "day": {"type": date.fromisoformat, "help": "load only this day's quotes"},
@@ -275,10 +275,18 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.tables), args.output, args.name)
 
 
+class _ListQueries(argparse.Action):
+    def __call__(self, parser, *_) -> None:
+        for name, function in named_queries().items():
+            print(f"{name}: {function.__doc__}")
+        parser.exit()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all registered subcommands."""
     parser = argparse.ArgumentParser(prog="tapeline", description="Stock-trade jobs on Apache Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.add_argument("--list-queries", action=_ListQueries, nargs=0, help="say what each named query returns")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for handler, usage in _COMMANDS.items():
         name = handler.__name__.replace("_", "-")

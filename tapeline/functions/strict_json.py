@@ -27,6 +27,13 @@ _JSON_TYPES = {
     "OBJ": "object",
 }
 
+# Patterns of the JSON values that `from_json` reads as a given Spark type exactly as the strict way does.
+PLAIN_VALUES = {
+    "string": r'(?:"[^"\\\x00-\x1f]*+"|null)',
+    "bigint": r"(?:[1-9]\d{0,17}|null)",
+    "double": r"(?:-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?(?:[eE]-?\d{1,2})?|null)",
+}
+
 
 def decode_json(
     rows: DataFrame,
@@ -51,15 +58,32 @@ def decode_json(
         is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARKER
         return F.when(is_whole, F.try_variant_get(pair, "$[0]", shape))
 
-    def record(parsed: Column) -> Column:
-        return F.struct(*[value.alias(name) for name, value in columns(parsed).items()])
-
     # Passing through a one-element array and a generator keeps the optimizer from copying the
     # parse into every column and filter that uses it.
-    decoded = F.transform(F.transform(F.array(marked), document), record)
+    decoded = F.transform(F.transform(F.array(marked), document), _as_struct(columns))
     return rows.select("*", F.inline(decoded if shortcut is None else F.array(F.coalesce(shortcut, decoded[0]))))
 
 
+def read_plain(text: Column, pattern: str, schema: str, columns: Callable[[Column], Mapping[str, Column]]) -> Column:
+    """A shortcut for `decode_json`: texts whose `pattern` proves them well typed are read in half the time."""
+    parsed = F.transform(F.array(F.from_json(text, schema)), _as_struct(columns))[0]
+    return F.when(text.rlike(rf"\A{pattern}\z"), parsed)
+
+
+def object_pattern(members: Mapping[str, str]) -> str:
+    """The pattern of an object without white space that has these members, with these patterns, in this order."""
+    return r"\{" + ",".join(f'"{name}":{value}' for name, value in members.items()) + r"\}"
+
+
+def array_pattern(element: str) -> str:
+    """The pattern of null, or of an array without white space whose elements have a pattern."""
+    return rf"(?:\[(?:{element}(?:,{element})*+)?\]|null)"
+
+
+def _as_struct(columns: Callable[[Column], Mapping[str, Column]]) -> Callable[[Column], Column]:
+    return lambda document: F.struct(*[value.alias(name) for name, value in columns(document).items()])
+
+
 def variant_struct(names: Sequence[str]) -> str:
     """The shape of an object whose members `names` are left as variants."""
     return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
@@ -100,6 +124,10 @@ def as_floor(value: Column) -> Column:
     return F.coalesce(as_integer(value), F.when(_is_number(value), floor))
 
 
+# The strict reader for each Spark type.
+READERS = {"string": as_text, "double": as_number, "bigint": as_integer}
+
+
 def encode_json(*columns: Column | str) -> Column:
     """A JSON object of the columns, with nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -72,7 +72,9 @@ def return_correlations(returns: DataFrame, watchlists: DataFrame, min_hours: in
 
 def comovement_groups(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Groups of listed symbols, formed by linking each to its most positively correlated peer."""
-    peers = return_correlations(returns, watchlists).where(F.col("correlation") > 0)
+    # Equal correlations must tie, whatever the order in which their sums were taken.
+    correlations = return_correlations(returns, watchlists).withColumn("correlation", F.round("correlation", 12))
+    peers = correlations.where(F.col("correlation") > 0)
     directions = [
         F.struct(F.col(one).alias("symbol"), F.col(other).alias("peer"))
         for one, other in (("symbol_a", "symbol_b"), ("symbol_b", "symbol_a"))

@@ -8,13 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.stat_keys import STAT_COLUMNS
-from tapeline.functions.strict_json import as_floor, as_number, as_text, decode_json, encode_json, variant_struct
+from tapeline.functions.strict_json import (
+    PLAIN_VALUES,
+    READERS,
+    as_floor,
+    as_text,
+    decode_json,
+    encode_json,
+    object_pattern,
+    read_plain,
+    variant_struct,
+)
 from tapeline.functions.times import event_time, in_calendar, utc_date, utc_date_of
 from tapeline.operators.cleaning import has_values
 from tapeline.operators.enrichment import with_price_changes, with_statistics
 from tapeline.schemas import ENRICHED_COLUMNS, ENRICHED_TYPES
 
-_READERS = {"string": as_text, "double": as_number, "bigint": as_floor}
+# Some writers hold the time as a float, so here it may be any number.
+_READERS = {**READERS, "bigint": as_floor}
+
+_USUAL_TRADE = object_pattern({name: PLAIN_VALUES[kind] for name, kind in ENRICHED_TYPES.items()})
 
 
 def encode_records(rows: DataFrame, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
@@ -29,7 +42,14 @@ def decode_payloads(records: DataFrame, columns: Sequence[str] = ENRICHED_COLUMN
         values = {name: _READERS[ENRICHED_TYPES[name]](document[name]) for name in columns}
         return {"readable": document.isNotNull(), **values}
 
-    return decode_json(records, "payload", variant_struct(columns), trade)
+    def usual_trade(document: Column) -> dict[str, Column]:
+        return {"readable": F.lit(True), **{name: document[name] for name in columns}}
+
+    # A writer that missed the previous close sends this text. It is mistyped, but too common to leave to the slow way.
+    text = F.replace("payload", F.lit('"change_percentage":"Infinity"'), F.lit('"change_percentage":null'))
+    schema = ", ".join(f"{name} {ENRICHED_TYPES[name]}" for name in columns)
+    shortcut = read_plain(text, _USUAL_TRADE, schema, usual_trade)
+    return decode_json(records, "payload", variant_struct(columns), trade, shortcut)
 
 
 def keyed_changes(records: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.prices import lead_symbol, message_peak
-from tapeline.functions.strict_json import as_integer, as_number, as_text, decode_json
+from tapeline.functions.strict_json import (
+    PLAIN_VALUES,
+    READERS,
+    array_pattern,
+    as_text,
+    decode_json,
+    object_pattern,
+    read_plain,
+)
 from tapeline.functions.times import utc_date_of
 from tapeline.operators.cleaning import has_values
 
@@ -17,17 +25,14 @@ PING = "ping"
 NO_DATA = "no_data"
 ACCEPTED = "accepted"
 
-# The members of a tick on the wire, and how each is read.
-_TICK_MEMBERS = {"p": as_number, "s": as_text, "t": as_integer, "v": as_number}
+# The members of a tick on the wire, after its condition codes `c`: price, symbol, time and volume.
+_TICK_TYPES = {"p": "double", "s": "string", "t": "bigint", "v": "double"}
 
-# Nearly every message has this one compact, well-typed form, which `from_json` reads rightly in half the time.
-_TEXT = r'(?:"[^"\\\x00-\x1f]*+"|null)'
-_INTEGER = r"(?:[1-9]\d{0,17}|null)"
-_NUMBER = r"(?:-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?|null)"
-_CODES = rf"(?:\[(?:{_TEXT}(?:,{_TEXT})*+)?\]|null)"
-_TICK = rf'\{{"c":{_CODES},"p":{_NUMBER},"s":{_TEXT},"t":{_INTEGER},"v":{_NUMBER}\}}'
-_USUAL_MESSAGE = rf'\A\{{"data":\[{_TICK}(?:,{_TICK})*+\],"type":{_TEXT}\}}\z'
-_TICK_TYPES = "p: double, s: string, t: bigint, v: double"
+# The form in which the feed sends nearly every message.
+_USUAL_TICK = object_pattern(
+    {"c": array_pattern(PLAIN_VALUES["string"]), **{name: PLAIN_VALUES[kind] for name, kind in _TICK_TYPES.items()}}
+)
+_USUAL_MESSAGE = object_pattern({"data": array_pattern(_USUAL_TICK), "type": PLAIN_VALUES["string"]})
 
 
 def decode_messages(records: DataFrame, keep_conditions: bool = False) -> DataFrame:
@@ -36,36 +41,27 @@ def decode_messages(records: DataFrame, keep_conditions: bool = False) -> DataFr
     Adds `readable` (the text is a JSON object), `has_type` (it has a type key, even a null one),
     `trade_type` and the array `trades`, in which an element that is not an object is null.
     """
-    members = [f"{name}: variant" for name in _TICK_MEMBERS]
-    if keep_conditions:
-        members.append("c: array<variant>")
+
+    def message_type(leaf: str | None = None) -> str:
+        conditions = [f"c: array<{leaf or 'string'}>"] if keep_conditions else []
+        members = ", ".join([*conditions, *[f"{name}: {leaf or kind}" for name, kind in _TICK_TYPES.items()]])
+        return f"struct<type: {leaf or 'string'}, data: array<struct<{members}>>>"
 
     def tick(element: Column) -> Column:
         conditions = [F.transform(element["c"], as_text).alias("c")] if keep_conditions else []
-        values = [read(element[name]).alias(name) for name, read in _TICK_MEMBERS.items()]
+        values = [READERS[kind](element[name]).alias(name) for name, kind in _TICK_TYPES.items()]
         return F.when(element.isNotNull(), F.struct(*conditions, *values))
 
-    def message(document: Column) -> dict[str, Column]:
-        return {
-            "readable": document.isNotNull(),
-            "has_type": document["type"].isNotNull(),
-            "trade_type": as_text(document["type"]),
-            "trades": F.transform(document["data"], tick),
-        }
-
-    shape = f"struct<type: variant, data: array<struct<{', '.join(members)}>>>"
-    return decode_json(records, "payload", shape, message, shortcut=_usual_message(keep_conditions))
-
-
-def _usual_message(keep_conditions: bool) -> Column:
-    conditions = "c: array<string>, " if keep_conditions else ""
-    parsed = F.from_json("payload", f"type string, data array<struct<{conditions}{_TICK_TYPES}>>")
+    def any_message(document: Column) -> dict[str, Column]:
+        flags = {"readable": document.isNotNull(), "has_type": document["type"].isNotNull()}
+        return {**flags, "trade_type": as_text(document["type"]), "trades": F.transform(document["data"], tick)}
 
-    def message(document: Column) -> Column:
-        flags = [F.lit(True).alias(name) for name in ("readable", "has_type")]
-        return F.struct(*flags, document["type"].alias("trade_type"), document["data"].alias("trades"))
+    def usual_message(document: Column) -> dict[str, Column]:
+        flags = {"readable": F.lit(True), "has_type": F.lit(True)}
+        return {**flags, "trade_type": document["type"], "trades": document["data"]}
 
-    return F.when(F.col("payload").rlike(_USUAL_MESSAGE), F.transform(F.array(parsed), message)[0])
+    shortcut = read_plain(F.col("payload"), _USUAL_MESSAGE, message_type(), usual_message)
+    return decode_json(records, "payload", message_type("variant"), any_message, shortcut)
 
 
 def is_heartbeat() -> Column:

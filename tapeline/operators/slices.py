@@ -30,7 +30,7 @@ MAX_CUTS = 1_000_000
 
 _CUTS_PER_TASK = 64
 _MIN_POINTS_OF_HOT_GROUP = 4
-_HOT_SHARE_OF_TASK = 0.25
+_HOT_SHARE_OF_TASK = 0.5
 
 # About what one task can sort in memory. An input that needs more tasks than the session plans gets them.
 _ROWS_PER_TASK = 2_000_000

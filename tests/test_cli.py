@@ -79,6 +79,12 @@ def test_a_named_query_is_shown(run, capsys):
     assert "change_percentage" in capsys.readouterr().out
 
 
+def test_queries_are_listed_with_their_purpose(run, capsys):
+    with pytest.raises(SystemExit):
+        run("--list-queries")
+    assert "top_movers: Each day's ten greatest" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "command", ["transform --raw @raw_records --output +out", "live --view move-alerts --input @ticks --output +out"]
 )

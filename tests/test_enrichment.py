@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.stat_keys import stat_number
 from tapeline.functions.times import DAY_MS, event_time, interval_number, local_date
-from tapeline.operators.cleaning import narrow_to_float32, with_trade_date
+from tapeline.operators.cleaning import drop_incomplete, narrow_to_float32, with_trade_date
 from tapeline.operators.dedup import keep_latest, winner_history
 from tapeline.operators.enrichment import as_published, enrich_ticks, with_statistics
 from tapeline.operators.gauges import exposition_lines, symbol_gauges
@@ -16,6 +16,7 @@ from tapeline.operators.messages import flatten_ticks, message_peaks
 from tapeline.operators.quotes import quoted_closes
 from tapeline.operators.sql_access import change_report
 from tapeline.operators.statistics import daily_range, split_keys
+from tapeline.sources.tables import load_table
 from tests.support import EPOCH, assert_same_rows, make, make_ticks, rows_of
 
 DAY = date(1970, 1, 1)
@@ -63,6 +64,16 @@ def test_latest_time_wins_and_ties_go_to_the_first_arrival(spark):
     assert rows_of(history.select("msg_seq", "is_update")) == [(0, False), (2, True), (3, True)]
 
 
+def test_deduplication_commutes_with_null_handling_and_ignores_partitioning(spark, odd_market):
+    ticks = load_table(spark, odd_market, "ticks")
+    assert_same_rows(keep_latest(drop_incomplete(ticks)), drop_incomplete(keep_latest(ticks.repartition(7))))
+
+
+def test_every_dated_trade_lies_within_its_range(spark, odd_market, closes, either_way):
+    trades = enrich_ticks(load_table(spark, odd_market, "ticks"), closes).where("trade_date IS NOT NULL")
+    assert rows_of(trades.selectExpr("price BETWEEN low AND high").distinct()) == [(True,)]
+
+
 def test_the_deduplication_key_can_be_widened(spark):
     ticks = with_trade_date(make_ticks(spark, [{"ts": 0}, {"ts": 1}, {"ts": DAY_MS}]))
     assert keep_latest(ticks).count() == 1

@@ -72,6 +72,12 @@ def test_the_shortcut_for_usual_messages_reads_what_the_general_way_reads(spark,
         assert rows_of(usual) == rows_of(general)
 
 
+def test_the_shortcut_for_usual_trades_reads_what_the_general_way_reads(spark):
+    compact = load_table(spark, data_folder("sf0.01"), "processed_records")
+    padded = compact.withColumn("payload", F.concat(F.lit(" "), "payload"))
+    assert rows_of(decode_payloads(compact).drop("payload")) == rows_of(decode_payloads(padded).drop("payload"))
+
+
 def test_only_the_incomplete_tick_of_a_message_is_dropped(spark):
     data = [{"p": "x", "s": "A", "t": 1, "v": 1}, None, {"p": 0, "s": "B-B", "v": 0}]
     ticks = flatten_ticks(decode_messages(frames(spark, [json.dumps({"data": data, "type": None})])))

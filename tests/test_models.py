@@ -49,6 +49,15 @@ def test_a_tiled_list_gives_every_pair_once(spark):
     assert rows_of(comovement.watched_pairs(watchlists, tile_symbols=4)) == expected
 
 
+def test_a_tie_between_peers_goes_to_the_lower_symbol(spark):
+    noise = np.random.default_rng(0).standard_normal((2, 400))
+    steps = {"A": noise[0], "B": noise[0], "M": noise[0] + noise[1], "Y": 3 * noise[0], "Z": noise[0]}
+    rows = [(symbol, hour, step) for symbol, series in steps.items() for hour, step in enumerate(series.tolist())]
+    lists = [(number, symbol) for number, members in enumerate(["AB", "BM", "MY", "YZ", "Q"]) for symbol in members]
+    groups = comovement.comovement_groups(spark.createDataFrame(rows, RETURNS), make(spark, "watchlists", lists))
+    assert rows_of(groups) == [("A", "A", 3), ("B", "A", 3), ("M", "A", 3), ("Q", "Q", 1), ("Y", "Y", 2), ("Z", "Y", 2)]
+
+
 def test_long_chains_of_peers_reach_their_root(spark):
     links = [(f"S{number:02}", f"S{number + 1:02}") for number in range(40)] + [("S40", "S39"), ("A", "B"), ("B", "A")]
     roots = comovement.link_roots(spark.createDataFrame(links, "symbol string, peer string"))
