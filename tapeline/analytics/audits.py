@@ -58,9 +58,7 @@ def board_staleness(ticks: DataFrame) -> DataFrame:
 
 def range_basis_audit(messages: DataFrame) -> DataFrame:
     """True daily highs and lows beside those got by crediting a message's peak to its first symbol."""
-    ticks = flatten_ticks(
-        messages, arrival_date(), message_peak(F.col("trades")).alias("peak")
-    )
+    ticks = flatten_ticks(messages, arrival_date(), message_peak(F.col("trades")).alias("peak"))
     credited = F.when(F.col("pos") == 0, F.col("peak"))
     agrees = (F.col("tick_high") == F.col("message_high")) & (F.col("tick_low") == F.col("message_low"))
     return (

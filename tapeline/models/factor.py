@@ -17,9 +17,7 @@ _BLOCK_WIDTH = 32
 _TOLERANCE = 1e-12
 
 
-def factor_loadings(
-    returns: DataFrame, min_returns: int = MIN_RETURNS, direct_hours: int = DIRECT_HOURS
-) -> DataFrame:
+def factor_loadings(returns: DataFrame, min_returns: int = MIN_RETURNS, direct_hours: int = DIRECT_HOURS) -> DataFrame:
     """Each symbol's `loading`: the dot product of its unit return vector with the market factor.
 
     The factor is signed so that the loadings don't sum to a negative number. Symbols stay spread

@@ -68,9 +68,7 @@ class OrderedGroups:
     object samples the rows. `has_hot_group` then tells whether any group is too large for a plain window.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str] = ()
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str] = ()):
         slicing = cut_hot_groups(rows, keys, order, may_repeat=bool(identity))
         self.keys, self.order, self.columns = list(keys), list(order), rows.columns
         self.has_cuts = slicing.has_cuts

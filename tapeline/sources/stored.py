@@ -178,9 +178,7 @@ class VersionedTable(_NumberedWrites):
         """Store rows as the whole content of their days, from `version` on."""
         self._write(rows, version)
 
-    def merge(
-        self, changes: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, changes: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Write `combine(stored, changes)` for the days that the changes touch.
 
         `stored` is read from before `version`, so a retry is harmless even if `combine` adds up.
@@ -188,9 +186,7 @@ class VersionedTable(_NumberedWrites):
         with self._touching(changes) as days:
             self.write(combine(self.read(version - 1, days), changes), version)
 
-    def upsert(
-        self, changes: DataFrame, keys: Sequence[str], version: int, rank: Sequence[Column | str] = ()
-    ) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int, rank: Sequence[Column | str] = ()) -> None:
         """Insert or replace rows by key. A stored row that is greater by `rank` is not replaced."""
         values = [name for name in self.schema.names if name not in keys]
 
