@@ -60,8 +60,8 @@ def price_chart(spark: SparkSession, folder: str, symbol: str = "ZQVAN") -> Data
 
 def feed_to_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Run all the jobs in a chain, from frames and quotes; returns the trades in the serving table."""
-    frames, responses = stream_table(spark, folder, "feed_frames"), load_table(spark, folder, "quote_responses")
-    trades = run_chain(frames, responses, work_folder(spark, "chain")).table.read()
+    frames = stream_table(spark, folder, "feed_frames", in_order=True)
+    trades = run_chain(frames, load_table(spark, folder, "quote_responses"), work_folder(spark, "chain")).table.read()
     return trades.select(*ARRIVAL, "symbol", "price", "volume", "high", "low", "previous_close", "event_time")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.schemas import TABLES
+from tapeline.session import shuffle_partitions
 from tapeline.sources import files
 
 _TOPICS = {"raw_records", "processed_records"}
@@ -14,17 +15,23 @@ _JSON_TABLES = {"feed_frames", "quote_responses", *_TOPICS}
 # to be scanned in parallel.
 _SPREAD_BYTES = range(256 << 10, 256 << 20)
 
+_BATCH_BYTES_PER_TASK = 64 << 20
+
 
 def read_batch(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read the Parquet file or folder at `path` with the declared schema of `table`."""
     return _spread(spark.read.schema(TABLES[table]).parquet(path), table, path)
 
 
-def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a Parquet file, or the files landing in a folder, as a stream, oldest file first."""
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def read_stream(
+    spark: SparkSession, table: str, path: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """Read a Parquet file, or the files landing in a folder, as a stream, oldest file first.
+
+    One of the two limits may be given. Without, a micro-batch takes all the files that are waiting.
+    """
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.schema(TABLES[table]).options(**{name: limit for name, limit in limits.items() if limit})
     if files.file_size(spark, path) is None:
         # A topic folder gains a subfolder with every batch, which is no column of the table.
         return reader.option("recursiveFileLookup", table in _TOPICS).parquet(path)
@@ -38,9 +45,13 @@ def load_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_batch(spark, table, f"{folder}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read `folder/TABLE.parquet` as a stream."""
-    return read_stream(spark, table, f"{folder}/{table}.parquet")
+def stream_table(spark: SparkSession, folder: str, table: str, in_order: bool = False) -> DataFrame:
+    """Read `folder/TABLE.parquet` as a stream, a large table in micro-batches sized to the session.
+
+    A table's files may be in any order. For a job that needs rows `in_order`, all come in one batch.
+    """
+    limit = None if in_order else _BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+    return read_stream(spark, table, f"{folder}/{table}.parquet", bytes_per_batch=limit)
 
 
 def write_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -100,8 +100,7 @@ class TransformJob(_PublishingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         enriched = with_statistics(batch, self.statistics(trade_dates(batch)))
-        with cached(as_published(enriched, *ARRIVAL, "is_update")) as trades:
-            self._publish(trades, batch_id)
+        self._publish(as_published(enriched, *ARRIVAL, "is_update"), batch_id)
 
 
 class PriceBoardJob(TransformJob):
@@ -113,8 +112,9 @@ class PriceBoardJob(TransformJob):
         self.board = VersionedTable(spark, f"{folder}/board", schema)
 
     def _publish(self, trades: DataFrame, batch_id: int) -> None:
-        super()._publish(trades, batch_id)
-        self.board.merge(trades, batch_id, self._update_board)
+        with cached(trades):
+            super()._publish(trades, batch_id)
+            self.board.merge(trades, batch_id, self._update_board)
 
     def _update_board(self, stored: DataFrame, trades: DataFrame) -> DataFrame:
         new_keys = trades.withColumn("key_count", (~F.col("is_update")).cast("bigint")).drop("is_update")

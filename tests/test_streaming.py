@@ -137,6 +137,15 @@ def test_batches_a_failure_and_restarts_change_nothing(spark, market, tmp_path,
     assert_same_rows(case.result(job), run_sql(STATEMENTS[name], market))
 
 
+def test_a_backlog_can_be_taken_in_batches_of_bounded_size(spark, market, tmp_path):
+    for part in landings(market, "ticks", in_order=False):
+        land(tmp_path / "landed", part)
+    stream = read_stream(spark, "ticks", str(tmp_path / "landed"), bytes_per_batch=1_000)
+    table = GaugesJob(spark, str(tmp_path / "job")).run(stream).table
+    assert table.next_version() == 3
+    assert_same_rows(table.read(), run_sql(STATEMENTS["stream_symbol_gauges"], market))
+
+
 def test_flatten_job_resumes_without_repeats(spark, market, tmp_path):
     records = pq.read_table(f"{market}/raw_records.parquet")
     for part in (records.slice(0, 200), records.slice(200), records.slice(0, 0)):
