@@ -1,6 +1,6 @@
 """How symbols that are watched together move together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import interval_number
@@ -45,14 +45,11 @@ def return_correlations(returns: DataFrame, watchlists: DataFrame, min_hours: in
     pairs = watched_pairs(lookup(watchlists, eligible, ["symbol"], "left_semi"))
 
     slot = F.pmod("hour", F.lit(_HOURS_PER_WEEK)).cast("int").alias("slot")
-    by_slot = F.transform(
-        F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1)), lambda index: F.try_element_at("by_slot", index)
-    )
     weeks = returns.groupBy("symbol", interval_number("hour", _HOURS_PER_WEEK).alias("week")).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct(slot, "log_return")))).alias("by_slot")
+        F.sort_array(F.collect_list(F.struct(slot, "log_return"))).alias("entries")
     )
-    sparse = weeks.select(F.col("symbol").alias("symbol_a"), "week", F.col("by_slot").alias("returns_a"))
-    dense = weeks.select(F.col("symbol").alias("symbol_b"), "week", by_slot.alias("returns_b"))
+    sparse = weeks.toDF("symbol_a", "week", "returns_a")
+    dense = weeks.withColumn("entries", _by_slot(F.col("entries"))).toDF("symbol_b", "week", "returns_b")
     # Pairs are few bytes and much work, so they are spread by count rather than by size.
     spread = pairs.repartition(shuffle_partitions(returns.sparkSession), "symbol_a", "symbol_b")
 
@@ -61,7 +58,7 @@ def return_correlations(returns: DataFrame, watchlists: DataFrame, min_hours: in
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
         lookup(lookup(spread, sparse, ["symbol_a"]), dense, ["symbol_b", "week"])
-        .select("symbol_a", "symbol_b", "returns_b", F.explode("returns_a").alias("slot", "a"))
+        .select("symbol_a", "symbol_b", "returns_b", F.inline("returns_a").alias("slot", "a"))
         .withColumn("b", F.get("returns_b", "slot"))
         .where(b.isNotNull())
         .groupBy("symbol_a", "symbol_b")
@@ -70,6 +67,16 @@ def return_correlations(returns: DataFrame, watchlists: DataFrame, min_hours: in
     )
 
 
+def _by_slot(entries: Column) -> Column:
+    """Sorted (slot, log_return) entries as an array of returns indexed by slot, with nulls in the gaps."""
+
+    def after_gap(entry: Column, index: Column) -> Column:
+        gap = entry["slot"] - F.coalesce(F.get(entries, index - 1)["slot"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None).cast("double"), gap), F.array(entry["log_return"]))
+
+    return F.flatten(F.transform(entries, after_gap))
+
+
 def comovement_groups(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Groups of listed symbols, formed by linking each to its most positively correlated peer."""
     # Equal correlations must tie, whatever the order in which their sums were taken.
