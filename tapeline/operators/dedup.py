@@ -64,13 +64,36 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
     `row_count` counts rows, `tick_count` distinct ticks and `message_count` distinct messages.
     """
     trade = ("ts", *TRADE_KEY)
-    first = F.col("_first")
+    is_hot = OrderedGroups(ticks, trade, ARRIVAL, identity=ARRIVAL).has_hot_group
+    counted = _count_in_two_steps(ticks, trade) if is_hot else _count_in_one_sort(ticks, trade)
+    return counted.select(*ARRIVAL, *TICK_COLUMNS, "row_count", "tick_count", "message_count")
+
+
+def _count_in_one_sort(ticks: DataFrame, trade: Sequence[str]) -> DataFrame:
+    """Ranked from the last arrival backwards, a trade's first tick has the totals as its ranks."""
+    by_message = Window.partitionBy(*trade).orderBy(F.desc("msg_seq"))
+    by_tick = by_message.orderBy(F.desc("msg_seq"), F.desc("pos"))
+    ranks = {
+        "row_count": F.row_number().over(by_tick).cast("bigint"),
+        "tick_count": F.dense_rank().over(by_tick).cast("bigint"),
+        "_is_first": F.lead("msg_seq").over(by_tick).isNull(),
+    }
+    ranked = ticks.withColumns(ranks).withColumn("message_count", F.dense_rank().over(by_message).cast("bigint"))
+    return ranked.where("_is_first")
+
+
+def _count_in_two_steps(ticks: DataFrame, trade: Sequence[str]) -> DataFrame:
+    """Per message and then per trade. This takes a second shuffle, but spreads a trade of any size."""
     # Indexes are gathered only within one message, which is a single record and so is small.
     per_message = ticks.groupBy("msg_seq", *trade).agg(
         F.min(F.struct(*ARRIVAL, "trade_type")).alias("_first"),
         F.count("*").alias("row_count"),
         F.size(F.collect_set("pos")).alias("tick_count"),
     )
-    counts = {"row_count": F.sum("row_count"), "tick_count": F.sum("tick_count"), "message_count": F.count("*")}
-    totals = per_message.groupBy(*trade).agg(F.min(first).alias("_first"), *[n.alias(k) for k, n in counts.items()])
-    return totals.select(*trade, "_first.*", *counts).select(*ARRIVAL, *TICK_COLUMNS, *counts)
+    totals = per_message.groupBy(*trade).agg(
+        F.min("_first").alias("_first"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("tick_count").alias("tick_count"),
+        F.count("*").alias("message_count"),
+    )
+    return totals.select("*", "_first.*")

@@ -34,6 +34,7 @@ def test_joins_have_keys_and_nothing_runs_in_python(plan_of, name):
     "name",
     [
         "clean_ticks",
+        "distinct_trades",
         "running_vwap",
         "max_drawdown",
         "price_spikes",
