@@ -1,5 +1,6 @@
 """Jobs that bound their state by setting aside the ticks that are far from the clock."""
 
+import logging
 from abc import abstractmethod
 from typing import Self
 
@@ -10,6 +11,8 @@ from tapeline.functions.times import SECOND_MS, near_clock
 from tapeline.schemas import TABLES
 from tapeline.streaming.job import EmittingJob, await_all, start_query
 
+logger = logging.getLogger(__name__)
+
 
 class TimelyTicksJob(EmittingJob):
     """Handles the ticks within `tolerance_ms` of their arrival, and diverts the others to `set_aside`.
@@ -40,9 +43,12 @@ class TimelyTicksJob(EmittingJob):
         writer = diverted.writeStream.format("parquet").option("path", f"{self.folder}/set_aside")
         side = start_query(self.spark, writer, f"{self.folder}/_set_aside_checkpoint", every)
         try:
-            await_all([self.start(stream, every), side])
+            main = self.start(stream, every)
+            await_all([main, side])
         finally:
             side.stop()
+        if any(step.numRowsDroppedByWatermark for batch in main.recentProgress for step in batch.stateOperators):
+            logger.warning("%s left out ticks that landed out of order, after their period had closed", self.folder)
         return self
 
     def set_aside(self) -> DataFrame:

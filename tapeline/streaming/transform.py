@@ -104,7 +104,7 @@ class TransformJob(_PublishingJob):
 
 
 class PriceBoardJob(TransformJob):
-    """The main job, also keeping `board`: each symbol's last winner to arrive, and its number of winners."""
+    """The main job, also upserting into `board` each symbol's last winner to arrive and its number of winners."""
 
     def __init__(self, spark: SparkSession, folder: str, statistics: StatisticsSource):
         super().__init__(spark, folder, statistics)
@@ -114,20 +114,25 @@ class PriceBoardJob(TransformJob):
     def _publish(self, trades: DataFrame, batch_id: int) -> None:
         with cached(trades):
             super()._publish(trades, batch_id)
-            self.board.merge(trades, batch_id, self._update_board)
-
-    def _update_board(self, stored: DataFrame, trades: DataFrame) -> DataFrame:
-        new_keys = trades.withColumn("key_count", (~F.col("is_update")).cast("bigint")).drop("is_update")
-        candidates = new_keys.unionByName(stored)
+            stored = self.board.read(batch_id - 1)
+            if batch_id and self._needs_rebuild(stored, trades):
+                candidates = self.winners().withColumn("key_count", F.lit(1))
+            else:
+                new_keys = trades.withColumn("key_count", (~F.col("is_update")).cast("bigint")).drop("is_update")
+                candidates = new_keys.unionByName(stored)
+            last = F.max_by(F.struct(*ENRICHED_COLUMNS, *ARRIVAL), F.struct(*ARRIVAL))
+            board = candidates.groupBy("symbol").agg(last.alias("last"), F.sum("key_count").alias("key_count"))
+            self.board.write(board.select("last.*", "key_count"), batch_id)
+
+    def _needs_rebuild(self, stored: DataFrame, trades: DataFrame) -> bool:
+        """Whether only the changelog can tell the board, rather than the stored board and the new winners.
+
+        That is so if the job ran without a board until now, or if a record that landed out of order
+        beat one of the board's rows, which leaves some older winner as the last to have arrived.
+        """
         arrivals = trades.select(*TRADE_KEY, F.struct(*ARRIVAL).alias("new_arrival"))
         unseated = stored.join(arrivals, list(TRADE_KEY)).where(F.col("new_arrival") < F.struct(*ARRIVAL))
-        if not unseated.isEmpty():
-            # A record that landed out of order beat a row of the board, and only the changelog
-            # knows which winner is now the last to have arrived.
-            candidates = self.winners().withColumn("key_count", F.lit(1))
-        last = F.max_by(F.struct(*ENRICHED_COLUMNS, *ARRIVAL), F.struct(*ARRIVAL))
-        board = candidates.groupBy("symbol").agg(last.alias("last"), F.sum("key_count").alias("key_count"))
-        return board.select("last.*", "key_count")
+        return not self.board.next_version() or not unseated.isEmpty()
 
 
 class ReplayJob(_PublishingJob):

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tapeline.analytics.intraday import symbol_days
 from tapeline.operators.ordered import LAST, MAX, MIN, SUM, OrderedGroups, overall, preceding, running
 from tapeline.operators.slices import SLICE, SLICE_ROWS_SETTING
 from tapeline.session import session_settings
+from tapeline.sources.tables import load_table
 from tests.support import assert_same_rows
 
 
@@ -37,6 +39,10 @@ def test_measures_match_plain_windows(spark, either_way):
     assert_same_rows(groups.annotate(**measures), expected)
 
 
+def test_the_odd_market_has_a_day_hot_enough_to_be_cut(spark, odd_market, tiny_slices):
+    assert symbol_days(load_table(spark, odd_market, "ticks")).has_cuts
+
+
 def test_rows_that_tie_stay_together(spark, tiny_slices):
     rows = series(spark)
     groups = OrderedGroups(rows, ["key"], ["time"], identity=["id"])

@@ -213,6 +213,21 @@ def test_board_falls_back_when_an_earlier_arrival_beats_its_row(spark, tmp_path)
     assert rows_of(job.board.read().select("msg_seq", "price", "key_count")) == [(2, 6.0, 2)]
 
 
+def test_a_board_added_later_covers_the_earlier_winners(spark, tmp_path):
+    job = board_job(spark, tmp_path)
+    earlier = land_batches(spark, tmp_path, "raw_records", [raw_record(1, 5, 10)])
+    TransformJob(spark, job.folder, job.statistics).run(earlier)
+    job.run(land_batches(spark, tmp_path, "raw_records", [raw_record(2, 6, 10)]))
+    assert rows_of(job.board.read().select("msg_seq", "key_count")) == [(2, 2)]
+
+
+def test_ticks_that_land_after_their_minute_has_closed_are_reported(spark, tmp_path, caplog):
+    times = [START_MS + minutes * MINUTE_MS for minutes in (60, 120, 0)]
+    batches = [[(seq, 0, "A", 1.0, 1.0, "trade", ts, instant(ts))] for seq, ts in enumerate(times)]
+    MinuteBarsJob(spark, str(tmp_path / "job")).run(land_batches(spark, tmp_path, "ticks", *batches))
+    assert "landed out of order" in caplog.text
+
+
 def test_a_restart_continues_from_the_saved_position_rather_than_the_latest(spark, tmp_path):
     for batch in ([raw_record(1, 5, 1), raw_record(2, 5, 1)], [raw_record(3, 5, 1), raw_record(8, 5, 1, partition=1)]):
         stream = land_batches(spark, tmp_path, "raw_records", batch)
