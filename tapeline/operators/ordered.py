@@ -71,7 +71,7 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str] = ()):
         slicing = cut_hot_groups(rows, keys, order, may_repeat=bool(identity))
         self.keys, self.order, self.columns = list(keys), list(order), rows.columns
-        self.has_cuts = slicing.has_cuts
+        self.has_cuts, self.has_heavy_ties = slicing.has_cuts, slicing.has_heavy_ties
         self.has_hot_group = slicing.has_cuts or slicing.has_heavy_ties
         self.rows = slicing.rows
         self.slice_keys = [*keys, SLICE] if self.has_cuts else self.keys
