@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tapeline
 from tapeline.operators.ordered import OrderedGroups
 from tapeline.operators.slices import SLICE
+from tapeline.sources.workers import supply_workers
 
 Arrays = Mapping[str, np.ndarray]
 Output = Mapping[str, Sequence]
@@ -47,9 +47,8 @@ class Recurrence(ABC):
 
 def run_recurrence(groups: OrderedGroups, recurrence: Recurrence) -> DataFrame:
     """Run a recurrence along every group. The result has the keys and the recurrence's output."""
-    # Tasks carry the library code that they call, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(tapeline)
     keys, rows = groups.keys, groups.in_slice_order()
+    supply_workers(rows.sparkSession)
     if groups.has_cuts:
         starts = F.broadcast(_starting_states(rows, keys, recurrence))
         rows = rows.join(starts, F.when(F.col("opens_slice"), F.col(SLICE)) == F.col("_started_slice"), "left")

@@ -40,3 +40,19 @@ def partitions_holding(spark: SparkSession, folder: str, column: str, child: str
     system, pattern = _locate(spark, f"{folder}/{column}=*/{child}")
     parents = (status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
     return [name.removeprefix(f"{column}=") for name in parents]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of `path`, with the scheme of the session's default file system if it has none."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. It is an error if there already is one."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
