@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.functions.evaluation import computed_once
 from tapeline.llm.columns import shingle_hashes, text_or_empty, tuck, tucked_names, untuck
 from tapeline.llm.components import component_roots, unite
 from tapeline.llm.groups import attach, broadcast_within_limit
@@ -43,8 +44,9 @@ def with_simhash(docs: DataFrame, shingle_words: int = DEFAULT_SHINGLE_WORDS) ->
     """
     supply_workers(docs.sparkSession)
     hashes = shingle_hashes(F.translate(text_or_empty(), _UPPER, _UPPER.lower()), shingle_words)
-    voted = tuck(docs, hashes=hashes).withColumn("fingerprint", F.arrow_udf(_majority_bits, "long")("hashes"))
-    return untuck(voted, docs, "fingerprint")
+    # Spark can fail to plan a Python function whose argument holds lambdas, so the argument is kept from being inlined.
+    hashed = tuck(docs, hashes=computed_once(hashes))
+    return untuck(hashed.withColumn("fingerprint", F.arrow_udf(_majority_bits, "long")("hashes")), docs, "fingerprint")
 
 
 def fingerprint_hex(fingerprint: Column | str) -> Column:
