@@ -144,9 +144,10 @@ def token_counts(spark: SparkSession, folder: str, cache_folder: str | None = No
     """The bytes and tokens of every document. Without a `cache_folder` the run begins with an empty cache."""
     vocabulary = Vocabulary.load(COUNTING_TOKENIZER)
     cache = TokenCountCache(spark, cache_folder or work_folder(spark, "token_cache"), vocabulary)
-    counted = cache.count(load_documents(spark, folder))
-    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
-    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    # Measured first, so that the texts need not pass through the join with the counts.
+    docs = load_documents(spark, folder).withColumn("n_bytes", F.octet_length(text_or_empty()).cast("long"))
+    counted = cache.count(docs)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
