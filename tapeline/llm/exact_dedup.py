@@ -52,9 +52,13 @@ def mark_copies(
         F.col("found.group_size").alias("group_sizes"),
         F.aggregate("found.group_size", F.lit(0).cast("long"), lambda total, size: total + size).alias("members"),
     )
-    judged = attach(rows, materialize(verdicts, "copy_groups"), ["hash"], "members", spread)
+    verdicts = materialize(verdicts, "copy_groups")
+    judged = attach(rows, verdicts, ["hash"], "members", spread)
 
-    own = F.coalesce(F.array_position("rivals", F.col("content")) - 1, F.lit(0)).cast("int")
+    # Unless there was a collision, the contents need not pass through that join.
+    own = F.lit(0)
+    if not verdicts.where(F.col("rivals").isNotNull()).isEmpty():
+        own = F.coalesce(F.array_position("rivals", F.col("content")) - 1, own).cast("int")
     is_alone = F.col("members").isNull()
     marked = judged.withColumns(
         {

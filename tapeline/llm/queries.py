@@ -114,8 +114,9 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of the documents with the same text, up to spacing, stays."""
-    digest = F.sha2(single_spaced(), 256).alias("text_sha256")
-    return mark_copies(load_documents(spark, folder)).select("doc_id", "keep_id", "group_size", "kept", digest)
+    spaced = load_documents(spark, folder).select("doc_id", single_spaced().alias("text"))
+    marked = mark_copies(spaced.withColumn("text_sha256", F.sha2("text", 256)), F.col("text"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
