@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeline.operators.joins import lookup
 from tapeline.session import shuffle_partitions
@@ -75,11 +76,12 @@ def _so_far(keys: Sequence[str], order: Sequence[str]):
 
 
 def _bytes(table: DataFrame) -> Column:
-    """The size of a table of numbers, texts, binaries, and arrays of numbers or texts."""
+    """The size of a table of numbers, texts, binaries, structs of numbers, and arrays of numbers or texts."""
     lengths = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
     lengths += [8 * F.array_size(name).cast("long") for name, kind in table.dtypes if kind.startswith("array")]
     lengths += [F.octet_length(F.array_join(name, "")) for name, kind in table.dtypes if kind == "array<string>"]
-    fixed = F.lit(8 * (len(table.columns) + 1)).cast("long")
+    nested = sum(len(field.dataType) + 1 for field in table.schema if isinstance(field.dataType, StructType))
+    fixed = F.lit(8 * (len(table.columns) + nested + 1)).cast("long")
     return F.sum(sum((F.coalesce(length, F.lit(0)) for length in lengths), fixed))
 
 

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.evaluation import computed_once
 from tapeline.llm.columns import text_or_empty, tuck, untuck
 from tapeline.llm.cues import CueCounts, count_cues, document_frequencies
 from tapeline.llm.groups import broadcast_within_limit
@@ -57,8 +58,9 @@ class ToxicityModel:
             return pa.array(sigmoid(np.concatenate([[], *logits])))
 
         supply_workers(docs.sparkSession)
+        texts = tuck(docs, content=computed_once(text_or_empty()))
         # Marked so, the function is not run a second time for a filter on its result.
-        return untuck(tuck(docs, score=probability.asNondeterministic()(text_or_empty())), docs, "score")
+        return untuck(texts.withColumn("score", probability.asNondeterministic()("content")), docs, "score")
 
     def keep_clean(self, docs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """The rows that score below the threshold, with their columns unchanged."""
