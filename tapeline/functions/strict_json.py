@@ -11,10 +11,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark stops reading at the end of the first JSON value. A text is therefore parsed as the first
-# element of an array, and it was one whole document only if this marker is the second.
-_END_MARKER = "tapeline: end of document"
-
 # JSON types, by the first letters of the Spark type of a parsed value.
 _JSON_TYPES = {
     "VOI": "null",
@@ -51,12 +47,10 @@ def decode_json(
 
     `shortcut` is a cheaper way to a struct of the same columns, null for the texts that it can't read.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARKER}"]')))
+    marked, is_whole = _parse_marked(rows, F.col(text))
 
     def document(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARKER
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", shape))
+        return F.when(is_whole(pair), F.try_variant_get(pair, "$[0]", shape))
 
     # Passing through a one-element array and a generator keeps the optimizer from copying the
     # parse into every column and filter that uses it.
@@ -64,6 +58,24 @@ def decode_json(
     return rows.select("*", F.inline(decoded if shortcut is None else F.array(F.coalesce(shortcut, decoded[0]))))
 
 
+def is_json(rows: DataFrame, text: str) -> Column:
+    """Whether a column of `rows` holds exactly one JSON value, of any type. Never null."""
+    marked, is_whole = _parse_marked(rows, F.col(text))
+    return F.coalesce(is_whole(marked), F.lit(False))
+
+
+def _parse_marked(rows: DataFrame, text: Column) -> tuple[Column, Callable[[Column], Column]]:
+    """A text parsed as the first element of an array, and a test of that array for the text being one whole value.
+
+    Spark stops reading at the end of the first value. So a marker is added, which must turn up as the second
+    element. It is a digest of the text, so that the text itself cannot contain it.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker = F.md5(text)
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
+    return marked, lambda pair: F.try_variant_get(pair, "$[1]", "string") == marker
+
+
 def read_plain(text: Column, pattern: str, schema: str, columns: Callable[[Column], Mapping[str, Column]]) -> Column:
     """A shortcut for `decode_json`: texts whose `pattern` proves them well typed are read in half the time."""
     parsed = F.transform(F.array(F.from_json(text, schema)), _as_struct(columns))[0]

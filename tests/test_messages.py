@@ -25,6 +25,7 @@ def test_verdicts(spark):
         None: "not_object",
         "": "not_object",
         "{oops": "not_object",
+        '{"type":"trade","data":[{}]},"tapeline: end of document"] junk': "not_object",
         '[{"type":"trade"}]': "not_object",
         '{"type":"trade","data":[1]} tail': "not_object",
         '{"type":"trade","data":[1]}]': "not_object",
