@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tapeline.functions.prices import is_positive
 from tapeline.functions.times import HOUR_MS, arrival_date, in_calendar, interval_start
 from tapeline.operators.cleaning import drop_incomplete, has_values, with_trade_date
+from tapeline.operators.ordered import SUM, OrderedGroups, overall, running
 from tapeline.schemas import TRADE_KEY
+from tapeline.sources.workspace import materialize
+
+_LATENCY_LEVELS = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+
+# A quantile sketch holds doubles, which are exact for whole numbers below this.
+_EXACT_IN_SKETCH = 2**53
 
 
 def price_quantiles(ticks: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -19,21 +26,35 @@ def price_quantiles(ticks: DataFrame, rank_error: float = 0.002) -> DataFrame:
 
 
 def feed_latency(ticks: DataFrame, rank_error: float = 0.0002) -> DataFrame:
-    """Hourly percentiles, and the exact maximum, of the delay from a trade to its arrival."""
-    arrival = F.unix_millis("received_at")
-    latency = arrival - F.col("ts")
-    levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    found = F.percentile_approx(latency, list(levels.values()), round(1 / rank_error))
-    return (
-        ticks.where(F.col("ts") >= 0)
-        .groupBy(F.timestamp_millis(interval_start(arrival, HOUR_MS)).alias("hour_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            # The sketch holds doubles, in which an absurd latency may be rounded out of the hour's range.
-            *[F.least(F.greatest(found[i], F.min(latency)), F.max(latency)).alias(n) for i, n in enumerate(levels)],
-            F.max(latency).alias("max_ms"),
-        )
-    )
+    """Hourly percentiles, and the exact maximum, of the delay from a trade to its arrival.
+
+    Each percentile is a delay that occurred. Where the sketch may have rounded one, as it does for times stamped in
+    nanoseconds, that hour is read again and ranked exactly.
+    """
+    arrival, latency = F.unix_millis("received_at"), F.col("latency")
+    hour = F.timestamp_millis(interval_start(arrival, HOUR_MS)).alias("hour_start")
+    delays = ticks.where(F.col("ts") >= 0).select(hour, (arrival - F.col("ts")).alias("latency"))
+    found = F.percentile_approx(latency, list(_LATENCY_LEVELS.values()), round(1 / rank_error))
+    estimates = [found[index].alias(name) for index, name in enumerate(_LATENCY_LEVELS)]
+    figures = [F.count("*").alias("row_count"), *estimates, F.max(latency).alias("max_ms")]
+    hours = materialize(delays.groupBy("hour_start").agg(*figures), "hourly_latencies")
+
+    # Arrivals lie in the calendar, so only a negative delay can be that large, and the median is the least estimate.
+    is_rounded = F.col("p50_ms") <= -_EXACT_IN_SKETCH
+    if hours.where(is_rounded).isEmpty():
+        return hours
+    rounded = delays.join(F.broadcast(hours.where(is_rounded)), "hour_start", "left_semi")
+    return hours.where(~is_rounded).unionByName(_exact_latencies(rounded))
+
+
+def _exact_latencies(delays: DataFrame) -> DataFrame:
+    counts = OrderedGroups(delays.groupBy("hour_start", "latency").count(), ["hour_start"], ["latency"])
+    ranked = counts.annotate(rank=running(SUM, F.col("count")), row_count=overall(SUM, F.col("count")))
+    quantiles = [
+        F.min(F.when(F.col("rank") >= level * F.col("row_count"), F.col("latency"))).alias(name)
+        for name, level in _LATENCY_LEVELS.items()
+    ]
+    return ranked.groupBy("hour_start", "row_count").agg(*quantiles, F.max("latency").alias("max_ms"))
 
 
 def dedup_state_growth(ticks: DataFrame, log_buckets: int = 16) -> DataFrame:

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from tapeline.analytics.sketches import feed_latency
 from tapeline.plans import prices, reports
 from tapeline.plans.catalog import with_shared_views
-from tests.support import data_folder, rows_of, run_sql
+from tests.support import data_folder, make_ticks, rows_of, run_sql
 
 
 @pytest.fixture(params=["generated", "odd"])
@@ -76,3 +77,10 @@ def test_heavy_symbols(spark, folder):
         else:
             assert count < 0.01 * total
     assert not reported
+
+
+def test_latencies_of_times_in_nanoseconds_are_real_ones(spark):
+    stamps = [1_772_463_600_123_456_789 + 3 * number for number in range(200)]
+    (row,) = rows_of(feed_latency(make_ticks(spark, [{"ts": ts} for ts in stamps])))
+    latencies = sorted(-ts for ts in stamps)
+    assert row[1:] == (200, latencies[99], latencies[189], latencies[197], latencies[199])
