@@ -14,6 +14,9 @@ LATEST_MS = 253_402_300_799_999
 
 EXCHANGE_ZONE = "America/New_York"
 
+# As `weekday` counts, from 0 for Monday.
+SATURDAY = 5
+
 MILLIS_PER_UNIT = {"millis": 1, "seconds": SECOND_MS}
 
 
@@ -38,9 +41,14 @@ def interval_start(millis: Column | str, width_ms: int) -> Column:
     return millis - F.pmod(millis, F.lit(width_ms))
 
 
+def to_millis(ts: Column | str, unit: str) -> Column:
+    """An epoch value in "millis" or "seconds" as milliseconds; null if they overflow."""
+    return _column(ts) if unit == "millis" else F.try_multiply(_column(ts), F.lit(MILLIS_PER_UNIT[unit]))
+
+
 def event_time(ts: Column | str, unit: str = "millis") -> Column:
     """The instant of an epoch value in "millis" or "seconds"; null outside the calendar."""
-    millis = F.try_multiply(_column(ts), F.lit(MILLIS_PER_UNIT[unit]))
+    millis = to_millis(ts, unit)
     return F.when(in_calendar(millis), F.timestamp_millis(millis))
 
 
@@ -69,6 +77,11 @@ def local_date(millis: Column | str, zone: str) -> Column:
     return F.date_from_unix_date(interval_number(local_millis(millis, zone), DAY_MS).cast("int"))
 
 
+def is_weekend(millis: Column | str, zone: str) -> Column:
+    """Whether it is Saturday or Sunday in `zone` at epoch milliseconds."""
+    return F.weekday(local_date(millis, zone)) >= SATURDAY
+
+
 def local_hour(millis: Column | str, zone: str) -> Column:
     """The hour of the day, 0 to 23, in `zone` at epoch milliseconds."""
     return (F.pmod(local_millis(millis, zone), F.lit(DAY_MS)) / HOUR_MS).cast("int")

@@ -1,4 +1,4 @@
-"""Forecasts of hourly volume and of the next day's price range."""
+"""Forecasts of hourly volume."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,34 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.analytics.bars import interval_closes
-from tapeline.functions.times import (
-    DAY_MS,
-    EXCHANGE_ZONE,
-    HOUR_MS,
-    MINUTE_MS,
-    interval_start,
-    local_date,
-    local_hour,
-    near_clock,
-    utc_date,
-)
+from tapeline.functions.times import EXCHANGE_ZONE, HOUR_MS, interval_start, is_weekend, local_hour, utc_date
 from tapeline.operators.cleaning import real_trades
-from tapeline.schemas import SYMBOL_DAY
 from tapeline.sources.workspace import materialize
 
 # An effect seen in few examples is shrunk as if this many more had shown none.
 _PRIOR_EXAMPLES = 4
 
-_SATURDAY = 5
-
-# The daily decay rates from which each symbol's volatility model is chosen.
-DECAY_RATES = (0.5, 0.7, 0.85, 0.94, 1.0)
-_MEMORY_DAYS = 60
-
-# A five-minute log return beyond this is taken for a bad print rather than for volatility.
-_JUMP_LIMIT = 0.08
-
 
 @dataclass(frozen=True)
 class VolumeModel:
@@ -81,7 +60,7 @@ def hourly_volumes(ticks: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
         .groupBy("symbol", interval_start("ts", HOUR_MS).alias("hour_ms"))
         .agg(F.sum("volume").alias("actual_volume"))
         .withColumn("local_hour", local_hour("hour_ms", zone))
-        .withColumn("is_weekend", F.weekday(local_date("hour_ms", zone)) >= _SATURDAY)
+        .withColumn("is_weekend", is_weekend("hour_ms", zone))
     )
 
 
@@ -94,77 +73,5 @@ def forecast_hourly_volume(ticks: DataFrame, first_test_day: date) -> DataFrame:
     return forecast.select("symbol", hour_start, "actual_volume", "predicted_volume")
 
 
-def daily_variances(ticks: DataFrame) -> DataFrame:
-    """Each symbol's close-to-close `variance` per day, and its `last_close`, bad prints left out.
-
-    The variance sums the squares of the overnight return and of the day's five-minute returns.
-    """
-    day = Window.partitionBy(*SYMBOL_DAY).orderBy("start_ms")
-    step = F.col("log_return")
-    days = Window.partitionBy("symbol").orderBy("trade_date")
-    overnight = F.ln(F.col("first_close") / F.lag("last_close").over(days))
-    return (
-        interval_closes(ticks.where(near_clock("ts", "received_at", 7 * DAY_MS)), 5 * MINUTE_MS)
-        .withColumn("trade_date", utc_date("start_ms"))
-        .withColumn("close_before", F.lag("close_price").over(day))
-        .withColumn("log_return", F.ln(F.col("close_price") / F.col("close_before")))
-        .where(F.abs(step) <= _JUMP_LIMIT)
-        .groupBy(*SYMBOL_DAY)
-        .agg(
-            F.sum(step * step).alias("variance"),
-            F.min_by("close_before", "start_ms").alias("first_close"),
-            F.max_by("close_price", "start_ms").alias("last_close"),
-        )
-        .withColumn("log_return", overnight)
-        .withColumn("variance", F.col("variance") + F.when(F.abs(step) <= _JUMP_LIMIT, step * step).otherwise(0.0))
-        .where(F.col("variance") > 0)
-        .select(*SYMBOL_DAY, "variance", "last_close")
-    )
-
-
-def forecast_volatility(ticks: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """Per symbol, the volatility and price range expected on the day after its last.
-
-    The forecast is an exponentially weighted mean of daily variances. Each symbol gets the decay rate
-    whose one-day-ahead forecasts had the least quasi-likelihood loss over its own history. The range
-    spans `deviations` to either side of the last close, and `alert_percentage` is its upper half.
-    """
-    history = Window.partitionBy("symbol", "decay").orderBy("trade_date")
-    recent = F.collect_list("variance").over(history.rowsBetween(1 - _MEMORY_DAYS, 0))
-
-    def decayed_sum(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda total, value: total * F.col("decay") + value)
-
-    level = decayed_sum(F.col("recent")) / decayed_sum(F.array_repeat(F.lit(1.0), F.size("recent")))
-    surprise = F.col("variance") / F.lag("level").over(history)
-    candidates = (
-        daily_variances(ticks)
-        .withColumn("decay", F.explode(F.lit(list(DECAY_RATES))))
-        .withColumn("recent", recent)
-        .withColumn("level", level)
-        .withColumn("loss", surprise - F.ln(surprise) - 1)
-        .groupBy("symbol", "decay")
-        .agg(
-            F.count("*").alias("days_fitted"),
-            F.avg("loss").alias("loss"),
-            F.max(F.struct("trade_date", "level", "last_close")).alias("last"),
-        )
-    )
-    # Where the history can't tell the rates apart, the steadiest wins.
-    fitted = F.min_by(F.struct("days_fitted", "decay", "last"), F.struct(F.round("loss", 9), -F.col("decay")))
-    volatility, close = F.sqrt("fit.last.level"), F.col("fit.last.last_close")
-    return candidates.groupBy("symbol").agg(fitted.alias("fit")).select(
-        "symbol",
-        F.date_add("fit.last.trade_date", 1).alias("forecast_date"),
-        "fit.days_fitted",
-        "fit.decay",
-        close,
-        volatility.alias("volatility"),
-        (close * F.exp(-deviations * volatility)).alias("range_low"),
-        (close * F.exp(deviations * volatility)).alias("range_high"),
-        (F.expm1(deviations * volatility) * 100).alias("alert_percentage"),
-    )
-
-
 def _shrunk_mean(value: Column) -> Column:
     return F.sum(value) / (F.count("*") + _PRIOR_EXAMPLES)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import DAY_MS, MINUTE_MS, utc_date
-from tapeline.models import anomalies, comovement, factor, forecasts, next_move, profiles
+from tapeline.models import anomalies, comovement, factor, forecasts, next_move, profiles, volatility
 from tapeline.models.returns import fit_betas, hourly_returns
 from tapeline.plans import models
 from tapeline.plans.catalog import with_shared_views
@@ -169,8 +170,39 @@ def test_volatility_forecast_recovers_the_true_level_despite_a_bad_print(spark):
         for tick in random_walk(symbol, 6 * slots_per_day, 5 * MINUTE_MS, level / math.sqrt(slots_per_day))
     ]
     ticks[-1]["price"] *= 10
-    rows = forecasts.forecast_volatility(make_ticks(spark, ticks)).collect()
+    rows = volatility.forecast_volatility(make_ticks(spark, ticks)).collect()
     assert {row.symbol: row.volatility for row in rows} == pytest.approx(true_levels, rel=0.1)
     for row in rows:
         assert row.forecast_date == instant(START_MS + 6 * DAY_MS).date()
         assert 50 < row.range_low < row.last_close < row.range_high < 200
+
+
+def test_old_days_and_large_real_moves_count_and_thin_symbols_get_the_pooled_level(spark):
+    def daily(symbol, prices, hour=15):
+        times = (START_MS + day * DAY_MS + hour * 60 * MINUTE_MS for day in range(len(prices)))
+        return [{"symbol": symbol, "price": p, "ts": ts, "received_at": instant(ts)} for ts, p in zip(times, prices)]
+
+    # Large and small moves take turns, so that the steadiest decay fits best.
+    steady = [100.0, 102.0, 102.0, 100.0] * 25
+    ticks = daily("STEADY", steady) + daily("STIRRED", [100.3, *steady[1:]]) + daily("JUMPED", [10.0] * 5 + [13.0] * 5)
+    ticks += daily("THIN", [None] * 6 + [50.0])
+    rows = {row.symbol: row for row in volatility.forecast_volatility(make_ticks(spark, ticks)).collect()}
+    assert (rows["STEADY"].days_fitted, rows["STEADY"].decay) == (100, 1.0)
+    assert rows["STIRRED"].volatility < rows["STEADY"].volatility
+    assert rows["JUMPED"].last_close == 13.0
+    assert rows["JUMPED"].volatility > 0.03
+    assert rows["THIN"].volatility == pytest.approx(math.log(1.02))
+    assert rows["THIN"].forecast_date == date(2026, 3, 16)
+
+
+def test_forecast_ranges_hold_held_out_closes_and_no_traded_symbol_is_missing(spark):
+    ticks, cut = load_table(spark, data_folder("sf0.1"), "ticks"), date(2026, 3, 12)
+    known = ticks.where(utc_date(F.unix_millis("received_at")) < F.lit(cut)).where(utc_date("ts") < F.lit(cut))
+    forecast = volatility.forecast_volatility(known).toPandas()
+    assert len(forecast) == known.where("price > 0 AND volume > 0").select("symbol").dropna().distinct().count()
+
+    trades = real_trades_of(data_folder("sf0.1"))
+    closes = trades[trades.trade_date == cut].groupby("symbol").price.last()
+    due = forecast[forecast.forecast_date > cut - timedelta(days=1)].join(closes, "symbol", "inner")
+    assert len(due) > 300
+    assert 0.91 < due.price.between(due.range_low, due.range_high).mean() < 0.99
