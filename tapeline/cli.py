@@ -9,15 +9,19 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import MILLIS_PER_UNIT
 from tapeline.jobs import exports
 from tapeline.jobs.late_ticks import CorrectedStatistics
+from tapeline.jobs.replays import CaptureReplay, SkippedRecordsReplay
 from tapeline.jobs.snapshots import DailySnapshots
 from tapeline.jobs.stat_store import StatisticsStore, logged_statistics
+from tapeline.operators.cleaning import in_millis
 from tapeline.plans.catalog import named_queries
 from tapeline.schemas import ARRIVAL
 from tapeline.session import build_session
 from tapeline.sources import kafka
 from tapeline.sources.captures import read_captures, write_captures
+from tapeline.sources.compaction import DEFAULT_FILE_ROWS
 from tapeline.sources.tables import read_batch, read_stream, write_table
 from tapeline.streaming.activity import BurstsJob, GaugesJob, MostActiveJob
 from tapeline.streaming.candles import MinuteBarsJob
@@ -27,6 +31,7 @@ from tapeline.streaming.extremes import DailyExtremesJob, RunningExtremesJob
 from tapeline.streaming.ingest import ForwardJob, IngestJob
 from tapeline.streaming.mirror import KafkaMirrorJob
 from tapeline.streaming.moves import LiveCloseJob, MoveAlertsJob
+from tapeline.streaming.producers import Feed, MergedFeedsJob, merged_ticks
 from tapeline.streaming.serving import ServingJob
 from tapeline.streaming.system import run_chain, run_side_by_side
 from tapeline.streaming.transform import FlattenJob, PriceBoardJob, TransformJob, processed_records
@@ -55,10 +60,23 @@ def _position(text: str) -> StartingPosition:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _client_option(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 OPTIONS = {
     "frames": {"help": "feed frames (Parquet)"},
     "raw": {"help": "raw topic records (Parquet; for flatten and transform also kafka://SERVERS/TOPIC)"},
     "processed": {"help": "processed topic records (Parquet)"},
+    "broker": {"help": "the processed topic as kafka://SERVERS/TOPIC, or a Parquet folder of its broker records"},
+    "commits": {"help": "positions that consumer groups saved (Parquet)"},
+    "feed": {
+        "action": "append",
+        "nargs": "+",
+        "metavar": "WORD",
+        "help": "PRODUCER RAW [UNIT]: a producer's name, its raw topic and its time unit; repeat for each",
+    },
     "transformed": {"help": "output folder of a transform job, whose topic is to be read"},
     "ticks": {"help": "archived ticks (Parquet)"},
     "messages": {"help": "decoded trade messages (Parquet)"},
@@ -66,7 +84,7 @@ OPTIONS = {
     "watchlists": {"help": "watchlists (Parquet)"},
     "stat-writes": {"help": "write log of a key-value statistics store (Parquet)"},
     "store": {"help": "statistics store, such as OUTPUT/statistics of an ingest job"},
-    "captures": {"help": "folder of hourly capture files"},
+    "captures": {"help": "capture file, or folder of them"},
     "serving": {"help": "output folder of a serve job"},
     "tables": {"help": "folder that holds TABLE.parquet for each input table"},
     "input": {"help": "the table that the view streams (Parquet)"},
@@ -79,12 +97,19 @@ OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "load only this day's quotes"},
     "start": {"type": _position, "default": "earliest", "help": "earliest (default), latest or an ISO time"},
     "every": {"help": 'keep running, with a batch at this interval, such as "10 seconds"'},
-    "files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
+    "files-per-batch": {"type": int, "help": "most input files in one micro-batch, in place of the limit on bytes"},
+    "records-per-batch": {"type": int, "default": kafka.DEFAULT_BATCH_RECORDS, "help": "most Kafka records in one"},
+    "group": {"help": "Kafka consumer group"},
+    "client-option": {"type": _client_option, "action": "append", "metavar": "NAME=VALUE", "help": "for Kafka"},
+    "time-unit": {"choices": list(MILLIS_PER_UNIT), "default": "millis", "help": "unit of the input's trade times"},
+    "through": {"type": date.fromisoformat, "help": "last day to close; by default the last on which a tick arrived"},
+    "file-rows": {"type": int, "default": DEFAULT_FILE_ROWS, "help": "rows in a compacted file"},
     "board": {"action": "store_true", "help": "also keep the latest trade per symbol"},
     "skip-invalid": {"action": "store_true", "help": "skip a bad quote instead of ending its run"},
 }
 
 _PACE = "[every] [files-per-batch]"
+_CONSUMER = "[start] [group] [client-option] [records-per-batch]"
 _COMMANDS: dict[Handler, str] = {}
 
 
@@ -122,7 +147,7 @@ def load_closes(spark: SparkSession, args: Namespace) -> None:
     store.load_quotes(responses, watchlists, stop_at_first_invalid=not args.skip_invalid)
 
 
-@command(f"raw stat-writes|store output [start] [board] {_PACE}")
+@command(f"raw stat-writes|store output [board] {_CONSUMER} {_PACE}")
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Run the main job: flatten, deduplicate, enrich and publish by symbol."""
     if args.store:
@@ -130,13 +155,13 @@ def transform(spark: SparkSession, args: Namespace) -> None:
     else:
         statistics = logged_statistics(lambda: read_batch(spark, "stat_writes", args.stat_writes))
     job = (PriceBoardJob if args.board else TransformJob)(spark, args.output, statistics)
-    job.run(_raw_records(spark, args), args.every)
+    job.run(_raw_records(spark, args, args.raw, args.output), args.every)
 
 
-@command(f"raw output [start] {_PACE}")
+@command(f"raw output {_CONSUMER} {_PACE}")
 def flatten(spark: SparkSession, args: Namespace) -> None:
     """Turn raw messages into five-column JSON tick records."""
-    FlattenJob(spark, args.output).run(_raw_records(spark, args), args.every)
+    FlattenJob(spark, args.output).run(_raw_records(spark, args, args.raw, args.output), args.every)
 
 
 @command(f"raw output [start] {_PACE}")
@@ -146,14 +171,45 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     job.run(read_stream(spark, "raw_records", args.raw, args.files_per_batch), args.every)
 
 
-@command(f"processed|transformed output {_PACE}")
+@command(f"feed output {_CONSUMER} {_PACE}")
+def merge_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Load the raw topics of several producers into one tick table, each by its own time unit."""
+    feeds = []
+    for words in args.feed:
+        if len(words) not in (2, 3) or not set(words[2:]) <= set(MILLIS_PER_UNIT):
+            raise SystemExit(f"--feed takes PRODUCER RAW and optionally one of {', '.join(MILLIS_PER_UNIT)}.")
+        producer, location, *unit = words
+        feeds.append(Feed(producer, _raw_records(spark, args, location, f"{args.output}/feed_{len(feeds)}"), *unit))
+    MergedFeedsJob(spark, args.output).run(merged_ticks(feeds), args.every)
+
+
+@command("commits raw output")
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Republish the raw records that consumer groups jumped over at a restart."""
+    commits, records = read_batch(spark, "consumer_commits", args.commits), read_batch(spark, "raw_records", args.raw)
+    SkippedRecordsReplay(spark, args.output).publish(commits, records)
+
+
+@command(f"processed|transformed|broker output [time-unit] {_CONSUMER} {_PACE}")
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Load the processed topic into the serving table."""
-    if args.transformed:
-        ServingJob(spark, args.output, ARRIVAL).run(processed_records(spark, args.transformed), args.every)
+    if args.broker:
+        identity, records = kafka.BROKER_IDENTITY, _broker_records(spark, args)
+    elif args.start != "earliest":
+        raise SystemExit("--start needs --broker, as only a broker's records have offsets.")
+    elif args.transformed:
+        identity, records = ARRIVAL, processed_records(spark, args.transformed, args.files_per_batch)
     else:
+        identity = ["record_seq"]
         records = read_stream(spark, "processed_records", args.processed, args.files_per_batch)
-        ServingJob(spark, args.output).run(records, args.every)
+    ServingJob(spark, args.output, identity, args.time_unit).run(records, args.every)
+
+
+@command("serving [file-rows]")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the serving table into few files clustered by symbol, and print the folders that this replaces."""
+    for folder in ServingJob.open(spark, args.serving).table.compact(args.file_rows):
+        print(folder)
 
 
 @command("serving symbol [output]")
@@ -175,7 +231,7 @@ def services(spark: SparkSession, args: Namespace) -> None:
     run_side_by_side(_frames(spark, args), responses, args.output, args.every)
 
 
-@command(f"view input output [stat-writes] {_PACE}")
+@command(f"view input output [stat-writes] [time-unit] {_PACE}")
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live views current."""
     job_type, table, reads_write_log = LIVE_VIEWS[args.view]
@@ -183,30 +239,31 @@ def live(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"The view {args.view} needs --stat-writes.")
     sources = [lambda: read_batch(spark, "stat_writes", args.stat_writes)] if reads_write_log else []
     job = job_type(spark, args.output, *sources)
-    job.run(read_stream(spark, table, args.input, args.files_per_batch), args.every)
+    job.run(in_millis(read_stream(spark, table, args.input, args.files_per_batch), args.time_unit), args.every)
 
 
-@command("ticks output")
+@command("ticks output [time-unit]")
 def close_minute_bars(spark: SparkSession, args: Namespace) -> None:
     """End the minute-bars view for good: take in the remaining ticks and publish the open minutes."""
-    MinuteBarsJob(spark, args.output).end_feed().run(read_stream(spark, "ticks", args.ticks))
+    MinuteBarsJob(spark, args.output).run(in_millis(read_stream(spark, "ticks", args.ticks), args.time_unit)).end_feed()
 
 
-@command(f"raw|transformed to output {_PACE}")
+@command(f"raw|transformed to output [client-option] {_PACE}")
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Copy a topic folder to Kafka."""
     if args.transformed:
-        records = processed_records(spark, args.transformed)
+        records = processed_records(spark, args.transformed, args.files_per_batch)
     else:
         records = read_stream(spark, "raw_records", args.raw, args.files_per_batch)
-    KafkaMirrorJob(spark, args.output, args.to).run(records, args.every)
+    topic = kafka.Topic(args.to, client_options=dict(args.client_option or ()))
+    KafkaMirrorJob(spark, args.output, topic).run(records, args.every)
 
 
-@command("ticks quotes output [basis]")
+@command("ticks quotes output [basis] [time-unit]")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the enriched trades from archived ticks."""
     ticks, responses = read_batch(spark, "ticks", args.ticks), read_batch(spark, "quote_responses", args.quotes)
-    exports.backfill_trades(ticks, responses, args.output, args.basis)
+    exports.backfill_trades(ticks, responses, args.output, args.basis, args.time_unit)
 
 
 @command("frames output")
@@ -245,10 +302,10 @@ def merge_snapshots(spark: SparkSession, args: Namespace) -> None:
     DailySnapshots(spark, args.output).merge(read_batch(spark, "processed_records", args.processed))
 
 
-@command("ticks output")
+@command("ticks output [through]")
 def close_days(spark: SparkSession, args: Namespace) -> None:
     """Store daily statistics from on-time ticks."""
-    CorrectedStatistics(spark, args.output).close_days(read_batch(spark, "ticks", args.ticks))
+    CorrectedStatistics(spark, args.output).close_days(read_batch(spark, "ticks", args.ticks), args.through)
 
 
 @command("ticks output")
@@ -265,10 +322,16 @@ def export_captures(spark: SparkSession, args: Namespace) -> None:
 
 @command("captures output")
 def import_captures(spark: SparkSession, args: Namespace) -> None:
-    """Store the ticks of hourly capture files."""
+    """Store the ticks of capture files."""
     write_table(read_captures(spark, args.captures), args.output, "captured_ticks")
 
 
+@command("captures output")
+def replay_captures(spark: SparkSession, args: Namespace) -> None:
+    """Publish the messages of capture files to a raw topic, in place of the live feed."""
+    CaptureReplay(spark, args.output).publish(args.captures)
+
+
 @command("name tables [output]")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Show or store the result of a named query."""
@@ -315,15 +378,30 @@ def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_stream(spark, "feed_frames", args.frames, args.files_per_batch)
 
 
-def _raw_records(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The raw topic as a stream, from the position that `--start` gave on the job's first run."""
-    if args.raw.startswith(kafka.URI_PREFIX):
-        if isinstance(args.start, datetime):
-            raise SystemExit("On Kafka, --start must be earliest or latest.")
-        return kafka.read_raw_topic(spark, args.raw, args.start)
+def _topic(args: Namespace, location: str) -> kafka.Topic:
+    limits = args.records_per_batch, args.files_per_batch
+    return kafka.Topic(location, args.group, args.start, *limits, dict(args.client_option or ()))
+
+
+def _raw_records(spark: SparkSession, args: Namespace, location: str, folder: str) -> DataFrame:
+    """A raw topic as a stream, from the position that `--start` gave on the job's first run."""
+    if location.startswith(kafka.URI_PREFIX):
+        return kafka.as_raw_records(_topic(args, location).read(spark))
+    subscription = Subscription(spark, folder)
+    subscription.join(read_batch(spark, "raw_records", location), args.start)
+    return subscription.consumed(read_stream(spark, "raw_records", location, args.files_per_batch))
+
+
+def _broker_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The processed topic of a broker, or a folder of its records, likewise."""
+    topic = _topic(args, args.broker)
+    records = kafka.as_processed_records(topic.read(spark))
+    if topic.is_broker:
+        return records
     subscription = Subscription(spark, args.output)
-    subscription.join(read_batch(spark, "raw_records", args.raw), args.start)
-    return subscription.consumed(read_stream(spark, "raw_records", args.raw, args.files_per_batch))
+    landed = spark.read.schema(kafka.BROKER_RECORD).parquet(args.broker)
+    subscription.join(kafka.as_processed_records(landed), args.start)
+    return subscription.consumed(records)
 
 
 def _deliver(result: DataFrame, folder: str | None, table: str) -> None:

@@ -8,7 +8,7 @@ from tapeline.functions.prices import lead_symbol, message_peak
 from tapeline.functions.stat_keys import STAT_COLUMNS
 from tapeline.functions.times import arrival_date
 from tapeline.operators.changelog import encode_records
-from tapeline.operators.cleaning import default_trade_type, drop_incomplete
+from tapeline.operators.cleaning import default_trade_type, drop_incomplete, in_millis
 from tapeline.operators.dedup import winner_history
 from tapeline.operators.enrichment import RangeBasis, enrich_ticks, fill_missing
 from tapeline.operators.messages import ACCEPTED, PING, decode_messages, screen_frames
@@ -18,9 +18,12 @@ from tapeline.schemas import ARRIVAL, TICK_COLUMNS
 from tapeline.sources.tables import write_table
 
 
-def backfill_trades(ticks: DataFrame, responses: DataFrame, folder: str, basis: RangeBasis = "tick") -> DataFrame:
+def backfill_trades(
+    ticks: DataFrame, responses: DataFrame, folder: str, basis: RangeBasis = "tick", time_unit: str = "millis"
+) -> DataFrame:
     """Rebuild `enriched_trades` by day from archived ticks and quotes. Undated rows have a partition too."""
-    return write_table(enrich_ticks(ticks, quoted_closes(responses), basis), folder, "enriched_trades", ["trade_date"])
+    trades = enrich_ticks(in_millis(ticks, time_unit), quoted_closes(responses), basis)
+    return write_table(trades, folder, "enriched_trades", ["trade_date"])
 
 
 def archive_messages(records: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Daily statistics that are corrected when ticks arrive after their day has closed."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,13 @@ from tapeline.functions.times import utc_date, utc_date_of
 from tapeline.operators.cleaning import real_trades, with_trade_date
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY, TRADE_ORDER
 from tapeline.session import cached
-from tapeline.sources.stored import AppendLog, VersionedTable
+from tapeline.sources.stored import Days, DistinctLog, VersionedTable
 
 _SUMMARY_SCHEMA = (
     "trade_date date, symbol string, high double, low double, volume double, tick_count bigint, "
     "late_ticks bigint, last_tick struct<ts: bigint, msg_seq: bigint, pos: int, price: double>"
 )
-_LATE_TICK_SCHEMA = "msg_seq bigint, pos int, symbol string, price double, volume double, ts bigint, trade_date date"
+_TICK_SCHEMA = "msg_seq bigint, pos int, symbol string, price double, volume double, ts bigint, trade_date date"
 
 
 def is_late() -> Column:
@@ -26,23 +28,56 @@ class CorrectedStatistics:
 
     Version 0 of a day summarises its on-time ticks. The few late ticks are kept once each in a
     ledger, and a correction is version 0 plus that day's ledger. So merges may overlap, repeat or
-    fail midway, and the on-time ticks are never read again.
+    fail midway, and the on-time ticks are never read again. Ticks that arrive ahead of their day
+    wait in `early` until it closes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, f"{folder}/daily_statistics", _SUMMARY_SCHEMA, "trade_date")
-        self.ledger = AppendLog(spark, f"{folder}/late_ticks", _LATE_TICK_SCHEMA, "trade_date")
-
-    def close_days(self, ticks: DataFrame) -> None:
-        """Store the statistics of whole days from their on-time ticks. A day closes once, before its merges."""
-        self.table.write(_summarise(_dated_trades(ticks.where(~is_late())), late=False), version=0)
+        self.ledger = DistinctLog(spark, f"{folder}/late_ticks", _TICK_SCHEMA, "trade_date", ARRIVAL)
+        self.early = DistinctLog(spark, f"{folder}/early_ticks", _TICK_SCHEMA, "trade_date", ARRIVAL)
+
+    def close_days(self, ticks: DataFrame, through_day: date | None = None) -> None:
+        """Store the statistics of the days up to `through_day`, by default the last on which any of the ticks arrived.
+
+        `ticks` must hold all on-time ticks of those days that earlier calls have not held back. A day closes once.
+        Repeating a call changes nothing, but on-time ticks that differ from those a day was closed with are an error.
+        """
+        through_day = through_day or ticks.agg(F.max(utc_date_of("received_at"))).first()[0] or date.min
+        on_time, is_due = _dated_trades(ticks.where(~is_late())), F.col("trade_date") <= F.lit(through_day)
+        closed = set(self.table.days_written(0))
+        is_closed = F.col("trade_date").cast("string").isin(closed)
+        if closed:
+            self._refuse_additions(on_time.where(is_closed))
+        self.early.append_new(on_time.where(~is_due), self.early.next_version())
+
+        waiting = [day for day in self.early.stored_days() if day not in closed and day <= through_day.isoformat()]
+        due = on_time.unionByName(self.early.read(waiting)).distinct() if waiting else on_time
+        self.table.write(_summarise(due.where(is_due & ~is_closed), late=False), version=0)
+        # Late ticks may have been merged before their day was closed.
+        if corrected := (set(self.table.days_written(0)) - closed) & set(self.ledger.stored_days()):
+            self._correct(corrected)
 
     def merge_late(self, ticks: DataFrame) -> None:
         """Correct the days for which `ticks` holds late ticks. Other days are not touched."""
-        version = max(self.table.next_version(), 1)
         with cached(_dated_trades(ticks.where(is_late()))) as late:
-            self.ledger.append_new(late, ARRIVAL, version)
-            days = self.ledger.days_of(late)
+            self.ledger.append_new(late, self.ledger.next_version())
+            self._correct(self.ledger.days_of(late))
+
+    def _refuse_additions(self, offered: DataFrame) -> None:
+        """Fail unless on-time ticks of closed days, with the early ones, add up to what is stored."""
+        with cached(offered):
+            days = self.table.days_of(offered)
+            early = self.early.read(days)
+            others = offered.join(early, list(ARRIVAL), "left_anti")
+            together = others.unionByName(early.join(others, list(SYMBOL_DAY), "left_semi"))
+            compared = [*SYMBOL_DAY, "tick_count", "high", "low", "last_tick"]
+            stored = self.table.read(version=0, days=days).select(*compared)
+            changed = _summarise(together, late=False).select(*compared).exceptAll(stored).first()
+        if changed:
+            raise ValueError(f"{changed.trade_date} was closed with other on-time ticks of {changed.symbol!r}.")
+
+    def _correct(self, days: Days | None) -> None:
         parts = self.table.read(version=0, days=days).unionByName(_summarise(self.ledger.read(days), late=True))
         combined = parts.groupBy(*SYMBOL_DAY).agg(
             F.max("high").alias("high"),
@@ -50,7 +85,7 @@ class CorrectedStatistics:
             F.max("last_tick").alias("last_tick"),
             *[F.sum(name).alias(name) for name in ("volume", "tick_count", "late_ticks")],
         )
-        self.table.write(combined, version)
+        self.table.write(combined, max(self.table.next_version(), 1))
 
     def read(self) -> DataFrame:
         """The statistics as they stand. `outcome` tells if late ticks inserted, updated or spared a row."""

@@ -19,8 +19,8 @@ from tapeline.functions.strict_json import (
     read_plain,
     variant_struct,
 )
-from tapeline.functions.times import event_time, in_calendar, utc_date, utc_date_of
-from tapeline.operators.cleaning import has_values
+from tapeline.functions.times import in_calendar, to_millis, utc_date_of
+from tapeline.operators.cleaning import has_values, with_event_time
 from tapeline.operators.enrichment import with_price_changes, with_statistics
 from tapeline.schemas import ENRICHED_COLUMNS, ENRICHED_TYPES
 
@@ -69,11 +69,10 @@ def latest_per_symbol(records: DataFrame) -> DataFrame:
     return table.where(~F.col("is_delete")).drop("is_delete")
 
 
-def serving_rows(records: DataFrame, identity: Sequence[str]) -> DataFrame:
+def serving_rows(records: DataFrame, identity: Sequence[str], time_unit: str = "millis") -> DataFrame:
     """Every write that has a symbol and a time, with `event_time` and `trade_date`. Deletes add nothing."""
-    trades = decode_payloads(records).where(has_values("symbol") & in_calendar("ts"))
-    times = [event_time("ts").alias("event_time"), utc_date("ts").alias("trade_date")]
-    return trades.select(*identity, *ENRICHED_COLUMNS, *times)
+    trades = decode_payloads(records).where(has_values("symbol") & in_calendar(to_millis("ts", time_unit)))
+    return with_event_time(trades.select(*identity, *ENRICHED_COLUMNS), time_unit)
 
 
 def restate_trades(records: DataFrame, statistics: DataFrame) -> DataFrame:

@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.prices import is_positive
-from tapeline.functions.times import DAY_MS, event_time, in_calendar, local_date, near_clock, utc_date, utc_date_of
+from tapeline.functions.times import (
+    DAY_MS,
+    event_time,
+    in_calendar,
+    local_date,
+    near_clock,
+    to_millis,
+    utc_date,
+    utc_date_of,
+)
 from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.schemas import ARRIVAL, TRADE_KEY
 
@@ -35,6 +44,22 @@ def with_trade_date(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
     return ticks.withColumn("trade_date", day)
 
 
+def with_event_time(ticks: DataFrame, time_unit: str) -> DataFrame:
+    """Add `event_time` and its UTC `trade_date`, reading `ts` in the unit that its producer declares."""
+    millis = to_millis("ts", time_unit)
+    return ticks.withColumns({"event_time": event_time(millis), "trade_date": utc_date(millis)})
+
+
+def in_millis(rows: DataFrame, time_unit: str) -> DataFrame:
+    """Ticks or decoded messages stamped in `time_unit`, with their times in the milliseconds that the jobs use."""
+    if time_unit == "millis":
+        return rows
+    if "trades" not in rows.columns:
+        return rows.withColumn("ts", to_millis("ts", time_unit))
+    restamped = F.transform("trades", lambda tick: tick.withField("t", to_millis(tick["t"], time_unit)))
+    return rows.withColumn("trades", restamped)
+
+
 def is_real_trade(dated: bool = True) -> Column:
     """Whether a tick has a symbol, a time, and a finite positive price and volume.
 

@@ -1,4 +1,4 @@
-"""Keep-latest deduplication, as a table, as a history and on a stream.
+"""Keep-latest deduplication, as a table and as a history.
 
 Among ticks with the same key the greatest `ts` wins. A null `ts` is lowest, and a tie goes to the
 tick that arrived first.
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.operators.joins import lookup
 from tapeline.operators.ordered import MAX, OrderedGroups, preceding
 from tapeline.schemas import ARRIVAL, TICK_COLUMNS, TRADE_KEY
 
@@ -33,29 +34,16 @@ def is_newer(ts: Column, best_ts: Column) -> Column:
     return F.coalesce(ts > best_ts, ts.isNotNull())
 
 
-def changed_winners(ticks: DataFrame, key: Sequence[str] = TRADE_KEY, period: Column | None = None) -> DataFrame:
-    """On a stream in update mode: the ticks that became their key's winner in each micro-batch.
+def standing() -> Column:
+    """A value by which the better of two ticks of a key is the greater."""
+    return F.struct("ts", *[F.bitwise_not(name).alias(name) for name in ARRIVAL])
 
-    `is_update` is false if the key is new. Keys are held for ever, unless `period` is a time window
-    on a watermarked column; then a key counts within one window and is released with it.
-    """
-    values = [name for name in ticks.columns if name not in (*key, "ts", *ARRIVAL)]
-    # Update mode reports every key that a batch touched, changed or not. The batch's timestamp,
-    # which Spark also keeps for a retry, tells a fresh winner from one that was already held.
-    batch_time = F.unix_millis(F.current_timestamp())
-    earliest_first = [F.bitwise_not(name).alias(name) for name in (*ARRIVAL, "_seen")]
-    held = (
-        ticks.withColumn("_seen", batch_time)
-        .groupBy(*key, *([] if period is None else [period]))
-        .agg(F.max(F.struct("ts", *earliest_first, *values)).alias("_best"), F.min("_seen").alias("_first_seen"))
-    )
-    best = F.col("_best")
-    return held.where(F.bitwise_not(best["_seen"]) == batch_time).select(
-        *[F.bitwise_not(best[name]).alias(name) for name in ARRIVAL],
-        *key,
-        *[best[name].alias(name) for name in ("ts", *values)],
-        (F.col("_first_seen") != batch_time).alias("is_update"),
-    )
+
+def continued_history(ticks: DataFrame, earlier: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
+    """`winner_history` of ticks that follow others. `earlier` has those keys' best `standing`, as `best`."""
+    is_known = F.col("best").isNotNull()
+    history = lookup(winner_history(ticks, key), earlier, key).where(~is_known | (standing() > F.col("best")))
+    return history.withColumn("is_update", F.col("is_update") | is_known).drop("best")
 
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ Groups of ordinary size get a plain window. A hot group is cut into slices (see
 slice gets the same window, and what crosses the cuts is restored from per-slice summaries.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.operators.slices import SLICE, cut_hot_groups
-from tapeline.session import shuffle_partitions
+from tapeline.session import cached, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -178,6 +180,18 @@ def asof_join(
     return filled.where("_is_fact").select(*facts.columns, *[F.col(f"_last_{n}").alias(n) for n in values])
 
 
+@contextmanager
+def sorted_and_numbered(rows: DataFrame, order: str, name: str, first: int) -> Iterator[tuple[DataFrame, int]]:
+    """Give rows range-sorted by `order` and numbered from `first` in the column `name`, and the next free number."""
+    with cached(rows.repartitionByRange(order).sortWithinPartitions(order)) as ranges:
+        sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
+        firsts = list(accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)), initial=first))
+        # The low 33 bits of this id count the rows of a partition.
+        within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        start = F.from_json(F.lit(str(firsts)), "array<bigint>")[F.spark_partition_id()]
+        yield ranges.withColumn(name, start + within), firsts[-1]
+
+
 def _all_preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

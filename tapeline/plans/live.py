@@ -20,7 +20,7 @@ def stream_dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The latest tick per day, symbol, price and volume, among ticks within a day of the clock."""
     job = DailyLatestTicksJob(spark, work_folder(spark, "daily_latest_ticks"))
-    return job.run(stream_table(spark, folder, "ticks", in_order=True)).winners()
+    return job.run(stream_table(spark, folder, "ticks", order="received_at")).winners()
 
 
 def stream_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_running_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Every tick with its symbol's daily high and low as they stood after its own message."""
     job = RunningExtremesJob(spark, work_folder(spark, "running_extremes"))
-    return job.run(stream_table(spark, folder, "trade_messages", in_order=True)).stamped.read()
+    return job.run(stream_table(spark, folder, "trade_messages", order="msg_seq")).stamped.read()
 
 
 def stream_enrich_live_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_symbol_gauges(spark: SparkSession, folder: str) -> DataFrame:
 def stream_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Final one-minute candles of the ticks that arrive within two minutes of their time."""
     job = MinuteBarsJob(spark, work_folder(spark, "minute_bars"))
-    return job.end_feed().run(stream_table(spark, folder, "ticks", in_order=True)).output.read()
+    return job.run(stream_table(spark, folder, "ticks", order="received_at")).end_feed().output.read()
 
 
 def stream_most_active(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,4 +66,4 @@ def stream_trade_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_move_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per symbol, day and direction for a three percent move from the previous close."""
     job = MoveAlertsJob(spark, work_folder(spark, "move_alerts"), lambda: load_table(spark, folder, "stat_writes"))
-    return job.run(stream_table(spark, folder, "ticks", in_order=True)).alerts.read()
+    return job.run(stream_table(spark, folder, "ticks", order="msg_seq")).alerts.read()

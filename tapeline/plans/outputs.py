@@ -63,7 +63,7 @@ def stream_insert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The changes that streaming keep-latest deduplication emits."""
-    return runs.latest_ticks(spark, folder).output.read()
+    return runs.latest_ticks(spark, folder).changelog.read()
 
 
 def stream_late_ticks(spark: SparkSession, folder: str) -> DataFrame:

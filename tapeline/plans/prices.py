@@ -1,8 +1,10 @@
 """Price analytics: candles, chart series, tick-level measures and market summaries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.analytics import bars, charts, intraday, market, sketches, swings
+from tapeline.analytics import bars, charts, intraday, market, signals, sketches, swings
 from tapeline.functions.times import EXCHANGE_ZONE
 from tapeline.jobs.exports import store_bars
 from tapeline.operators.sql_access import change_report
@@ -127,3 +129,13 @@ def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:
 def trade_condition_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's trading by the condition codes that the main job discards."""
     return market.condition_totals(load_table(spark, folder, "trade_messages"))
+
+
+def order_flow_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's hourly buying and selling pressure, with sides told from the price steps."""
+    return signals.order_flow(load_table(spark, folder, "ticks"))
+
+
+def backtest_breakouts(spark: SparkSession, folder: str, lookbacks: Sequence[int] = (10, 30, 90)) -> DataFrame:
+    """The trades that a breakout rule would have made in every symbol, for each lookback in minute bars."""
+    return signals.breakout_trades(load_table(spark, folder, "ticks"), lookbacks)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.analytics import audits, feed_health, sketches
+from tapeline.analytics import audits, consumers, feed_health, sketches
 from tapeline.operators.gauges import exposition_lines, symbol_gauges
 from tapeline.sources.tables import load_table
 
@@ -17,6 +17,12 @@ def late_tick_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed_health.tick_lateness(load_table(spark, folder, "ticks"))
 
 
+def consumer_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, how far each consumer group's saved position trails each partition of the raw topic."""
+    commits, records = load_table(spark, folder, "consumer_commits"), load_table(spark, folder, "raw_records")
+    return consumers.consumer_lag(commits, records)
+
+
 def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The periods of more than ten minutes in which the feed sent nothing, not even a heartbeat."""
     return feed_health.feed_outages(load_table(spark, folder, "feed_frames"))

@@ -30,12 +30,13 @@ def transform(spark: SparkSession, folder: str, job_type: type[TransformJob] = T
     """The main job after all raw records, with statistics from the write log."""
     statistics = logged_statistics(lambda: load_table(spark, folder, "stat_writes"))
     job = job_type(spark, work_folder(spark, "transform"), statistics)
-    return job.run(stream_table(spark, folder, "raw_records"))
+    return job.run(stream_table(spark, folder, "raw_records", order="msg_seq"))
 
 
 def latest_ticks(spark: SparkSession, folder: str) -> LatestTicksJob:
     """Keep-latest deduplication after all decoded messages."""
-    return LatestTicksJob(spark, work_folder(spark, "latest_ticks")).run(stream_table(spark, folder, "trade_messages"))
+    job = LatestTicksJob(spark, work_folder(spark, "latest_ticks"))
+    return job.run(stream_table(spark, folder, "trade_messages", order="msg_seq"))
 
 
 def serve(spark: SparkSession, folder: str) -> ServingJob:

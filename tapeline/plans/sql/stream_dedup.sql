@@ -1 +1 @@
-SELECT * FROM latest_message_ticks
+SELECT * FROM message_changelog

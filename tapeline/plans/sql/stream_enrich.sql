@@ -1 +1 @@
-SELECT * FROM raw_winners
+SELECT * FROM raw_changelog

@@ -1,4 +1,4 @@
 SELECT msg_seq, pos, symbol, ts, max(ts) OVER (PARTITION BY symbol ORDER BY msg_seq, pos) - ts AS lateness_ms
-FROM latest_message_ticks
+FROM message_changelog
 WHERE symbol IS NOT NULL AND ts >= 0
 QUALIFY lateness_ms > 0

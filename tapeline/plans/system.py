@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.jobs.replays import SkippedRecordsReplay
 from tapeline.jobs.stat_store import StatisticsStore
 from tapeline.plans import runs
 from tapeline.schemas import ARRIVAL
@@ -48,6 +49,12 @@ def consume_from_latest(spark: SparkSession, folder: str, position: StartingPosi
     return job.run(stream_table(spark, folder, "raw_records")).positions.read()
 
 
+def recover_skipped_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish the raw records that consumer groups jumped over at a restart; returns the replay topic."""
+    replay = SkippedRecordsReplay(spark, work_folder(spark, "recovery"))
+    return replay.publish(load_table(spark, folder, "consumer_commits"), load_table(spark, folder, "raw_records"))
+
+
 def load_serving_table(spark: SparkSession, folder: str) -> DataFrame:
     """Load the processed topic into the time-indexed table `trade`; returns that table."""
     return runs.serve(spark, folder).table.read()
@@ -60,7 +67,7 @@ def price_chart(spark: SparkSession, folder: str, symbol: str = "ZQVAN") -> Data
 
 def feed_to_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Run all the jobs in a chain, from frames and quotes; returns the trades in the serving table."""
-    frames = stream_table(spark, folder, "feed_frames", in_order=True)
+    frames = stream_table(spark, folder, "feed_frames", order="msg_seq")
     trades = run_chain(frames, load_table(spark, folder, "quote_responses"), work_folder(spark, "chain")).table.read()
     return trades.select(*ARRIVAL, "symbol", "price", "volume", "high", "low", "previous_close", "event_time")
 

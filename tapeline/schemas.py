@@ -21,6 +21,10 @@ TABLES = {
         "response_body string"
     ),
     "watchlists": "list_id bigint, symbol string",
+    "consumer_commits": (
+        "commit_seq bigint, committed_at timestamp, group_name string, run_id bigint, partition_no bigint, "
+        "next_offset bigint"
+    ),
 }
 
 # A tick's identity and its place in arrival order: the message's number and the index within it.
@@ -54,9 +58,7 @@ ENRICHED_COLUMNS = tuple(ENRICHED_TYPES)
 ENRICHED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ENRICHED_TYPES.items())
 TICK_SCHEMA = ", ".join(f"{name} {ENRICHED_TYPES[name]}" for name in TICK_COLUMNS)
 
-_IDENTITY_TYPES = {"record_seq": "bigint", "msg_seq": "bigint", "pos": "int"}
-
 
 def identity_schema(names: Sequence[str]) -> str:
-    """The schema of columns that tell records or ticks apart."""
-    return ", ".join(f"{name} {_IDENTITY_TYPES[name]}" for name in names)
+    """The schema of columns that tell records or ticks apart: sequence numbers, offsets and `pos`."""
+    return ", ".join(f"{name} {'int' if name == 'pos' else 'bigint'}" for name in names)

@@ -11,8 +11,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets the row groups of a file of a few megabytes be scanned by several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Recording where each expression was written takes several calls to the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The session setting for the most bytes of input files in a micro-batch.
+BATCH_BYTES_SETTING = "spark.tapeline.batchBytes"
+_BATCH_BYTES_PER_TASK = 64 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the library's jobs. Leave `master` out under spark-submit."""
@@ -59,3 +65,8 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that follow a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The bound on a micro-batch. Unless it is set, it follows the number of tasks."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_TASK * shuffle_partitions(spark))))

@@ -1,22 +1,21 @@
-"""Feed captures: one file per hour, each a multi-line JSON array of messages.
+"""Feed captures: files that each hold a JSON array of messages, in any layout.
 
-An hour's file lies in a folder `hour=N`, where N counts the hours since the epoch.
+The library's own captures are hourly, each in a folder `hour=N`, where N counts the hours since the epoch.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapeline.functions.evaluation import computed_once
 from tapeline.functions.strict_json import encode_json
 from tapeline.functions.times import HOUR_MS, interval_number
 from tapeline.operators.messages import flatten_ticks
 from tapeline.schemas import TICK_COLUMNS, TRADES_TYPE
 from tapeline.session import shuffle_partitions
-from tapeline.sources.workspace import materialize
+from tapeline.sources.json_arrays import read_elements
 
 MESSAGE_TYPE = f"struct<data: {TRADES_TYPE}, type: string>"
 
-WHOLE_FILE_BYTES = 128 << 20
-
 
 def write_captures(messages: DataFrame, folder: str) -> None:
     """Write the distinct messages, in order and one to a line, to a folder that doesn't exist yet.
@@ -40,48 +39,24 @@ def write_captures(messages: DataFrame, folder: str) -> None:
     lines.select("hour", "line").write.partitionBy("hour").text(folder)
 
 
-def read_captures(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The ticks in a folder of captures, placed by `capture_hour`, `message_no` and `pos`.
+def read_captures(spark: SparkSession, path: str) -> DataFrame:
+    """The ticks in a capture file or a folder of them, placed by `capture_file`, `message_no` and `pos`.
 
-    A file of up to `whole_file_bytes` is parsed at once and may be laid out in any way. A larger one
-    is read by many tasks, and must have one message to a line. A broken file fails the import.
+    `capture_hour` is null for a file outside an `hour=N` folder. A broken file or message fails the import.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(folder)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small_files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True).where(~is_large)
-    messages = small_files.select(_hour(), F.posexplode(_parse(f"array<{MESSAGE_TYPE}>")).alias("msg_seq", "message"))
-    if not lines.where(is_large).isEmpty():
-        messages = messages.unionByName(_number_lines(lines.where(is_large)))
-    unpacked = messages.withColumns({"trade_type": F.col("message.type"), "trades": F.col("message.data")})
-    return flatten_ticks(unpacked, "capture_hour").select(
-        "capture_hour", F.col("msg_seq").cast("bigint").alias("message_no"), "pos", *TICK_COLUMNS
-    )
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """One message per line, numbered by its place in its block of the file plus the blocks before."""
-    parsed = lines.where(~F.trim("value").isin("[", "]", "")).select(
-        _hour(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        _parse(MESSAGE_TYPE).alias("message"),
+    hour = F.regexp_extract("file", r"/hour=(-?\d+)/[^/]+$", 1).try_cast("bigint")
+    messages = read_elements(spark, path).select(
+        F.col("file").alias("capture_file"),
+        F.timestamp_millis(hour * HOUR_MS).alias("capture_hour"),
+        F.col("element_no").alias("msg_seq"),
+        computed_once(parse_message("text")).alias("message"),
     )
-    # Line ids depend on how a scan is split, so both of their uses must see the same scan.
-    parsed = materialize(parsed, "capture_lines")
-    before = F.sum("lines").over(Window.partitionBy("capture_hour").orderBy("block")) - F.col("lines")
-    shifts = (
-        parsed.groupBy("capture_hour", "block")
-        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_id"))
-        .select("capture_hour", "block", (before - F.col("first_id")).alias("shift"))
+    unpacked = messages.withColumns({"trade_type": F.col("message.type"), "trades": F.col("message.data")})
+    return flatten_ticks(unpacked, "capture_file", "capture_hour").select(
+        "capture_file", "capture_hour", F.col("msg_seq").alias("message_no"), "pos", *TICK_COLUMNS
     )
-    numbered = parsed.join(shifts, ["capture_hour", "block"])
-    return numbered.select("capture_hour", (F.col("line_id") + F.col("shift")).alias("msg_seq"), "message")
-
-
-def _hour() -> Column:
-    number = F.regexp_extract("_metadata.file_path", r"/hour=(-?\d+)/[^/]+$", 1).cast("bigint")
-    return F.timestamp_millis(number * HOUR_MS).alias("capture_hour")
 
 
-def _parse(schema: str) -> Column:
-    return F.from_json("value", schema, {"mode": "FAILFAST"})
+def parse_message(text: str) -> Column:
+    """The `data` and `type` of a captured message. One that does not fit `MESSAGE_TYPE` is an error."""
+    return F.from_json(text, MESSAGE_TYPE, {"mode": "FAILFAST"})

@@ -1,4 +1,6 @@
-"""Folder listings through Hadoop's file system API, so that any URI Spark can read works."""
+"""Listings and small files through Hadoop's file system API, so that any URI Spark can read works."""
+
+import time
 
 from pyspark.sql import SparkSession
 
@@ -20,19 +22,32 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside `folder`, if it exists."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
+def partitions(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The column and value of each `column=value` folder directly inside `folder`."""
+    return [tuple(name.split("=", 1)) for name in names_in(spark, folder) if "=" in name]
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly inside `folder`."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    return [value for name, value in partitions(spark, folder) if name == column]
 
 
 def partitions_holding(spark: SparkSession, folder: str, column: str, child: str) -> list[str]:
@@ -56,3 +71,51 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a finished file or folder to a place that is free."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
+def stamp_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's files times that rise with their names, which is the order in which a stream then takes them."""
+    system, location = _locate(spark, folder)
+    stamp = 0
+    for file in sorted((status.getPath() for status in system.listStatus(location)), key=lambda file: file.getName()):
+        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+        system.setTimes(file, stamp, -1)
+        if system.getFileStatus(file).getModificationTime() != stamp:
+            raise OSError(f"Ordered files need a file system that keeps their times to the millisecond: {folder}")
+
+
+class OwnFolders:
+    """The folders that this run has made. They are the only ones that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: set[str] = set()
+
+    def record(self, *paths: str) -> None:
+        """Note folders that did not exist until the caller made them."""
+        self._paths.update(paths)
+
+    def remove(self, path: str) -> bool:
+        """Remove a folder if it is one of them, and tell whether it was."""
+        if path not in self._paths:
+            return False
+        self._paths.remove(path)
+        system, location = _locate(self.spark, path)
+        return system.delete(location, True)

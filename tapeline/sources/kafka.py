@@ -1,42 +1,116 @@
 """Kafka in place of landed topic folders. Spark's Kafka connector must be on the class path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.schemas import ARRIVAL
+from tapeline.sources.tables import batch_limit
 
 URI_PREFIX = "kafka://"
 
-# An offset orders only its own partition. A topic with several needs the producer's sequence number
-# in this header, as decimal text.
+# Records as the connector gives them. A folder of Parquet files with these columns can stand in for a topic.
+BROKER_RECORD = (
+    "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key: string, value: binary>>"
+)
+
+# What tells a broker's records apart, the sequence number first.
+BROKER_IDENTITY = ("record_offset", "partition_no")
+
+# An offset orders only its own partition. A producer can order the whole topic by its sequence number in this
+# header, as decimal text.
 SEQUENCE_HEADER = "msg_seq"
 
+DEFAULT_BATCH_RECORDS = 1_000_000
+
+# Records without the header are numbered from here on, by offset and then by partition.
+_FIRST_UNNUMBERED = 1 << 62
+_MAX_PARTITIONS = 1 << 16
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A topic at `kafka://host:port[,host:port]/name`, or a folder of its records, and how to consume it.
+
+    `start` is "earliest", "latest", the connector's JSON of offsets, or an instant. It matters only to a broker, and
+    only until the job has a checkpoint. `client_options` are Kafka's own, such as `security.protocol`.
+    """
+
+    location: str
+    group: str | None = None
+    start: str | datetime = "latest"
+    records_per_batch: int = DEFAULT_BATCH_RECORDS
+    files_per_batch: int | None = None
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @property
+    def is_broker(self) -> bool:
+        return self.location.startswith(URI_PREFIX)
 
-def connector_options(uri: str) -> tuple[dict[str, str], str]:
-    """The connector's options and the topic's name, from `kafka://host:port[,host:port]/topic`."""
-    servers, _, topic = uri.removeprefix(URI_PREFIX).partition("/")
-    if not (uri.startswith(URI_PREFIX) and servers and topic):
-        raise ValueError(f"Expected {URI_PREFIX}SERVERS/TOPIC, not {uri!r}.")
-    return {"kafka.bootstrap.servers": servers}, topic
+    def reader_options(self) -> dict[str, str]:
+        """The connector's options for reading, with the group, start and client options unchanged."""
+        options = {**self._client(), "includeHeaders": "true", "maxOffsetsPerTrigger": str(self.records_per_batch)}
+        if self.is_broker:
+            options["subscribe"] = self._address()[1]
+        if self.group is not None:
+            options["kafka.group.id"] = self.group
+        if isinstance(self.start, datetime):
+            millis = str(round(self.start.timestamp() * 1000))
+            return {**options, "startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
+        return {**options, "startingOffsets": self.start}
 
+    def writer_options(self) -> dict[str, str]:
+        """The connector's options for writing."""
+        return {**self._client(), "topic": self._address()[1]}
 
-def read_raw_topic(spark: SparkSession, uri: str, starting_offsets: str = "latest") -> DataFrame:
-    """A topic as a stream of raw records. `starting_offsets` matters only until there is a checkpoint."""
-    options, topic = connector_options(uri)
-    reader = spark.readStream.format("kafka").options(**options, subscribe=topic, startingOffsets=starting_offsets)
-    return as_raw_records(reader.option("includeHeaders", True).load())
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream of `BROKER_RECORD`s, in bounded micro-batches."""
+        reader = spark.readStream.options(**self.reader_options())
+        if self.is_broker:
+            return reader.format("kafka").load()
+        return reader.schema(BROKER_RECORD).options(**batch_limit(spark, self.files_per_batch)).parquet(self.location)
+
+    def send(self, records: DataFrame) -> None:
+        """Send a batch of raw or processed records to the broker, at least once."""
+        as_kafka_rows(records).write.format("kafka").options(**self.writer_options()).save()
+
+    def _client(self) -> dict[str, str]:
+        servers = {"bootstrap.servers": self._address()[0]} if self.is_broker else {}
+        return {f"kafka.{name}": value for name, value in {**servers, **self.client_options}.items()}
+
+    def _address(self) -> tuple[str, str]:
+        servers, _, name = self.location.removeprefix(URI_PREFIX).partition("/")
+        if not (self.is_broker and servers and name):
+            raise ValueError(f"Expected {URI_PREFIX}SERVERS/TOPIC, not {self.location!r}.")
+        return servers, name
 
 
 def as_raw_records(kafka_rows: DataFrame) -> DataFrame:
-    """Rows as the Kafka source gives them, in the columns of `raw_records`."""
+    """Broker records in the columns of `raw_records`. Without the header, each still gets a `msg_seq` of its own."""
     header = F.get(F.filter("headers", lambda entry: entry["key"] == SEQUENCE_HEADER), 0)
-    return kafka_rows.select(
-        F.coalesce(header["value"].cast("string").try_cast("bigint"), "offset").alias("msg_seq"),
+    fits = (F.col("partition") < _MAX_PARTITIONS) & (F.col("offset") < _FIRST_UNNUMBERED // _MAX_PARTITIONS)
+    place = F.when(fits, _FIRST_UNNUMBERED + F.col("offset") * _MAX_PARTITIONS + F.col("partition"))
+    refusal = F.raise_error(F.lit(f"A topic this large needs the header {SEQUENCE_HEADER} on its records."))
+    number = F.coalesce(header["value"].cast("string").try_cast("bigint"), place, refusal)
+    return kafka_rows.select(number.alias("msg_seq"), *_record_columns())
+
+
+def as_processed_records(kafka_rows: DataFrame) -> DataFrame:
+    """Broker records of the processed topic as text, told apart by `BROKER_IDENTITY`."""
+    return kafka_rows.select(F.col("key").cast("string").alias("record_key"), *_record_columns())
+
+
+def _record_columns() -> list[Column]:
+    return [
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("appended_at"),
         F.col("value").cast("string").alias("payload"),
-    )
+    ]
 
 
 def as_kafka_rows(records: DataFrame) -> DataFrame:
@@ -51,9 +125,3 @@ def as_kafka_rows(records: DataFrame) -> DataFrame:
         return in_order.select(F.col("record_key").alias("key"), value)
     sequence = F.col("msg_seq").cast("string").cast("binary").alias("value")
     return records.select(value, F.array(F.struct(F.lit(SEQUENCE_HEADER).alias("key"), sequence)).alias("headers"))
-
-
-def send(records: DataFrame, uri: str) -> None:
-    """Send a batch of records to a topic, at least once."""
-    options, topic = connector_options(uri)
-    as_kafka_rows(records).write.format("kafka").options(**options, topic=topic).save()

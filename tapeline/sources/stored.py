@@ -5,6 +5,7 @@ Spark stages such folders out of sight and moves them into place when the job su
 don't see a write in progress, a failed write harms nothing, and a repeated one changes nothing.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -15,15 +16,20 @@ from pyspark.sql.types import StructType
 
 from tapeline.session import cached
 from tapeline.sources import files
+from tapeline.sources.notes import BatchNotes, KeyRanges, Ranges
+from tapeline.sources.tables import batch_limit
 
 # Day partitions, as dates or as they are spelled in folder names.
 Days = Collection[date | str]
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# A busy day has many versions, and its latest is recent. So many are tried by name before its folder is listed.
+_RECENT_VERSIONS = 8
+
 
 class _NumberedWrites:
-    """A Parquet folder partitioned by write number, and above that by day if `day_column` is set.
+    """A Parquet folder partitioned by write number, and above that by day, or a like period, if `day_column` is set.
 
     Files are sorted by `sort_by`. With `rebalance`, a write by day spends a shuffle on getting few files.
     """
@@ -45,15 +51,24 @@ class _NumberedWrites:
         self.day_column = day_column
         self.sort_by = sort_by
         self.rebalance = rebalance
+        self._own_folders = files.OwnFolders(spark)
 
     def is_final(self, number: int) -> bool:
         """Whether a write is known to be complete. One by day lands in several steps, so it never is."""
         return files.exists(self.spark, f"{self.path}/{self._folder_name(number)}")
 
+    def next_version(self) -> int:
+        """The first number not yet written, for writers that have no batch number."""
+        return max((number for parent in self._parents() for number in self._numbers(parent)), default=-1) + 1
+
     def stored_days(self) -> list[str]:
         """The day partitions that exist, as they are spelled in folder names."""
         return files.partition_values(self.spark, self.path, self.day_column)
 
+    def days_written(self, number: int) -> list[str]:
+        """The day partitions that have a write of this number."""
+        return files.partitions_holding(self.spark, self.path, self.day_column, self._folder_name(number))
+
     def days_of(self, rows: DataFrame) -> list[str] | None:
         """The day partitions that rows fall in, or None if there is nothing stored to narrow down."""
         if not self.day_column or not files.exists(self.spark, self.path):
@@ -75,16 +90,14 @@ class _NumberedWrites:
         else:
             yield None
 
-    def _numbers(self, days: Days | None = None) -> dict[str, list[int]]:
-        """The write numbers found in each day's folder."""
-        parents = [self.path]
-        if self.day_column:
-            days = self.stored_days() if days is None else days
-            parents = [f"{self.path}/{self.day_column}={day}" for day in days]
-        return {
-            parent: [int(number) for number in files.partition_values(self.spark, parent, self.number_column)]
-            for parent in parents
-        }
+    def _parents(self, days: Days | None = None) -> list[str]:
+        """The folders that hold the numbered writes, of all days or of some."""
+        if not self.day_column:
+            return [self.path]
+        return [f"{self.path}/{self.day_column}={day}" for day in (self.stored_days() if days is None else days)]
+
+    def _numbers(self, parent: str, column: str | None = None) -> list[int]:
+        return sorted(map(int, files.partition_values(self.spark, parent, column or self.number_column)))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -99,8 +112,7 @@ class _NumberedWrites:
         if self.is_final(number):
             return
         if days:
-            written = files.partitions_holding(self.spark, self.path, self.day_column, self._folder_name(number))
-            rows = rows.where(~self._day_name().isin(written))
+            rows = rows.where(~self._day_name().isin(self.days_written(number)))
         rows = rows.select(*self.schema.names, F.lit(number).alias(self.number_column))
         if days and self.rebalance:
             rows = rows.hint("rebalance", *days)
@@ -120,40 +132,89 @@ class AppendLog(_NumberedWrites):
         """Add a batch. Adding the same batch again has no effect."""
         self._write(rows, batch_id)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Add the rows whose key no earlier batch holds."""
-        with self.unseen(rows, keys, batch_id) as fresh:
-            self.append(fresh, batch_id)
-
-    @contextmanager
-    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> Iterator[DataFrame]:
-        """Give the rows whose key no batch before `batch_id` holds.
-
-        Only the keys stored for the rows' own days are read, and of those only the ones within the
-        rows' range of the first key. Parquet statistics then skip nearly all of a log whose first
-        key is a sequence number.
-        """
-        earlier = []
-        with self._touching(rows) as days:
-            for parent, numbers in self._numbers(days).items():
-                earlier += [f"{parent}/batch={number}" for number in numbers if number < batch_id]
-            if earlier:
-                least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-                stored = self._read(earlier).where(F.col(keys[0]).between(least, greatest))
-                rows = rows.join(stored, list(keys), "left_anti")
-            yield rows
+    def append_in_order(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a range-sorted batch so that followers get its rows in order, wherever their own batches end."""
+        if self.is_final(batch_id):
+            return
+        staging, name = f"{self.path}/_staging-{uuid.uuid4().hex}", self._folder_name(batch_id)
+        rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).write.partitionBy("batch").parquet(staging)
+        self._own_folders.record(staging)
+        if files.exists(self.spark, f"{staging}/{name}"):
+            files.stamp_in_name_order(self.spark, f"{staging}/{name}")
+            files.rename(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+        self._own_folders.remove(staging)
 
     def read(self, days: Days | None = None) -> DataFrame:
         """Every row added so far, or those of some days."""
-        folders = [self.path] if days is None else [f"{self.path}/{self.day_column}={day}" for day in days]
+        folders = [self.path] if days is None else self._parents(days)
         return self._read([folder for folder in folders if files.exists(self.spark, folder)])
 
-    def follow(self) -> DataFrame:
-        """The log as a stream, for the next job in a chain."""
+    def follow(self, files_per_batch: int | None = None, bounded: bool = True) -> DataFrame:
+        """The log as a stream, in micro-batches of so many files or else of the session's `batch_bytes`."""
         if self.day_column:
             raise ValueError("A log stored by day can't be followed, as its files lack the day column.")
         files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        limit = batch_limit(self.spark, files_per_batch) if bounded else {}
+        return self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit).parquet(self.path)
+
+
+class DistinctLog(AppendLog):
+    """A log by day that takes each row only the first time that it is delivered, however late a copy comes.
+
+    Rows equal in `identity` are copies. Its first column is a sequence number, counted separately for each value of
+    the column `producer` if there is one. A batch opens only the earlier ones whose range of numbers holds some of
+    its own, so its cost does not grow with the log.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day_column: str,
+        identity: Sequence[str],
+        producer: str | None = None,
+        **layout,
+    ):
+        super().__init__(spark, path, schema, day_column, **layout)
+        self.identity, self.producer = list(identity), producer
+        self._ranges = KeyRanges(BatchNotes(spark, f"{path}/_ranges"), self._measure)
+
+    def append_new(self, rows: DataFrame, batch_id: int) -> None:
+        """Add those of some distinct rows that no earlier batch holds."""
+        with self.unseen(rows, batch_id) as fresh:
+            self.append(fresh, batch_id)
+
+    @contextmanager
+    def unseen(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Give the rows that no batch before `batch_id` holds."""
+        known = self._ranges.overall(batch_id - 1)
+        if not known:
+            yield rows
+            return
+        newest = F.create_map(*[F.lit(part) for name, (_, greatest) in known.items() for part in (name, greatest)])
+        number = F.col(self.identity[0])
+        age = F.try_element_at(newest, self._producer_name()).cast("decimal(20)") - number
+        # Numbers are summarised in cells that widen with their age: at most 2,048 for each producer.
+        cells = rows.where(age >= 0).groupBy(self._producer_name(), F.floor(32 * F.log2(age + 1)))
+        with cached(rows):
+            found = cells.agg(F.min(number), F.max(number), F.collect_set(self._day_name())).collect()
+            batches = self._ranges.overlapping(batch_id - 1, [(name, low, high) for name, _, low, high, _ in found])
+            stored = self._read_batches(batches, {day for *_, days in found for day in days})
+            yield rows.join(stored, self.identity, "left_anti") if batches else rows
+
+    def _read_batches(self, batches: Sequence[int], days: Days) -> DataFrame:
+        """At least the rows that some batches have on some days."""
+        folders = (f"{parent}/{self._folder_name(number)}" for parent in self._parents(days) for number in batches)
+        return self._read([folder for folder in folders if files.exists(self.spark, folder)])
+
+    def _measure(self, batch_id: int) -> Ranges:
+        rows, number = self._read_batches([batch_id], self.days_written(batch_id)), self.identity[0]
+        ranges = rows.groupBy(self._producer_name()).agg(F.min(number), F.max(number))
+        return {name: (least, greatest) for name, least, greatest in ranges.collect()}
+
+    def _producer_name(self) -> Column:
+        return F.col(self.producer).cast("string") if self.producer else F.lit("")
 
 
 class VersionedTable(_NumberedWrites):
@@ -163,16 +224,14 @@ class VersionedTable(_NumberedWrites):
 
     def read(self, version: int | None = None, days: Days | None = None) -> DataFrame:
         """The table as it stands, or as it stood after `version`; optionally only some days of it."""
-        folders = []
-        for parent, numbers in self._numbers(days).items():
-            visible = [number for number in numbers if version is None or number <= version]
-            if visible:
-                folders.append(f"{parent}/version={max(visible)}")
-        return self._read(folders)
-
-    def next_version(self) -> int:
-        """The first version number not yet written, for writers that have no batch number."""
-        return max((number for numbers in self._numbers().values() for number in numbers), default=-1) + 1
+        return self._read([folder for parent in self._parents(days) if (folder := self._current(parent, version))])
+
+    def _current(self, parent: str, version: int | None) -> str | None:
+        for number in [] if version is None else range(version, -1, -1)[:_RECENT_VERSIONS]:
+            if files.exists(self.spark, f"{parent}/version={number}"):
+                return f"{parent}/version={number}"
+        visible = [number for number in self._numbers(parent) if version is None or number <= version]
+        return f"{parent}/version={visible[-1]}" if visible else None
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store rows as the whole content of their days, from `version` on."""

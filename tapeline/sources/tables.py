@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.schemas import TABLES
-from tapeline.session import shuffle_partitions
+from tapeline.session import batch_bytes
 from tapeline.sources import files
+from tapeline.sources.workspace import work_folder
 
 _TOPICS = {"raw_records", "processed_records"}
 _JSON_TABLES = {"feed_frames", "quote_responses", *_TOPICS}
@@ -15,7 +16,8 @@ _JSON_TABLES = {"feed_frames", "quote_responses", *_TOPICS}
 # to be scanned in parallel.
 _SPREAD_BYTES = range(256 << 10, 256 << 20)
 
-_BATCH_BYTES_PER_TASK = 64 << 20
+# A replayed archive is not cut into smaller files than this, unless a micro-batch is smaller still.
+_REPLAY_FILE_BYTES = 32 << 20
 
 
 def read_batch(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -28,10 +30,9 @@ def read_stream(
 ) -> DataFrame:
     """Read a Parquet file, or the files landing in a folder, as a stream, oldest file first.
 
-    One of the two limits may be given. Without, a micro-batch takes all the files that are waiting.
+    A micro-batch is bounded by `batch_limit`.
     """
-    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
-    reader = spark.readStream.schema(TABLES[table]).options(**{name: limit for name, limit in limits.items() if limit})
+    reader = spark.readStream.schema(TABLES[table]).options(**batch_limit(spark, files_per_batch, bytes_per_batch))
     if files.file_size(spark, path) is None:
         # A topic folder gains a subfolder with every batch, which is no column of the table.
         return reader.option("recursiveFileLookup", table in _TOPICS).parquet(path)
@@ -40,18 +41,37 @@ def read_stream(
     return _spread(reader.parquet(f"{folder}{slash}{{{name}}}"), table, path)
 
 
+def batch_limit(
+    spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> dict[str, int]:
+    """The option that bounds a file stream's micro-batches: by files, by bytes, or else by `batch_bytes`."""
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": bytes_per_batch or batch_bytes(spark)}
+
+
+def replay_archive(spark: SparkSession, table: str, path: str, order: str) -> DataFrame:
+    """An archive whose files may be in any order, as a stream of bounded micro-batches that ascend in `order`.
+
+    Rows that tie in `order` come together. An archive too large for one batch is first sorted into the shared folder.
+    """
+    size, limit = files.total_size(spark, path), batch_bytes(spark)
+    if size > limit:
+        rows, path = spark.read.schema(TABLES[table]).parquet(path), work_folder(spark, f"{table}_in_order")
+        rows.repartitionByRange(-(-size // min(limit, _REPLAY_FILE_BYTES)), order).write.parquet(path)
+        files.stamp_in_name_order(spark, path)
+    return read_stream(spark, table, path)
+
+
 def load_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `folder/TABLE.parquet` as a batch."""
     return read_batch(spark, table, f"{folder}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, in_order: bool = False) -> DataFrame:
-    """Read `folder/TABLE.parquet` as a stream, a large table in micro-batches sized to the session.
-
-    A table's files may be in any order. For a job that needs rows `in_order`, all come in one batch.
-    """
-    limit = None if in_order else _BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
-    return read_stream(spark, table, f"{folder}/{table}.parquet", bytes_per_batch=limit)
+def stream_table(spark: SparkSession, folder: str, table: str, order: str | None = None) -> DataFrame:
+    """Read `folder/TABLE.parquet` as a stream of bounded micro-batches, ascending in the column `order` if given."""
+    path = f"{folder}/{table}.parquet"
+    return replay_archive(spark, table, path, order) if order else read_stream(spark, table, path)
 
 
 def write_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:

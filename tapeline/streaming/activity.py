@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import (
-    DAY_MS,
-    MINUTE_MS,
-    SECOND_MS,
-    arrival_date,
-    interval_number,
-    interval_start,
-    utc_date,
-)
+from tapeline.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, arrival_date, interval_number, interval_start
 from tapeline.operators.cleaning import real_trades
 from tapeline.operators.gauges import symbol_gauges
 from tapeline.schemas import ARRIVAL
@@ -36,7 +28,7 @@ class GaugesJob(StreamJob):
 
 
 class MostActiveJob(FirstDeliveryJob):
-    """Keeps the most traded symbols of every sliding window. A batch refreshes only the days that it touches."""
+    """Keeps the most traded symbols of every sliding window. A batch refreshes only the hours that it touches."""
 
     def __init__(
         self,
@@ -48,9 +40,8 @@ class MostActiveJob(FirstDeliveryJob):
     ):
         super().__init__(spark, folder)
         self.places, self.slide_ms, self.slides_per_window = places, slide_ms, slides_per_window
-        schema = "window_date date, window_ms bigint, symbol string, tick_count bigint"
-        self.counts = VersionedTable(spark, f"{folder}/counts", schema, "window_date")
-        self.leaders = VersionedTable(spark, f"{folder}/leaderboard", f"{schema}, place int", "window_date")
+        schema = "hour_no bigint, window_ms bigint, symbol string, tick_count bigint, place int"
+        self.counts = VersionedTable(spark, f"{folder}/counts", schema, "hour_no")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = interval_start("ts", self.slide_ms).alias("slot_ms")
@@ -58,28 +49,27 @@ class MostActiveJob(FirstDeliveryJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         starts = F.array(*[F.col("slot_ms") - back * self.slide_ms for back in range(self.slides_per_window)])
-        entries = batch.select("symbol", F.explode(starts).alias("window_ms"), F.lit(1).alias("tick_count"))
-        entries = entries.withColumn("window_date", utc_date("window_ms"))
-        days = self.counts.days_of(entries)
-        stored = self.counts.read(batch_id - 1, days)
-        windows = entries.unionByName(stored).groupBy("window_date", "window_ms", "symbol")
-        self.counts.write(windows.agg(F.sum("tick_count").alias("tick_count")), batch_id)
-
-        ranking = Window.partitionBy("window_ms").orderBy(F.desc("tick_count"), "symbol")
-        ranked = self.counts.read(batch_id, days).withColumn("place", F.row_number().over(ranking))
-        self.leaders.write(ranked.where(F.col("place") <= self.places), batch_id)
+        entries = batch.select("symbol", F.explode(starts).alias("window_ms"))
+        counted = entries.groupBy("window_ms", "symbol").agg(F.count("*").alias("tick_count"))
+        self.counts.merge(counted.withColumn("hour_no", interval_number("window_ms", HOUR_MS)), batch_id, _add_and_rank)
 
     def leaderboard(self) -> DataFrame:
         """`window_start`, `place`, `symbol` and `tick_count` of every window so far."""
         start = F.timestamp_millis("window_ms").alias("window_start")
-        return self.leaders.read().select(start, "place", "symbol", "tick_count")
+        return self.counts.read().where(F.col("place") <= self.places).select(start, "place", "symbol", "tick_count")
+
+
+def _add_and_rank(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    windows = counted.unionByName(stored.drop("place")).groupBy("hour_no", "window_ms", "symbol")
+    ranking = Window.partitionBy("window_ms").orderBy(F.desc("tick_count"), "symbol")
+    return windows.agg(F.sum("tick_count").alias("tick_count")).withColumn("place", F.row_number().over(ranking))
 
 
 class BurstsJob(FirstDeliveryJob):
     """Groups each symbol's trades into bursts, which end at a silence of more than `gap_ms`.
 
     Spark's session windows need a limit on lateness, or else rewrite all their output with every
-    batch. Here bursts are stored by day, cut at midnight, and a batch rewrites only its own days.
+    batch. Here bursts are stored by hour, cut where it ends, and a batch rewrites only its own hours.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = 30 * SECOND_MS):
@@ -87,17 +77,17 @@ class BurstsJob(FirstDeliveryJob):
         self.gap_ms = gap_ms
         schema = (
             "symbol string, first_ts bigint, last_ts bigint, tick_count bigint, volume double, high double, "
-            "low double, day_no bigint"
+            "low double, hour_no bigint"
         )
-        self.table = VersionedTable(spark, f"{folder}/bursts", schema, "day_no")
+        self.table = VersionedTable(spark, f"{folder}/bursts", schema, "hour_no")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return real_trades(stream, arrival_date(), dated=False)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Ticks in an interval one gap long share a burst, which bounds the pieces of a symbol's day.
-        day, cell = interval_number("ts", DAY_MS), interval_number("ts", self.gap_ms)
-        pieces = batch.groupBy("symbol", day.alias("day_no"), cell.alias("cell")).agg(
+        # Ticks in an interval one gap long share a burst, which bounds the pieces of a symbol's hour.
+        hour, cell = interval_number("ts", HOUR_MS), interval_number("ts", self.gap_ms)
+        pieces = batch.groupBy("symbol", hour.alias("hour_no"), cell.alias("cell")).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("tick_count"),
@@ -105,16 +95,15 @@ class BurstsJob(FirstDeliveryJob):
             F.max("price").alias("high"),
             F.min("price").alias("low"),
         )
-        self.table.merge(
-            pieces.drop("cell"), batch_id, lambda stored, new: self._join(new.unionByName(stored), "symbol", "day_no")
-        )
+        keys = ("symbol", "hour_no")
+        self.table.merge(pieces.drop("cell"), batch_id, lambda stored, new: self._join(new.unionByName(stored), *keys))
 
     def bursts(self) -> DataFrame:
-        """Every burst so far, with those that cross midnight made whole."""
-        pieces = self.table.read().drop("day_no")
-        starts, ends = (F.pmod(name, F.lit(DAY_MS)) for name in ("first_ts", "last_ts"))
-        near_midnight = (starts <= self.gap_ms) | (ends >= DAY_MS - self.gap_ms)
-        return pieces.where(~near_midnight).unionByName(self._join(pieces.where(near_midnight), "symbol"))
+        """Every burst so far, with those that run on into another hour made whole."""
+        pieces = self.table.read().drop("hour_no")
+        starts, ends = (F.pmod(name, F.lit(HOUR_MS)) for name in ("first_ts", "last_ts"))
+        near_cut = (starts <= self.gap_ms) | (ends >= HOUR_MS - self.gap_ms)
+        return pieces.where(~near_cut).unionByName(self._join(pieces.where(near_cut), "symbol"))
 
     def _join(self, pieces: DataFrame, *keys: str) -> DataFrame:
         """Merge the pieces of each key that overlap or lie within the gap of one another."""

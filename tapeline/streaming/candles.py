@@ -2,52 +2,75 @@
 
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.analytics.bars import candle
-from tapeline.functions.times import DAY_MS, LATEST_MS, MINUTE_MS
-from tapeline.operators.cleaning import is_real_trade, real_trades
-from tapeline.sources.stored import AppendLog
-from tapeline.streaming.timely import TimelyTicksJob
+from tapeline.functions.times import MINUTE_MS, arrival_date, interval_start
+from tapeline.operators.cleaning import is_real_trade
+from tapeline.schemas import TRADE_ORDER
+from tapeline.session import cached
+from tapeline.sources.stored import AppendLog, VersionedTable
+from tapeline.streaming.job import FirstDeliveryJob
+from tapeline.streaming.timely import Gate
 
+_CANDLE = "open_price double, high double, low double, close_price double, volume double, tick_count bigint"
+_PLACE = "struct<ts: bigint, msg_seq: bigint, pos: int>"
 
-class MinuteBarsJob(TimelyTicksJob):
-    """Emits a minute's candles once the watermark has passed it, and releases its state."""
 
-    output_name = "bars"
-    output_schema = (
-        "symbol string, minute_start timestamp, open_price double, high double, low double, close_price double, "
-        "volume double, tick_count bigint"
-    )
-    tolerance_ms = 2 * MINUTE_MS
+class MinuteBarsJob(FirstDeliveryJob):
+    """Appends a minute's candles to `output` once the clock is more than two minutes past its end.
+
+    Ticks further than that from the clock are set aside by `gate`. All that one batch hands to the next is
+    `open_bars`: one partial candle for each symbol and unfinished minute.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._end_of_feed = AppendLog(spark, f"{folder}/end_of_feed", "ts bigint")
-
-    def is_usable(self) -> Column:
-        return is_real_trade()
+        self.gate = Gate(spark, folder, 2 * MINUTE_MS)
+        self.output = AppendLog(spark, f"{folder}/bars", f"symbol string, minute_start timestamp, {_CANDLE}")
+        partial = f"symbol string, minute_ms bigint, {_CANDLE}, first_tick {_PLACE}, last_tick {_PLACE}"
+        self.open_bars = VersionedTable(spark, f"{folder}/open_bars", partial)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        ticks = real_trades(self.timely(stream)).unionByName(self._end_of_feed.follow(), allowMissingColumns=True)
-        # A set per message drops the copies. Unlike `dropDuplicates`, it collapses a mass of them before
-        # the shuffle, and it needs one state row per message rather than per tick.
-        return (
-            self.with_watermark(ticks)
-            .groupBy("msg_seq", "symbol", F.window("event_time", "1 minute"))
-            .agg(F.collect_set(F.struct("pos", "price", "volume", "ts")).alias("ticks"))
-            .select("msg_seq", "symbol", "window", F.inline("ticks"))
-            .groupBy("symbol", "window")
-            .agg(*candle())
-            .withColumn("minute_start", F.col("window.start"))
-            .drop("window")
+        return stream.where(is_real_trade()).select("*", arrival_date())
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.gate.divert(batch, batch_id)
+        earliest_to_come = F.unix_millis(F.max("received_at")) - self.gate.tolerance_ms
+        horizon = self.gate.advance(batch_id, batch.agg(interval_start(earliest_to_come, MINUTE_MS)).first()[0])
+
+        place = F.struct(*TRADE_ORDER)
+        new_parts = (
+            batch.where(self.gate.admits(batch_id))
+            .groupBy(interval_start("ts", MINUTE_MS).alias("minute_ms"), "symbol")
+            .agg(*candle(), F.min(place).alias("first_tick"), F.max(place).alias("last_tick"))
         )
+        with cached(_joined(new_parts.unionByName(self._open_after(batch_id - 1)))) as bars:
+            self._publish(bars.where(F.col("minute_ms") < horizon), batch_id)
+            self.open_bars.write(bars.where(F.col("minute_ms") >= horizon), batch_id)
 
     def end_feed(self) -> Self:
-        """Declare that the next micro-batch is the last, so that the open minutes are closed after it.
-
-        A marker beyond the calendar moves the watermark past every real minute. Its own never closes.
-        """
-        self._end_of_feed.append(self.spark.range(1).select(F.lit(LATEST_MS + DAY_MS).alias("ts")), 0)
+        """After the last run, close the open minutes for good. Any tick that still comes is set aside."""
+        batch_id = self.finished_batches()
+        self.gate.close(batch_id)
+        self._publish(self._open_after(batch_id - 1), batch_id)
         return self
+
+    def _open_after(self, batch_id: int) -> DataFrame:
+        # A batch that leaves no open bar writes no version, so an older one may show.
+        return self.open_bars.read(batch_id).where(F.col("minute_ms") >= self.gate.horizon(batch_id))
+
+    def _publish(self, bars: DataFrame, batch_id: int) -> None:
+        self.output.append(bars.withColumn("minute_start", F.timestamp_millis("minute_ms")), batch_id)
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """One candle per symbol and minute from parts whose ticks may interleave."""
+    return parts.groupBy("minute_ms", "symbol").agg(
+        F.min_by("open_price", "first_tick").alias("open_price"),
+        F.max_by("close_price", "last_tick").alias("close_price"),
+        *[F.min(name).alias(name) for name in ("low", "first_tick")],
+        *[F.max(name).alias(name) for name in ("high", "last_tick")],
+        *[F.sum(name).alias(name) for name in ("volume", "tick_count")],
+    )

@@ -1,53 +1,70 @@
 """Keep-latest deduplication as jobs of their own: one that never forgets, and one that can run for ever."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import DAY_MS
-from tapeline.operators.cleaning import has_values, with_trade_date
-from tapeline.operators.dedup import changed_winners, keep_latest
+from tapeline.functions.times import DAY_MS, interval_start
+from tapeline.operators.cleaning import drop_incomplete, with_trade_date
+from tapeline.operators.dedup import keep_latest
 from tapeline.operators.messages import flatten_ticks
-from tapeline.schemas import TICK_SCHEMA, TRADE_KEY, TRADE_ORDER
-from tapeline.streaming.job import EmittingJob
-from tapeline.streaming.timely import TimelyTicksJob
+from tapeline.schemas import TICK_SCHEMA, TRADE_KEY
+from tapeline.sources.stored import AppendLog
+from tapeline.streaming.timely import Gate
+from tapeline.streaming.winners import WinnersJob
 
+# One tick may be a day ahead of the clock and the next a day behind, so this many days before the newest are open.
+_OPEN_DAYS = 2
 
-class LatestTicksJob(EmittingJob):
+
+class LatestTicksJob(WinnersJob):
     """Emits each tick of a message stream that becomes the latest of its trade.
 
     No key expires, so no tick is too late. A null symbol, price or volume is a key like any other.
     """
 
-    output_mode = "update"
-    output_name = "changes"
-    output_schema = f"msg_seq bigint, pos int, {TICK_SCHEMA}"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.changelog = AppendLog(spark, f"{folder}/changes", f"msg_seq bigint, pos int, {TICK_SCHEMA}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return changed_winners(flatten_ticks(stream))
+    def ticks_of(self, stream: DataFrame) -> DataFrame:
+        return flatten_ticks(stream)
 
     def winners(self) -> DataFrame:
         """The latest tick of every trade so far."""
-        return keep_latest(self.output.read())
+        return keep_latest(self.changelog.read())
 
 
-class DailyLatestTicksJob(TimelyTicksJob):
+class DailyLatestTicksJob(WinnersJob):
     """Emits each tick that becomes the latest of its trade within its UTC day.
 
-    Ticks more than a day from the clock are set aside, so the keys of old days can be released.
+    Ticks more than a day from the clock are set aside by `gate`, so a watermark can release the keys of old days.
     """
 
-    output_mode = "update"
-    output_name = "changes"
-    output_schema = "trade_date date, symbol string, price double, volume double, ts bigint, msg_seq bigint, pos int"
-    tolerance_ms = DAY_MS
+    key = (*TRADE_KEY, "trade_date")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = "trade_date date, symbol string, price double, volume double, ts bigint, msg_seq bigint, pos int"
+        self.changelog = AppendLog(spark, f"{folder}/changes", schema)
+        self.gate = Gate(spark, folder, DAY_MS)
 
-    def is_usable(self) -> Column:
-        return has_values(*TRADE_KEY)
+    def ticks_of(self, stream: DataFrame) -> DataFrame:
+        return with_trade_date(drop_incomplete(stream))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        ticks = self.with_watermark(self.timely(stream).select(*TRADE_KEY, *TRADE_ORDER))
-        return with_trade_date(changed_winners(ticks, period=F.window("event_time", "1 day")))
+    def contenders(self, ticks: DataFrame) -> DataFrame:
+        return ticks.where(self.gate.is_timely())
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        ticks = self.arrivals(batch)
+        self.gate.divert(ticks, batch_id)
+        oldest_open_day = F.max(interval_start("ts", DAY_MS)) - _OPEN_DAYS * DAY_MS
+        self.gate.advance(batch_id, self.contenders(ticks).agg(oldest_open_day).first()[0])
+        self.changelog.append(self.new_winners(batch).where(self.gate.admits(batch_id)), batch_id)
 
     def winners(self) -> DataFrame:
         """The latest tick of every trade and day so far."""
-        return keep_latest(self.output.read(), [*TRADE_KEY, "trade_date"])
+        return keep_latest(self.changelog.read(), self.key)
+
+    def _by_key(self, keys: DataFrame) -> GroupedData:
+        timed = keys.withColumn("day_start", F.timestamp_millis(F.unix_date("trade_date").cast("bigint") * DAY_MS))
+        return timed.withWatermark("day_start", f"{_OPEN_DAYS + 1} days").groupBy(*self.key, "day_start")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tapeline.jobs.stat_store import StatisticsStore
 from tapeline.operators.messages import ACCEPTED, NO_DATA, PING, message_peaks, screen_frames
+from tapeline.operators.ordered import sorted_and_numbered
 from tapeline.operators.statistics import daily_range, widen_ranges
 from tapeline.schemas import TABLES
+from tapeline.sources.notes import BatchNotes
 from tapeline.sources.stored import AppendLog
 from tapeline.streaming.job import StreamJob
 
@@ -17,7 +19,7 @@ REJECTED_SCHEMA = "msg_seq bigint, received_at timestamp, verdict string, payloa
 class ForwardJob(StreamJob):
     """Passes every typed frame but heartbeats to `topic`, unchanged, and logs faulty ones in `rejected`.
 
-    A record's offset and time are its frame's number and arrival, so that a replay gives the same topic.
+    Offsets count up without gaps, within a batch by frame number. A record's time is its frame's arrival.
     """
 
     published_verdicts = (ACCEPTED, NO_DATA)
@@ -26,6 +28,7 @@ class ForwardJob(StreamJob):
         super().__init__(spark, folder)
         self.topic = AppendLog(spark, f"{folder}/raw_topic", RAW_TOPIC_SCHEMA)
         self.rejected = AppendLog(spark, f"{folder}/rejected", REJECTED_SCHEMA)
+        self._next_offsets = BatchNotes(spark, f"{folder}/_next_offset")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return screen_frames(stream)
@@ -33,9 +36,17 @@ class ForwardJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         verdict = F.col("verdict")
         self.rejected.append(batch.where(~verdict.isin(PING, *self.published_verdicts)), batch_id)
-        published = batch.where(verdict.isin(*self.published_verdicts))
-        place = {"partition_no": F.lit(0).cast("bigint"), "record_offset": F.col("msg_seq")}
-        self.topic.append(published.withColumns({**place, "appended_at": F.col("received_at")}), batch_id)
+        published = batch.where(verdict.isin(*self.published_verdicts)).select(
+            "msg_seq",
+            F.lit(0).cast("bigint").alias("partition_no"),
+            F.col("received_at").alias("appended_at"),
+            "payload",
+            "trade_type",
+        )
+        first = self._next_offsets.latest(batch_id - 1)[1] or 0
+        with sorted_and_numbered(published, "msg_seq", "record_offset", first) as (records, next_offset):
+            self.topic.append_in_order(records, batch_id)
+        self._next_offsets.write(batch_id, next_offset)
 
     def records(self) -> DataFrame:
         """The raw topic as a stream, for the next job."""

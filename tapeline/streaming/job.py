@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.schemas import ARRIVAL, identity_schema
 from tapeline.session import cached, is_local, session_settings
-from tapeline.sources.stored import AppendLog
+from tapeline.sources import files
+from tapeline.sources.stored import DistinctLog
 
 logger = logging.getLogger(__name__)
 
@@ -86,6 +87,11 @@ class StreamJob(ABC):
         self.start(stream, every).awaitTermination()
         return self
 
+    def finished_batches(self) -> int:
+        """How many micro-batches the job has completed, over all its runs."""
+        names = files.names_in(self.spark, f"{self.folder}/_checkpoint/commits")
+        return max((int(name) for name in names if name.isdigit()), default=-1) + 1
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         with session_settings(batch.sparkSession, BATCH_SETTINGS):
@@ -103,7 +109,7 @@ class FirstDeliveryJob(StreamJob):
     """A job whose batches hold each row only the first time that it is delivered, however late a copy comes.
 
     Spark's own deduplication would keep every row's `identity` in its state store for ever. Here they
-    go to a Parquet ledger by `arrival_date`, of which a batch reads only the range that it overlaps.
+    go to a Parquet ledger by `arrival_date`, of which a batch opens only the parts that it overlaps.
     The streaming plan must be stateless and yield that column.
     """
 
@@ -112,31 +118,10 @@ class FirstDeliveryJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{identity_schema(self.identity)}, arrival_date date"
-        self._ledger = AppendLog(spark, f"{folder}/delivered", schema, "arrival_date", rebalance=False)
+        self._ledger = DistinctLog(spark, f"{folder}/delivered", schema, "arrival_date", self.identity, rebalance=False)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._ledger.unseen(batch.distinct(), self.identity, batch_id) as fresh, cached(fresh):
+        with self._ledger.unseen(batch.distinct(), batch_id) as fresh, cached(fresh):
             self.write_batch(fresh.drop("arrival_date"), batch_id)
             # This comes last, as a write to the ledger drops any cache that was built from it.
             self._ledger.append(fresh, batch_id)
-
-
-class EmittingJob(StreamJob):
-    """A job that only appends its plan's output to the log `output`, and so has no need to cache a batch."""
-
-    output_name: str
-    output_schema: str
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.output = AppendLog(spark, f"{folder}/{self.output_name}", self.output_schema)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.append(batch, batch_id)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output.is_final(batch_id):
-            # Only the rows were stored before the failure. The batch must still run for its state.
-            batch.count()
-        else:
-            self.write_batch(batch, batch_id)

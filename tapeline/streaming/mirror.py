@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.sources import kafka
+from tapeline.sources.kafka import Topic
 from tapeline.streaming.job import StreamJob
 
 
 class KafkaMirrorJob(StreamJob):
-    """Sends each micro-batch of raw or processed records to `uri`. A retried batch is sent again."""
+    """Sends each micro-batch of raw or processed records to `topic`. A retried batch is sent again."""
 
-    def __init__(self, spark: SparkSession, folder: str, uri: str):
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic):
         super().__init__(spark, folder)
-        self.uri = uri
+        self.topic = topic
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        kafka.send(batch, self.uri)
+        self.topic.send(batch)

@@ -11,7 +11,8 @@ from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.operators.messages import flatten_ticks
 from tapeline.operators.statistics import positive_closes, trade_dates, writes_for, writes_of
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY
-from tapeline.sources.stored import AppendLog
+from tapeline.session import cached
+from tapeline.sources.stored import AppendLog, VersionedTable
 from tapeline.streaming.job import FirstDeliveryJob, StreamJob
 
 
@@ -52,6 +53,9 @@ class MoveAlertsJob(StreamJob):
             "previous_close double, change_percentage double"
         )
         self.alerts = AppendLog(spark, f"{folder}/alerts", schema)
+        # At most two rows per symbol and day, however many batches the day has had.
+        sent = "trade_date date, symbol string, direction string"
+        self._sent = VersionedTable(spark, f"{folder}/sent", sent, "trade_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_trade_date(real_trades(stream).drop("volume"))
@@ -59,7 +63,8 @@ class MoveAlertsJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         change = F.col("change_percentage")
         key = ["trade_date", "symbol", "direction"]
-        closes = positive_closes(writes_for(self.write_log(), trade_dates(batch)))
+        days = trade_dates(batch)
+        closes = positive_closes(writes_for(self.write_log(), days))
         first_moves = (
             with_price_changes(lookup(batch, broadcast_if_small(closes), SYMBOL_DAY))
             .where(F.abs(change) >= self.percent)
@@ -67,4 +72,7 @@ class MoveAlertsJob(StreamJob):
             .groupBy(*key)
             .agg(F.min(F.struct(*ARRIVAL, "ts", "price", "previous_close", change)).alias("first"))
         )
-        self.alerts.append_new(first_moves.select(*key, "first.*"), key, batch_id)
+        unsent = first_moves.select(*key, "first.*").join(self._sent.read(batch_id - 1, days), key, "left_anti")
+        with cached(unsent):
+            self.alerts.append(unsent, batch_id)
+            self._sent.merge(unsent, batch_id, lambda sent, new: sent.unionByName(new.select(*key)))

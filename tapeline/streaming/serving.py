@@ -1,35 +1,48 @@
 """From the processed topic to the table that charts read."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators.changelog import serving_rows
 from tapeline.operators.sql_access import price_series
 from tapeline.schemas import ENRICHED_SCHEMA, identity_schema
-from tapeline.sources.stored import AppendLog
+from tapeline.sources.compaction import CompactingLog
 from tapeline.streaming.job import StreamJob
 
 
 class ServingJob(StreamJob):
     """Loads every write of the processed topic, once, into the table `trade`, stored by trade date.
 
-    `identity` names the columns that tell records apart. Redelivered records are recognised in the
-    table itself, so the job needs no state and no limit on lateness. Files are sorted by symbol and
-    time, which lets a chart skip most of them.
+    `identity` names the columns that tell records apart, a sequence number first. Redelivered records are recognised
+    in the table itself, so the job needs no state and no limit on lateness. `ts` is stored as it was sent, and
+    `event_time` is read from it in `time_unit`. Files are sorted by symbol and time, and `table.compact()` clusters
+    whole days so, which lets a chart skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, identity: Sequence[str] = ("record_seq",)):
+    def __init__(
+        self, spark: SparkSession, folder: str, identity: Sequence[str] = ("record_seq",), time_unit: str = "millis"
+    ):
         super().__init__(spark, folder)
-        self.identity = identity
+        self.identity, self.time_unit = identity, time_unit
         schema = f"{identity_schema(identity)}, {ENRICHED_SCHEMA}, event_time timestamp, trade_date date"
-        self.table = AppendLog(spark, f"{folder}/trade", schema, "trade_date", sort_by=["symbol", "ts"])
+        producer = "partition_no" if "partition_no" in identity else None
+        self.table = CompactingLog(
+            spark, f"{folder}/trade", schema, "trade_date", identity, producer, sort_by=["symbol", "ts"]
+        )
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The job of a folder that has been loaded, with the identity that its files have."""
+        stored = spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/trade").columns
+        return cls(spark, folder, stored[: stored.index("symbol")])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return serving_rows(stream, self.identity)
+        return serving_rows(stream, self.identity, self.time_unit)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append_new(batch.distinct(), self.identity, batch_id)
+        self.table.append_new(batch.distinct(), batch_id)
 
     def chart(self, symbol: str) -> DataFrame:
         """Offer the table as the view `trade`, and return one symbol's prices over time."""

@@ -1,8 +1,11 @@
 """The jobs wired together, from feed frames and quotes to the serving table."""
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.schemas import ARRIVAL
 from tapeline.streaming.ingest import IngestJob, QuoteLoadJob
@@ -25,24 +28,42 @@ def run_chain(frames: DataFrame, responses: DataFrame, folder: str) -> ServingJo
     return ServingJob(spark, f"{folder}/serving", ARRIVAL).run(processed_records(spark, transform.folder))
 
 
-def run_side_by_side(frames: DataFrame, responses: DataFrame, folder: str, every: str | None = None) -> TransformJob:
-    """Run ingest, quote loading and the main job at once, on the streams `frames` and `responses`.
+class Services(NamedTuple):
+    """The main job, and the running queries of quote loading, ingest and that job."""
+
+    transform: TransformJob
+    queries: list[StreamingQuery]
+
+    def catch_up(self) -> None:
+        """Wait until all that has landed has gone through."""
+        for query in self.queries:
+            query.processAllAvailable()
+
 
-    They share one statistics store, and each micro-batch of the main job sees it as it is then. With
-    `every`, they run until stopped or until one fails; without, until the input at hand has gone through.
+@contextmanager
+def running_services(
+    frames: DataFrame, responses: DataFrame, folder: str, every: str | None = None
+) -> Iterator[Services]:
+    """Run ingest, quote loading and the main job on the streams `frames` and `responses`, for a `with` block.
+
+    They share one statistics store, and each micro-batch of the main job sees it as it is then.
     """
     spark = frames.sparkSession
     ingest = IngestJob(spark, f"{folder}/ingest")
     quotes = QuoteLoadJob(spark, f"{folder}/quotes", ingest.store)
-    transform = TransformJob(spark, f"{folder}/transform", ingest.store.daily)
+    services = Services(TransformJob(spark, f"{folder}/transform", ingest.store.daily), [])
     with ExitStack() as running:
-        queries = []
-        for job, stream in ((quotes, responses), (ingest, frames), (transform, ingest.records())):
-            queries.append(job.start(stream, every or "0 seconds"))
-            running.callback(queries[-1].stop)
+        for job, stream in ((quotes, responses), (ingest, frames), (services.transform, ingest.records())):
+            services.queries.append(job.start(stream, every or "0 seconds"))
+            running.callback(services.queries[-1].stop)
+        yield services
+
+
+def run_side_by_side(frames: DataFrame, responses: DataFrame, folder: str, every: str | None = None) -> TransformJob:
+    """Run the `running_services`: with `every` until stopped or until one fails, and else until they have caught up."""
+    with running_services(frames, responses, folder, every) as services:
         if every:
-            await_all(queries)
+            await_all(services.queries)
         else:
-            for query in queries:
-                query.processAllAvailable()
-    return transform
+            services.catch_up()
+    return services.transform

@@ -1,59 +1,52 @@
-"""Jobs that bound their state by setting aside the ticks that are far from the clock."""
+"""Bounding a job's state by setting aside the ticks that are far from the clock."""
 
-import logging
-from abc import abstractmethod
-from typing import Self
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import SECOND_MS, near_clock
+from tapeline.functions.times import EARLIEST_MS, LATEST_MS, near_clock
 from tapeline.schemas import TABLES
-from tapeline.streaming.job import EmittingJob, await_all, start_query
-
-logger = logging.getLogger(__name__)
+from tapeline.sources.notes import BatchNotes
+from tapeline.sources.stored import AppendLog
 
 
-class TimelyTicksJob(EmittingJob):
-    """Handles the ticks within `tolerance_ms` of their arrival, and diverts the others to `set_aside`.
+class Gate:
+    """Admits ticks within `tolerance_ms` of their arrival whose period is open, and logs the others in `set_aside`.
 
-    Whether a tick is diverted depends on the tick alone, never on how the stream is batched. Ticks
-    must come in order of arrival. A later one can then be behind the newest time seen by at most
-    twice the tolerance, and the watermark waits that long, so it never drops a tick.
+    The job moves the horizon, the time before which all periods are closed, only so far that no tick arriving in
+    order can fall behind it. Which ticks are set aside then does not depend on the batches. One that lands out of
+    order, behind the horizon, is set aside too.
     """
 
-    tolerance_ms: int
-
-    @abstractmethod
-    def is_usable(self) -> Column:
-        """Which ticks the job wants at all. The rest are neither handled nor set aside."""
-
-    def timely(self, ticks: DataFrame) -> DataFrame:
-        """The usable ticks that are near the clock."""
-        return ticks.where(self.is_usable() & self._is_timely())
-
-    def with_watermark(self, ticks: DataFrame) -> DataFrame:
-        """Add `event_time` and declare how long the job waits on it."""
-        timed = ticks.withColumn("event_time", F.timestamp_millis("ts"))
-        return timed.withWatermark("event_time", f"{2 * self.tolerance_ms + SECOND_MS} milliseconds")
-
-    def run(self, stream: DataFrame, every: str | None = None) -> Self:
-        """Run the job and its side output together."""
-        diverted = stream.where(self.is_usable() & ~self._is_timely())
-        writer = diverted.writeStream.format("parquet").option("path", f"{self.folder}/set_aside")
-        side = start_query(self.spark, writer, f"{self.folder}/_set_aside_checkpoint", every)
-        try:
-            main = self.start(stream, every)
-            await_all([main, side])
-        finally:
-            side.stop()
-        if any(step.numRowsDroppedByWatermark for batch in main.recentProgress for step in batch.stateOperators):
-            logger.warning("%s left out ticks that landed out of order, after their period had closed", self.folder)
-        return self
-
-    def set_aside(self) -> DataFrame:
-        """The ticks diverted so far."""
-        return self.spark.read.schema(TABLES["ticks"]).parquet(f"{self.folder}/set_aside")
-
-    def _is_timely(self) -> Column:
+    def __init__(self, spark: SparkSession, folder: str, tolerance_ms: int):
+        self.tolerance_ms = tolerance_ms
+        self.set_aside = AppendLog(spark, f"{folder}/set_aside", TABLES["ticks"])
+        self._horizons = BatchNotes(spark, f"{folder}/_horizon")
+
+    def is_timely(self) -> Column:
+        """Whether a tick is near the clock."""
         return near_clock("ts", "received_at", self.tolerance_ms)
+
+    def admits(self, batch_id: int) -> Column:
+        """Whether a tick counts if it comes in this batch."""
+        is_open = F.lit(self.horizon(batch_id) <= LATEST_MS)
+        return is_open & self.is_timely() & (F.col("ts") >= self.horizon(batch_id - 1))
+
+    def divert(self, ticks: DataFrame, batch_id: int) -> None:
+        """Store the ticks of a batch that are not admitted."""
+        self.set_aside.append(ticks.where(~self.admits(batch_id)), batch_id)
+
+    def horizon(self, batch_id: int) -> int:
+        """The horizon after a batch, in epoch milliseconds."""
+        _, horizon = self._horizons.latest(batch_id)
+        return EARLIEST_MS if horizon is None else horizon
+
+    def advance(self, batch_id: int, reached_ms: int | None) -> int:
+        """Fix and return the horizon after a batch. It never goes back."""
+        before = self.horizon(batch_id - 1)
+        self._horizons.write(batch_id, before if reached_ms is None else max(before, reached_ms))
+        return self.horizon(batch_id)
+
+    def close(self, batch_id: int) -> None:
+        """Admit nothing from a batch on that has not begun."""
+        if self.advance(batch_id, LATEST_MS + 1) <= LATEST_MS:
+            raise RuntimeError(f"Batch {batch_id} was interrupted. Run the job again before closing it.")

@@ -2,46 +2,46 @@
 
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.prices import message_peak
 from tapeline.functions.strict_json import encode_json
 from tapeline.functions.times import utc_date_of
 from tapeline.jobs.stat_store import RANGE_SCHEMA, StatisticsSource
 from tapeline.operators.changelog import encode_records
-from tapeline.operators.cleaning import drop_incomplete
-from tapeline.operators.dedup import changed_winners, is_newer, keep_latest, winner_history
+from tapeline.operators.cleaning import drop_incomplete, has_values
+from tapeline.operators.dedup import keep_latest
 from tapeline.operators.enrichment import as_published, fill_missing, with_statistics
-from tapeline.operators.joins import lookup
-from tapeline.operators.messages import decode_messages, flatten_ticks, message_peaks
+from tapeline.operators.messages import decode_messages, flatten_ticks
 from tapeline.operators.statistics import continue_ranges, daily_range, trade_dates, widen_ranges, with_peak_range
-from tapeline.schemas import ARRIVAL, ENRICHED_COLUMNS, ENRICHED_SCHEMA, TICK_COLUMNS, TICK_SCHEMA, TRADE_KEY
+from tapeline.schemas import (
+    ARRIVAL,
+    ENRICHED_COLUMNS,
+    ENRICHED_SCHEMA,
+    SYMBOL_DAY,
+    TICK_COLUMNS,
+    TICK_SCHEMA,
+    TRADE_KEY,
+)
 from tapeline.session import cached
 from tapeline.sources.stored import AppendLog, VersionedTable
-from tapeline.streaming.job import StreamJob, start_query
+from tapeline.streaming.job import start_query
+from tapeline.streaming.winners import WinnersJob
 
 # Consumers read the JSON key and payload. The typed copy spares the jobs from parsing their own history.
 PROCESSED_TOPIC_SCHEMA = f"msg_seq bigint, pos int, record_key string, payload string, {ENRICHED_SCHEMA}"
 
 
-def processed_records(spark: SparkSession, folder: str) -> DataFrame:
+def processed_records(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The records that a transform job publishes in its folder, as a stream for the next job."""
-    return _processed_topic(spark, folder).follow().drop(*ENRICHED_COLUMNS)
+    return _processed_topic(spark, folder).follow(files_per_batch).drop(*ENRICHED_COLUMNS)
 
 
 def _processed_topic(spark: SparkSession, folder: str) -> AppendLog:
     return AppendLog(spark, f"{folder}/processed_topic", PROCESSED_TOPIC_SCHEMA)
 
 
-def _complete_ticks(messages: DataFrame) -> DataFrame:
-    """The ticks of decoded records that have a key, dated by the day on which the topic took them."""
-    return drop_incomplete(flatten_ticks(messages, _topic_date()))
-
-
-def _topic_date() -> Column:
-    return utc_date_of("appended_at").alias("trade_date")
-
-
 class FlattenJob:
     """Turns each raw message into five-column ticks, appended to `ticks` as unkeyed JSON records."""
 
@@ -65,13 +65,33 @@ class FlattenJob:
         return self.spark.read.schema(TICK_SCHEMA).json(f"{self.folder}/ticks")
 
 
-class _PublishingJob(StreamJob):
-    """A job whose output is the processed topic: enriched trades as JSON records keyed by symbol."""
+class TransformJob(WinnersJob):
+    """The main job: decode, flatten, keep the latest tick per trade, attach statistics and publish.
+
+    Every new winner goes to the processed topic, however late it is, as a JSON record keyed by its symbol. Its
+    statistics are those of the day on which the raw topic took it, as they stand when its micro-batch runs.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, statistics: StatisticsSource):
         super().__init__(spark, folder)
         self.statistics = statistics
-        self.topic = _processed_topic(spark, folder)
+        self.topic = self.changelog = _processed_topic(spark, folder)
+
+    def ticks_of(self, stream: DataFrame) -> DataFrame:
+        day, peak = utc_date_of("appended_at").alias("trade_date"), message_peak(F.col("trades")).alias("peak")
+        ticks = flatten_ticks(decode_messages(stream), day, peak)
+        # Both uses of the ticks share this exchange, so that the JSON is decoded only once.
+        return ticks.repartition(*ticks.columns)
+
+    def contenders(self, ticks: DataFrame) -> DataFrame:
+        # On the stream, a filter would be pushed below the shared exchange. Looking up a few more keys does no harm.
+        return ticks if ticks.isStreaming else drop_incomplete(ticks).drop("peak")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self.statistics(trade_dates(batch))) as statistics:
+            enriched = self._enrich(batch, statistics, batch_id)
+            with cached(as_published(enriched, *ARRIVAL, "is_update")) as trades:
+                self._publish(trades, batch_id)
 
     def published(self) -> DataFrame:
         """Every trade published so far, with `msg_seq` and `pos`."""
@@ -81,26 +101,13 @@ class _PublishingJob(StreamJob):
         """The current winner of each symbol, price and volume."""
         return keep_latest(self.published())
 
+    def _enrich(self, batch: DataFrame, statistics: DataFrame, batch_id: int) -> DataFrame:
+        return with_statistics(self.new_winners(batch), statistics)
+
     def _publish(self, trades: DataFrame, batch_id: int) -> None:
         # Range partitioning keeps each symbol in arrival order from file to file, yet splits a hot one.
         ordered = trades.repartitionByRange("symbol", *ARRIVAL).sortWithinPartitions("symbol", *ARRIVAL)
-        self.topic.append(encode_records(ordered), batch_id)
-
-
-class TransformJob(_PublishingJob):
-    """The main job: decode, flatten, keep the latest tick per trade, attach statistics and publish.
-
-    A micro-batch publishes the ticks that it leaves as new winners, however late they are.
-    """
-
-    output_mode = "update"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return changed_winners(_complete_ticks(decode_messages(stream)))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = with_statistics(batch, self.statistics(trade_dates(batch)))
-        self._publish(as_published(enriched, *ARRIVAL, "is_update"), batch_id)
+        self.topic.append_in_order(encode_records(ordered), batch_id)
 
 
 class PriceBoardJob(TransformJob):
@@ -112,17 +119,16 @@ class PriceBoardJob(TransformJob):
         self.board = VersionedTable(spark, f"{folder}/board", schema)
 
     def _publish(self, trades: DataFrame, batch_id: int) -> None:
-        with cached(trades):
-            super()._publish(trades, batch_id)
-            stored = self.board.read(batch_id - 1)
-            if batch_id and self._needs_rebuild(stored, trades):
-                candidates = self.winners().withColumn("key_count", F.lit(1))
-            else:
-                new_keys = trades.withColumn("key_count", (~F.col("is_update")).cast("bigint")).drop("is_update")
-                candidates = new_keys.unionByName(stored)
-            last = F.max_by(F.struct(*ENRICHED_COLUMNS, *ARRIVAL), F.struct(*ARRIVAL))
-            board = candidates.groupBy("symbol").agg(last.alias("last"), F.sum("key_count").alias("key_count"))
-            self.board.write(board.select("last.*", "key_count"), batch_id)
+        super()._publish(trades, batch_id)
+        stored = self.board.read(batch_id - 1)
+        if batch_id and self._needs_rebuild(stored, trades):
+            candidates = self.winners().withColumn("key_count", F.lit(1))
+        else:
+            new_keys = trades.withColumn("key_count", (~F.col("is_update")).cast("bigint")).drop("is_update")
+            candidates = new_keys.unionByName(stored)
+        last = F.max_by(F.struct(*ENRICHED_COLUMNS, *ARRIVAL), F.struct(*ARRIVAL))
+        board = candidates.groupBy("symbol").agg(last.alias("last"), F.sum("key_count").alias("key_count"))
+        self.board.write(board.select("last.*", "key_count"), batch_id)
 
     def _needs_rebuild(self, stored: DataFrame, trades: DataFrame) -> bool:
         """Whether only the changelog can tell the board, rather than the stored board and the new winners.
@@ -132,38 +138,23 @@ class PriceBoardJob(TransformJob):
         """
         arrivals = trades.select(*TRADE_KEY, F.struct(*ARRIVAL).alias("new_arrival"))
         unseated = stored.join(arrivals, list(TRADE_KEY)).where(F.col("new_arrival") < F.struct(*ARRIVAL))
-        return not self.board.next_version() or not unseated.isEmpty()
+        return stored.isEmpty() or not unseated.isEmpty()
 
 
-class ReplayJob(_PublishingJob):
-    """The main job as if it handled one message at a time and never lagged.
+class ReplayJob(TransformJob):
+    """The main job as if it never lagged: a trade has the high and low as they stood after its own message.
 
-    Every tick that was its trade's winner on arrival is published, even if its own micro-batch
-    replaces it, with the high and low as they stood after its message. Records must come in
-    `msg_seq` order. Each batch scans the published history, so this suits scheduled runs, whereas
-    `TransformJob` suits short triggers.
+    Records must come in `msg_seq` order. Only the previous close is taken from `statistics`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, statistics: StatisticsSource):
         super().__init__(spark, folder, statistics)
         self.ranges = VersionedTable(spark, f"{folder}/ranges", RANGE_SCHEMA, "trade_date")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_messages(stream).select("msg_seq", "appended_at", "trade_type", "trades", _topic_date())
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days, peaks = trade_dates(batch), message_peaks(batch, "appended_at")
-        earlier = self.ranges.read(batch_id - 1, days)
-        with cached(winner_history(self._beating_history(_complete_ticks(batch)))) as winners:
-            ranged = fill_missing(continue_ranges(with_peak_range(winners, peaks), earlier), "high", "low")
-            enriched = with_statistics(ranged, self.statistics(days).drop("high", "low"))
-            with cached(as_published(enriched, *ARRIVAL)) as trades:
-                self._publish(trades, batch_id)
-        self.ranges.write(widen_ranges(earlier, daily_range(peaks)), batch_id)
-
-    def _beating_history(self, ticks: DataFrame) -> DataFrame:
-        """The ticks that are new to the published history, or newer than its best for their trade."""
-        known = lookup(self.published(), ticks.select(*TRADE_KEY).distinct(), TRADE_KEY, "left_semi")
-        best = known.groupBy(*TRADE_KEY).agg(F.struct(F.max("ts").alias("ts")).alias("best"))
-        wins = F.col("best").isNull() | is_newer(F.col("ts"), F.col("best.ts"))
-        return lookup(ticks, best, TRADE_KEY).where(wins).drop("best")
+    def _enrich(self, batch: DataFrame, statistics: DataFrame, batch_id: int) -> DataFrame:
+        leads = self.arrivals(batch).where((F.col("pos") == 0) & has_values("symbol", "peak"))
+        peaks = leads.select("msg_seq", *SYMBOL_DAY, F.col("peak").alias("price"))
+        earlier = self.ranges.read(batch_id - 1, self.ranges.days_of(self.arrivals(batch)))
+        self.ranges.merge(daily_range(peaks), batch_id, widen_ranges)
+        ranged = continue_ranges(with_peak_range(self.new_winners(batch), peaks), earlier)
+        return with_statistics(fill_missing(ranged, "high", "low"), statistics.drop("high", "low"))
