@@ -129,6 +129,15 @@ class OddMarket:
             body = self.sometimes(2 * mishap, ODD_BODIES, json.dumps({"pc": self.random.randrange(190, 210) / 2}))
             yield seq, run_id, at.date(), self.symbol(), self.sometimes(mishap, [None, 203, 429], 200), body
 
+    def consumer_commits(self):
+        """Groups that restart often and jump ahead, back, or far beyond the topic. Partition 3 has no records."""
+        starts = [5, 2**40, 0, 0]
+        for number, (seq, at, _) in enumerate(self.moments(500)):
+            partition = self.random.randrange(len(starts))
+            offset = starts[partition] + number + self.sometimes(0.2, [-40, 70], 0)
+            group = self.sometimes(0.3, ["Main", "main ", None, "rare"], "main")
+            yield seq, at, group, number // 45, partition, self.sometimes(0.06, [None, -1, 0, 2**62], offset)
+
     def tables(self) -> dict[str, list]:
         non_finite = [*ODD_NUMBERS, float("nan"), float("inf")]
         ticks = [
@@ -150,10 +159,11 @@ class OddMarket:
             "stat_writes": list(self.stat_writes()),
             "quote_responses": list(self.quote_responses()),
             "watchlists": lists,
+            "consumer_commits": self.redelivered(self.consumer_commits()),
         }
 
 
 def write_odd_market(folder: Path, seed: int = 1, in_order: bool = False) -> None:
-    """Write the eight tables. With `in_order`, arrival times never fall as sequence numbers rise."""
+    """Write the nine tables. With `in_order`, arrival times never fall as sequence numbers rise."""
     for table, rows in OddMarket(seed, in_order).tables().items():
         pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")

@@ -1,11 +1,18 @@
 """The command line, with each job reading what another wrote."""
 
+import json
+from datetime import date
+
 import pytest
 
 from tapeline.cli import LIVE_VIEWS, main
 from tapeline.plans.catalog import equivalent_sql
+from tapeline.sources.kafka import BROKER_RECORD
 from tapeline.sources.tables import read_table
-from tests.support import assert_same_rows, data_folder, run_sql
+from tapeline.streaming.serving import ServingJob
+from tests.support import EPOCH, arrow_table, assert_same_rows, data_folder, land, rows_of, run_sql
+
+SECONDS, THEIR_DAY = 1_772_463_600, date(2026, 3, 2)
 
 
 @pytest.fixture
@@ -42,6 +49,7 @@ def test_a_job_can_join_the_topic_at_a_moment(spark, run, tmp_path):
     [
         (["forward --frames @feed_frames"], "raw_topic"),
         (["consume --raw @raw_records --start latest"], "positions"),
+        (["recover --commits @consumer_commits --raw @raw_records"], "replay_topic"),
         (["serve --processed @processed_records"], "trade"),
         (["chain --frames @feed_frames --quotes @quote_responses"], "serving/trade"),
         (["services --frames @feed_frames --quotes @quote_responses"], "transform/processed_topic"),
@@ -72,6 +80,40 @@ def test_captures_round_trip(spark, run, tmp_path):
     run("export-captures --messages @trade_messages --captures +captures")
     run("import-captures --captures +captures --output +out")
     assert not spark.read.parquet(str(tmp_path / "out" / "captured_ticks")).isEmpty()
+    run("replay-captures --captures +captures --output +out")
+    assert not spark.read.parquet(str(tmp_path / "out" / "raw_topic")).isEmpty()
+
+
+def test_backfills_and_live_views_take_times_in_seconds(spark, run, tmp_path):
+    land(tmp_path / "ticks", arrow_table("ticks", [(1, 0, "A", 1.0, 1.0, "trade", SECONDS, EPOCH)]))
+    message = (1, EPOCH, "trade", [None, {"s": "A", "p": 1.0, "t": SECONDS}])
+    land(tmp_path / "messages", arrow_table("trade_messages", [message]))
+    run("backfill --ticks +ticks --quotes @quote_responses --time-unit seconds --output +out")
+    run("live --view running-extremes --input +messages --time-unit seconds --output +out")
+    assert read_table(spark, str(tmp_path / "out"), "enriched_trades").first().trade_date == THEIR_DAY
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "stamped")).select("ts")) == [(1_000 * SECONDS,)]
+
+
+def test_producers_are_dated_by_their_own_units_and_resume_without_repeats(spark, run, tmp_path):
+    for times in ([SECONDS], [SECONDS, None]):
+        payloads = [json.dumps({"data": [{"s": "A", "p": 1, "v": 1, "t": ts}]}) for ts in times]
+        land(tmp_path / "raw", arrow_table("raw_records", [(n, 0, n, EPOCH, text) for n, text in enumerate(payloads)]))
+        run("merge-feeds --feed fine +raw --feed coarse +raw seconds --output +out")
+    stored = spark.read.parquet(str(tmp_path / "out" / "ticks")).select("producer", "trade_date")
+    assert_same_rows(stored, [("fine", date(1970, 1, 21)), ("coarse", THEIR_DAY), ("fine", None), ("coarse", None)])
+
+
+def test_serving_from_broker_records_survives_a_restart_and_a_compaction(spark, run, tmp_path, capsys):
+    value = json.dumps({"symbol": "A", "ts": SECONDS}).encode()
+    for places in ([(0, 0), (1, 0)], [(1, 0), (2, 0), (0, 1)]):
+        records = spark.createDataFrame([(None, value, *place, EPOCH, None) for place in places], BROKER_RECORD)
+        land(tmp_path / "topic", records.toArrow())
+        run("serve --broker +topic --group charts --client-option client.id=a=b --time-unit seconds --output +out")
+        run("compact --serving +out")
+    stored = ServingJob.open(spark, str(tmp_path / "out")).table.read()
+    expected = [(*place, THEIR_DAY) for place in [(0, 0), (0, 1), (1, 0), (2, 0)]]
+    assert_same_rows(stored.select("partition_no", "record_offset", "trade_date"), expected)
+    assert f"trade_date={THEIR_DAY}/batch=1" in capsys.readouterr().out
 
 
 def test_a_named_query_is_shown(run, capsys):

@@ -1,53 +1,37 @@
-"""Capture files, Kafka row shapes and working folders."""
+"""Kafka options and row shapes, and working folders."""
 
 import json
-from datetime import datetime
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
 
-from tapeline.operators.messages import flatten_ticks
-from tapeline.session import session_settings
+from tapeline.jobs.stat_store import logged_statistics
+from tapeline.schemas import ARRIVAL
 from tapeline.sources import kafka
-from tapeline.sources.captures import read_captures, write_captures
-from tapeline.sources.tables import load_table
 from tapeline.sources.workspace import shared_folder, work_folder
-from tests.support import EPOCH, assert_same_rows, make, rows_of
+from tapeline.streaming.serving import ServingJob
+from tapeline.streaming.transform import TransformJob, processed_records
+from tests.support import EPOCH, make, rows_of
 
-KAFKA_ROW = (
-    "value binary, partition int, offset bigint, timestamp timestamp, headers array<struct<key:string,value:binary>>"
-)
 
-
-def test_captures_are_json_arrays_and_read_the_same_whole_or_in_blocks(spark, odd_market, tmp_path):
-    messages, folder = load_table(spark, odd_market, "trade_messages"), tmp_path / "captures"
-    write_captures(messages, str(folder))
-    captured = [message for path in folder.glob("*/part-*") for message in json.loads(path.read_text(encoding="utf-8"))]
-    assert len(captured) == messages.distinct().count()
-    assert {tuple(message) for message in captured} == {("data", "type")}
-
-    whole = read_captures(spark, str(folder))
-    assert_same_rows(whole.drop("capture_hour", "message_no"), flatten_ticks(messages.distinct()).drop("msg_seq"))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_same_rows(read_captures(spark, str(folder), whole_file_bytes=3_000), whole)
-
-
-def test_an_indented_capture_keeps_its_order(spark, tmp_path):
-    messages = [{"data": [], "type": "trade"}, {"type": None, "data": [None, {"p": 2, "s": "A", "t": 5, "v": 3}]}]
-    (tmp_path / "hour=1").mkdir()
-    (tmp_path / "hour=1" / "capture.json").write_text(json.dumps(messages, indent=4))
-    hour = datetime(1970, 1, 1, 1)
-    assert rows_of(read_captures(spark, str(tmp_path))) == [
-        (hour, 1, 0, None, None, None, None, None),
-        (hour, 1, 1, "A", 2.0, 3.0, None, 5),
-    ]
+def test_kafka_rows_are_ordered_by_their_header_or_else_by_offset_and_partition(spark):
+    sent = kafka.as_kafka_rows(make(spark, "raw_records", [(70, 0, 0, EPOCH, "{}")])).first()
+    rows = [(None, sent.value.encode(), 2, 9, EPOCH, sent.headers)]
+    rows += [(None, None, partition, offset, EPOCH, None) for partition, offset in [(0, 7), (1, 6), (0, 6)]]
+    first, *others = kafka.as_raw_records(spark.createDataFrame(rows, kafka.BROKER_RECORD)).orderBy("msg_seq").collect()
+    assert (first.msg_seq, first.partition_no, first.record_offset, first.payload) == (70, 2, 9, "{}")
+    assert [(record.partition_no, record.record_offset) for record in others] == [(0, 6), (1, 6), (0, 7)]
 
 
-def test_kafka_rows_are_ordered_by_their_header_or_else_by_offset(spark):
-    sent = kafka.as_kafka_rows(make(spark, "raw_records", [(70, 0, 0, EPOCH, "{}")])).first()
-    rows = [(sent.value.encode(), 2, 5, EPOCH, sent.headers), (None, 0, 6, EPOCH, None)]
-    records = kafka.as_raw_records(spark.createDataFrame(rows, KAFKA_ROW))
-    assert_same_rows(records, make(spark, "raw_records", [(70, 2, 5, EPOCH, "{}"), (6, 0, 6, EPOCH, None)]))
+def test_records_with_equal_offsets_in_two_partitions_are_both_served(spark, tmp_path):
+    payloads = [json.dumps({"data": [{"s": symbol, "p": 1, "v": 1, "t": 1}]}).encode() for symbol in "AB"]
+    rows = [(None, payload, partition, 0, EPOCH, None) for partition, payload in enumerate(payloads)]
+    spark.createDataFrame(rows, kafka.BROKER_RECORD).write.parquet(str(tmp_path / "topic"))
+    job = TransformJob(spark, str(tmp_path / "transform"), logged_statistics(lambda: make(spark, "stat_writes", [])))
+    job.run(kafka.as_raw_records(kafka.Topic(str(tmp_path / "topic")).read(spark)))
+    serving = ServingJob(spark, str(tmp_path / "serving"), ARRIVAL).run(processed_records(spark, job.folder))
+    assert rows_of(serving.table.read().select("symbol")) == [("A",), ("B",)]
 
 
 def test_keyed_records_go_to_kafka_in_arrival_order(spark):
@@ -56,10 +40,25 @@ def test_keyed_records_go_to_kafka_in_arrival_order(spark):
     assert kafka.as_kafka_rows(records).collect() == [("k", "a"), ("k", "b"), ("k", "c")]
 
 
-def test_kafka_locations():
-    assert kafka.connector_options("kafka://a:1,b:2/raw") == ({"kafka.bootstrap.servers": "a:1,b:2"}, "raw")
+def test_the_group_start_limit_and_client_options_reach_the_connector_unchanged():
+    # The credential is made up for the test.
+    client = {"security.protocol": "SASL_SSL", "sasl.jaas.config": 'password="a=b, c";'}
+    topic = kafka.Topic("kafka://a:1,b:2/raw", "Charts", '{"raw":{"0":5}}', 500, client_options=client)
+    shared = {"kafka.bootstrap.servers": "a:1,b:2", **{f"kafka.{name}": value for name, value in client.items()}}
+    assert topic.writer_options() == {**shared, "topic": "raw"}
+    assert topic.reader_options() == {
+        **shared,
+        "subscribe": "raw",
+        "kafka.group.id": "Charts",
+        "startingOffsets": '{"raw":{"0":5}}',
+        "maxOffsetsPerTrigger": "500",
+        "includeHeaders": "true",
+    }
+    assert "password" not in repr(topic)
+    timed = kafka.Topic("kafka://a:1/raw", start=datetime(1970, 1, 2, tzinfo=UTC))
+    assert timed.reader_options()["startingTimestamp"] == "86400000"
     with pytest.raises(ValueError):
-        kafka.connector_options("kafka://a:1")
+        kafka.Topic("kafka://a:1").reader_options()
 
 
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):

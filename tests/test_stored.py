@@ -83,7 +83,7 @@ def test_snapshots_merged_day_by_day_and_twice_equal_those_merged_at_once(spark,
 
 def test_late_merges_may_overlap_and_repeat(spark, odd_market, tmp_path):
     ticks, table = load_table(spark, odd_market, "ticks"), CorrectedStatistics(spark, str(tmp_path))
-    table.close_days(ticks)
+    table.close_days(ticks, date.max)
     for part in ("msg_seq > 3000", "msg_seq < 5000", "true"):
         table.merge_late(ticks.where(is_late()).where(part))
     assert_same_rows(table.read(), run_sql(STATEMENTS["merge_late_ticks"], odd_market))
@@ -99,6 +99,28 @@ def test_days_without_late_ticks_are_not_rewritten(spark, tmp_path):
     assert rows_of(table.read().select("outcome")) == [("inserted",), ("kept",)]
 
 
+def test_a_tick_ahead_of_midnight_waits_for_its_day_to_close(spark, tmp_path):
+    stamps = [(5, 5), (DAY_MS + 1, DAY_MS - 1), (DAY_MS + 7, DAY_MS + 7), (6, DAY_MS + 8), (DAY_MS + 9, DAY_MS + 9)]
+    ticks = make_ticks(spark, [{"ts": ts, "received_at": instant(arrival)} for ts, arrival in stamps])
+    table = CorrectedStatistics(spark, str(tmp_path))
+    first_night, second_night = ticks.where("msg_seq < 2"), ticks.where("msg_seq IN (2, 3)")
+    for night in (first_night, second_night, second_night, first_night):
+        table.close_days(night)
+    table.merge_late(second_night)
+    expected = [(date(1970, 1, 1), 2, 1), (date(1970, 1, 2), 2, 0)]
+    assert rows_of(table.read().select("trade_date", "tick_count", "late_ticks")) == expected
+    with pytest.raises(ValueError, match="1970-01-02 was closed"):
+        table.close_days(ticks.where("msg_seq = 4"))
+
+
+def test_a_day_may_be_closed_after_its_late_ticks_were_merged(spark, tmp_path):
+    ticks = make_ticks(spark, [{"ts": 1}, {"ts": 2, "received_at": instant(DAY_MS)}])
+    table = CorrectedStatistics(spark, str(tmp_path))
+    table.merge_late(ticks)
+    table.close_days(ticks)
+    assert rows_of(table.read().select("tick_count", "outcome")) == [(2, "updated")]
+
+
 def test_a_backfill_replaces_its_earlier_output_and_keeps_undated_rows(spark, tmp_path):
     no_quotes = make(spark, "quote_responses", [])
     exports.backfill_trades(make_ticks(spark, [{"ts": 0}]), no_quotes, str(tmp_path))
@@ -164,7 +186,7 @@ def decoded(records, columns):
 def test_json_records_parse_back_to_their_rows(spark, odd_market):
     for query, columns, name in (
         (outputs.append_sink, TICK_COLUMNS, "flatten_trades"),
-        (outputs.upsert_sink, ENRICHED_COLUMNS, "transform_trades"),
+        (outputs.upsert_sink, ENRICHED_COLUMNS, "stream_enrich"),
         (stages.encode_json, TICK_COLUMNS, "drop_incomplete"),
     ):
         expected = run_sql(STATEMENTS[name], odd_market).select(columns)

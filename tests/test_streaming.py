@@ -15,7 +15,6 @@ from tapeline.jobs.stat_store import logged_statistics
 from tapeline.plans.catalog import equivalent_sql
 from tapeline.plans.runs import JOINED_AT
 from tapeline.schemas import ARRIVAL
-from tapeline.session import session_settings
 from tapeline.sources.tables import load_table, read_batch, read_stream, stream_table
 from tapeline.streaming.activity import BurstsJob, GaugesJob, MostActiveJob
 from tapeline.streaming.candles import MinuteBarsJob
@@ -25,7 +24,7 @@ from tapeline.streaming.extremes import DailyExtremesJob, RunningExtremesJob
 from tapeline.streaming.ingest import ForwardJob, IngestJob
 from tapeline.streaming.moves import LiveCloseJob, MoveAlertsJob
 from tapeline.streaming.serving import ServingJob
-from tapeline.streaming.system import run_chain, run_side_by_side
+from tapeline.streaming.system import run_chain, run_side_by_side, running_services
 from tapeline.streaming.transform import FlattenJob, PriceBoardJob, TransformJob
 from tests.odd_market import START_MS, write_odd_market
 from tests.support import EPOCH, arrow_table, assert_same_rows, instant, land, make, rows_of, run_sql
@@ -133,7 +132,7 @@ def test_batches_a_failure_and_restarts_change_nothing(spark, market, tmp_path,
         fail_after_writing(new_job()).run(stream())
     job = new_job().run(stream())
     if isinstance(job, MinuteBarsJob):
-        job.end_feed().run(stream())
+        job.end_feed()
     assert_same_rows(case.result(job), run_sql(STATEMENTS[name], market))
 
 
@@ -164,7 +163,7 @@ def test_chain_resumes_without_repeats(spark, market, tmp_path):
     assert_same_rows(serving.table.read().select(*expected.column_names), expected)
 
 
-def test_side_by_side_services_publish_every_winner_with_statistics_that_the_store_held(spark, market, tmp_path):
+def test_side_by_side_services_publish_every_winner(spark, market, tmp_path):
     frames, responses = (stream_table(spark, market, table) for table in ("feed_frames", "quote_responses"))
     winners = run_side_by_side(frames, responses, str(tmp_path)).winners().collect()
 
@@ -179,6 +178,32 @@ def test_side_by_side_services_publish_every_winner_with_statistics_that_the_sto
     assert not spark.streams.active
 
 
+def test_running_services_give_each_trade_the_statistics_of_its_moment(spark, tmp_path):
+    def frame(seq, price):
+        return [(seq, EPOCH, json.dumps({"type": "trade", "data": [{"s": "A", "p": price, "v": 1, "t": seq}]}))]
+
+    def quote(seq, close):
+        return [(seq, seq, EPOCH.date(), "A", 200, json.dumps({"pc": close}))]
+
+    frames, responses = (land_batches(spark, tmp_path, table, []) for table in ("feed_frames", "quote_responses"))
+    with running_services(frames, responses, str(tmp_path / "out")) as services:
+        for new_quotes, new_frames in [([], frame(1, 10)), (quote(1, 8), frame(2, 12)), (quote(2, 7), frame(3, 9))]:
+            land_batches(spark, tmp_path, "quote_responses", new_quotes)
+            services.catch_up()
+            land_batches(spark, tmp_path, "feed_frames", new_frames)
+            services.catch_up()
+    published = services.transform.published().select("msg_seq", "high", "low", "previous_close")
+    assert rows_of(published) == [(1, 10.0, 10.0, 0.0), (2, 12.0, 10.0, 8.0), (3, 12.0, 9.0, 7.0)]
+
+
+def test_the_raw_topic_has_offsets_without_gaps_in_frame_order(spark, market, tmp_path):
+    for part in landings(market, "feed_frames"):
+        land(tmp_path / "landed", part)
+    frames = read_stream(spark, "feed_frames", str(tmp_path / "landed"), files_per_batch=1)
+    records = ForwardJob(spark, str(tmp_path / "job")).run(frames).topic.read().orderBy("msg_seq").collect()
+    assert [record.record_offset for record in records] == list(range(len(records))) != []
+
+
 def raw_record(seq, price, ts, partition=0):
     return seq, partition, seq, EPOCH, json.dumps({"data": [{"s": "A", "p": price, "v": 1, "t": ts}]})
 
@@ -199,6 +224,25 @@ def test_only_new_winners_are_published(spark, tmp_path):
     assert rows_of(job.published().select("msg_seq", "ts")) == [(1, 10), (2, 30)]
 
 
+def test_winners_replaced_within_their_batch_are_published_if_they_beat_the_earlier_ones(spark, tmp_path):
+    times = [[10, 20], [15, 25, 25, 30], [5]]
+    batches = [[raw_record(10 * n + seq, 5, ts) for seq, ts in enumerate(batch)] for n, batch in enumerate(times)]
+    job = board_job(spark, tmp_path).run(land_batches(spark, tmp_path, "raw_records", *batches))
+    assert sorted(rows_of(job.published().select("msg_seq", "ts"))) == [(0, 10), (1, 20), (11, 25), (13, 30)]
+    assert rows_of(job.board.read().select("msg_seq", "key_count")) == [(13, 1)]
+
+
+def test_the_main_job_decodes_each_record_once(spark, tmp_path, capsys):
+    job = board_job(spark, tmp_path).run(land_batches(spark, tmp_path, "raw_records", [raw_record(1, 5, 10)]))
+    query = job.start(land_batches(spark, tmp_path, "raw_records", [raw_record(2, 5, 1)]))
+    try:
+        query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+
 def test_the_processed_topic_holds_each_symbol_in_arrival_order(spark, market, tmp_path):
     with_statistics(TransformJob)(spark, str(tmp_path), market).run(stream_table(spark, market, "raw_records"))
     paths = sorted((tmp_path / "processed_topic").rglob("part-*.parquet"))
@@ -221,11 +265,21 @@ def test_a_board_added_later_covers_the_earlier_winners(spark, tmp_path):
     assert rows_of(job.board.read().select("msg_seq", "key_count")) == [(2, 2)]
 
 
-def test_ticks_that_land_after_their_minute_has_closed_are_reported(spark, tmp_path, caplog):
-    times = [START_MS + minutes * MINUTE_MS for minutes in (60, 120, 0)]
+@pytest.mark.parametrize(("job_type", "step_ms"), [(MinuteBarsJob, 4 * MINUTE_MS), (DailyLatestTicksJob, 3 * DAY_MS)])
+def test_a_tick_that_lands_after_its_period_has_closed_is_set_aside(spark, tmp_path, job_type, step_ms):
+    times = [START_MS + step_ms, START_MS, START_MS + step_ms // 2]
     batches = [[(seq, 0, "A", 1.0, 1.0, "trade", ts, instant(ts))] for seq, ts in enumerate(times)]
-    MinuteBarsJob(spark, str(tmp_path / "job")).run(land_batches(spark, tmp_path, "ticks", *batches))
-    assert "landed out of order" in caplog.text
+    job = job_type(spark, str(tmp_path / "job")).run(land_batches(spark, tmp_path, "ticks", *batches))
+    assert rows_of(job.gate.set_aside.read().select("msg_seq")) == [(1,)]
+    assert (job.end_feed().output.read() if job_type is MinuteBarsJob else job.winners()).count() == 2
+
+
+def test_after_the_end_of_the_feed_no_bar_changes(spark, tmp_path):
+    for seq in range(3):
+        stream = land_batches(spark, tmp_path, "ticks", [(seq, 0, "A", 1.0, 1.0, "trade", 0, EPOCH)])
+        job = MinuteBarsJob(spark, str(tmp_path / "job")).run(stream).end_feed().end_feed()
+    assert rows_of(job.output.read().select("tick_count")) == [(1,)]
+    assert rows_of(job.gate.set_aside.read().select("msg_seq")) == [(1,), (2,)]
 
 
 def test_a_restart_continues_from_the_saved_position_rather_than_the_latest(spark, tmp_path):
@@ -258,12 +312,12 @@ def test_old_state_is_released_and_untimely_ticks_are_set_aside(spark, tmp_path,
     times = [START_MS + step * step_ms for step in range(5)]
     ticks = [(seq, 0, "A", 1.0, 1.0, "trade", ts, instant(ts)) for seq, ts in enumerate(times)]
     stream = land_batches(spark, tmp_path, "ticks", [*ticks, (9, 0, "A", 1.0, 1.0, "trade", 1, instant(times[-1]))])
-    job = job_type(spark, str(tmp_path / "job"))
-    with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
-        query = job.start(stream)
-    query.awaitTermination()
-    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
-    assert rows_of(job.run(stream).set_aside().select("msg_seq")) == [(9,)]
+    job = job_type(spark, str(tmp_path / "job")).run(stream)
+    if job_type is MinuteBarsJob:
+        assert job.open_bars.read().count() == 1
+    else:
+        assert spark.read.format("statestore").load(f"{job.folder}/_checkpoint").count() == 1
+    assert rows_of(job.gate.set_aside.read().select("msg_seq")) == [(9,)]
 
 
 def test_a_late_tick_joins_two_bursts_across_midnight(spark, tmp_path):
