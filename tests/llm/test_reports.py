@@ -113,7 +113,7 @@ def test_toxicity_on_held_out_labels(spark):
 
 def test_held_out_labels_change_no_model(spark, folder, tmp_path):
     labels = pq.read_table(f"{folder}/labels.parquet").to_pandas()
-    labels["toxic"] ^= np.array([zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in labels.doc_id])
+    labels["toxic"] ^= np.array([zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in labels.doc_id], int)
     labels.to_parquet(tmp_path / "labels.parquet")
     docs = queries.load_documents(spark, folder)
     assert queries.toxicity_model(docs, str(tmp_path)) == queries.toxicity_model(docs, folder)
