@@ -80,8 +80,9 @@ class TransformJob(WinnersJob):
     def ticks_of(self, stream: DataFrame) -> DataFrame:
         day, peak = utc_date_of("appended_at").alias("trade_date"), message_peak(F.col("trades")).alias("peak")
         ticks = flatten_ticks(decode_messages(stream), day, peak)
-        # Both uses of the ticks share this exchange, so that the JSON is decoded only once.
-        return ticks.repartition(*ticks.columns)
+        # Both uses of the ticks share this exchange, so that the JSON is decoded only once. That takes equal plans
+        # below it, which is why the columns of the output are named above it.
+        return ticks.repartition(*ticks.columns).toDF(*ticks.columns)
 
     def contenders(self, ticks: DataFrame) -> DataFrame:
         # On the stream, a filter would be pushed below the shared exchange. Looking up a few more keys does no harm.
