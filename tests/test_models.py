@@ -196,13 +196,14 @@ def test_old_days_and_large_real_moves_count_and_thin_symbols_get_the_pooled_lev
 
 
 def test_forecast_ranges_hold_held_out_closes_and_no_traded_symbol_is_missing(spark):
-    ticks, cut = load_table(spark, data_folder("sf0.1"), "ticks"), date(2026, 3, 12)
-    known = ticks.where(utc_date(F.unix_millis("received_at")) < F.lit(cut)).where(utc_date("ts") < F.lit(cut))
-    forecast = volatility.forecast_volatility(known).toPandas()
-    assert len(forecast) == known.where("price > 0 AND volume > 0").select("symbol").dropna().distinct().count()
-
-    trades = real_trades_of(data_folder("sf0.1"))
-    closes = trades[trades.trade_date == cut].groupby("symbol").price.last()
-    due = forecast[forecast.forecast_date > cut - timedelta(days=1)].join(closes, "symbol", "inner")
-    assert len(due) > 300
-    assert 0.91 < due.price.between(due.range_low, due.range_high).mean() < 0.99
+    ticks, trades = load_table(spark, data_folder("sf0.1"), "ticks"), real_trades_of(data_folder("sf0.1"))
+    held = []
+    # Symbols move together, so the share held on any one day says little. A whole week is forecast, day by day.
+    for day in (date(2026, 3, 9) + timedelta(days) for days in range(5)):
+        known = ticks.where(F.greatest(utc_date(F.unix_millis("received_at")), utc_date("ts")) < F.lit(day))
+        forecast = volatility.forecast_volatility(known).toPandas()
+        assert len(forecast) == known.where("price > 0 AND volume > 0").select("symbol").dropna().distinct().count()
+        due = forecast.join(trades[trades.trade_date == day].groupby("symbol").price.last(), "symbol", "inner")
+        held += due.price.between(due.range_low, due.range_high).tolist()
+    assert len(held) > 1_500
+    assert 0.91 < np.mean(held) < 0.99
