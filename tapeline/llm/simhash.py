@@ -92,15 +92,16 @@ def drop_near_duplicates(
     Rows that tie in their id are told apart by a hash of their text, and then by the rest of the row. Texts without
     words are near duplicates of each other, so one of them stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("identity"))
-    keepers = broadcast_within_limit(materialize(keepers, "keepers"))
+    identity = {"no_id": F.isnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    named = docs.select(F.struct(*[part.alias(name) for name, part in identity.items()]).alias("doc_id"), "text")
+    groups = near_duplicate_groups(named, shingle_words, max_distance)
+    keepers = materialize(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*"), "keepers")
 
+    # The window and the join have the same keys, so the texts are shuffled once for both.
     whole_row = F.xxhash64(F.to_json(F.struct(*tucked_names(docs))))
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy(whole_row))
-    once = tuck(docs, identity=identity).withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    return untuck(once.join(keepers, "identity", "left_semi"), docs)
+    repeat = F.row_number().over(Window.partitionBy(*identity).orderBy(whole_row))
+    once = tuck(docs, **identity).withColumn("repeat", repeat).where(F.col("repeat") == 1)
+    return untuck(once.join(broadcast_within_limit(keepers), list(identity), "left_semi"), docs)
 
 
 def spanning_links(points: DataFrame, max_distance: int, shards: int | None = None) -> DataFrame:
