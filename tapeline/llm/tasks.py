@@ -31,7 +31,9 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts, none of them null, of about `BATCH_BYTES`."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
+    yield from bounded_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
+    # Workers outlive their tasks, and Arrow would hold on to its working memory while the executor needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -31,11 +32,11 @@ _WORDWISE_NORMALIZERS = (
 _WIDE_BLANK_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 # The bounds on the words that a worker remembers.
-_MEMO_WORDS = 600_000
-_MEMO_BYTES = 48 << 20
+_MEMO_WORDS = 1_000_000
+_MEMO_BYTES = 32 << 20
 
 _WORDS_PER_CALL = 2_000
-_ID_LISTS = pa.large_list(pa.uint32())
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ class Vocabulary:
 
         Nothing is added, cut off or padded. Special strings inside a text are handled as the library's default has it.
         """
-        return _encoder(self).encode(texts)
+        ids, offsets = _encoder(self).encode(texts)
+        return ids, offsets.astype(np.int64)
 
 
 def with_end_id(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,34 +162,40 @@ class _WordEncoder:
 
     def __init__(self, encode):
         self._encode = encode
-        self._places: dict[str, int] = {}
-        self._ids = pa.array([], _ID_LISTS)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._uses = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = text_bytes(texts)
         starts = word_starts(data)
         starts[text_offsets] = True
-        cuts = np.flatnonzero(starts)
+        cuts = np.flatnonzero(starts).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
 
-        places = self._learn(words.dictionary.to_numpy(zero_copy_only=False))
+        places = self._learn(words.dictionary)
         ids = self._ids.take(places).take(words.indices)
         self._forget()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
+    def _learn(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words in the memo, after adding those that it lacks."""
-        known, place = len(self._places), self._places
-        places = np.array([place.setdefault(word, len(place)) for word in words.tolist()], np.int64)
-        new = words[places >= known].tolist()
-        calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(call), _ID_LISTS) for call in calls)])
+        wanted = pc.index_in(self._words, words)
+        known = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        self._uses[known] += 1
+        places = np.full(len(words), -1)
+        places[wanted.drop_null().to_numpy()] = known
+
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = (new[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(call), _ID_LISTS) for call in calls)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        self._uses = np.pad(self._uses, (0, len(new)))
         return places
 
     def _forget(self) -> None:
-        """Halve a full memo. Frequent words are met early, so it is the later half that goes."""
-        while len(self._places) > _MEMO_WORDS or self._ids.nbytes > _MEMO_BYTES:
-            self._ids = self._ids.slice(0, len(self._ids) // 2)
-            while len(self._places) > len(self._ids):
-                self._places.popitem()
+        """Keep the more used half of a full memo. Counts fade, so that it follows a corpus that changes."""
+        while len(self._words) > _MEMO_WORDS or self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            kept = np.argsort(self._uses, kind="stable")[len(self._uses) // 2 + 1 :]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
