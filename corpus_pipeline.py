@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the in
 rows with the columns of `docs`, extra ones included. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tapeline.llm.columns import text_or_empty, tuck, untuck, word_count
 from tapeline.llm.line_dedup import drop_boilerplate
 from tapeline.llm.mixing import mix_by_curriculum
 from tapeline.llm.simhash import drop_near_duplicates
+from tapeline.session import build_session
 from tapeline.sources.workspace import materialize
 
 
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
