@@ -1,5 +1,7 @@
 """Batch work on archived ticks, topics and statistics: cleaning, backfills, merges and repairs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.jobs import exports
@@ -53,7 +55,7 @@ def merge_daily_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def merge_late_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statistics, stored from the on-time ticks and then corrected with the late ones."""
     ticks, table = load_table(spark, folder, "ticks"), CorrectedStatistics(spark, work_folder(spark, "late_ticks"))
-    table.close_days(ticks)
+    table.close_days(ticks, through_day=date.max)
     table.merge_late(ticks)
     return table.read()
 
