@@ -1,6 +1,6 @@
-"""Control over how often an expression is evaluated."""
+"""Control over how often and where an expression is evaluated."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,12 @@ def computed_once(value: Column) -> Column:
     place where the filter uses it. It does not push one through a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def filter_here(rows: DataFrame, keep: Column) -> DataFrame:
+    """Filter rows so that the plan below stays as it is, and two uses of one exchange can share it.
+
+    The optimizer pushes neither a nondeterministic filter nor later ones further down, and it prunes no column that
+    the filter mentions, even in a branch that is never taken.
+    """
+    return rows.where(F.when(F.spark_partition_id() >= 0, keep).otherwise(F.hash(*rows.columns) == 0))

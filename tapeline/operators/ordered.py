@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapeline.functions.evaluation import filter_here
 from tapeline.operators.slices import SLICE, cut_hot_groups
 from tapeline.session import cached, shuffle_partitions
 
@@ -75,40 +76,60 @@ class OrderedGroups:
         self.keys, self.order, self.columns = list(keys), list(order), rows.columns
         self.has_cuts, self.has_heavy_ties = slicing.has_cuts, slicing.has_heavy_ties
         self.has_hot_group = slicing.has_cuts or slicing.has_heavy_ties
-        self.rows = slicing.rows
         self.slice_keys = [*keys, SLICE] if self.has_cuts else self.keys
         self._slice_window = Window.partitionBy(*self.slice_keys).orderBy(*order)
         self._rows_with_copies = slicing.rows
-        if identity and slicing.has_heavy_ties:
-            # A mass of copies can't be cut, so it is collapsed before it is shuffled.
-            self.rows = self.rows.distinct()
+        # A mass of copies can't be cut, so it is collapsed before it is shuffled. Otherwise the sort finds them.
+        self._unsorted = slicing.rows.distinct() if identity and slicing.has_heavy_ties else slicing.rows
+        self._identity_to_sort = () if slicing.has_heavy_ties else identity
         # A window normalises floating-point keys, so it would not reuse a partitioning by them.
-        has_float_key = any(kind in ("float", "double") for name, kind in rows.dtypes if name in keys)
-        if slicing.tasks > shuffle_partitions(rows.sparkSession) and not has_float_key:
-            self.rows = self.rows.repartition(slicing.tasks, *self.slice_keys)
-        if identity and not slicing.has_heavy_ties:
-            # Copies sort next to each other, so dropping them needs no shuffle or sort of its own.
-            window = self._slice_window.orderBy(*dict.fromkeys([*order, *identity]))
-            is_copy = F.row_number().over(window) > F.rank().over(window)
-            self.rows = self.rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        self._has_float_key = any(kind in ("float", "double") for name, kind in rows.dtypes if name in keys)
+        self._more_tasks = [slicing.tasks] if slicing.tasks > shuffle_partitions(rows.sparkSession) else []
+        is_dealt = self._more_tasks and not self._has_float_key
+        self.rows = self._without_copies(self._dealt() if is_dealt else self._unsorted)
+
+    def _dealt(self) -> DataFrame:
+        return self._unsorted.repartition(*self._more_tasks, *self.slice_keys)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        """Copies sort next to each other, so dropping them needs no shuffle or sort of its own."""
+        if not self._identity_to_sort:
+            return rows
+        window = self._slice_window.orderBy(*dict.fromkeys([*self.order, *self._identity_to_sort]))
+        is_copy = F.row_number().over(window) > F.rank().over(window)
+        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
+    def _all_and_hot(self) -> tuple[DataFrame, DataFrame]:
+        """All rows, and those of the groups that are cut, both read from one scan and one shuffle."""
+        is_hot = F.col(SLICE).isNotNull()
+        if self._has_float_key:
+            return self.rows, self.rows.where(is_hot)
+        every, hot = (self._without_copies(filter_here(self._dealt(), keep)) for keep in (F.lit(True), is_hot))
+        return every, hot
 
     def annotate(self, **measures: Measure) -> DataFrame:
         """Add a column for each measure."""
-        local = self.rows.withColumns({name: m.over(self._slice_window) for name, m in measures.items()})
+        within_slice = {name: measure.over(self._slice_window) for name, measure in measures.items()}
         if not self.has_cuts:
-            return local.drop(SLICE)
+            return self.rows.withColumns(within_slice).drop(SLICE)
+
+        copies_matter = any(measure.fold is SUM for measure in measures.values())
+        if copies_matter and self._identity_to_sort:
+            every, hot = self._all_and_hot()
+        else:
+            # These summaries need no sort, so they are aggregated where the rows lie.
+            unsorted = self._unsorted if copies_matter else self._rows_with_copies
+            every, hot = self.rows, unsorted.where(F.col(SLICE).isNotNull())
 
         def complete(name: str, measure: Measure) -> Column:
             join = F.coalesce if measure.scope == "overall" else measure.fold.combine
             return join(F.col(f"_carried_{name}"), F.col(name)).alias(name)
 
-        carried = local.join(F.broadcast(self._carries(measures)), SLICE, "left")
+        carried = every.withColumns(within_slice).join(F.broadcast(self._carries(hot, measures)), SLICE, "left")
         return carried.select(*self.columns, *[complete(name, m) for name, m in measures.items()])
 
-    def _carries(self, measures: Mapping[str, Measure]) -> DataFrame:
+    def _carries(self, hot: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """One row per slice, with each measure over the earlier slices (or all) of its group."""
-        copies_matter = any(measure.fold is SUM for measure in measures.values())
-        hot = (self.rows if copies_matter else self._rows_with_copies).where(F.col(SLICE).isNotNull())
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
 
         def summary(measure: Measure) -> Column:
@@ -134,19 +155,19 @@ class OrderedGroups:
         Rows within `reach` of a cut are computed a second time, in a window over only the rows
         within twice that distance of their group's cuts.
         """
-        local = self.rows.withColumns(dict(columns(self._slice_window)))
+        within_slice = dict(columns(self._slice_window))
         if not self.has_cuts:
-            return local.drop(SLICE)
+            return self.rows.withColumns(within_slice).drop(SLICE)
 
         def near_cut(distance: int) -> Column:
             marker = F.col(SLICE)
             before, after = (step(marker, distance).over(self._slice_window) for step in (F.lag, F.lead))
             return marker.isNotNull() & (before.isNull() | after.isNull())
 
-        inner = local.withColumn("_at_cut", near_cut(reach)).where(~F.col("_at_cut"))
+        every, hot = self._all_and_hot()
+        inner = every.withColumns(within_slice).withColumn("_at_cut", near_cut(reach)).where(~F.col("_at_cut"))
         at_cuts = (
-            self.rows.where(F.col(SLICE).isNotNull())
-            .withColumns({"_at_cut": near_cut(reach), "_needed": near_cut(2 * reach)})
+            hot.withColumns({"_at_cut": near_cut(reach), "_needed": near_cut(2 * reach)})
             .where("_needed")
             .withColumns(dict(columns(Window.partitionBy(*self.keys).orderBy(*self.order))))
             .where("_at_cut")

@@ -1,5 +1,7 @@
 """The physical plans have the shape that large inputs need."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,15 @@ def test_ticks_are_shuffled_once(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["running_vwap", "price_spikes", "order_flow_imbalance"])
+def test_with_hot_groups_cut_ticks_are_still_scanned_and_shuffled_once(spark, plan_of, tiny_slices, name):
+    # Many tasks make a symbol's day hot. Without adaptive execution, a plan shows what it shares before it has run.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(name)
+    by_slice = [line for line in plan.splitlines() if re.search(r"- Exchange hashpartitioning\(.*_slice", line)]
+    assert (plan.count("FileScan"), len(by_slice)) == (1, 1)
+
+
 @pytest.mark.parametrize("name", ["valid_frames", "flat_trades", "schema_drift_report"])
 def test_json_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
