@@ -57,8 +57,8 @@ class CompactingLog(DistinctLog):
 
     def _rewrite(self, pending: dict[str, list[str]], file_rows: int) -> None:
         through = {day: int(folders[-1].rpartition("=")[2]) for day, folders in pending.items()}
-        # The batches' key ranges are noted while they can still be measured.
-        self._ranges.overall(max(through.values()))
+        # Key ranges are noted while the batches can still be told apart. The last batch may be only partly stored.
+        self._ranges.overall(max(through.values()) - 1)
         files.make_folder(self.spark, self._compacted_marker)
 
         rows = self._read_mixed([folder for folders in pending.values() for folder in folders])
@@ -73,6 +73,10 @@ class CompactingLog(DistinctLog):
         writer.partitionBy(self.day_column, _THROUGH).parquet(self.path)
         self._own_folders.record(*(f"{self._parents([day])[0]}/{_THROUGH}={last}" for day, last in through.items()))
 
+    def _days_holding(self, batch_id: int) -> Days:
+        compacted = files.partitions_holding(self.spark, self.path, self.day_column, f"{_THROUGH}={batch_id}")
+        return {*self.days_written(batch_id), *compacted}
+
     def _read_batches(self, batches: Sequence[int], days: Days) -> DataFrame:
         if not files.exists(self.spark, self._compacted_marker):
             return super()._read_batches(batches, days)

@@ -208,8 +208,11 @@ class DistinctLog(AppendLog):
         folders = (f"{parent}/{self._folder_name(number)}" for parent in self._parents(days) for number in batches)
         return self._read([folder for folder in folders if files.exists(self.spark, folder)])
 
+    def _days_holding(self, batch_id: int) -> Days:
+        return self.days_written(batch_id)
+
     def _measure(self, batch_id: int) -> Ranges:
-        rows, number = self._read_batches([batch_id], self.days_written(batch_id)), self.identity[0]
+        rows, number = self._read_batches([batch_id], self._days_holding(batch_id)), self.identity[0]
         ranges = rows.groupBy(self._producer_name()).agg(F.min(number), F.max(number))
         return {name: (least, greatest) for name, least, greatest in ranges.collect()}
 

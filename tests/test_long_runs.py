@@ -129,3 +129,13 @@ def test_compaction_clusters_days_by_symbol_and_loading_goes_on(spark, tmp_path)
     assert sorted(Path(folder).name for folder in replaced) == ["batch=4", "through=3"]
     assert (folders(1), folders(2)) == (["batch=4", "through=3", "through=4"], ["through=0"])
     assert rows_of(job.table.read().select("record_seq")) == expected
+
+
+def test_a_batch_that_was_compacted_half_stored_is_completed_and_recognised(spark, tmp_path):
+    job = ServingJob(spark, str(tmp_path))
+    trades = job.prepare(records_of_batch(spark, 0)).where("record_seq < 2")
+    job.table.append(trades.where("record_seq = 0"), 0)
+    job.table.compact()
+    for batch_id in (0, 1):
+        job.write_batch(trades, batch_id)
+    assert rows_of(job.table.read().select("record_seq")) == [(0,), (1,)]
