@@ -25,7 +25,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """From links between a `node` and an `other`: each `node` but the smallest of its component, with that `root`.
 
     This is the alternation of large-star and small-star steps by Kiveris and others (2014), which needs a number
-    of rounds that is polylogarithmic in the size of a component. Neighbours are reduced to their minimum before a
+    of passes that is polylogarithmic in the size of a component. Neighbours are reduced to their minimum before a
     shuffle and never listed, a hub's links are salted, and every step is stored.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")

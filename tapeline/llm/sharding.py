@@ -118,7 +118,7 @@ def plan_owners(loads: list[int], shards: int, previous: list[int] | None, toler
     heapq.heapify(lightest)
     for load, slot in sorted(homeless, reverse=True):
         if load == 0:
-            # Empty slots are dealt round, as they will fill later.
+            # Empty slots are spread evenly, as they will fill later.
             held[slot % shards].append((load, slot))
             continue
         total, shard = lightest[0]
