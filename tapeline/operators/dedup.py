@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.operators.joins import lookup
 from tapeline.operators.ordered import MAX, OrderedGroups, preceding
 from tapeline.schemas import ARRIVAL, TICK_COLUMNS, TRADE_KEY
 
@@ -41,9 +40,11 @@ def standing() -> Column:
 
 def continued_history(ticks: DataFrame, earlier: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
     """`winner_history` of ticks that follow others. `earlier` has those keys' best `standing`, as `best`."""
-    is_known = F.col("best").isNotNull()
-    history = lookup(winner_history(ticks, key), earlier, key).where(~is_known | (standing() > F.col("best")))
-    return history.withColumn("is_update", F.col("is_update") | is_known).drop("best")
+    # Having no place in arrival order, a key's earlier best sorts ahead of its ticks. So one sort does, with no join.
+    series = OrderedGroups(ticks.unionByName(earlier, allowMissingColumns=True), key, ARRIVAL, identity=ARRIVAL)
+    seen, to_beat = series.annotate(_to_beat=preceding(MAX, F.coalesce("best", standing()))), F.col("_to_beat")
+    winners = seen.where(F.col("best").isNull() & (to_beat.isNull() | (standing() > to_beat)))
+    return winners.select(*ticks.columns, to_beat.isNotNull().alias("is_update"))
 
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:

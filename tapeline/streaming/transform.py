@@ -89,10 +89,9 @@ class TransformJob(WinnersJob):
         return ticks if ticks.isStreaming else drop_incomplete(ticks).drop("peak")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.statistics(trade_dates(batch))) as statistics:
-            enriched = self._enrich(batch, statistics, batch_id)
-            with cached(as_published(enriched, *ARRIVAL, "is_update")) as trades:
-                self._publish(trades, batch_id)
+        with cached(self.statistics(trade_dates(batch))) as statistics, cached(self.new_winners(batch)) as winners:
+            enriched = self._enrich(winners, statistics, batch, batch_id)
+            self._publish(as_published(enriched, *ARRIVAL, "is_update"), batch_id)
 
     def published(self) -> DataFrame:
         """Every trade published so far, with `msg_seq` and `pos`."""
@@ -102,8 +101,8 @@ class TransformJob(WinnersJob):
         """The current winner of each symbol, price and volume."""
         return keep_latest(self.published())
 
-    def _enrich(self, batch: DataFrame, statistics: DataFrame, batch_id: int) -> DataFrame:
-        return with_statistics(self.new_winners(batch), statistics)
+    def _enrich(self, winners: DataFrame, statistics: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        return with_statistics(winners, statistics)
 
     def _publish(self, trades: DataFrame, batch_id: int) -> None:
         # Range partitioning keeps each symbol in arrival order from file to file, yet splits a hot one.
@@ -152,10 +151,10 @@ class ReplayJob(TransformJob):
         super().__init__(spark, folder, statistics)
         self.ranges = VersionedTable(spark, f"{folder}/ranges", RANGE_SCHEMA, "trade_date")
 
-    def _enrich(self, batch: DataFrame, statistics: DataFrame, batch_id: int) -> DataFrame:
+    def _enrich(self, winners: DataFrame, statistics: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         leads = self.arrivals(batch).where((F.col("pos") == 0) & has_values("symbol", "peak"))
         peaks = leads.select("msg_seq", *SYMBOL_DAY, F.col("peak").alias("price"))
         earlier = self.ranges.read(batch_id - 1, self.ranges.days_of(self.arrivals(batch)))
         self.ranges.merge(daily_range(peaks), batch_id, widen_ranges)
-        ranged = continue_ranges(with_peak_range(self.new_winners(batch), peaks), earlier)
+        ranged = continue_ranges(with_peak_range(winners, peaks), earlier)
         return with_statistics(fill_missing(ranged, "high", "low"), statistics.drop("high", "low"))
