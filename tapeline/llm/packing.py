@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tapeline.llm.columns import text_or_empty, tuck, untuck
 from tapeline.llm.groups import hash_bucket, with_total_before
 from tapeline.llm.patterns import DEFAULT_MAX_DOCUMENTS, Pattern, plan_patterns
-from tapeline.llm.tasks import map_batches, offsets_of, run_indices, text_slices
+from tapeline.llm.tasks import map_batches, offsets_of, prepare_workers, run_indices, text_slices
 from tapeline.llm.tokenizing import Vocabulary, as_binaries, with_end_id
-from tapeline.sources.workers import supply_workers
 from tapeline.sources.workspace import materialize
 
 
@@ -65,7 +64,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_documents: int = DEFAULT_M
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}.")
 
     ranked = with_total_before(rows, ["length"], hash_bucket(spark, F.col("draw")), ["draw"], F.lit(1), "rank")
-    supply_workers(spark)
+    prepare_workers(spark)
     placed = ranked.withColumn("place", _place(plan_patterns(histogram, max_documents), histogram))
     return untuck(placed.select("*", "place.*"), pieces, "sequence_id", "offset")
 

@@ -18,10 +18,9 @@ from tapeline.functions.evaluation import computed_once
 from tapeline.llm.columns import shingle_hashes, text_or_empty, tuck, tucked_names, untuck
 from tapeline.llm.components import component_roots, unite
 from tapeline.llm.groups import attach, broadcast_within_limit
-from tapeline.llm.tasks import bounded_slices, map_batches
+from tapeline.llm.tasks import bounded_slices, map_batches, prepare_workers
 from tapeline.llm.vantage import VantageIndex, VantageTree
 from tapeline.session import shuffle_partitions
-from tapeline.sources.workers import supply_workers
 from tapeline.sources.workspace import materialize
 
 DEFAULT_SHINGLE_WORDS = 3
@@ -42,7 +41,7 @@ def with_simhash(docs: DataFrame, shingle_words: int = DEFAULT_SHINGLE_WORDS) ->
 
     Only A to Z are lower-cased, and repeated shingles count each time. A text without words has the fingerprint 0.
     """
-    supply_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     hashes = shingle_hashes(F.translate(text_or_empty(), _UPPER, _UPPER.lower()), shingle_words)
     # Spark can fail to plan a Python function whose argument holds lambdas, so the argument is kept from being inlined.
     hashed = tuck(docs, hashes=computed_once(hashes))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapeline.sources.workers import supply_workers
@@ -13,10 +13,25 @@ from tapeline.sources.workers import supply_workers
 # The text that a task works on at once. Its working arrays take some tens of times as much.
 BATCH_BYTES = 2 << 20
 
+# What Spark sends to a worker at once: a little under two such portions.
+_TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4_000_000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the workers with the library, and have Spark send them small batches unless the session says otherwise.
+
+    Spark's default of 64 MB is held several times over in every task. The setting is read when a plan runs, so it
+    stays in the session.
+    """
+    supply_workers(spark)
+    if spark.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_BYTES_SETTING, str(_TRANSFER_BYTES))
+
 
 def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function that uses the library."""
-    supply_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

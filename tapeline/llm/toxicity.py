@@ -18,8 +18,7 @@ from tapeline.llm.columns import text_or_empty, tuck, untuck
 from tapeline.llm.cues import CueCounts, count_cues, document_frequencies
 from tapeline.llm.groups import broadcast_within_limit
 from tapeline.llm.pu_learning import Examples, fit_weights, sigmoid
-from tapeline.llm.tasks import map_batches, offsets_of, text_slices
-from tapeline.sources.workers import supply_workers
+from tapeline.llm.tasks import map_batches, offsets_of, prepare_workers, text_slices
 from tapeline.sources.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.3
@@ -57,7 +56,7 @@ class ToxicityModel:
             logits = [_examples(count_cues(texts[run], cues)).logits(weights) for run in text_slices(texts)]
             return pa.array(sigmoid(np.concatenate([[], *logits])))
 
-        supply_workers(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         texts = tuck(docs, content=computed_once(text_or_empty()))
         # Marked so, the function is not run a second time for a filter on its result.
         return untuck(texts.withColumn("score", probability.asNondeterministic()("content")), docs, "score")
