@@ -1,5 +1,6 @@
 """Column expressions on texts, and carrying a table's own columns through an operator."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,23 @@ def long_array(values: list[int]) -> Column:
     return F.from_json(F.lit(str(values)), "array<bigint>")
 
 
+def row_order(table: DataFrame) -> Column:
+    """A value that rises along the rows of a table: as they were written if it is a Parquet folder, else as they lie.
+
+    Spark reads the largest files of a folder first, so a sorted table comes back out of order. The numbers in its
+    files' names, and each row's index in its file, still tell that order.
+    """
+    try:
+        file = table.metadataColumn("_metadata")
+        task, turn = (F.regexp_extract(file["file_name"], number, 1) for number in (r"^part-(\d+)", r"-c(\d+)\."))
+        parts = {"task": task.try_cast("int"), "turn": turn.try_cast("int"), "row": file["row_index"]}
+        written = F.struct(*[part.alias(name) for name, part in parts.items()])
+        table.select(written)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return written
+
+
 def tucked_names(table: DataFrame) -> list[str]:
     """The neutral names under which `tuck` carries the table's columns."""
     return [f"_own{index}" for index in range(len(table.columns))]

@@ -63,11 +63,13 @@ def with_total_before(
     return bucketed.join(bases, [*keys, "_bucket"]).select(*rows.columns, (F.col("_base") + within).alias(name))
 
 
-def with_sorted_total(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add `name`, the sum of `amount` over all rows that come earlier in `order`."""
+def with_sorted_total(
+    rows: DataFrame, order: Sequence[str], amount: Column, name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add `name`, the sum of `amount` over all rows that come earlier in `order` and have the same `keys`, if any."""
     # Range bounds come from a sample, so they are pinned by a write before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    return with_total_before(ranged, [], F.col("_range"), order, amount, name).drop("_range")
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    return with_total_before(ranged, keys, F.col("_range"), order, amount, name).drop("_range")
 
 
 def _so_far(keys: Sequence[str], order: Sequence[str]):

@@ -10,21 +10,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeline.llm.columns import text_or_empty, tuck, untuck
-from tapeline.llm.groups import hash_bucket, with_total_before
-from tapeline.llm.patterns import DEFAULT_MAX_DOCUMENTS, Pattern, plan_patterns
-from tapeline.llm.tasks import map_batches, offsets_of, prepare_workers, run_indices, text_slices
+from tapeline.llm.groups import hash_bucket, with_sorted_total, with_total_before
+from tapeline.llm.patterns import DEFAULT_MAX_DOCUMENTS, plan_patterns
+from tapeline.llm.seating import Seating
+from tapeline.llm.tasks import map_batches, prepare_workers, run_indices, text_slices
 from tapeline.llm.tokenizing import Vocabulary, as_binaries, with_end_id
 from tapeline.sources.workspace import materialize
 
+DEFAULT_PHASES = 32
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int) -> DataFrame:
+
+def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int, **carried: Column) -> DataFrame:
     """Each document's ids, followed by `end_id`, in pieces of `capacity` ids and a last one that may be shorter.
 
     A piece has its `doc_id`, its number `piece`, its `start` in the document, its `length`, and its `ids` as
     little-endian uint32. A null or empty text gives one piece, the end id. Repeated rows each give their pieces.
+    The `carried` values of a document, such as its position in a mix, are added to each piece under their names.
     """
+    carried_names = list(carried)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (batch[run] for batch in batches for run in text_slices(batch["text"])):
@@ -39,22 +45,36 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
                     "start": numbers * capacity,
                     "length": np.diff(bounds),
                     "ids": as_binaries(ids, bounds),
+                    **{name: run[name].take(owners) for name in carried_names},
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    columns = {"doc_id": F.col("doc_id").cast("long"), "text": text_or_empty(), **carried}
+    texts = docs.select(*[value.alias(name) for name, value in columns.items()])
+    own = StructType.fromDDL("doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, StructType([*own, *(texts.schema[name] for name in carried)]))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, max_documents: int = DEFAULT_MAX_DOCUMENTS) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    max_documents: int = DEFAULT_MAX_DOCUMENTS,
+    order: Column | None = None,
+    phases: int = DEFAULT_PHASES,
+) -> DataFrame:
     """Add each piece's `sequence_id`, gapless from 0, and its `offset` there, gapless from 0.
 
     Pieces need a `doc_id`, a `piece` and a `length` from 1 to `capacity`; any other length is an error. Fitted
     patterns hold up to `max_documents` pieces, and sequences of leftovers any number. Pieces of one length take
     their places in the order of a hash of their id, so reruns agree. Repeated rows are each placed.
+
+    With an `order`, null first, they take their places by it, and the sequences are numbered in `phases` that follow
+    it. There are just as many sequences. The order is kept the more closely, the more pieces share each length.
     """
     spark = pieces.sparkSession
     working = {"length": F.col("length").cast("long"), "draw": F.xxhash64("doc_id", "piece")}
+    if order is not None:
+        working["order"] = order
     rows = materialize(tuck(pieces, **working), "pieces")
     is_valid = F.col("length").between(1, capacity)
     histogram = np.zeros(capacity + 1, np.int64)
@@ -63,9 +83,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_documents: int = DEFAULT_M
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}.")
 
-    ranked = with_total_before(rows, ["length"], hash_bucket(spark, F.col("draw")), ["draw"], F.lit(1), "rank")
+    if order is None:
+        ranked = with_total_before(rows, ["length"], hash_bucket(spark, F.col("draw")), ["draw"], F.lit(1), "rank")
+    else:
+        ranked = with_sorted_total(rows, ["order", "draw"], F.lit(1), "rank", keys=["length"])
     prepare_workers(spark)
-    placed = ranked.withColumn("place", _place(plan_patterns(histogram, max_documents), histogram))
+    seating = Seating(plan_patterns(histogram, max_documents), 1 if order is None else phases)
+    placed = ranked.withColumn("place", _place(seating))
     return untuck(placed.select("*", "place.*"), pieces, "sequence_id", "offset")
 
 
@@ -85,24 +109,12 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _place(plan: list[tuple[Pattern, int]], histogram: np.ndarray) -> Column:
-    """The `sequence_id` and `offset` that a plan gives to the piece of a `length` with a `rank` among its equals."""
-    runs, first_sequence = [], 0
-    for pattern, repeats in plan:
-        offset = 0
-        for length, copies in pattern:
-            runs.append((length, first_sequence, offset, copies, copies * repeats))
-            offset += length * copies
-        first_sequence += repeats
-    _, first_sequences, first_offsets, run_copies, seats = np.array(sorted(runs), np.int64).reshape(-1, 5).T
-    first_seats, shorter_pieces = offsets_of(seats), offsets_of(histogram)
+def _place(seating: Seating) -> Column:
+    """The `sequence_id` and `offset` of the piece of a `length` with a `rank` among its equals."""
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
-        seat = shorter_pieces[lengths.to_numpy()] + ranks.to_numpy()
-        run = np.searchsorted(first_seats, seat, side="right") - 1
-        repeat, copy = np.divmod(seat - first_seats[run], run_copies[run])
-        fields = [first_sequences[run] + repeat, first_offsets[run] + copy * lengths.to_numpy()]
-        return pa.StructArray.from_arrays(fields, ["sequence_id", "offset"])
+        places = seating.places(lengths.to_numpy(), ranks.to_numpy())
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     return place("length", "rank")

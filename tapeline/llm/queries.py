@@ -11,7 +11,7 @@ from tapeline.llm.exact_dedup import mark_copies, single_spaced
 from tapeline.llm.groups import attach, with_sorted_total
 from tapeline.llm.line_dedup import DEFAULT_MAX_RATIO, DEFAULT_MIN_PAGES, drop_boilerplate
 from tapeline.llm.mixing import mix_by_curriculum, source_sizes, source_targets
-from tapeline.llm.packing import cut_pieces, pack_pieces
+from tapeline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tapeline.llm.sharding import SlotMap, record_bytes
 from tapeline.llm.simhash import fingerprint_hex, near_duplicate_groups
 from tapeline.llm.token_counts import TokenCountCache
@@ -94,10 +94,25 @@ def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
     return fit_from_labels(docs.where(~is_held_out()), labels.where(~is_held_out()))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_pieces(docs, Vocabulary.load(TRAINING_TOKENIZER), PACKING_END_ID, SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+def packing_plan(docs: DataFrame, order: Column | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids.
+
+    If the documents have an `order`, the numbers of the sequences follow it.
+    """
+    return _packed(docs, order, F.crc32("ids").alias("ids_crc32"))
+
+
+def training_sequences(docs: DataFrame, order: Column | None = None) -> DataFrame:
+    """The sequences that `packing_plan` describes, each with its token ids."""
+    return assemble_sequences(_packed(docs, order, F.col("ids")))
+
+
+def _packed(docs: DataFrame, order: Column | None, content: Column) -> DataFrame:
+    """The placed pieces, with `content` for their ids, so that no more of them than is wanted is shuffled."""
+    carried = {} if order is None else {"order": order}
+    pieces = cut_pieces(docs, Vocabulary.load(TRAINING_TOKENIZER), PACKING_END_ID, SEQUENCE_LENGTH, **carried)
+    pieces = pieces.select("doc_id", "piece", "start", "length", content, *carried)
+    return pack_pieces(pieces, SEQUENCE_LENGTH, order=F.col("order") if carried else None).drop("order")
 
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:

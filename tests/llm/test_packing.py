@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tapeline.llm import patterns
+from tapeline.llm.columns import row_order
 from tapeline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from tapeline.llm.seating import Seating
 from tapeline.llm.tokenizing import Vocabulary
 from tests.llm.corpus import assert_carried, library_ids, odd_rows, with_clashes
 
@@ -61,9 +64,44 @@ def test_billions_of_pieces_with_a_hot_length_come_near_the_lower_bound():
     assert sequences_of(patterns.plan_patterns(histogram), histogram) < 1.001 * bound
 
 
-def test_every_piece_of_the_odd_rows_lies_where_the_plan_says(odd_docs, nothing_broadcast):
-    pieces = with_clashes(cut_pieces(odd_docs, Vocabulary.load(WORD_BPE), 0, 256))
-    placed = pack_pieces(pieces, 256)
+@settings(max_examples=25, deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 7, 40]), min_size=1, max_size=16), st.sampled_from([1, 3, 32]))
+def test_the_places_of_any_plan_fill_its_sequences_without_gaps(counts, phases):
+    histogram = np.array([0, *counts])
+    plan = patterns.plan_patterns(histogram)
+    seating, filled = Seating(plan, phases), Counter()
+    places = [
+        (sequence, offset, length)
+        for length, count in enumerate(histogram)
+        for sequence, offset in zip(*seating.places(np.full(count, length), np.arange(count)))
+    ]
+    for sequence, offset, length in sorted(places):
+        assert offset == filled[sequence] <= len(counts) - length
+        filled[sequence] += length
+    assert sorted(filled) == list(range(sequences_of(plan, histogram)))
+
+
+def test_sequences_follow_an_order_and_are_no_more_for_it(spark):
+    length = F.when(F.col("id") % 3 == 0, 9).otherwise(F.pmod(F.xxhash64("id"), F.lit(20)) + 1)
+    pieces = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), length.alias("length"))
+    ordered, unordered = (pack_pieces(pieces, 32, order=order).toPandas() for order in (F.col("doc_id"), None))
+    assert ordered.sequence_id.max() == unordered.sequence_id.max()
+    drift = (ordered.sequence_id / ordered.sequence_id.max() - ordered.doc_id / len(ordered)).abs()
+    assert drift.max() < 0.1
+
+
+def test_a_sorted_table_keeps_its_row_order_when_stored(spark, tmp_path):
+    rows = spark.range(0, 600, 1, 5).withColumn("_metadata", F.repeat(F.lit("x"), F.col("id").cast("int")))
+    rows.write.option("maxRecordsPerFile", 50).parquet(str(tmp_path / "sorted"))
+    for table in (rows, spark.read.parquet(str(tmp_path / "sorted"))):
+        ranked = table.select("id", row_order(table).alias("order")).collect()
+        assert [row.id for row in sorted(ranked, key=lambda row: row.order)] == list(range(600))
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_every_piece_of_the_odd_rows_lies_where_the_plan_says(odd_docs, nothing_broadcast, in_order):
+    pieces = with_clashes(cut_pieces(odd_docs, Vocabulary.load(WORD_BPE), 0, 256, source=F.col("source")))
+    placed = pack_pieces(pieces, 256, order=F.col("source") if in_order else None)
     rows = placed.collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()}
     assert sorted(sequences) == list(range(len(sequences)))

@@ -144,6 +144,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_the_sequences_of_the_pipeline_hold_the_pieces_of_its_plan(spark, folder):
+    sequences = {row.sequence_id: row.ids for row in corpus_pipeline.run_to_sequences(spark, folder).collect()}
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_the_pipeline_takes_odd_rows_and_extra_columns(spark, odd_docs, folder):
     *_, mixed, pieces = stage_results(spark, odd_docs, folder)
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in mixed)
