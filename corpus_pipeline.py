@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm import queries
-from tapeline.llm.columns import text_or_empty, tuck, untuck, word_count
+from tapeline.llm.columns import row_order, text_or_empty, tuck, untuck, word_count
 from tapeline.llm.line_dedup import drop_boilerplate
 from tapeline.llm.mixing import mix_by_curriculum
 from tapeline.llm.simhash import drop_near_duplicates
@@ -57,9 +57,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its place in a training sequence.
 
-    A document that the mix repeats is placed once per copy. A null or empty text is the end id alone.
+    Sequence numbers follow the order of the rows, so reading them upwards follows the curriculum. A document that
+    the mix repeats is placed once per copy. A null or empty text is the end id alone.
     """
-    return queries.packing_plan(docs)
+    return queries.packing_plan(docs, row_order(docs))
 
 
 STAGES = [
@@ -73,8 +74,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `sf_dir/documents.parquet`. Each result is written to the shared folder and read back."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def run_to_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that the result of `run` describes, one row each, with their token ids."""
+    mixed = _apply(STAGES[:-1], spark, sf_dir)
+    return queries.training_sequences(mixed, row_order(mixed))
+
+
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.load_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -84,8 +95,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("--tables", required=True, help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    parser.add_argument("--sequences", action="store_true", help="write whole sequences with their token ids instead")
     args = parser.parse_args()
-    run(build_session(), args.tables).write.parquet(args.output)
+    job = run_to_sequences if args.sequences else run
+    job(build_session(), args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":
