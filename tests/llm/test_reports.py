@@ -153,6 +153,15 @@ def test_the_sequences_of_the_pipeline_hold_the_pieces_of_its_plan(spark, folder
         assert zlib.crc32(ids) == piece.ids_crc32
 
 
+def test_the_curriculum_survives_packing(spark, tmp_path):
+    folder, stored = data_folder("sf0.1"), str(tmp_path / "mixed")
+    corpus_pipeline.mix_sources(spark, queries.load_documents(spark, folder), folder).write.parquet(stored)
+    turns = pq.read_table(stored, columns=["doc_id"])["doc_id"].to_numpy().argsort(kind="stable")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(stored), folder).where("piece = 0").toPandas()
+    correlation = np.corrcoef(turns, pieces.sort_values(["doc_id", "sequence_id"]).sequence_id)[0, 1]
+    assert correlation > 0.8
+
+
 def test_the_pipeline_takes_odd_rows_and_extra_columns(spark, odd_docs, folder):
     *_, mixed, pieces = stage_results(spark, odd_docs, folder)
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in mixed)
