@@ -25,22 +25,23 @@ def order_flow(ticks: DataFrame) -> DataFrame:
     in_slice = Window.partitionBy(*days.slice_keys).orderBy(*TRADE_ORDER)
     side = F.last(_side_of(F.col("price"), F.lag("price").over(in_slice)), ignorenulls=True).over(in_slice)
     kinds = {"buy": F.col("side") == _BUY, "sell": F.col("side") == _SELL, "open": F.col("side").isNull()}
+    # Picking the ends by a number keeps the aggregates fixed in width, so Spark needs no second sort of the ticks.
     pieces = (
-        days.rows.withColumn("side", side)
+        days.rows.withColumns({"side": side, "place": F.row_number().over(in_slice)})
         .groupBy(*days.slice_keys, interval_start("ts", HOUR_MS).alias("hour_ms"))
         .agg(
-            F.min(F.struct(*TRADE_ORDER, "price")).alias("first"),
-            F.max(F.struct(*TRADE_ORDER, "price", "side")).alias("last"),
+            F.min_by("price", "place").alias("first_price"),
+            *[F.max_by(name, "place").alias(f"last_{name}") for name in ("price", "side")],
             *[F.count_if(is_kind).alias(f"{kind}_ticks") for kind, is_kind in kinds.items()],
             *[F.sum(F.col("volume") * is_kind.cast("int")).alias(f"{kind}_volume") for kind, is_kind in kinds.items()],
         )
-        .fillna(0.0)
+        .fillna(0.0, [f"{kind}_volume" for kind in kinds])
     )
 
-    in_day = Window.partitionBy(*SYMBOL_DAY).orderBy("first")
+    in_day = Window.partitionBy(*SYMBOL_DAY).orderBy("hour_ms", *days.slice_keys[len(SYMBOL_DAY) :])
     earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last(F.coalesce("last.side", "step"), ignorenulls=True).over(earlier)
-    sided = pieces.withColumn("step", _side_of(F.col("first.price"), F.lag("last.price").over(in_day)))
+    carried = F.last(F.coalesce("last_side", "step"), ignorenulls=True).over(earlier)
+    sided = pieces.withColumn("step", _side_of(F.col("first_price"), F.lag("last_price").over(in_day)))
     sided = sided.withColumn("open_side", F.coalesce("step", carried))
 
     def total(measure: str, kind: str, side: int) -> Column:

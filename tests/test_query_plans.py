@@ -58,6 +58,10 @@ def test_with_hot_groups_cut_ticks_are_still_scanned_and_shuffled_once(spark, pl
     assert (plan.count("FileScan"), len(by_slice)) == (1, 1)
 
 
+def test_order_flow_is_totalled_without_a_second_sort(plan_of):
+    assert "SortAggregate" not in plan_of("order_flow_imbalance")
+
+
 @pytest.mark.parametrize("name", ["valid_frames", "flat_trades", "schema_drift_report"])
 def test_json_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
