@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.analytics.intraday import symbol_days
+from tapeline.operators.cleaning import distinct_ticks
+from tapeline.operators.reduction import reduce_by_key
 from tapeline.plans.catalog import equivalent_sql, named_queries
 from tapeline.session import session_settings
 from tests.support import assert_same_rows, run_sql
@@ -48,3 +50,22 @@ def test_a_task_sorts_a_bounded_share_of_the_symbol_days(spark, small_tasks, cou
 
 def test_order_flow_in_tiny_tasks(spark, odd_market, tiny_slices):
     assert_matches_sql_in_tiny_tasks(spark, "order_flow_imbalance", odd_market)
+
+
+@pytest.mark.parametrize("count", [10_000, 30_000])
+def test_a_task_drops_the_copies_of_a_bounded_share_of_the_ticks(spark, small_tasks, count):
+    ticks = many_ticks(spark, count)
+    once = distinct_ticks(ticks.union(ticks), "symbol", "ts")
+    assert most_in_a_task(once) < 2_500
+    assert_same_rows(once, ticks.select("msg_seq", "pos", "symbol", "ts").toArrow())
+
+
+def test_a_frequent_key_is_not_dealt_to_one_task(spark, small_tasks):
+    rows = spark.range(40_000, numPartitions=8).select("id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
+    placed = reduce_by_key(rows, ["key"], lambda part, _: part.withColumn("task", F.spark_partition_id()))
+    tasks = [row.task for row in placed.collect() if row.key is None]
+    assert (len(tasks), len(set(tasks))) == (20_000, 8)
+
+
+def test_event_times_in_tiny_tasks(spark, odd_market, tiny_slices):
+    assert_matches_sql_in_tiny_tasks(spark, "normalize_event_times", odd_market)
