@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.ordered import MAX, OrderedGroups, preceding
+from tapeline.operators.reduction import reduce_by_key
 from tapeline.schemas import ARRIVAL, TICK_COLUMNS, TRADE_KEY
 
 
-def keep_latest(ticks: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
-    """The winning tick of each key. Spark picks a winner per task before the shuffle."""
+def keep_latest(ticks: DataFrame, key: Sequence[str] = TRADE_KEY, sized_like: DataFrame | None = None) -> DataFrame:
+    """The winning tick of each key. Tasks are sized by a sample of the ticks, or of the cheaper `sized_like`."""
+    return reduce_by_key(ticks, key, _latest, sized_like)
+
+
+def _latest(ticks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Unless the ticks are already dealt by key, Spark picks a winner per task before the shuffle."""
     window = Window.partitionBy(*key).orderBy(F.desc_nulls_last("ts"), *ARRIVAL)
     return ticks.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
 

@@ -85,6 +85,7 @@ def enrich_ticks(ticks: DataFrame, closes: DataFrame, basis: RangeBasis = "tick"
     if basis == "message":
         winners = with_peak_range(keep_latest(drop_incomplete(dated)), peaks_of_ticks(dated))
     else:
-        winners = keep_latest(drop_incomplete(with_running_range(dated.where(has_values("symbol", "price")))))
+        ranged = with_running_range(dated.where(has_values("symbol", "price")))
+        winners = keep_latest(drop_incomplete(ranged), sized_like=drop_incomplete(dated))
     enriched = with_statistics(fill_missing(winners, "high", "low"), closes.select(*SYMBOL_DAY, "previous_close"))
     return as_published(enriched, "trade_date")

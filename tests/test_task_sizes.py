@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tapeline.analytics.intraday import symbol_days
 from tapeline.operators.cleaning import distinct_ticks
+from tapeline.operators.dedup import keep_latest
 from tapeline.operators.reduction import reduce_by_key
 from tapeline.plans.catalog import equivalent_sql, named_queries
 from tapeline.session import session_settings
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, make_ticks, rows_of, run_sql
 
 
 @pytest.fixture
@@ -69,3 +70,20 @@ def test_a_frequent_key_is_not_dealt_to_one_task(spark, small_tasks):
 
 def test_event_times_in_tiny_tasks(spark, odd_market, tiny_slices):
     assert_matches_sql_in_tiny_tasks(spark, "normalize_event_times", odd_market)
+
+
+@pytest.mark.parametrize("count", [10_000, 30_000])
+def test_a_task_picks_the_winners_of_a_bounded_share_of_the_trades(spark, small_tasks, count):
+    assert most_in_a_task(keep_latest(many_ticks(spark, count))) < 2_500
+
+
+@pytest.mark.parametrize("repeats", [1, 1_000])
+def test_keys_that_compare_equal_have_one_winner_however_frequent(spark, small_tasks, repeats):
+    prices = [0.0, -0.0, float("nan"), -float("nan"), None, None] * repeats
+    winners = keep_latest(many_ticks(spark, 10_000).union(make_ticks(spark, [{"price": price} for price in prices])))
+    assert winners.count() == 10_003
+    assert rows_of(winners.where("symbol = 'A'").select("msg_seq")) == [(len(prices) - back,) for back in (5, 3, 1)]
+
+
+def test_backfill_in_tiny_tasks(spark, odd_market, tiny_slices):
+    assert_matches_sql_in_tiny_tasks(spark, "backfill_enriched_trades", odd_market)
