@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.analytics.intraday import symbol_days
 from tapeline.operators.cleaning import distinct_ticks
 from tapeline.operators.dedup import keep_latest
+from tapeline.operators.enrichment import enrich_ticks
 from tapeline.operators.reduction import reduce_by_key
 from tapeline.plans.catalog import equivalent_sql, named_queries
 from tapeline.session import session_settings
@@ -87,3 +88,13 @@ def test_keys_that_compare_equal_have_one_winner_however_frequent(spark, small_t
 
 def test_backfill_in_tiny_tasks(spark, odd_market, tiny_slices):
     assert_matches_sql_in_tiny_tasks(spark, "backfill_enriched_trades", odd_market)
+
+
+@pytest.mark.parametrize("count", [10_000, 30_000])
+def test_a_task_enriches_a_bounded_share_of_the_trades(spark, small_tasks, count):
+    closes = spark.sql("SELECT 'S1' AS symbol, DATE '1970-01-01' AS trade_date, 2d AS previous_close")
+    assert most_in_a_task(enrich_ticks(many_ticks(spark, count), closes)) < 2_500
+
+
+def test_enriched_trades_in_tiny_tasks(spark, odd_market, tiny_slices):
+    assert_matches_sql_in_tiny_tasks(spark, "enriched_trades", odd_market)
