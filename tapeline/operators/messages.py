@@ -1,5 +1,7 @@
 """From feed text to ticks: decoding, screening and flattening. All work on batches and streams."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ ACCEPTED = "accepted"
 
 # The members of a tick on the wire, after its condition codes `c`: price, symbol, time and volume.
 _TICK_TYPES = {"p": "double", "s": "string", "t": "bigint", "v": "double"}
+TICK_MEMBERS = tuple(_TICK_TYPES)
+PEAK_MEMBERS = ("p", "s")
 
 # The form in which the feed sends nearly every message.
 _USUAL_TICK = object_pattern(
@@ -35,21 +39,25 @@ _USUAL_TICK = object_pattern(
 _USUAL_MESSAGE = object_pattern({"data": array_pattern(_USUAL_TICK), "type": PLAIN_VALUES["string"]})
 
 
-def decode_messages(records: DataFrame, keep_conditions: bool = False) -> DataFrame:
+def decode_messages(
+    records: DataFrame, keep_conditions: bool = False, members: Collection[str] = TICK_MEMBERS
+) -> DataFrame:
     """Decode `payload` leniently: no text fails the job, and a mistyped value is merely null.
 
     Adds `readable` (the text is a JSON object), `has_type` (it has a type key, even a null one),
     `trade_type` and the array `trades`, in which an element that is not an object is null.
+    Of each tick, only the `members` asked for are converted.
     """
+    types = {name: kind for name, kind in _TICK_TYPES.items() if name in members}
 
     def message_type(leaf: str | None = None) -> str:
         conditions = [f"c: array<{leaf or 'string'}>"] if keep_conditions else []
-        members = ", ".join([*conditions, *[f"{name}: {leaf or kind}" for name, kind in _TICK_TYPES.items()]])
-        return f"struct<type: {leaf or 'string'}, data: array<struct<{members}>>>"
+        fields = ", ".join([*conditions, *[f"{name}: {leaf or kind}" for name, kind in types.items()]])
+        return f"struct<type: {leaf or 'string'}, data: array<struct<{fields}>>>"
 
     def tick(element: Column) -> Column:
         conditions = [F.transform(element["c"], as_text).alias("c")] if keep_conditions else []
-        values = [READERS[kind](element[name]).alias(name) for name, kind in _TICK_TYPES.items()]
+        values = [READERS[kind](element[name]).alias(name) for name, kind in types.items()]
         return F.when(element.isNotNull(), F.struct(*conditions, *values))
 
     def any_message(document: Column) -> dict[str, Column]:
@@ -74,7 +82,7 @@ def has_ticks() -> Column:
     return F.coalesce(F.size("trades") > 0, F.lit(False))
 
 
-def screen_frames(frames: DataFrame) -> DataFrame:
+def screen_frames(frames: DataFrame, members: Collection[str] = TICK_MEMBERS) -> DataFrame:
     """Decode frames and add a `verdict`: the first reason to turn the frame away, or "accepted"."""
     verdict = (
         F.when(~F.col("readable"), NOT_OBJECT)
@@ -83,7 +91,7 @@ def screen_frames(frames: DataFrame) -> DataFrame:
         .when(~has_ticks(), NO_DATA)
         .otherwise(ACCEPTED)
     )
-    return decode_messages(frames).withColumn("verdict", verdict)
+    return decode_messages(frames, members=members).withColumn("verdict", verdict)
 
 
 def flatten_ticks(messages: DataFrame, *keep: Column | str) -> DataFrame:
@@ -102,6 +110,13 @@ def flatten_ticks(messages: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
+def condense_to_peaks(messages: DataFrame) -> DataFrame:
+    """Shrink `trades` to one element that gives the same `message_peaks`, so that the messages are cheap to cache."""
+    trades = F.col("trades")
+    peak = F.struct(message_peak(trades).alias("p"), lead_symbol(trades).alias("s"))
+    return messages.withColumn("trades", F.array(peak))
+
+
 def message_peaks(messages: DataFrame, clock: str) -> DataFrame:
     """Each message as ingest sees it: its highest `price`, credited to its first `symbol`.
 

@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.strict_json import as_number, decode_json, variant_struct
+from tapeline.functions.strict_json import PLAIN_VALUES, as_number, decode_json, variant_struct
 from tapeline.operators.cleaning import has_values
 from tapeline.operators.ordered import MIN, OrderedGroups, running
 
 HTTP_OK = 200
 
+# The form of nearly every good body: a flat object of numbers, without white space. The group is its one `pc`.
+_OTHER_MEMBER = rf'"(?!pc")\w++":{PLAIN_VALUES["double"]}'
+_USUAL_QUOTE = rf'\A\{{(?:{_OTHER_MEMBER},)*+"pc":({PLAIN_VALUES["double"]})(?:,{_OTHER_MEMBER})*+\}}\z'
+
 
 def read_quotes(responses: DataFrame) -> DataFrame:
     """Add `previous_close`: the body's `pc` if the status is 200 and it is a non-zero number, else null."""
+    usual = F.regexp_extract("response_body", _USUAL_QUOTE, 1).try_cast("double")
+    shortcut = F.transform(F.array(usual), lambda close: F.when(close.isNotNull(), F.struct(close.alias("_pc"))))[0]
     decoded = decode_json(
-        responses, "response_body", variant_struct(["pc"]), lambda body: {"_pc": as_number(body["pc"])}
+        responses, "response_body", variant_struct(["pc"]), lambda body: {"_pc": as_number(body["pc"])}, shortcut
     )
     is_valid = (F.col("http_status") == HTTP_OK) & (F.col("_pc") != 0)
     return decoded.withColumn("previous_close", F.when(is_valid, F.col("_pc"))).drop("_pc", "response_body")

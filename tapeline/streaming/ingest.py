@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.jobs.stat_store import StatisticsStore
-from tapeline.operators.messages import ACCEPTED, NO_DATA, PING, message_peaks, screen_frames
+from tapeline.operators.messages import (
+    ACCEPTED,
+    NO_DATA,
+    PEAK_MEMBERS,
+    PING,
+    condense_to_peaks,
+    message_peaks,
+    screen_frames,
+)
 from tapeline.operators.ordered import sorted_and_numbered
 from tapeline.operators.statistics import daily_range, widen_ranges
 from tapeline.schemas import TABLES
@@ -66,6 +74,9 @@ class IngestJob(ForwardJob):
         super().__init__(spark, folder)
         self.store = StatisticsStore(spark, f"{folder}/statistics")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return condense_to_peaks(screen_frames(stream, PEAK_MEMBERS))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         peaks = message_peaks(batch.where(F.col("verdict") == ACCEPTED), "received_at")
         self.store.ranges.merge(daily_range(peaks), batch_id, widen_ranges)

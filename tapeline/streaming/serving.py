@@ -48,3 +48,8 @@ class ServingJob(StreamJob):
         """Offer the table as the view `trade`, and return one symbol's prices over time."""
         self.table.read().createOrReplaceTempView("trade")
         return price_series(self.spark, symbol)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # There is no state to commit, and the table caches the rows itself if it needs them twice.
+        if not batch.isEmpty():
+            self.write_batch(batch, batch_id)

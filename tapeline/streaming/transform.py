@@ -158,3 +158,8 @@ class ReplayJob(TransformJob):
         self.ranges.merge(daily_range(peaks), batch_id, widen_ranges)
         ranged = continue_ranges(with_peak_range(winners, peaks), earlier)
         return with_statistics(fill_missing(ranged, "high", "low"), statistics.drop("high", "low"))
+
+    def _publish(self, trades: DataFrame, batch_id: int) -> None:
+        # Range partitioning reads its input twice, and the running ranges take a sort each time.
+        with cached(trades):
+            super()._publish(trades, batch_id)
