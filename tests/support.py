@@ -58,8 +58,11 @@ def land(folder: Path, rows: pa.Table) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     path = folder / f"part-{number:04}.parquet"
-    pq.write_table(rows, path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    # A running stream that saw the file with today's time would ignore all later ones as too old.
+    hidden = folder / f".{path.name}"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(path)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
