@@ -18,7 +18,7 @@ from tapeline.functions.stat_keys import (
 )
 from tapeline.operators.cleaning import has_values
 from tapeline.operators.joins import broadcast_if_small, lookup
-from tapeline.operators.ordered import MAX, MIN, OrderedGroups, preceding, running
+from tapeline.operators.ordered import MAX, MIN, OrderedGroups, preceding
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY
 
 
@@ -108,17 +108,7 @@ def with_running_range(ticks: DataFrame, price: str = "price") -> DataFrame:
     A tick without a `trade_date` has no range.
     """
     value = F.when(has_values("trade_date"), F.col(price))
-    groups = OrderedGroups(ticks, SYMBOL_DAY, ["msg_seq"], identity=ARRIVAL)
-    if not groups.has_heavy_ties:
-        return groups.annotate(high=running(MAX, value), low=running(MIN, value))
-
-    # No cut can fall within a message, so a huge one is reduced to a single row and joined back.
-    message = [*SYMBOL_DAY, "msg_seq"]
-    own = ticks.groupBy(*message).agg(F.max(value).alias("_high"), F.min(value).alias("_low"))
-    ranges = OrderedGroups(own, SYMBOL_DAY, ["msg_seq"]).annotate(
-        high=running(MAX, F.col("_high")), low=running(MIN, F.col("_low"))
-    )
-    return lookup(ticks.distinct(), ranges.drop("_high", "_low").hint("merge"), message)
+    return OrderedGroups(ticks, SYMBOL_DAY, ["msg_seq"], identity=ARRIVAL).running_range(value)
 
 
 def with_peak_range(ticks: DataFrame, peaks: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """What one task holds does not grow with the input, and results do not depend on how the rows are dealt."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapeline.analytics.intraday import symbol_days
-from tapeline.operators.cleaning import distinct_ticks
+from tapeline.operators.cleaning import distinct_ticks, with_trade_date
 from tapeline.operators.dedup import keep_latest
 from tapeline.operators.enrichment import enrich_ticks
 from tapeline.operators.reduction import reduce_by_key
+from tapeline.operators.statistics import with_running_range
 from tapeline.plans.catalog import equivalent_sql, named_queries
 from tapeline.session import session_settings
 from tests.support import assert_same_rows, make_ticks, rows_of, run_sql
@@ -98,3 +100,29 @@ def test_a_task_enriches_a_bounded_share_of_the_trades(spark, small_tasks, count
 
 def test_enriched_trades_in_tiny_tasks(spark, odd_market, tiny_slices):
     assert_matches_sql_in_tiny_tasks(spark, "enriched_trades", odd_market)
+
+
+def in_one_message(ticks, chosen, msg_seq):
+    """The ticks, with the chosen ones moved into a single message of one symbol."""
+    moved = {"msg_seq": F.lit(msg_seq), "pos": F.col("ts").cast("int") + 5, "symbol": F.lit("S1")}
+    return ticks.withColumns({name: F.when(chosen, value).otherwise(F.col(name)) for name, value in moved.items()})
+
+
+@pytest.mark.parametrize(("count", "message_size"), [(10_000, 500), (30_000, 500), (30_000, 20_000)])
+def test_a_task_ranges_a_bounded_share_of_the_ticks_beside_a_huge_message(spark, small_tasks, count, message_size):
+    ticks = in_one_message(many_ticks(spark, count), F.col("ts") < message_size, 0)
+    assert most_in_a_task(with_running_range(with_trade_date(ticks)).where("high >= low")) < 2_500
+
+
+@pytest.mark.parametrize("symbol", ["S1", None])
+def test_ranges_run_into_and_out_of_huge_messages(spark, small_tasks, symbol):
+    ts, ticks = F.col("ts"), many_ticks(spark, 12_000)
+    for first, msg_seq in [(0, None), (3_000, 600), (4_000, 601), (8_000, 1_600)]:
+        ticks = in_one_message(ticks, ts.between(first, first + 999), msg_seq)
+    # Prices swing ever wider, except in the last huge message, which sets no extreme of its own.
+    price = F.when(ts.between(8_000, 8_999), 1.0).otherwise(F.sin(ts) * ts)
+    ticks = with_trade_date(ticks.withColumn("price", price).replace("S1", symbol, "symbol"))
+    copies = ticks.where(ts % 7 == 0).union(ticks.where(ts == 3_500).crossJoin(spark.range(3_000)).drop("id"))
+    so_far = Window.partitionBy("symbol", "trade_date").orderBy("msg_seq")
+    expected = ticks.withColumns({"high": F.max("price").over(so_far), "low": F.min("price").over(so_far)})
+    assert_same_rows(with_running_range(ticks.union(copies)), expected)
