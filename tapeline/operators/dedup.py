Read back only the winners that stream_dedup_by_day still needs

Symptom: stream_dedup_by_day read its whole changelog three times and loaded keys of closed days into the state store only to evict them.
Evidence: On 6.1 million ticks it read 27,696,870 rows, 15.4 million of them from its own changelog, and loading 3,082,809 keys took its largest tasks (151 MB).
Fix: The changelog still holds every winner, but stores replaced winners and those of closed days in folders that readers can skip; the count and horizon share one pass over a batch, and ticks and earlier bests one scan.
Effect: at 1 GB of input CPU 1742 -> 1663 s, shuffle 4.73 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 17.93 -> 9.65 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 8982 -> 7000 s, shuffle 28.61 -> 21.21 GB, spill 10.35 -> 10.33 GB, read 126.77 -> 67.77 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1760 -> 1518 s, shuffle 4.92 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 9.67 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.operators.ordered import MAX, OrderedGroups, preceding
+from tapeline.operators.ordered import MAX, OrderedGroups, overall, preceding
 from tapeline.operators.reduction import reduce_by_key
 from tapeline.schemas import ARRIVAL, TICK_COLUMNS, TRADE_KEY
 
@@ -44,13 +44,18 @@ def standing() -> Column:
     return F.struct("ts", *[F.bitwise_not(name).alias(name) for name in ARRIVAL])
 
 
-def continued_history(ticks: DataFrame, earlier: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
-    """`winner_history` of ticks that follow others. `earlier` has those keys' best `standing`, as `best`."""
+def continued_history(rows: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
+    """`winner_history` of ticks that follow others. `is_replaced` marks the winners that a later one of them beats.
+
+    Beside the ticks, `rows` has one row for each key seen before, with only that key and its best `standing` as `best`.
+    """
     # Having no place in arrival order, a key's earlier best sorts ahead of its ticks. So one sort does, with no join.
-    series = OrderedGroups(ticks.unionByName(earlier, allowMissingColumns=True), key, ARRIVAL, identity=ARRIVAL)
-    seen, to_beat = series.annotate(_to_beat=preceding(MAX, F.coalesce("best", standing()))), F.col("_to_beat")
+    series = OrderedGroups(rows, key, ARRIVAL, identity=ARRIVAL)
+    seen = series.annotate(_to_beat=preceding(MAX, F.coalesce("best", standing())), _last_ts=overall(MAX, F.col("ts")))
+    to_beat = F.col("_to_beat")
     winners = seen.where(F.col("best").isNull() & (to_beat.isNull() | (standing() > to_beat)))
-    return winners.select(*ticks.columns, to_beat.isNotNull().alias("is_update"))
+    marks = {"is_update": to_beat.isNotNull(), "is_replaced": is_newer(F.col("_last_ts"), F.col("ts"))}
+    return winners.withColumns(marks).drop("best", "_to_beat", "_last_ts")
 
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.session import cached
+from tapeline.session import cached, session_settings
 from tapeline.sources import files
 from tapeline.sources.notes import BatchNotes, KeyRanges, Ranges
 from tapeline.sources.tables import batch_limit
@@ -27,6 +27,9 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 # A busy day has many versions, and its latest is recent. So many are tried by name before its folder is listed.
 _RECENT_VERSIONS = 8
 
+# A task that may keep a file open for each of a few sections need not sort its rows by section.
+_SECTION_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class _NumberedWrites:
     """A Parquet folder partitioned by write number, and above that by day, or a like period, if `day_column` is set.
@@ -158,6 +161,43 @@ class AppendLog(_NumberedWrites):
         return self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit).parquet(self.path)
 
 
+class SectionedLog(AppendLog):
+    """A log whose batches are divided into a few folders, `batch=N/section=S`, which a reader can leave unopened."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch whose rows name their `section`. All its sections appear in one step."""
+        if self.is_final(batch_id):
+            return
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        with session_settings(rows.sparkSession, _SECTION_SETTINGS):
+            rows.select(*self.schema.names, "section").write.partitionBy("section").parquet(staging)
+        if files.partitions(self.spark, staging):
+            files.rename(self.spark, staging, f"{self.path}/{self._folder_name(batch_id)}")
+        else:
+            self._own_folders.record(staging)
+            self._own_folders.remove(staging)
+
+    def read(self, days: Days | None = None, skip: Collection[str] = ()) -> DataFrame:
+        """Every row added so far, but for the sections in `skip`."""
+        if not files.exists(self.spark, self.path):
+            return super().read(days)
+        return self._without(self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True), skip)
+
+    def follow(self, files_per_batch: int | None = None, bounded: bool = True, skip: Collection[str] = ()) -> DataFrame:
+        """The log as a stream, but for the sections in `skip`."""
+        return self._without(super().follow(files_per_batch, bounded), skip)
+
+    @staticmethod
+    def _without(rows: DataFrame, sections: Collection[str]) -> DataFrame:
+        """Spark applies a filter on the path to its list of files. Batches stored without sections pass whole."""
+        for section in sections:
+            rows = rows.where(~F.col("_metadata.file_path").rlike(f"/section={section}/[^/]+$"))
+        return rows
+
+
 class DistinctLog(AppendLog):
     """A log by day that takes each row only the first time that it is delivered, however late a copy comes.
 

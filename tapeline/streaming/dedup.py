@@ -1,6 +1,6 @@
 """Keep-latest deduplication as jobs of their own: one that never forgets, and one that can run for ever."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import DAY_MS, interval_start
@@ -8,13 +8,16 @@ from tapeline.operators.cleaning import drop_incomplete, with_trade_date
 from tapeline.operators.dedup import keep_latest
 from tapeline.operators.messages import flatten_ticks
 from tapeline.schemas import TICK_SCHEMA, TRADE_KEY
-from tapeline.sources.stored import AppendLog
+from tapeline.sources.stored import AppendLog, SectionedLog
 from tapeline.streaming.timely import Gate
 from tapeline.streaming.winners import WinnersJob
 
 # One tick may be a day ahead of the clock and the next a day behind, so this many days before the newest are open.
 _OPEN_DAYS = 2
 
+# The sections of the daily changelog: winners beaten within their batch, and the others by their day's state after it.
+_REPLACED, _CLOSED, _OPEN = "replaced", "closed", "open"
+
 
 class LatestTicksJob(WinnersJob):
     """Emits each tick of a message stream that becomes the latest of its trade.
@@ -38,6 +41,7 @@ class DailyLatestTicksJob(WinnersJob):
     """Emits each tick that becomes the latest of its trade within its UTC day.
 
     Ticks more than a day from the clock are set aside by `gate`, so a watermark can release the keys of old days.
+    The changelog keeps apart the winners that no later tick has to beat, so that they are not read back as state.
     """
 
     key = (*TRADE_KEY, "trade_date")
@@ -45,25 +49,32 @@ class DailyLatestTicksJob(WinnersJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "trade_date date, symbol string, price double, volume double, ts bigint, msg_seq bigint, pos int"
-        self.changelog = AppendLog(spark, f"{folder}/changes", schema)
+        self.changelog = SectionedLog(spark, f"{folder}/changes", schema)
         self.gate = Gate(spark, folder, DAY_MS)
 
     def ticks_of(self, stream: DataFrame) -> DataFrame:
         return with_trade_date(drop_incomplete(stream))
 
-    def contenders(self, ticks: DataFrame) -> DataFrame:
-        return ticks.where(self.gate.is_timely())
+    def contenders(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("best").isNotNull() | self.gate.is_timely())
+
+    def measures(self) -> list[Column]:
+        newest_day = interval_start(F.max(F.when(self.gate.is_timely(), F.col("ts"))), DAY_MS)
+        return [*super().measures(), (newest_day - _OPEN_DAYS * DAY_MS).alias("oldest_open_day")]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ticks = self.arrivals(batch)
-        self.gate.divert(ticks, batch_id)
-        oldest_open_day = F.max(interval_start("ts", DAY_MS)) - _OPEN_DAYS * DAY_MS
-        self.gate.advance(batch_id, self.contenders(ticks).agg(oldest_open_day).first()[0])
-        self.changelog.append(self.new_winners(batch).where(self.gate.admits(batch_id)), batch_id)
+        self.gate.divert(self.arrivals(batch), batch_id)
+        horizon = self.gate.advance(batch_id, self.summary.oldest_open_day)
+        winners = self.new_winners(batch).where(self.gate.admits(batch_id))
+        section = F.when(F.col("is_replaced"), _REPLACED).when(F.col("ts") < horizon, _CLOSED).otherwise(_OPEN)
+        self.changelog.append(winners.withColumn("section", section), batch_id)
 
     def winners(self) -> DataFrame:
         """The latest tick of every trade and day so far."""
-        return keep_latest(self.changelog.read(), self.key)
+        return keep_latest(self.changelog.read(skip=[_REPLACED]), self.key)
+
+    def _winners_to_hold(self) -> DataFrame:
+        return self.changelog.follow(bounded=False, skip=[_REPLACED, _CLOSED])
 
     def _by_key(self, keys: DataFrame) -> GroupedData:
         timed = keys.withColumn("day_start", F.timestamp_millis(F.unix_date("trade_date").cast("bigint") * DAY_MS))

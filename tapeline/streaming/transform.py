@@ -84,9 +84,12 @@ class TransformJob(WinnersJob):
         # below it, which is why the columns of the output are named above it.
         return ticks.repartition(*ticks.columns).toDF(*ticks.columns)
 
-    def contenders(self, ticks: DataFrame) -> DataFrame:
+    def contenders(self, rows: DataFrame) -> DataFrame:
         # On the stream, a filter would be pushed below the shared exchange. Looking up a few more keys does no harm.
-        return ticks if ticks.isStreaming else drop_incomplete(ticks).drop("peak")
+        return rows if rows.isStreaming else drop_incomplete(rows).drop("peak")
+
+    def new_winners(self, batch: DataFrame) -> DataFrame:
+        return super().new_winners(batch).drop("is_replaced")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.statistics(trade_dates(batch))) as statistics, cached(self.new_winners(batch)) as winners:

@@ -4,7 +4,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,14 +27,20 @@ class WinnersJob(StreamJob):
     output_mode = "update"
     key: Sequence[str] = TRADE_KEY
     changelog: AppendLog
+    # The `measures` of the micro-batch that is being written.
+    summary: Row
 
     @abstractmethod
     def ticks_of(self, stream: DataFrame) -> DataFrame:
         """The stream as ticks."""
 
-    def contenders(self, ticks: DataFrame) -> DataFrame:
-        """The ticks that compete, in a batch or on the stream."""
-        return ticks
+    def contenders(self, rows: DataFrame) -> DataFrame:
+        """The ticks that compete and the rows with an earlier `best`, in a batch or on the stream."""
+        return rows
+
+    def measures(self) -> list[Column]:
+        """The aggregates of a micro-batch's ticks that the job needs, which are all taken in one pass."""
+        return [F.count("*").alias("tick_count")]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.changelog.append(self.new_winners(batch), batch_id)
@@ -42,9 +48,8 @@ class WinnersJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The ticks, and a row with `best` for each key in the batch that has had a winner."""
         ticks = self.ticks_of(stream)
-        # No bound is needed, or allowed: at most one batch of winners is waiting, and all of it must be seen.
-        published = self.changelog.follow(bounded=False).select(*self.key, standing().alias("best"))
-        keys = self.contenders(ticks).select(*self.key).unionByName(published, allowMissingColumns=True)
+        published = self._winners_to_hold().select(*self.key, standing().alias("best"))
+        keys = self.contenders(ticks.unionByName(published, allowMissingColumns=True)).select(*self.key, "best")
         held = self._by_key(keys).agg(F.max("best").alias("best")).select(*self.key, "best")
         return ticks.unionByName(held.where(F.col("best").isNotNull()), allowMissingColumns=True)
 
@@ -54,8 +59,7 @@ class WinnersJob(StreamJob):
 
     def new_winners(self, batch: DataFrame) -> DataFrame:
         """The winners of a micro-batch. `is_update` is false for the first that a key ever has."""
-        earlier = batch.where(F.col("best").isNotNull()).select(*self.key, "best")
-        return continued_history(self.contenders(self.arrivals(batch)), earlier, self.key)
+        return continued_history(self.contenders(batch), self.key)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job in the background. It runs until it is stopped, without `every` as fast as it can."""
@@ -73,12 +77,17 @@ class WinnersJob(StreamJob):
             query.stop()
         return self
 
+    def _winners_to_hold(self) -> DataFrame:
+        # No bound is needed, or allowed: at most one batch of winners is waiting, and all of it must be seen.
+        return self.changelog.follow(bounded=False)
+
     def _by_key(self, keys: DataFrame) -> GroupedData:
         return keys.groupBy(*self.key)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Spark can't cache a batch that claims the sort order of the state store, and the generator hides that claim.
         with cached(batch.withColumn("best", computed_once(F.col("best")))) as batch:
-            # Counting runs the batch once and commits all its state, whatever the writes then skip.
-            if batch.agg(F.count_if(F.col("best").isNull())).first()[0]:
+            # Measuring runs the batch once and commits all its state, whatever the writes then skip.
+            self.summary = self.arrivals(batch).agg(*self.measures()).first()
+            if self.summary.tick_count:
                 self.write_batch(batch, batch_id)
