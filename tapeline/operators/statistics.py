@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from tapeline.operators.joins import broadcast_if_small, lookup
 from tapeline.operators.ordered import MAX, MIN, OrderedGroups, preceding
 from tapeline.schemas import ARRIVAL, SYMBOL_DAY
 
+# A scan tests prefixes one by one. Beyond so many, days share shorter ones, such as their month.
+_MAX_SCAN_PREFIXES = 16
+
 
 def numeric_writes(writes: DataFrame) -> DataFrame:
     """The write log with `stat_value` as a double. A value that is not a number reads as a miss."""
@@ -33,9 +38,17 @@ def writes_of(writes: DataFrame, field: str) -> DataFrame:
 
 
 def writes_for(writes: DataFrame, days: Collection[date]) -> DataFrame:
-    """The writes to the keys of some days. The range test lets a scan skip the older part of the log."""
+    """The writes to the keys of some days.
+
+    Parquet tests a prefix against a row group's dictionary as well as its range. So a scan skips the older and the
+    newer part of the log, and stray keys that widen a range do not prevent that.
+    """
     key, prefixes = F.col("stat_key"), [day.isoformat().replace("-", "") for day in days]
-    return writes.where((key >= min(prefixes, default="")) & key.substr(1, 8).isin(prefixes))
+    starts = set(prefixes)
+    while len(starts) > _MAX_SCAN_PREFIXES:
+        starts = {start[:-1] for start in starts}
+    may_match = reduce(or_, [key.startswith(start) for start in sorted(starts)], F.lit(False))
+    return writes.where((key >= min(prefixes, default="")) & may_match & key.substr(1, 8).isin(prefixes))
 
 
 def trade_dates(rows: DataFrame) -> list[date]:

@@ -2,7 +2,7 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.prices import message_peak
@@ -121,6 +121,10 @@ class PriceBoardJob(TransformJob):
         schema = f"{ENRICHED_SCHEMA}, key_count bigint, msg_seq bigint, pos int"
         self.board = VersionedTable(spark, f"{folder}/board", schema)
 
+    def measures(self) -> list[Column]:
+        all_numbered = F.every(has_values("msg_seq"))
+        return [*super().measures(), F.when(all_numbered, F.min("msg_seq")).alias("first_seq")]
+
     def _publish(self, trades: DataFrame, batch_id: int) -> None:
         super()._publish(trades, batch_id)
         stored = self.board.read(batch_id - 1)
@@ -139,9 +143,14 @@ class PriceBoardJob(TransformJob):
         That is so if the job ran without a board until now, or if a record that landed out of order
         beat one of the board's rows, which leaves some older winner as the last to have arrived.
         """
+        # A batch that arrived wholly after the board's rows unseats none of them, and need not be read again.
+        is_older = (F.col("msg_seq") < F.lit(self.summary.first_seq)).eqNullSafe(True)
+        rows, older_rows = stored.agg(F.count("*"), F.count_if(is_older)).first()
+        if older_rows == rows:
+            return rows == 0
         arrivals = trades.select(*TRADE_KEY, F.struct(*ARRIVAL).alias("new_arrival"))
         unseated = stored.join(arrivals, list(TRADE_KEY)).where(F.col("new_arrival") < F.struct(*ARRIVAL))
-        return stored.isEmpty() or not unseated.isEmpty()
+        return not unseated.isEmpty()
 
 
 class ReplayJob(TransformJob):

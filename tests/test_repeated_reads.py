@@ -1,15 +1,19 @@
 """Streaming jobs read back no more than they need, and scan a micro-batch few times. Rows are made up for the test."""
 
+from datetime import date, timedelta
+
 import pytest
 
 from tapeline.functions.times import DAY_MS
 from tapeline.operators.cleaning import drop_incomplete, with_trade_date
 from tapeline.operators.dedup import keep_latest, winner_history
+from tapeline.operators.statistics import writes_for
 from tapeline.sources.stored import AppendLog, SectionedLog
+from tapeline.sources.tables import read_batch
 from tapeline.streaming.dedup import DailyLatestTicksJob
 from tests.odd_market import START_MS
-from tests.support import assert_same_rows, instant, make, rows_of
-from tests.test_streaming import land_batches
+from tests.support import EPOCH, arrow_table, assert_same_rows, instant, land, make, rows_of
+from tests.test_streaming import board_job, land_batches, raw_record
 
 
 def tick(seq, day, offset, symbol="A", price=1.0):
@@ -59,3 +63,37 @@ def test_a_sectioned_log_takes_a_batch_once_and_skips_only_the_sections_named(sp
         log.append(attempt, 1)
     assert rows_of(log.read()) == [(0,)] * has_plain_batch + [(1,), (2,)]
     assert rows_of(log.read(skip=["a"])) == [(0,)] * has_plain_batch + [(2,)]
+
+
+def test_a_scan_of_the_write_log_skips_other_days_despite_stray_keys(spark, tmp_path):
+    for day in range(1, 6):
+        keys = ["", "0", f"2026030{day}-A-pc", "health", None]
+        land(tmp_path, arrow_table("stat_writes", [(10 * day + n, EPOCH, key, "1") for n, key in enumerate(keys)]))
+    writes = writes_for(read_batch(spark, "stat_writes", str(tmp_path)), [date(2026, 3, 2), date(2026, 3, 4)])
+    assert sorted(row.stat_key for row in writes.collect()) == ["20260302-A-pc", "20260304-A-pc"]
+    scan = writes._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 10
+
+
+@pytest.mark.parametrize("count", [0, 1, 17, 2_000])
+def test_the_writes_of_any_number_of_days_are_found_exactly(spark, tmp_path, count):
+    days = [date(1999, 12, 20) + timedelta(n) for n in range(4_001)]
+    keys = [f"{day:%Y%m%d}-A-pc" for day in days]
+    log = [(n, EPOCH, key, "1") for n, key in enumerate([*keys, None, "", "1999"])]
+    land(tmp_path, arrow_table("stat_writes", log))
+    writes = writes_for(read_batch(spark, "stat_writes", str(tmp_path)), days[1::2][:count])
+    assert sorted(row.stat_key for row in writes.collect()) == keys[1::2][:count]
+
+
+def test_a_batch_in_order_is_not_searched_for_trades_that_unseat_the_board(spark, tmp_path, monkeypatch):
+    job = board_job(spark, tmp_path)
+    needs_rebuild = job._needs_rebuild
+    monkeypatch.setattr(job, "_needs_rebuild", lambda stored, trades: needs_rebuild(stored, None))
+    job.run(land_batches(spark, tmp_path, "raw_records", [raw_record(1, 5, 10)], [raw_record(2, 5, 20)]))
+    assert rows_of(job.board.read().select("msg_seq", "key_count")) == [(2, 1)]
+
+
+def test_a_record_without_a_number_still_unseats_the_board(spark, tmp_path):
+    batches = [[raw_record(2, 6, 10), raw_record(3, 5, 10)], [raw_record(None, 5, 99), raw_record(4, 5, 1)]]
+    job = board_job(spark, tmp_path).run(land_batches(spark, tmp_path, "raw_records", *batches))
+    assert rows_of(job.board.read().select("msg_seq", "price", "key_count")) == [(2, 6.0, 2)]
