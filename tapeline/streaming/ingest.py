@@ -16,6 +16,7 @@ from tapeline.operators.messages import (
 from tapeline.operators.ordered import sorted_and_numbered
 from tapeline.operators.statistics import daily_range, widen_ranges
 from tapeline.schemas import TABLES
+from tapeline.session import cached
 from tapeline.sources.notes import BatchNotes
 from tapeline.sources.stored import AppendLog
 from tapeline.streaming.job import StreamJob
@@ -56,9 +57,14 @@ class ForwardJob(StreamJob):
             self.topic.append_in_order(records, batch_id)
         self._next_offsets.write(batch_id, next_offset)
 
-    def records(self) -> DataFrame:
-        """The raw topic as a stream, for the next job."""
-        return self.topic.follow().drop("trade_type")
+    def records(self, bounded: bool = True) -> DataFrame:
+        """The raw topic as a stream, for the next job. Unless `bounded`, a micro-batch takes all that is waiting."""
+        return self.topic.follow(bounded=bounded).drop("trade_type")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # There is no state to commit and an empty batch stores no rows, so no pass is spent on counting.
+        with cached(batch):
+            self.write_batch(batch, batch_id)
 
 
 class IngestJob(ForwardJob):

@@ -24,7 +24,7 @@ def run_chain(frames: DataFrame, responses: DataFrame, folder: str) -> ServingJo
     ingest = IngestJob(spark, f"{folder}/ingest")
     ingest.store.load_quotes(responses)
     ingest.run(frames)
-    transform = ReplayJob(spark, f"{folder}/transform", ingest.store.daily_closes).run(ingest.records())
+    transform = ReplayJob(spark, f"{folder}/transform", ingest.store.daily_closes).run_after(ingest)
     return ServingJob(spark, f"{folder}/serving", ARRIVAL).run(processed_records(spark, transform.folder))
 
 

@@ -24,9 +24,11 @@ from tapeline.schemas import (
     TICK_SCHEMA,
     TRADE_KEY,
 )
-from tapeline.session import cached
+from tapeline.session import batch_bytes, cached
+from tapeline.sources import files
 from tapeline.sources.stored import AppendLog, VersionedTable
-from tapeline.streaming.job import start_query
+from tapeline.streaming.ingest import ForwardJob
+from tapeline.streaming.job import StreamJob, start_query
 from tapeline.streaming.winners import WinnersJob
 
 # Consumers read the JSON key and payload. The typed copy spares the jobs from parsing their own history.
@@ -96,6 +98,20 @@ class TransformJob(WinnersJob):
             enriched = self._enrich(winners, statistics, batch, batch_id)
             self._publish(as_published(enriched, *ARRIVAL, "is_update"), batch_id)
 
+    def run_after(self, ingest: ForwardJob) -> Self:
+        """Run on what a job has put on its raw topic, as a single micro-batch if the topic is within the bound.
+
+        `run` ends with a batch that only loads the last winners into the state store. Here they wait in the changelog,
+        as after a stop, and the first batch of the next run loads them along with its own lookups.
+        """
+        whole = ingest.records(bounded=False)
+        # An interrupted batch comes again first, and the one after it must see its winners.
+        interrupted = files.exists(self.spark, f"{self.folder}/_checkpoint/offsets/{self.finished_batches()}")
+        if interrupted or files.total_size(self.spark, ingest.topic.path) > batch_bytes(self.spark):
+            return self.run(ingest.records())
+        StreamJob.start(self, whole).awaitTermination()
+        return self
+
     def published(self) -> DataFrame:
         """Every trade published so far, with `msg_seq` and `pos`."""
         return self.topic.read().select(*ENRICHED_COLUMNS, *ARRIVAL)

@@ -1,8 +1,10 @@
 """Streaming jobs read back no more than they need, and scan a micro-batch few times. Rows are made up for the test."""
 
+import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tapeline.functions.times import DAY_MS
 from tapeline.operators.cleaning import drop_incomplete, with_trade_date
@@ -11,6 +13,10 @@ from tapeline.operators.statistics import writes_for
 from tapeline.sources.stored import AppendLog, SectionedLog
 from tapeline.sources.tables import read_batch
 from tapeline.streaming.dedup import DailyLatestTicksJob
+from tapeline.streaming.ingest import IngestJob
+from tapeline.streaming.serving import ServingJob
+from tapeline.streaming.system import run_chain
+from tapeline.streaming.transform import ReplayJob
 from tests.odd_market import START_MS
 from tests.support import EPOCH, arrow_table, assert_same_rows, instant, land, make, rows_of
 from tests.test_streaming import board_job, land_batches, raw_record
@@ -97,3 +103,47 @@ def test_a_record_without_a_number_still_unseats_the_board(spark, tmp_path):
     batches = [[raw_record(2, 6, 10), raw_record(3, 5, 10)], [raw_record(None, 5, 99), raw_record(4, 5, 1)]]
     job = board_job(spark, tmp_path).run(land_batches(spark, tmp_path, "raw_records", *batches))
     assert rows_of(job.board.read().select("msg_seq", "price", "key_count")) == [(2, 6.0, 2)]
+
+
+def frame(seq, ts, symbol="A"):
+    return seq, EPOCH, json.dumps({"type": "trade", "data": [{"s": symbol, "p": 5, "v": 1, "t": ts}]})
+
+
+def chained(spark, tmp_path, frames):
+    """Land frames and run the chain. Gives the frame numbers in the serving table."""
+    stream = land_batches(spark, tmp_path, "feed_frames", frames)
+    serving = run_chain(stream, make(spark, "quote_responses", []), str(tmp_path / "out"))
+    return sorted(row.msg_seq for row in serving.table.read().collect())
+
+
+def test_the_chain_transforms_in_one_batch_a_run_and_remembers_its_winners(spark, tmp_path):
+    assert chained(spark, tmp_path, [frame(1, 20), frame(1, 20), frame(2, 20, "B")]) == [1, 2]
+    assert chained(spark, tmp_path, [frame(3, 10), frame(4, 20), frame(5, 30)]) == [1, 2, 5]
+    assert chained(spark, tmp_path, [frame(6, 25), frame(7, 10, "B"), frame(8, None)]) == [1, 2, 5]
+    assert ReplayJob(spark, str(tmp_path / "out/transform"), None).finished_batches() == 3
+
+
+def test_the_chain_sees_the_winners_of_a_batch_that_it_repeats(spark, tmp_path, monkeypatch):
+    def failing(job, batch, batch_id):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(ReplayJob, "write_batch", failing)
+        chained(spark, tmp_path, [frame(1, 20)])
+    assert chained(spark, tmp_path, [frame(2, 10), frame(3, 30)]) == [1, 3]
+
+
+def test_the_chain_goes_on_after_batches_with_nothing_to_store(spark, tmp_path):
+    assert chained(spark, tmp_path, []) == []
+    assert chained(spark, tmp_path, [(1, EPOCH, None), (2, EPOCH, ""), frame(3, 1, None), frame(4, None)]) == []
+    assert chained(spark, tmp_path, [frame(5, 10)]) == [5]
+    records = IngestJob(spark, str(tmp_path / "out/ingest")).topic.read()
+    assert rows_of(records.select("msg_seq", "record_offset")) == [(3, 0), (4, 1), (5, 2)]
+
+
+@pytest.mark.parametrize("job_type", [IngestJob, ServingJob])
+def test_a_stateless_job_does_not_read_a_batch_before_writing_it(spark, tmp_path, monkeypatch, job_type):
+    job, written = job_type(spark, str(tmp_path)), []
+    monkeypatch.setattr(job, "write_batch", lambda batch, batch_id: written.append(batch_id))
+    job._process(spark.range(1).where("assert_true(id < 0) IS NULL"), 0)
+    assert written == [0]
